@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.functions.dates import days_between
 from marketframe.functions.decimals import percent_change
 from marketframe.operators.facts import by_date
 from marketframe.schemas import BAR_KEY, PRICE_COLUMNS
@@ -69,20 +70,17 @@ def quick_range_returns(prices: DataFrame, dimension: DataFrame, today: date) ->
     )
 
 
-def weekday_closes(facts: DataFrame) -> DataFrame:
-    """Every symbol's last known close on each weekday, up to the market's latest date.
+def weekday_closes(facts: DataFrame, until: Column | date) -> DataFrame:
+    """Every symbol's last known close on each weekday, up to and including `until`.
 
     Each close generates the days that it covers, so there is no calendar to join.
     """
-    market_end = facts.agg(F.max("trade_date")).scalar()
-    covered = F.sequence(F.unix_date("trade_date"), F.unix_date("last_day"))
     day = F.col("calendar_date")
     return (
         facts.where(F.col("close").isNotNull())
         .select(*BAR_KEY, "close", F.lead("trade_date").over(by_date()).alias("next_date"))
-        .withColumn("last_day", F.coalesce(F.date_sub("next_date", 1), market_end))
-        .withColumn("day_no", F.explode(covered))
-        .withColumn("calendar_date", F.date_from_unix_date("day_no"))
+        .withColumn("last_day", F.coalesce(F.date_sub("next_date", 1), F.lit(until)))
+        .withColumn("calendar_date", F.explode(days_between("trade_date", "last_day")))
         .where(F.weekday(day) < 5)
         .select(
             "symbol",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.decimals import TICKS_PER_UNIT, ticks
 from marketframe.operators.facts import with_details
+from marketframe.operators.skew import salted_join
 from marketframe.scratch import materialize
 
 _PROGRESS = (
@@ -57,7 +58,7 @@ def _binned(counts: DataFrame, intervals: DataFrame, bins: int) -> DataFrame:
     exact = value.cast("decimal(19,0)")
     bin_no = F.floor((value - low) / (high - low + 1) * bins)
     return (
-        counts.join(intervals, "sector")
+        salted_join(counts, intervals, "sector", "value")
         .where(value.between(low, high))
         .groupBy("sector", "return_count", "rounds", bin_no.alias("bin_no"))
         .agg(

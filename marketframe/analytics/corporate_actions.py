@@ -5,28 +5,16 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.dates import utc_date
 from marketframe.functions.series import history
+from marketframe.operators.facts import by_date
 from marketframe.schemas import BAR_KEY, PRICE_COLUMNS
 from marketframe.sources.price_sources import with_trade_date
 
 
-def announced(feed: DataFrame, column: str) -> DataFrame:
-    """The days with a finite, positive `split_ratio` or `dividend`, as last delivered."""
-    value = F.col(column)
-    return (
-        with_trade_date(feed.where((value > 0) & (value < float("inf"))))
-        .groupBy(*BAR_KEY)
-        .agg(F.max_by(value, "bar_id").alias(column))
-    )
-
-
 def split_adjusted(prices: DataFrame, feed: DataFrame) -> DataFrame:
     """Stored prices divided by the splits that came after both their date and their landing."""
-    splits = announced(feed, "split_ratio").groupBy("symbol").agg(history("split_ratio").alias("all"))
-    factor = F.aggregate("all", F.lit(1.0), _times_if_unknown)
     return (
-        prices.join(splits, "symbol", "left")
-        .withColumn("known_until", F.greatest("trade_date", utc_date("ingested_at")))
-        .withColumn("split_factor", F.coalesce(factor, F.lit(1.0)))
+        _with_actions(prices, feed, splits="split_ratio")
+        .withColumn("split_factor", _splits_after(F.col("known_until")))
         .select(
             *BAR_KEY,
             "split_factor",
@@ -35,6 +23,65 @@ def split_adjusted(prices: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def _times_if_unknown(product: Column, split: Column) -> Column:
-    is_unknown = split["trade_date"] > F.col("known_until")
-    return F.when(is_unknown, product * split["split_ratio"]).otherwise(product)
+def total_returns(prices: DataFrame, feed: DataFrame) -> DataFrame:
+    """What a holder made from one positive close to the next, beside the plain change of price.
+
+    Both closes are restated in today's shares. A dividend that only the later one reflects is added
+    back, and one that only the earlier reflects, because it landed late, is taken off.
+    """
+
+    def plus_if_paid(cash: Column, dividend: Column) -> Column:
+        paid_on = dividend["trade_date"]
+        in_later, in_earlier = (paid_on <= F.col(name) for name in ("known_until", "known_before"))
+        amount = F.try_divide(dividend["value"], _splits_after(paid_on))
+        return cash + amount * (in_later.cast("int") - in_earlier.cast("int"))
+
+    def change(new: Column, old: Column) -> Column:
+        return (F.try_divide(new, old) - 1) * 100
+
+    close = F.col("close").cast("double")
+    cash = F.coalesce(F.aggregate("dividends", F.lit(0.0), plus_if_paid), F.lit(0.0))
+    return (
+        _with_actions(prices.where(close > 0), feed, splits="split_ratio", dividends="dividend")
+        .withColumn("restated", F.try_divide(close, _splits_after(F.col("known_until"))))
+        .select(
+            "*",
+            F.lag(close).over(by_date()).alias("close_before"),
+            F.lag("restated").over(by_date()).alias("restated_before"),
+            F.lag("known_until").over(by_date()).alias("known_before"),
+        )
+        .dropna(subset="close_before")
+        .select(
+            *BAR_KEY,
+            change(close, F.col("close_before")).alias("price_return_pct"),
+            change(F.col("restated") + cash, F.col("restated_before")).alias("total_return_pct"),
+        )
+    )
+
+
+def _with_actions(prices: DataFrame, feed: DataFrame, **columns: str) -> DataFrame:
+    """Add an array of the symbol's actions for each named feed column, and `known_until`.
+
+    An action is a day with a finite, positive value, as last delivered. A stored row reflects those
+    up to `known_until`, the later of its date and the day it landed.
+    """
+    for name, column in columns.items():
+        value = F.col(column)
+        actions = (
+            with_trade_date(feed.where((value > 0) & (value < float("inf"))))
+            .groupBy(*BAR_KEY)
+            .agg(F.max_by(value, "bar_id").alias("value"))
+            .groupBy("symbol")
+            .agg(history("value").alias(name))
+        )
+        prices = prices.join(actions, "symbol", "left")
+    return prices.withColumn("known_until", F.greatest("trade_date", utc_date("ingested_at")))
+
+
+def _splits_after(day: Column) -> Column:
+    """Today's shares for one share held on `day`."""
+
+    def times_if_later(product: Column, split: Column) -> Column:
+        return F.when(split["trade_date"] > day, product * split["value"]).otherwise(product)
+
+    return F.coalesce(F.aggregate("splits", F.lit(1.0), times_if_later), F.lit(1.0))

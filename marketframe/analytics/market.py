@@ -142,7 +142,7 @@ def ranked_months(facts: DataFrame) -> DataFrame:
     )
     ranks = value_ranks(returns, ["month_start"], "return_pct", slice_width=1)
     above = F.col("group_size") - F.col("below") - F.col("ties")
-    return returns.join(ranks, ["month_start", "return_pct"]).select(
+    return salted_join(returns, ranks, ["month_start", "return_pct"], "symbol").select(
         *returns.columns,
         (above + 1).alias("rank_no"),
         (F.call_function("div", above * 10, F.col("group_size")) + 1).cast("int").alias("decile"),
@@ -154,8 +154,10 @@ def market_betas(returns: DataFrame, dimension: DataFrame, min_days: int = 60) -
 
     That mean is the exchange's daily total without the symbol's own part, so no pairs are formed.
     """
-    rows = with_details(returns, dimension, "exchange").withColumn("own", ticks("daily_return_pct"))
-    totals = rows.groupBy("exchange", "trade_date").agg(
+    session = ["exchange", "trade_date"]
+    own = ticks("daily_return_pct").alias("own")
+    rows = materialize(with_details(returns, dimension, "exchange").select("symbol", *session, own))
+    totals = rows.groupBy(session).agg(
         F.sum("own").alias("total"), (F.count("*") - 1).alias("others")
     )
 
@@ -165,7 +167,7 @@ def market_betas(returns: DataFrame, dimension: DataFrame, min_days: int = 60) -
     covariance = F.covar_pop("own", "market")
     beta = F.try_divide(covariance, variance_unless_constant("market"))
     return (
-        rows.join(materialize(totals.where(F.col("others") > 0)), ["exchange", "trade_date"])
+        salted_join(rows, materialize(totals.where(F.col("others") > 0)), session, "symbol")
         .withColumn("market", (F.col("total") - F.col("own")) / F.col("others"))
         .groupBy("symbol")
         .agg(

@@ -12,7 +12,7 @@ from marketframe.analytics import (
     sketches,
 )
 from marketframe.dataset import DEFAULT_RUN, Dataset
-from marketframe.operators.facts import daily_returns
+from marketframe.operators.facts import daily_returns, date_bounds
 from marketframe.settings import RunSettings
 
 
@@ -31,7 +31,9 @@ def preset_period_returns(
 
 def forward_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All symbols on one weekday calendar, the last close carried over holidays and gaps."""
-    return calendars.weekday_closes(Dataset(spark, data_dir).tracked_prices())
+    data = Dataset(spark, data_dir)
+    latest_date = date_bounds(data.prices(), data.dimension())["d_max"]
+    return calendars.weekday_closes(data.tracked_prices(), latest_date)
 
 
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +77,12 @@ def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return corporate_actions.split_adjusted(data.prices(), data.table("feed_bars"))
 
 
+def total_return_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily returns with splits and dividends counted in, beside the plain change of price."""
+    data = Dataset(spark, data_dir)
+    return corporate_actions.total_returns(data.tracked_prices(), data.table("feed_bars"))
+
+
 def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """An equal-weighted daily index for each sector."""
     data = Dataset(spark, data_dir)

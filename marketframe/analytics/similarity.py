@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from marketframe.functions.series import calendar_of, flat, on_calendar
+from marketframe.functions.series import calendar_of, flat, in_pieces, on_calendar
 from marketframe.operators.components import component_roots
 from marketframe.operators.facts import with_details
 from marketframe.operators.skew import salted_join
@@ -149,7 +149,7 @@ def _with_buckets(
     bands: int, planes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Add each series' bucket in every band. A day seeds its part of the planes in every task."""
-    for batch in batches:
+    for batch in in_pieces(batches, 8 * BLOCK_SIZE):
         calendar = calendar_of(batch)
         seeds = calendar.astype(np.uint32)
         normals = np.array([np.random.default_rng(s).normal(size=bands * planes) for s in seeds])

@@ -1,17 +1,14 @@
 """The dashboard's filters: what they offer, and which instruments a request's choices select."""
 
-from collections.abc import Sequence
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.text import instrument_label, name_order
+from marketframe.operators.facts import date_bounds
 from marketframe.operators.ranking import with_position
 from marketframe.operators.skew import salted_join
 from marketframe.schemas import INSTRUMENT_COLUMNS, INSTRUMENT_DETAILS
 from marketframe.scratch import materialize
-from marketframe.session import report_frame
 
 # How many instruments are shown to a user who hasn't picked any.
 DEFAULT_PICKS = 5
@@ -20,15 +17,9 @@ DEFAULT_PICKS = 5
 def sector_options(prices: DataFrame, dimension: DataFrame) -> DataFrame:
     """The sorted sectors with their sizes, and the first and last date of the tracked prices."""
     sectors = dimension.groupBy("sector").agg(F.count("*").alias("instruments"))
-    spans = (
-        prices.groupBy("symbol")
-        .agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
-        .join(dimension, "symbol", "left_semi")
-    )
-    bounds = spans.agg(F.struct(F.min("first").alias("d_min"), F.max("last").alias("d_max")))
     return (
         with_position(sectors, "seq_no", ["sector"])
-        .withColumn("bounds", bounds.scalar())
+        .withColumn("bounds", date_bounds(prices, dimension))
         .select("sector", "seq_no", "instruments", "bounds.*")
     )
 
@@ -44,22 +35,6 @@ def instrument_options(dimension: DataFrame) -> DataFrame:
     )
 
 
-def one_request(
-    spark: SparkSession,
-    sectors: Sequence[str] | None = None,
-    picked_labels: Sequence[str] | None = None,
-    start_date: date | None = None,
-    end_date: date | None = None,
-) -> DataFrame:
-    """A single user's choices as a table of requests. None leaves a filter at its default."""
-    return report_frame(
-        spark,
-        [(0, sectors, picked_labels, start_date, end_date)],
-        "request_id bigint, sectors array<string>, picked_labels array<string>, "
-        "start_date date, end_date date",
-    )
-
-
 def picked_instruments(requests: DataFrame, dimension: DataFrame) -> DataFrame:
     """The requests, once per `symbol` (and its `sector`) that their `picked_labels` name."""
     picks = requests.withColumn("label", F.explode(F.array_distinct("picked_labels")))
@@ -86,7 +61,8 @@ def _default_picks(requests: DataFrame, dimension: DataFrame) -> DataFrame:
     """The first five of several sectors are among each one's first five, so only those join."""
     leaders = _first_by_name(dimension.select("sector", "company_name", "symbol"), "sector")
     chosen = requests.withColumn("sector", F.explode(F.array_distinct("sectors")))
-    of_some_sectors = _first_by_name(chosen.join(leaders, "sector"), "request_id")
+    candidates = salted_join(chosen, leaders, "sector", "request_id")
+    of_some_sectors = _first_by_name(candidates, "request_id")
 
     overall = dimension.orderBy(*name_order()).limit(DEFAULT_PICKS).agg(F.collect_list("symbol"))
     of_all_sectors = (

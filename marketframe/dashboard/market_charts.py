@@ -1,14 +1,15 @@
 """The two charts' data for the whole market, where a company may have any number of listings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.box_plot import QUARTILES, fences
 from marketframe.functions.decimals import TICKS_PER_UNIT, ticks
 from marketframe.operators.facts import with_details
 from marketframe.operators.ranking import exact_quantiles
-from marketframe.operators.skew import salted_join, with_preceding
+from marketframe.operators.skew import by_group_size, salted_join, with_preceding
 from marketframe.schemas import BAR_KEY
+from marketframe.scratch import materialize
 
 # A line of up to this many symbols is numbered in one piece, a longer one date by date.
 _FEW_LISTINGS = 16
@@ -19,35 +20,36 @@ _RETURN_SLICE = 10 * TICKS_PER_UNIT
 
 def close_lines(prices: DataFrame, dimension: DataFrame) -> DataFrame:
     """The tracked closes as one line per company name, numbered by date, then symbol."""
-    names = dimension.select("symbol", "company_name")
-    sizes = names.groupBy("company_name").agg(F.count("*").alias("listings"))
-    crowded = sizes.where(F.col("listings") > _FEW_LISTINGS)
-    listings = salted_join(names, crowded, "company_name", "symbol", "left")
-    points = with_preceding(
-        prices.select(*BAR_KEY, "close").join(listings, "symbol"),
-        "earlier",
-        F.sum,
-        F.lit(1),
-        group=["company_name"],
-        order=["trade_date", "symbol"],
-        slice_by=F.when(F.col("listings").isNull(), 0).otherwise(F.unix_date("trade_date")),
-    )
+    line, order = ["company_name"], ["trade_date", "symbol"]
+
+    def points(listings: DataFrame) -> DataFrame:
+        return with_details(prices.select(*BAR_KEY, "close"), listings, *line)
+
+    def in_one_piece(listings: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(line).orderBy(order))
+        return points(listings).withColumn("earlier", place.cast("long") - 1)
+
+    def date_by_date(listings: DataFrame) -> DataFrame:
+        day = F.col("trade_date")
+        return with_preceding(points(listings), "earlier", F.sum, F.lit(1), line, order, day)
+
+    counted = by_group_size(dimension, line, "symbol", _FEW_LISTINGS, in_one_piece, date_by_date)
     point_no = F.coalesce("earlier", F.lit(0)) + 1
-    return points.select("company_name", point_no.alias("point_no"), *BAR_KEY, "close")
+    return counted.select(*line, point_no.alias("point_no"), *BAR_KEY, "close")
 
 
 def outlying_returns(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """The returns strictly beyond the fences of their company's box plot."""
-    returns = facts.select(*BAR_KEY, "daily_return_pct", ticks("daily_return_pct").alias("ticks"))
-    pooled = with_details(returns.dropna(subset="ticks"), dimension, "company_name")
+    named = with_details(facts, dimension, "company_name")
+    pooled = materialize(named.select(*BAR_KEY, "company_name", "daily_return_pct")).dropna()
+    pooled = pooled.withColumn("ticks", ticks("daily_return_pct"))
     low, high = fences(F.col("q1"), F.col("q3"))
     limits = exact_quantiles(pooled, ["company_name"], "ticks", QUARTILES, _RETURN_SLICE).select(
         "company_name", low.alias("low"), high.alias("high")
     )
-    names = dimension.select("symbol", "company_name")
     is_low = F.col("ticks") < F.col("low")
     return (
-        returns.join(salted_join(names, limits, "company_name", "symbol"), "symbol")
+        salted_join(pooled, limits, "company_name", "symbol")
         .where(is_low | (F.col("ticks") > F.col("high")))
         .select(
             *BAR_KEY,

@@ -74,6 +74,6 @@ class Dataset:
     def store(self) -> Store:
         """A scratch store that starts from this landing table and dimension, without a copy."""
         store = self.empty_store()
-        store.landing.create(existing=self.path("raw_prices"))
-        store.dimension.create(existing=self.path("dim_stock"))
+        store.landing.adopt(self.path("raw_prices"))
+        store.dimension.adopt(self.path("dim_stock"))
         return store

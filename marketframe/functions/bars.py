@@ -4,7 +4,7 @@ Nothing here raises: a bad number must cost one bar or one symbol, never the who
 """
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -17,9 +17,13 @@ PRICE_LIMIT = 9_999_999_999.99995
 VOLUME_LIMIT = 2.0**63
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions)
+
+
 def any_price(test: Callable[[Column], Column]) -> Column:
     """Whether `test` holds for open, high, low or close."""
-    return reduce(operator.or_, (test(F.col(name)) for name in PRICE_COLUMNS))
+    return any_of(test(F.col(name)) for name in PRICE_COLUMNS)
 
 
 def is_missing(number: Column) -> Column:

@@ -38,5 +38,11 @@ def age_in_days(day: Column | str, today: date | Column) -> Column:
     return F.datediff(F.lit(today), day)
 
 
+def days_between(first: Column | str, last: Column | str) -> Column:
+    """An array of all dates from `first` through `last`."""
+    numbers = F.sequence(F.unix_date(first), F.unix_date(last))
+    return F.transform(numbers, lambda number: F.date_from_unix_date(number))
+
+
 def _date_at(micros: Column) -> Column:
     return F.date_from_unix_date(period_no(micros, MICROS_PER_DAY).cast("int"))

@@ -1,5 +1,7 @@
 """Exact arithmetic on stored prices and returns, which have four decimal places."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -14,8 +16,9 @@ def ticks(value: Column | str) -> Column:
 
 
 def from_ticks(count: Column, result: DecimalType) -> Column:
-    """The decimal that a whole number of ten-thousandths stands for."""
-    return (count.cast("decimal(20,0)") / TICKS_PER_UNIT).cast(result)
+    """The decimal that a number of ten-thousandths stands for, rounded half away from zero."""
+    whole = (count + F.signum(count) / 2).cast("long")
+    return (whole.cast("decimal(18,0)") * Decimal("0.0001")).cast(result)
 
 
 def rounded_percent_change(new: Column, old: Column, result: DecimalType) -> Column:

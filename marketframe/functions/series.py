@@ -1,5 +1,7 @@
 """Per-symbol histories as arrays, for the few steps that need numpy."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,6 +35,13 @@ def smoothed(values: Column, weight: float) -> Column:
     return F.arrow_udf(smooth, ArrayType(DoubleType()))(values.cast("array<double>"))
 
 
+def in_pieces(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """A task's input in pieces of at most `rows`, whatever the session's batch size."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def padded(series: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     """Lists as the rows of a matrix with zeros after their ends, and the mask of real cells."""
     lengths = pc.list_value_length(series).to_numpy()

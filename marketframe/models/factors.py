@@ -1,64 +1,83 @@
 """The market's strongest common factor: the first principal direction of all symbols' returns.
 
-The matrix has a column per symbol, without limit, but only a row per date. So Spark sums its
-product with itself on the date side, and only that square of the calendar is decomposed in one
-place: a megabyte for a year and a half, whatever the number of symbols.
+The matrix has a column per symbol, without limit, but only a row per date. So the search runs on
+the date side, by subspace iteration: Spark multiplies a block of date vectors by the matrix and its
+transpose, and only that block is ever in one place, whatever the number of symbols.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.series import on_calendar
-from marketframe.operators.tiles import return_series
+from marketframe.functions.series import in_pieces, on_calendar
+from marketframe.operators.tiles import BLOCK_SIZE, return_series
 from marketframe.scratch import materialize
 from marketframe.session import report_frame
 
-_LOADINGS = "symbol string, loading double, explained_share double"
 
-
-def leading_factor(returns: DataFrame, min_days: int = 60) -> DataFrame:
+def leading_factor(returns: DataFrame, min_days: int = 60, vectors: int = 512) -> DataFrame:
     """Each symbol's `loading` on the factor, and the share of all variation that it explains.
 
     Returns are standardised per symbol and are 0 where missing. The loadings have length 1 and a
-    positive sum.
+    positive sum. Up to `vectors` dates, the block spans the calendar and one pass is exact. A
+    longer calendar takes several passes with a narrow block.
     """
     varies = F.array_min("values") < F.array_max("values")
     series = materialize(return_series(returns, min_days).where(varies))
     calendar = np.sort(series.select(F.explode("days")).distinct().toArrow()[0].to_numpy())
     if not len(calendar):
-        return report_frame(series.sparkSession, [], _LOADINGS)
-
-    cells = (
-        series.mapInArrow(partial(_partial_products, calendar), "cell bigint, value double")
-        .groupBy("cell")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-        .sort_by("cell")
-    )
-    sums = cells["value"].to_numpy().reshape(-1, len(calendar))
-    products, day_totals = sums[:-1], sums[-1]
-    strengths, directions = np.linalg.eigh(products)
-    weights = directions[:, -1] / np.sqrt(strengths[-1])
-    weights *= 1 if day_totals @ weights >= 0 else -1
-    share = strengths[-1] / np.trace(products)
+        columns = "symbol string, loading double, explained_share double"
+        return report_frame(series.sparkSession, [], columns)
+    direction, strength = _leading_direction(series, calendar, vectors)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            loadings = _standardised(batch, calendar) @ weights
-            yield pa.record_batch(
-                {
-                    "symbol": batch["symbol"],
-                    "loading": loadings,
-                    "explained_share": np.full_like(loadings, share),
-                }
-            )
+        for piece in in_pieces(batches, BLOCK_SIZE):
+            scores = _standardised(piece, calendar)
+            loading, variation = scores @ direction / np.sqrt(strength), (scores**2).sum(axis=1)
+            yield pa.record_batch([piece["symbol"], loading, variation], ["symbol", "raw", "own"])
+
+    found = materialize(series.mapInArrow(project, "symbol string, raw double, own double"))
+    balance, variation = found.agg(F.sum("raw"), F.sum("own")).first()
+    return found.select(
+        "symbol",
+        (F.col("raw") * (1 if balance >= 0 else -1)).alias("loading"),
+        F.lit(strength / variation).alias("explained_share"),
+    )
+
+
+def _leading_direction(
+    series: DataFrame, calendar: np.ndarray, vectors: int
+) -> tuple[np.ndarray, float]:
+    """The factor as a unit vector over the dates, and its squared singular value."""
+    if len(calendar) <= vectors:
+        basis = np.eye(len(calendar))
+    else:
+        basis = np.linalg.qr(np.random.default_rng(0).normal(size=(len(calendar), vectors // 8)))[0]
+    while True:
+        image = _multiplied(series, calendar, basis)
+        strengths, mixes = np.linalg.eigh(basis.T @ image)
+        direction, strength = basis @ mixes[:, -1], float(strengths[-1])
+        if np.linalg.norm(image @ mixes[:, -1] / strength - direction) < 1e-11:
+            return direction, strength
+        basis = np.linalg.qr(image)[0]
 
-    return series.mapInArrow(project, _LOADINGS)
+
+def _multiplied(series: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The matrix times its transpose times `basis`, as the sum of each task's share."""
+
+    def own_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = np.zeros_like(basis)
+        for piece in in_pieces(batches, BLOCK_SIZE):
+            scores = _standardised(piece, calendar)
+            share += scores.T @ (scores @ basis)
+        yield pa.record_batch({"cell": np.arange(share.size), "value": share.ravel()})
+
+    shares = series.mapInArrow(own_share, "cell bigint, value double")
+    cells = shares.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    return cells.sort_by("cell")["value"].to_numpy().reshape(basis.shape)
 
 
 def _standardised(series: pa.RecordBatch, calendar: np.ndarray) -> np.ndarray:
@@ -66,15 +85,3 @@ def _standardised(series: pa.RecordBatch, calendar: np.ndarray) -> np.ndarray:
     counts = present.sum(axis=1, keepdims=True)
     centred = present * (values - values.sum(axis=1, keepdims=True) / counts)
     return centred / np.sqrt((centred**2).sum(axis=1, keepdims=True) / (counts - 1))
-
-
-def _partial_products(
-    calendar: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One task's share of the date-by-date products, with its totals per date as a last row."""
-    sums = np.zeros((len(calendar) + 1, len(calendar)))
-    for batch in batches:
-        scores = _standardised(batch, calendar)
-        sums[:-1] += scores.T @ scores
-        sums[-1] += scores.sum(axis=0)
-    yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})

@@ -55,9 +55,10 @@ def direction_forecasts(facts: DataFrame, score_from: date) -> DataFrame:
     """The probability of a positive return, from `score_from` on, by logistic regression.
 
     Returns are squashed, so that a bad tick or a split weighs like a strong ordinary day. The last
-    one also enters relative to the symbol's recent moves, beside a flag for prices that stand still.
+    one also enters relative to the symbol's recent moves, beside a flag for motionless prices.
     """
     own, usual_move = F.col("daily_return_pct"), F.col("usual_move")
+    recently = by_date().rowsBetween(-BASELINE_ROWS, -1)
     features = {
         "last_move": F.col("last_move"),
         "relative_move": F.coalesce(F.tanh(F.try_divide("last_move", usual_move) / 3), F.lit(0.0)),
@@ -70,7 +71,7 @@ def direction_forecasts(facts: DataFrame, score_from: date) -> DataFrame:
             F.lag(own).over(by_date()).alias("previous_return_pct"),
             (own > 0).alias("went_up"),
             F.lag("move").over(by_date()).alias("last_move"),
-            F.avg(F.abs("move")).over(by_date().rowsBetween(-BASELINE_ROWS, -1)).alias("usual_move"),
+            F.avg(F.abs("move")).over(recently).alias("usual_move"),
         )
         .dropna(subset=["previous_return_pct", "went_up"])
         .withColumns({**features, "label": F.col("went_up").cast("double")})

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from marketframe.functions.series import calendar_of, on_calendar
 from marketframe.operators.facts import by_date, with_details
 from marketframe.operators.keys import last_per_key
+from marketframe.operators.skew import salted_join
 from marketframe.operators.tiles import BLOCK_SIZE, packed_series
 from marketframe.schemas import BAR_KEY, DOUBLE, TEXT, struct
 from marketframe.scratch import materialize
@@ -73,7 +74,8 @@ def _moves_beyond_market(prices: DataFrame, dimension: DataFrame) -> DataFrame:
         F.sum(F.col("market") ** 2).over(whole_history),
     )
     move = (F.col("rank") - F.coalesce(exposure, F.lit(0.0)) * F.col("market")).cast("long")
-    return ranks.join(market, "trade_date").select(*BAR_KEY, "sector", move.alias("move"))
+    beside_market = salted_join(ranks, market, "trade_date", "symbol")
+    return beside_market.select(*BAR_KEY, "sector", move.alias("move"))
 
 
 def _closest_sectors(symbols: pa.Table, sectors: pa.Table) -> pa.Table:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.decimals import TICKS_PER_UNIT
-from marketframe.functions.series import padded
+from marketframe.functions.series import in_pieces, padded
 from marketframe.operators.tiles import return_series
 from marketframe.schemas import BIGINT, DOUBLE, TEXT, struct
 
@@ -43,9 +43,7 @@ def garch_fits(returns: DataFrame, min_returns: int = 100) -> DataFrame:
 
 
 def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, _SYMBOLS_AT_ONCE):
-            yield _fit(batch.slice(start, _SYMBOLS_AT_ONCE))
+    return map(_fit, in_pieces(batches, _SYMBOLS_AT_ONCE))
 
 
 def _fit(series: pa.RecordBatch) -> pa.RecordBatch:

@@ -1,10 +1,10 @@
 """The fact table: stored bars of tracked symbols, with daily return and moving average."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from marketframe.functions.decimals import rounded_percent_change
+from marketframe.functions.decimals import from_ticks, rounded_percent_change, ticks
 from marketframe.schemas import BAR_COLUMNS, BAR_KEY, METRIC_COLUMNS, PRICE, RETURN
 from marketframe.scratch import materialize
 
@@ -32,21 +32,31 @@ def with_details(rows: DataFrame, dimension: DataFrame, *details: str) -> DataFr
     return rows.join(dimension.select("symbol", *details), "symbol")
 
 
+def date_bounds(prices: DataFrame, dimension: DataFrame) -> Column:
+    """The first and last date of the tracked prices, `d_min` and `d_max`, as a scalar subquery."""
+    spans = prices.groupBy("symbol").agg(
+        F.min("trade_date").alias("first"), F.max("trade_date").alias("last")
+    )
+    bounds = F.struct(F.min("first").alias("d_min"), F.max("last").alias("d_max"))
+    return tracked_prices(spans, dimension).agg(bounds).scalar()
+
+
 def with_metrics(prices: DataFrame) -> DataFrame:
     """Add `daily_return_pct` and `ma_7`, in one pass over each symbol's rows.
 
     Both count rows, not days, so holidays leave no holes. The average skips null closes, and is
     null until the symbol has seven rows. Filter on dates afterwards, never before.
     """
-    trailing = by_date().rowsBetween(1 - AVERAGE_ROWS, 0)
-    full_frame = F.row_number().over(by_date()) >= AVERAGE_ROWS
+    # Seven prices in ticks add up exactly as floats, and much faster than as decimals.
+    mean_ticks = F.avg(ticks("close")).over(by_date().rowsBetween(1 - AVERAGE_ROWS, 0))
     framed = prices.select(
         "*",
         F.lag("close").over(by_date()).alias("_previous"),
-        F.when(full_frame, F.avg("close").over(trailing).cast(PRICE)).alias("ma_7"),
+        F.when(F.row_number().over(by_date()) >= AVERAGE_ROWS, mean_ticks).alias("_mean"),
     )
     change = rounded_percent_change(F.col("close"), F.col("_previous"), RETURN)
-    return framed.select(*prices.columns, change.alias("daily_return_pct"), "ma_7")
+    average = from_ticks(F.col("_mean"), PRICE)
+    return framed.select(*prices.columns, change.alias("daily_return_pct"), average.alias("ma_7"))
 
 
 def daily_facts(prices: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -71,43 +81,44 @@ def fact_changes(facts: DataFrame, bars: DataFrame) -> DataFrame:
     `bars` has one row per key and the fact table's columns apart from the metrics. A bar may be
     late, or replace a stored one, and then disturbs the metrics of the six rows after it.
     """
-    values = [name for name in bars.columns if name not in BAR_KEY]
-    stored = _rows_around(facts, bars).select(
-        *BAR_KEY, F.struct(*values).alias("_stored"), F.struct(*METRIC_COLUMNS).alias("_metrics")
-    )
+    values = F.struct(*(name for name in bars.columns if name not in BAR_KEY), *METRIC_COLUMNS)
+    touched = materialize(bars.groupBy("symbol").agg(F.min("trade_date").alias("_earliest")))
+    stored = _rows_around(facts, touched).select(*bars.columns, values.alias("_stored"))
+
+    # An arrival sorts just before the stored row that it replaces, and drops it after a look.
+    day = F.col("trade_date")
+    in_order = Window.partitionBy("symbol").orderBy(day, F.isnotnull("_stored"))
+    replaced = F.when(F.lead(day).over(in_order) == day, F.lead("_stored").over(in_order))
     merged = (
-        stored.join(bars.select(*BAR_KEY, F.struct(*values).alias("_arrived")), BAR_KEY, "full")
-        .withColumn("_values", F.coalesce("_arrived", "_stored"))
-        .select("*", "_values.*")
-    )
-    disturbed = F.count("_arrived").over(by_date().rowsBetween(1 - AVERAGE_ROWS, 0)) > 0
-    same = F.col("_stored").eqNullSafe(F.col("_values")) & F.col("_metrics").eqNullSafe(
-        F.struct(*METRIC_COLUMNS)
+        stored.unionByName(bars, allowMissingColumns=True)
+        .select(
+            "*",
+            F.coalesce("_stored", replaced).alias("_before"),
+            day.eqNullSafe(F.lag(day).over(in_order)).alias("_is_replaced"),
+        )
+        .where(~F.col("_is_replaced"))
     )
+    arrived = F.when(F.col("_stored").isNull(), 1)
+    disturbed = F.count(arrived).over(by_date().rowsBetween(1 - AVERAGE_ROWS, 0)) > 0
     return (
         with_metrics(merged.withColumn("_disturbed", disturbed))
-        .where(F.col("_disturbed") & ~same)
-        .select(*bars.columns, *METRIC_COLUMNS, F.col("_stored").isNull().alias("is_new"))
+        .where(F.col("_disturbed") & ~F.col("_before").eqNullSafe(values))
+        .select(*bars.columns, *METRIC_COLUMNS, F.col("_before").isNull().alias("is_new"))
     )
 
 
-def _rows_around(facts: DataFrame, bars: DataFrame) -> DataFrame:
-    """Stored rows from at least six before each symbol's earliest arrival, or else all of them.
+def _rows_around(facts: DataFrame, touched: DataFrame) -> DataFrame:
+    """Stored rows from at least six before each symbol's `_earliest` arrival, or all of them.
 
-    Nearly every symbol gets a bar every day, so reading the touched symbols whole would shuffle the
+    Nearly every symbol gets a bar every day, so reading the touched symbols whole would sort the
     whole table. A recent tail serves most of them, and only the rest reach further back. Where the
     tail starts affects the cost, never the result.
     """
-    touched = bars.groupBy("symbol").agg(F.min("trade_date").alias("_earliest"))
-    usual_start = touched.agg(F.percentile_approx("_earliest", 0.1, 100)).first()[0]
+    usual_start = touched.agg(F.percentile_approx("_earliest", 0.5, 100)).first()[0]
     is_recent = F.col("trade_date") >= F.date_sub(F.lit(usual_start), _TAIL_DAYS)
-    recent = facts.where(is_recent).join(touched, "symbol")
-    covered = (
-        recent.where(F.col("trade_date") < F.col("_earliest"))
-        .groupBy("symbol")
-        .count()
-        .where(F.col("count") >= AVERAGE_ROWS - 1)
-    )
-    reaching_back = materialize(touched.join(covered, "symbol", "left_anti").select("symbol"))
-    older = facts.where(~is_recent).join(reaching_back, "symbol", "left_semi")
-    return recent.drop("_earliest").unionByName(older)
+    sixth = F.get(F.sort_array(F.collect_list("trade_date")), AVERAGE_ROWS - 2)
+    tails = facts.where(is_recent).groupBy("symbol").agg(sixth.alias("_sixth"))
+    is_served = F.coalesce(F.col("_sixth") < F.col("_earliest"), F.lit(False))
+    reaching_back = materialize(touched.join(tails, "symbol", "left").where(~is_served))
+    recent = facts.where(is_recent).join(touched, "symbol", "left_semi")
+    return recent.unionByName(facts.where(~is_recent).join(reaching_back, "symbol", "left_semi"))

@@ -6,7 +6,7 @@ first, and a `defect` that is null unless the bar can't be stored.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions import bars
@@ -70,50 +70,47 @@ def first_bars(quoted: DataFrame, delivery_no: str) -> DataFrame:
     return first_per_key(quoted, BAR_KEY, delivery_no).withColumns(bars.stored_values())
 
 
-def delivered_days(deliveries: DataFrame) -> DataFrame:
-    """One row per symbol and date: its first complete `bar`, and how many were `dropped`.
+def symbol_outcomes(plan: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """One row per planned symbol: `skipped`, `failed`, `empty`, or `loaded` with its `bars`.
 
-    One defect fails the whole symbol, whose rows then all carry the `error_text`. Landing its other
-    days would move its latest date past the bad one, which would never be asked for again.
+    Each date's first complete delivery counts, and partial ones are dropped. One defect fails the
+    whole symbol: landing its other days would move its latest date past the bad one, which would
+    then never be asked for again.
     """
     complete, number = bars.is_complete(), F.col("delivery_no")
-    days = deliveries.groupBy(*BAR_KEY).agg(
-        F.min_by(F.struct(*BAR_VALUES), F.when(complete, number)).alias("bar"),
-        F.count_distinct(F.when(~complete, number)).alias("dropped"),
+    days = deliveries.groupBy(*BAR_KEY, F.when(~complete, number).alias("partial_no")).agg(
+        F.min_by(F.struct("trade_date", *BAR_VALUES), F.when(complete, number)).alias("bar"),
         F.min("defect").alias("defect"),
     )
     dated_defect = F.when(F.col("defect").isNotNull(), F.concat_ws(": ", "trade_date", "defect"))
-    first_defect = F.min(dated_defect).over(Window.partitionBy("symbol"))
-    return days.withColumn("error_text", first_defect).drop("defect")
-
-
-def bars_to_land(days: DataFrame) -> DataFrame:
-    """The bars of `delivered_days` whose symbol didn't fail, in the store's types."""
-    sound = days.where(F.col("bar").isNotNull() & F.col("error_text").isNull())
-    return sound.select(*BAR_KEY, "bar.*").withColumns(bars.stored_values())
-
-
-def symbol_outcomes(plan: DataFrame, days: DataFrame) -> DataFrame:
-    """What became of each planned symbol: `skipped`, `failed`, `loaded` or `empty`."""
-    totals = days.groupBy("symbol").agg(
-        F.sum("dropped").alias("dropped_bars"),
-        F.count(F.when(F.col("error_text").isNull(), F.col("bar"))).alias("rows_inserted"),
-        F.min("error_text").alias("error_text"),
+    symbols = days.groupBy("symbol").agg(
+        F.count("partial_no").alias("dropped_bars"),
+        F.min(dated_defect).alias("error_text"),
+        F.when(F.count("defect") == 0, F.sort_array(F.collect_list("bar"))).alias("bars"),
     )
+    inserted = F.coalesce(F.array_size("bars"), F.lit(0)).cast("long")
     status = (
         F.when(F.col("skipped"), "skipped")
         .when(F.col("error_text").isNotNull(), "failed")
-        .when(F.col("rows_inserted") > 0, "loaded")
+        .when(inserted > 0, "loaded")
         .otherwise("empty")
     )
-    return (
-        plan.join(totals, "symbol", "left")
-        .withColumn("status", status)
-        .select("symbol", "start_date", "status", "dropped_bars", "rows_inserted", "error_text")
-        .fillna(0, ["dropped_bars", "rows_inserted"])
+    return plan.join(symbols, "symbol", "left").select(
+        "symbol",
+        "start_date",
+        status.alias("status"),
+        F.coalesce("dropped_bars", F.lit(0)).alias("dropped_bars"),
+        inserted.alias("rows_inserted"),
+        "error_text",
+        "bars",
     )
 
 
+def bars_to_land(outcomes: DataFrame) -> DataFrame:
+    """The bars of `symbol_outcomes`, one per row and in the store's types."""
+    return outcomes.select("symbol", F.inline("bars")).withColumns(bars.stored_values())
+
+
 def rejected_batches(batches: DataFrame) -> DataFrame:
     """The price batches with a row that the landing table can't hold, and the `reasons`."""
     faults = {
@@ -123,7 +120,7 @@ def rejected_batches(batches: DataFrame) -> DataFrame:
     }
     reasons = names_where(**{name: F.bool_or(fault) for name, fault in faults.items()})
     return (
-        batches.where(F.greatest(*faults.values()))
+        batches.where(bars.any_of(faults.values()))
         .groupBy("batch_id")
         .agg(reasons.alias("reasons"), F.min("row_id").alias("first_bad_row_id"))
     )
@@ -132,7 +129,7 @@ def rejected_batches(batches: DataFrame) -> DataFrame:
 def accepted_bars(batches: DataFrame, rejected: DataFrame) -> DataFrame:
     """The first bar of each symbol and date among the batches that weren't rejected."""
     kept = salted_join(batches, rejected.select("batch_id"), "batch_id", "row_id", "left_anti")
-    return first_bars(kept.select(*BAR_COLUMNS, "row_id"), "row_id").drop("row_id")
+    return first_bars(kept.select(*BAR_COLUMNS, "batch_id", "row_id"), "row_id")
 
 
 def missed_bars(quoted: DataFrame, prices: DataFrame, delivery_no: str) -> DataFrame:

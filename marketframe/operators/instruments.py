@@ -32,7 +32,7 @@ def listed_symbols(entries: DataFrame) -> DataFrame:
 
 def listed_instruments(entries: DataFrame) -> DataFrame:
     """One row per listed symbol; of several entries, the last in the list wins."""
-    return last_per_key(complete_entries(entries), ["symbol"], "entry_id").select(INSTRUMENT_COLUMNS)
+    return last_per_key(complete_entries(entries), ["symbol"], "entry_id").drop("entry_id")
 
 
 def upserted_dimension(dimension: DataFrame, entries: DataFrame, updated_at: datetime) -> DataFrame:

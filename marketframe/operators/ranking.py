@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.dates import period_no
-from marketframe.operators.skew import with_preceding
+from marketframe.operators.skew import by_group_size, with_preceding
 from marketframe.scratch import materialize
 
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
@@ -29,10 +29,10 @@ def with_position(rows: DataFrame, name: str, order: Sequence[Column | str]) ->
 
 
 def value_ranks(rows: DataFrame, group: Sequence[str], value: str, slice_width: int) -> DataFrame:
-    """One row per group and distinct integer `value`, with its place in the group.
+    """One row per group and distinct `value`, with its place in the group.
 
     `ties` rows have the value, `below` rows a smaller one, and the group has `group_size` rows.
-    No task sorts more than `slice_width` distinct values of one group.
+    A task sorts only the distinct values of one group that lie within `slice_width` of each other.
     """
     counts = rows.groupBy(*group, value).agg(F.count("*").alias("ties"))
     slice_by = period_no(F.col(value), slice_width)
@@ -46,23 +46,32 @@ def exact_quantiles(
     value: str,
     fractions: Mapping[str, float],
     slice_width: int,
+    max_in_memory: int = 50_000,
 ) -> DataFrame:
     """Linearly interpolated quantiles of a non-null integer column, one column per fraction.
 
-    The results are those of `percentile`, which would hold each group in the memory of one task.
+    `percentile` holds a group in the memory of one task, so it gets only the groups counted to have
+    at most `max_in_memory` rows. Larger ones are ranked in slices, with the same results. `rows` is
+    read more than once, so it should be materialized.
     """
 
+    def in_memory(small: DataFrame) -> DataFrame:
+        found = F.percentile(value, list(fractions.values()))
+        quantiles = (found[place].alias(name) for place, name in enumerate(fractions))
+        return small.groupBy(*group).agg(*quantiles)
+
+    def by_rank(large: DataFrame) -> DataFrame:
+        quantiles = (_quantile_of_ranks(value, p).alias(name) for name, p in fractions.items())
+        return value_ranks(large, group, value, slice_width).groupBy(*group).agg(*quantiles)
+
+    return by_group_size(rows, group, value, max_in_memory, in_memory, by_rank)
+
+
+def _quantile_of_ranks(value: str, fraction: float) -> Column:
     def value_at(place: Column) -> Column:
         holds_place = (place - F.col("below")).between(0, F.col("ties") - 1)
         return F.max(F.when(holds_place, F.col(value)))
 
-    def quantile(fraction: float) -> Column:
-        place = (F.col("group_size") - 1) * fraction
-        lower, upper = value_at(F.floor(place)), value_at(F.ceil(place))
-        return lower + (upper - lower) * F.max(place % 1)
-
-    return (
-        value_ranks(rows, group, value, slice_width)
-        .groupBy(*group)
-        .agg(*(quantile(fraction).alias(name) for name, fraction in fractions.items()))
-    )
+    place = (F.col("group_size") - 1) * fraction
+    lower, upper = value_at(F.floor(place)), value_at(F.ceil(place))
+    return lower + (upper - lower) * F.max(place % 1)

@@ -6,27 +6,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from marketframe.scratch import materialize
+from marketframe.session import shuffle_partitions
+
 # A key is hot above this share of the rows, so there are always fewer than 256 hot keys.
 HOT_SHARE = 1 / 256
 
 
-def salts_per_key(rows: DataFrame, key: str) -> Column:
-    """Count the keys once, and return how many salts each needs to fill half-size partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(F.xxhash64(key).alias("key_hash")).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    hot = counts.where(share > max(HOT_SHARE, 0.5 / partitions)).select("key_hash", share).collect()
-    if not hot:
-        return F.lit(1)
-    hashes = F.lit([key_hash for key_hash, _ in hot]).cast("array<long>")
-    salts = F.lit([math.ceil(2 * partitions * key_share) for _, key_share in hot])
-    return F.coalesce(F.try_element_at(F.map_from_arrays(hashes, salts), F.xxhash64(key)), F.lit(1))
-
-
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     salt_by: str,
     how: str = "inner",
     where: Column | None = None,
@@ -34,18 +24,65 @@ def salted_join(
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `lookup` with few rows per key.
 
-    The rows of a hot key are dealt out by a hash of `salt_by`, and only that key's lookup rows are
-    repeated. `how` is an inner or a left join type, `where` a further join condition, and `salts`
-    an earlier result of `salts_per_key`. Apart from `key`, the sides must not share column names.
+    A lookup within the session's broadcast limit is left to Spark, which then moves no rows at all.
+    Beyond it, a hot key's rows are dealt out by a hash of `salt_by`, and only that key's lookup
+    rows are repeated. `how` is an inner or a left join type, `where` a further join condition, and
+    `salts` an earlier result of `salts_per_key`. Apart from `key`, the sides share no column name.
+    """
+    key = [key] if isinstance(key, str) else list(key)
+    if not is_small(lookup):
+        salts = salts_per_key(rows, *key) if salts is None else salts
+        rows = rows.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        key.append("_salt")
+    theirs = {name: f"_their_{name}" for name in key}
+    on = [F.col(name) == F.col(their) for name, their in theirs.items()]
+    if where is not None:
+        on.append(where)
+    return rows.join(lookup.withColumnsRenamed(theirs), on, how).drop("_salt", *theirs.values())
+
+
+def salts_per_key(rows: DataFrame, *key: str) -> Column:
+    """Count the keys in one narrow pass, and return how many salts each needs.
+
+    A salt gets about a quarter of a fair partition, since several may hash to the same one.
+    """
+    if is_small(rows):
+        return F.lit(1)
+    pieces = 4 * shuffle_partitions(rows.sparkSession)
+    counts = rows.groupBy(F.xxhash64(*key).alias("key_hash")).count()
+    share = F.try_divide("count", counts.agg(F.sum("count")).scalar())
+    hot = counts.where(share > max(HOT_SHARE, 1 / pieces)).select("key_hash", share).collect()
+    if not hot:
+        return F.lit(1)
+    hashes = F.lit([key_hash for key_hash, _ in hot]).cast("array<long>")
+    salts = F.map_from_arrays(hashes, F.lit([math.ceil(pieces * part) for _, part in hot]))
+    return F.coalesce(F.try_element_at(salts, F.xxhash64(*key)), F.lit(1))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate, from the sizes of the files read, is within the broadcast limit."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def by_group_size(
+    rows: DataFrame,
+    group: Sequence[str],
+    salt_by: str,
+    limit: int,
+    on_small: Callable[[DataFrame], DataFrame],
+    on_large: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Treat the groups of at most `limit` rows one way and the larger ones another.
+
+    Most groups fit one task, and needn't pay for the extra shuffles that spread a hot one.
     """
-    if salts is None:
-        salts = salts_per_key(rows, key)
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), salts).cast("int"))
-    repeated = lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    on = (F.col(key) == F.col("_lookup_key")) & (F.col("_salt") == F.col("_lookup_salt"))
-    return dealt.join(
-        repeated.withColumnRenamed(key, "_lookup_key"), on if where is None else on & where, how
-    ).drop("_salt", "_lookup_salt", "_lookup_key")
+    large = materialize(rows.groupBy(*group).count().where(F.col("count") > limit).select(*group))
+    if large.isEmpty():
+        return on_small(rows)
+    of_small = on_small(salted_join(rows, large, group, salt_by, "left_anti"))
+    return of_small.unionByName(on_large(salted_join(rows, large, group, salt_by, "left_semi")))
 
 
 def with_preceding(

@@ -57,15 +57,14 @@ def compare_in_tiles(
             return arrow_result.empty_table()
         return pa.table(list(compare(left, right)), schema=arrow_result)
 
-    members = series.withColumn("_group", F.struct(*group))
-    sizes = members.groupBy("_group").agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
+    sizes = series.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
     tile_key = [*group, "_low", "_high"]
     return (
-        salted_join(members, sizes, "_group", "symbol")
+        salted_join(series, sizes, group, "symbol")
         .withColumn("_block", F.pmod(F.hash("symbol"), "_blocks"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
         .withColumns({"_low": F.least("_block", "_other"), "_high": F.greatest("_block", "_other")})
-        .drop("_group", "_blocks", "_other")
+        .drop("_blocks", "_other")
         .repartition(*tile_key)
         .groupBy(*tile_key)
         .applyInArrow(on_tile, result)

@@ -43,9 +43,8 @@ def import_files(store: Store, files: DataFrame, delivered_at: datetime) -> Data
     `malformed_lines` with their text, and `unusable_files` with the columns they lack.
     """
     malformed = F.col("status") == "malformed"
-    lines = materialize(
-        price_files.parse_lines(files).withColumn("line_text", F.when(malformed, F.col("line_text")))
-    )
+    text_if_malformed = F.when(malformed, F.col("line_text"))
+    lines = materialize(price_files.parse_lines(files).withColumn("line_text", text_if_malformed))
     batches = price_files.as_price_batches(lines, "price_files", delivered_at)
     bad_lines = lines.where(malformed).select("file_id", "line_no", "symbol", "line_text")
     written = side_by_side(
@@ -61,14 +60,16 @@ def import_files(store: Store, files: DataFrame, delivered_at: datetime) -> Data
 def quarantine_bars(store: Store) -> DataFrame:
     """Split the landing table into `clean_prices` and `quarantined_prices`; return the latter.
 
-    Both come from one version of the landing table, which itself stays as it is.
+    They are the two parts of a single write, so every row is in exactly one of them. The landing
+    table itself stays as it is.
     """
     marked = with_broken_rules(store.landing.read(), store.dimension.read())
-    is_clean = F.size("reasons") == 0
-    clean, quarantined = side_by_side(
-        store.spark,
-        lambda: store.table("clean_prices").replace(marked.where(is_clean).drop("reasons")),
-        lambda: store.table("quarantined_prices").replace(marked.where(~is_clean)),
+    is_bad = F.size("reasons") > 0
+    screened = store.table("screened_prices").replace(
+        marked, split_by=F.when(is_bad, "bad").otherwise("clean"), bad=F.count_if(is_bad)
     )
-    log.info("%d bars are clean and %d quarantined.", clean.count, quarantined.count)
-    return quarantined.read()
+    quarantine = store.table("quarantined_prices", marked.schema)
+    quarantine.adopt(*screened.part("bad"))
+    store.table("clean_prices", store.landing.schema).adopt(*screened.part("clean"))
+    log.info("Quarantined %(bad)d of %(rows)d bars.", screened.measures)
+    return quarantine.read()

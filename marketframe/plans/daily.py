@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.operators.instruments import listed_symbols
-from marketframe.plans.dimension import sync_dimension
+from marketframe.plans.dimension import require_entries, sync_dimension
 from marketframe.plans.facts import rebuild_facts
 from marketframe.plans.loading import LoadReport, load_new_prices
 from marketframe.quality.checks import Check, QualityReport, run_checks, standard_checks
+from marketframe.session import side_by_side
 from marketframe.settings import RunSettings
 from marketframe.sources.price_sources import PriceSource
 from marketframe.store import Store
@@ -47,20 +48,26 @@ def run_daily(
     for bad, and the list may have changed. The first run on an empty store is a backfill.
     """
     store.create_tables()
-    sync_dimension(store, entries, run.run_time)
-    load = load_new_prices(store, listed_symbols(entries), source, run)
+    require_entries(entries)
+    _, load = side_by_side(
+        store.spark,
+        lambda: sync_dimension(store, entries, run.run_time),
+        lambda: load_new_prices(store, listed_symbols(entries), source, run),
+    )
     rebuild_facts(store)
     report = RunReport(load, check_store(store, run, extra_checks))
     _log_summary(report)
     return report
 
 
-def check_store(store: Store, run: RunSettings, extra_checks: Sequence[Check] = ()) -> QualityReport:
+def check_store(
+    store: Store, run: RunSettings, extra_checks: Sequence[Check] = ()
+) -> QualityReport:
     """Check the published fact table, and add the results to the table `check_results`."""
     checks = [*standard_checks(run), *extra_checks]
     report = run_checks(store.facts.read(), store.dimension.read(), checks)
     results = report.to_frame(store.spark).withColumn("run_time", F.lit(run.run_time))
-    store.table("check_results").append(results)
+    store.table("check_results").append(results.coalesce(1))
     return report
 
 

@@ -16,17 +16,21 @@ class EmptyInstrumentList(ValueError):
     """An empty list is taken for a broken edit, not for a wish to track nothing."""
 
 
+def require_entries(entries: DataFrame) -> None:
+    if entries.isEmpty():
+        raise EmptyInstrumentList("The instrument list has no entries.")
+
+
 def sync_dimension(store: Store, entries: DataFrame, run_time: datetime) -> int:
     """Upsert the list into the dimension and return the number of entries applied.
 
     Entries with a null go to the table `set_aside_entries` instead.
     """
-    listed = entries.count()
-    if not listed:
-        raise EmptyInstrumentList("The instrument list has no entries.")
+    require_entries(entries)
     dimension = upserted_dimension(store.dimension.read(), entries, run_time)
-    _, set_aside = side_by_side(
+    listed, _, set_aside = side_by_side(
         store.spark,
+        entries.count,
         lambda: store.dimension.replace(dimension),
         lambda: store.table("set_aside_entries").replace(incomplete_entries(entries)),
     )

@@ -39,10 +39,11 @@ def load_new_prices(
     """
     plan = materialize(ingestion.missing_ranges(symbols, store.landing.read(), run))
     wanted = plan.where(~F.col("skipped"))
-    days = materialize(ingestion.delivered_days(ingestion.within_plan(source(wanted), wanted)))
-    landed = store.landing.land(ingestion.bars_to_land(days), run.run_time)
+    deliveries = ingestion.within_plan(source(wanted), wanted)
+    fetched = materialize(ingestion.symbol_outcomes(plan, deliveries))
+    landed = store.landing.land(ingestion.bars_to_land(fetched), run.run_time)
     outcomes = store.table("load_outcomes").append(
-        ingestion.symbol_outcomes(plan, days).withColumn("run_time", F.lit(run.run_time)),
+        fetched.drop("bars").withColumn("run_time", F.lit(run.run_time)),
         failed=F.count_if(F.col("status") == "failed"),
     )
     failed = outcomes.measures["failed"]
@@ -66,7 +67,8 @@ def land_batches(store: Store, batches: DataFrame, ingested_at: datetime) -> int
 
 def fill_holes(store: Store, feed: DataFrame, ingested_at: datetime) -> DataFrame:
     """Land the feed's bars for dates missing within each symbol's history, and return them."""
-    missed = materialize(ingestion.missed_bars(with_trade_date(feed), store.landing.read(), "bar_id"))
+    stored = store.landing.read()
+    missed = materialize(ingestion.missed_bars(with_trade_date(feed), stored, "bar_id"))
     landed = store.landing.land(missed, ingested_at)
     log.info("Filled %d holes.", landed.count)
     return missed

@@ -71,7 +71,7 @@ def scheduled_week_of_runs(
     first_run: datetime = datetime(2025, 6, 23, 14, tzinfo=UTC),
     last_run: datetime = datetime(2025, 6, 27, 14, tzinfo=UTC),
 ) -> DataFrame:
-    """The bars landed by a series of weekday loads, each seeing only what had arrived by its time."""
+    """The bars landed by a series of weekday loads, each seeing only what had arrived by then."""
     data = Dataset(spark, data_dir)
     store, symbols, feed = data.store(), data.listed_symbols(), data.table("feed_bars")
     is_new = F.col("id") > store.landing.last_id()

@@ -26,7 +26,7 @@ class _StoppingTable(LandingTable):
 
 
 def stop_midway(store: Store, symbols: DataFrame, source: PriceSource, run: RunSettings) -> None:
-    """Leave a load half done: known symbols are topped up, and the backfill of new ones is cut off."""
+    """Leave a load half done: known symbols are topped up, and the new ones' backfill stops."""
     known = symbols.join(store.landing.read().select("symbol").distinct(), "symbol", "left_semi")
     load_new_prices(store, known, source, run)
 
@@ -36,8 +36,10 @@ def stop_midway(store: Store, symbols: DataFrame, source: PriceSource, run: RunS
         load_new_prices(failing, symbols, source, run)
 
 
-def rehearse_recovery(store: Store, symbols: DataFrame, source: PriceSource, run: RunSettings) -> None:
-    """Stop a load, restart it from the stored state alone, and require that nothing is left to do."""
+def rehearse_recovery(
+    store: Store, symbols: DataFrame, source: PriceSource, run: RunSettings
+) -> None:
+    """Stop a load, restart it from the stored state alone, and require that nothing is left."""
     stop_midway(store, symbols, source, run)
     load_new_prices(Store(store.spark, store.root), symbols, source, run)
     rerun = load_new_prices(Store(store.spark, store.root), symbols, source, run)

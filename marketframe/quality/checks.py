@@ -167,9 +167,11 @@ def checks_per_source(batches: DataFrame, dimension: DataFrame, run: RunSettings
     )
 
     def line(name: str, observed: str, passed: Column | None = None) -> Column:
-        status = F.when(F.col(observed) == 0 if passed is None else passed, "PASS").otherwise("FAIL")
+        passed = F.col(observed) == 0 if passed is None else passed
         return F.struct(
-            F.lit(name).alias("check_name"), status.alias("status"), F.col(observed).alias("observed")
+            F.lit(name).alias("check_name"),
+            F.when(passed, "PASS").otherwise("FAIL").alias("status"),
+            F.col(observed).alias("observed"),
         )
 
     lines = F.array(

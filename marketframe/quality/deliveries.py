@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.bars import is_complete, prices_without_nan
 from marketframe.functions.dates import MICROS_PER_SECOND
+from marketframe.operators.ingestion import accepted_bars, rejected_batches
+from marketframe.operators.keys import span_of
 from marketframe.operators.ranking import exact_quantiles
+from marketframe.operators.skew import salted_join
 from marketframe.schemas import BAR_COLUMNS, BAR_KEY
 from marketframe.scratch import materialize
 from marketframe.sources.price_sources import with_trade_date
@@ -17,7 +20,7 @@ _DELAY_SLICE = 10 * MICROS_PER_SECOND
 def repeated_keys(batches: DataFrame) -> DataFrame:
     """The symbols and dates that came more than once.
 
-    `deliveries` below `row_count` means rows were sent again; `versions` above 1, that they conflict.
+    Fewer `deliveries` than rows means that rows were sent again. Several `versions` conflict.
     """
     versions = (
         batches.withColumns(prices_without_nan())
@@ -37,6 +40,30 @@ def repeated_keys(batches: DataFrame) -> DataFrame:
     return keys.where(F.col("row_count") > 1)
 
 
+def batch_outcomes(batches: DataFrame, prices: DataFrame) -> DataFrame:
+    """A dry run of landing: a batch is `rejected`, `accepted`, or `redundant` if it adds no row."""
+    rejected = materialize(rejected_batches(batches))
+    additions = (
+        accepted_bars(batches, rejected)
+        .join(prices.where(span_of(batches, "trade_date")), BAR_KEY, "left_anti")
+        .groupBy("batch_id")
+        .agg(F.count("*").alias("new_rows"))
+    )
+    status = (
+        F.when(F.col("reasons").isNotNull(), "rejected")
+        .when(F.col("new_rows") > 0, "accepted")
+        .otherwise("redundant")
+    )
+    return (
+        batches.groupBy("batch_id")
+        .agg(F.min("source_name").alias("source_name"), F.count("*").alias("row_count"))
+        .join(additions, "batch_id", "left")
+        .join(rejected, "batch_id", "left")
+        .withColumns({"reasons": F.array_join("reasons", ","), "status": status})
+        .fillna({"new_rows": 0})
+    )
+
+
 def delivery_statistics(feed: DataFrame) -> DataFrame:
     """How repetitive, incomplete, unsteady and late each symbol's deliveries are.
 
@@ -54,11 +81,11 @@ def delivery_statistics(feed: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"))
     )
     later_dates = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
-    overtaken_by = F.min(F.min("bar_id")).over(later_dates.rowsBetween(Window.unboundedPreceding, -1))
-    overtaking = bars.groupBy(*BAR_KEY).agg(overtaken_by.alias("overtaken_by"))
+    earliest = F.min(F.min("bar_id")).over(later_dates.rowsBetween(Window.unboundedPreceding, -1))
+    overtaking = bars.groupBy(*BAR_KEY).agg(earliest.alias("overtaken_by"))
     close = F.col("complete_close")
     days = (
-        bars.join(overtaking, BAR_KEY)
+        salted_join(bars, overtaking, BAR_KEY, "bar_id")
         .groupBy(*BAR_KEY)
         .agg(
             F.count("*").alias("deliveries"),

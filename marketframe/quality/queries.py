@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.dataset import DEFAULT_RUN, Dataset
-from marketframe.quality import checks, deliveries, stored
-from marketframe.quality.constraints import dimension_constraints, fact_constraints
+from marketframe.quality import checks, deliveries, spelling, stored
+from marketframe.quality.constraints import Constraints, dimension_constraints, fact_constraints
+from marketframe.session import side_by_side
 from marketframe.settings import RunSettings
 
 
@@ -25,19 +26,42 @@ def source_quality_report(
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What keeps the instrument list from being a dimension, and the batches from being facts."""
+    """The rules that keep the list from being written as a dimension, and the batches as facts."""
     data = Dataset(spark, data_dir)
-    rules = {
-        "instrument_list": dimension_constraints(),
-        "price_batches": fact_constraints(data.dimension()),
-    }
-    entries, batches = (
-        constraints.violations(data.table(name)).select(F.lit(name).alias("table_name"), "*")
-        for name, constraints in rules.items()
+    store = data.empty_store()
+
+    def attempt(name: str, constraints: Constraints) -> DataFrame:
+        violations = constraints.replace_if_valid(store.table(name), data.table(name))
+        return violations.select(F.lit(name).alias("table_name"), "*")
+
+    entries, batches = side_by_side(
+        spark,
+        lambda: attempt("instrument_list", dimension_constraints()),
+        lambda: attempt("price_batches", fact_constraints(data.dimension())),
     )
     return entries.unionByName(batches)
 
 
+def quality_history(
+    spark: SparkSession, data_dir: str, run: RunSettings = DEFAULT_RUN
+) -> DataFrame:
+    """Each exchange's stale symbols and defective rows, as they stood at the end of every day."""
+    data = Dataset(spark, data_dir)
+    return stored.health_over_time(data.prices(), data.dimension(), run)
+
+
+def instrument_list_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed symbols, sectors and exchanges that look like misspellings of a more common one."""
+    data = Dataset(spark, data_dir)
+    return spelling.misspelled_values(data.table("instrument_list"), data.dimension())
+
+
+def price_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What landing each price batch would do: why it is rejected, or how many rows it adds."""
+    data = Dataset(spark, data_dir)
+    return deliveries.batch_outcomes(data.table("price_batches"), data.prices())
+
+
 def duplicate_price_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols and dates delivered more than once, as plain repeats or with other values."""
     return deliveries.repeated_keys(Dataset(spark, data_dir).table("price_batches"))

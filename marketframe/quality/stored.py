@@ -1,12 +1,16 @@
 """Audits of the stored prices, symbol by symbol and bar by bar."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.bars import any_price, fits_price, to_price
+from marketframe.functions.dates import days_between, utc_date
 from marketframe.functions.decimals import ticks
 from marketframe.functions.text import names_where
 from marketframe.operators.facts import by_date, with_details
+from marketframe.operators.skew import salted_join
 from marketframe.quality.checks import days_since_latest, inverted_rows, null_price_rows
 from marketframe.schemas import BAR_KEY
 from marketframe.scratch import materialize
@@ -31,7 +35,7 @@ def unmatched_symbols(prices: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def health_per_symbol(prices: DataFrame, dimension: DataFrame, run: RunSettings) -> DataFrame:
-    """The quality checks for each tracked symbol. Table-wide, one fresh symbol hides all the stale."""
+    """The checks for each tracked symbol. Table-wide, one fresh symbol hides all the stale."""
     profiles = prices.groupBy("symbol").agg(
         F.count("*").alias("row_count"),
         F.max("trade_date").alias("latest_date"),
@@ -48,6 +52,42 @@ def health_per_symbol(prices: DataFrame, dimension: DataFrame, run: RunSettings)
     )
 
 
+def health_over_time(prices: DataFrame, dimension: DataFrame, run: RunSettings) -> DataFrame:
+    """Per exchange and day up to the run date: what had landed, and how much was stale or broken.
+
+    This shows when a problem began. Symbols are never listed day by day: each one only emits what
+    changes, on its days of landing and of going stale, and running sums give the states.
+    """
+    day, landings = F.col("day"), Window.partitionBy("symbol").orderBy("day")
+    stale_from = F.date_add(F.max(F.max("trade_date")).over(landings), run.freshness_days + 1)
+    landed = (
+        with_details(prices, dimension, "exchange")
+        .withColumn("day", utc_date("ingested_at"))
+        .groupBy("symbol", "exchange", day)
+        .agg(
+            F.count("*").alias("row_count"),
+            null_price_rows().alias("null_price_rows"),
+            inverted_rows().alias("inverted_rows"),
+            (F.row_number().over(landings) == 1).cast("int").alias("symbols"),
+            F.greatest(day, stale_from).alias("stale_from"),
+            F.coalesce(F.lead(day).over(landings), F.lit(date.max)).alias("next_landing"),
+        )
+    )
+    counts = ["symbols", "row_count", "null_price_rows", "inverted_rows"]
+    goes_stale = F.col("stale_from") < F.col("next_landing")
+
+    def change(on: Column, stale: int) -> Column:
+        amounts = (F.lit(0).alias(name) if stale else F.col(name) for name in counts)
+        return F.struct(on.alias("day"), F.lit(stale).alias("stale_symbols"), *amounts)
+
+    changes = F.array(
+        change(day, 0),
+        change(F.when(goes_stale, F.col("stale_from")), 1),
+        change(F.when(goes_stale, F.col("next_landing")), -1),
+    )
+    return _daily_totals(landed.select("exchange", F.inline(changes)), run.run_date)
+
+
 def with_broken_rules(prices: DataFrame, dimension: DataFrame) -> DataFrame:
     """Add `reasons`, the names of all rules that a stored bar breaks; empty for a clean bar."""
     high, low, volume = F.col("high"), F.col("low"), F.col("volume")
@@ -92,20 +132,19 @@ def missed_sessions(prices: DataFrame, dimension: DataFrame) -> DataFrame:
         (F.col("session_no") - 1).alias("gap_end_no"),
     )
     resumed_on, next_session = F.col("resumed_on"), F.col("next_session")
-    return (
-        rows.withColumn("resumed_on", F.lead("trade_date").over(by_date()))
-        .where(~resumed_on.eqNullSafe(F.date_add("trade_date", 1)))
-        .join(sessions, ["exchange", "trade_date"])
-        .where(next_session.isNotNull() & ~resumed_on.eqNullSafe(next_session))
-        .join(resumptions, ["exchange", "resumed_on"], "left")
-        .select(
-            "symbol",
-            next_session.alias("first_missing"),
-            F.coalesce("gap_end", "last_session").alias("last_missing"),
-            "exchange",
-            (F.coalesce("gap_end_no", "session_count") - F.col("session_no")).alias("sessions_missed"),
-            resumed_on.isNull().alias("ongoing"),
-        )
+    pauses = rows.withColumn("resumed_on", F.lead("trade_date").over(by_date())).where(
+        ~resumed_on.eqNullSafe(F.date_add("trade_date", 1))
+    )
+    gaps = salted_join(pauses, sessions, ["exchange", "trade_date"], "symbol").where(
+        next_session.isNotNull() & ~resumed_on.eqNullSafe(next_session)
+    )
+    return salted_join(gaps, resumptions, ["exchange", "resumed_on"], "symbol", "left").select(
+        "symbol",
+        next_session.alias("first_missing"),
+        F.coalesce("gap_end", "last_session").alias("last_missing"),
+        "exchange",
+        (F.coalesce("gap_end_no", "session_count") - F.col("session_no")).alias("sessions_missed"),
+        resumed_on.isNull().alias("ongoing"),
     )
 
 
@@ -122,6 +161,7 @@ def restated_closes(prices: DataFrame, feed: DataFrame) -> DataFrame:
         .agg(to_price(F.max_by("close", "bar_id")).alias("vendor_close"))
     )
     restated = F.col("vendor_close") != F.col("close")
+    ratio = ticks("vendor_close") / ticks("close")
     restated_on = F.when(restated, F.col("trade_date"))
     return (
         prices.where(F.col("close") > 0)
@@ -132,6 +172,19 @@ def restated_closes(prices: DataFrame, feed: DataFrame) -> DataFrame:
             F.count_if(restated).alias("restated_days"),
             F.min(restated_on).alias("first_restated"),
             F.max(restated_on).alias("last_restated"),
-            F.median(F.when(restated, ticks("vendor_close") / ticks("close"))).alias("median_ratio"),
+            F.median(F.when(restated, ratio)).alias("median_ratio"),
         )
     )
+
+
+def _daily_totals(changes: DataFrame, last_day: date) -> DataFrame:
+    """Each exchange's running sums of `changes`, on every day from its first through `last_day`."""
+    amounts = [name for name in changes.columns if name not in ("exchange", "day")]
+    so_far = Window.partitionBy("exchange").orderBy("day")
+    held_until = F.coalesce(F.date_sub(F.lead("day").over(so_far), 1), F.lit(last_day))
+    return (
+        changes.where(F.col("day") <= last_day)
+        .groupBy("exchange", "day")
+        .agg(held_until.alias("until"), *(F.sum(F.sum(n)).over(so_far).alias(n) for n in amounts))
+        .select("exchange", F.explode(days_between("day", "until")).alias("day"), *amounts)
+    )

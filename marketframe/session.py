@@ -19,6 +19,10 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job of many steps generates far more than the 100 classes that are kept by default.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Bars compress so well that a megabyte of them, the default, is seconds of work for one core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,6 +36,10 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def report_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: str) -> DataFrame:
     """A few lines of a report as a DataFrame; `columns` is a schema in DDL form."""
     schema = StructType.fromDDL(columns)

@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType
 
 from marketframe.schemas import INSTRUMENT_COLUMNS, TEXT
 from marketframe.scratch import materialize
+from marketframe.session import shuffle_partitions
 from marketframe.sources.text_files import read_text_files
 
 
@@ -33,7 +34,9 @@ def basket_entries(files: DataFrame) -> DataFrame:
     edit shows up instead of silently shortening the list.
     """
     parse = F.pandas_udf(_parse_bodies, ArrayType(ArrayType(TEXT)))
-    parsed = files.select("file_id", parse("body").alias("entries"))
+    # Parsing costs far more than moving the text, and a scan would leave most cores without any.
+    spread = files.repartition(shuffle_partitions(files.sparkSession), "file_id")
+    parsed = spread.select("file_id", parse("body").alias("entries"))
     entries = parsed.select(
         "file_id",
         F.col("entries").isNull().alias("unreadable"),
@@ -61,8 +64,8 @@ def read_instrument_list(spark: SparkSession, path: str) -> DataFrame:
     unreadable = files.join(entries.where(F.col("status") == "unreadable"), "file_id", "left_semi")
     if broken := unreadable.select("file_path").first():
         raise ValueError(f"{broken.file_path} is not valid YAML")
-    entry_id = F.shiftleft("file_id", 31) + F.col("entry_no")
-    return entries.where(F.col("entry_no") > 0).select(entry_id.alias("entry_id"), *INSTRUMENT_COLUMNS)
+    entry_id = (F.shiftleft("file_id", 31) + F.col("entry_no")).alias("entry_id")
+    return entries.where(F.col("entry_no") > 0).select(entry_id, *INSTRUMENT_COLUMNS)
 
 
 def _parse_bodies(bodies: pd.Series) -> pd.Series:

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.functions.bars import any_of
 from marketframe.functions.dates import leading_date
 from marketframe.functions.text import names_where
 from marketframe.schemas import BAR_KEY, PRICE, PRICE_COLUMNS
@@ -29,10 +30,11 @@ def parse_lines(files: DataFrame) -> DataFrame:
     An `ok` line has the six typed values. An `incomplete` one lacks a price, which is normal during
     a session. Any other is `malformed`. Files that lack a required column give no rows.
     """
+    file_name = F.substring_index("file_path", "/", -1)
     lines = (
         _with_header(files)
         .where(F.size("missing_columns") == 0)
-        .withColumn("symbol", F.regexp_replace(F.substring_index("file_path", "/", -1), r"\.csv\z", ""))
+        .withColumn("symbol", F.regexp_replace(file_name, r"\.csv\z", ""))
         .select("*", F.posexplode(F.split("body", r"\r?\n")).alias("index", "line_text"))
         .where((F.col("index") > 0) & (F.col("line_text") != ""))
         .withColumn("fields", F.split("line_text", ","))
@@ -45,8 +47,8 @@ def parse_lines(files: DataFrame) -> DataFrame:
     }
     status = (
         F.when(F.size("fields") != F.col("width"), "malformed")
-        .when(F.greatest(*(field[name].isin(MISSING_MARKS) for name in PRICE_COLUMNS)), "incomplete")
-        .when(F.greatest(*(F.col(name).isNull() for name in values)), "malformed")
+        .when(any_of(field[name].isin(MISSING_MARKS) for name in PRICE_COLUMNS), "incomplete")
+        .when(any_of(F.isnull(name) for name in values), "malformed")
         .otherwise("ok")
     )
     return (

@@ -17,7 +17,7 @@ from marketframe.operators.keys import first_per_key
 from marketframe.schemas import BAR_KEY
 from marketframe.scratch import materialize
 from marketframe.sources.vendor_calls import CallPolicy, VendorClient, call_vendor
-from marketframe.sources.vendor_frames import inspect_responses, response_deliveries
+from marketframe.sources.vendor_frames import response_deliveries
 from marketframe.store import Table
 
 PriceSource = Callable[[DataFrame], DataFrame]
@@ -48,12 +48,7 @@ def batch_source(batches: DataFrame) -> PriceSource:
 
 def vendor_source(client: VendorClient, policy: CallPolicy, archive: Table) -> PriceSource:
     """A remote vendor, whose raw answers are kept in `archive` before they are used."""
-
-    def fetch(plan: DataFrame) -> DataFrame:
-        answers = archive_answers(plan, client, policy, archive)
-        return response_deliveries(materialize(inspect_responses(answers)))
-
-    return fetch
+    return lambda plan: response_deliveries(archive_answers(plan, client, policy, archive))
 
 
 def archive_answers(

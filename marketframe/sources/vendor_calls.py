@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from marketframe.functions.dates import leading_date
+from marketframe.functions.series import in_pieces
 from marketframe.schemas import DOUBLE, INT, VENDOR_RESPONSES, extended
 
 CALL_RESULTS = extended(VENDOR_RESPONSES, attempts=INT, backoff_seconds=DOUBLE)
@@ -70,10 +71,9 @@ def call_vendor(requests: DataFrame, client: VendorClient, policy: CallPolicy) -
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         connection = _Connection(client, policy)
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
-                piece = batch.slice(start, _ANSWERS_PER_BATCH).to_pylist()
-                yield pa.RecordBatch.from_pylist(list(map(connection.fetch, piece)), arrow_schema)
+        for piece in in_pieces(batches, _ANSWERS_PER_BATCH):
+            answers = [connection.fetch(request) for request in piece.to_pylist()]
+            yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
     if policy.connections:
         requests = requests.repartition(policy.connections, "symbol")

@@ -1,13 +1,13 @@
 """Raw vendor frames as clean bars.
 
-A response is one row that holds its own header and bars, so each is judged where it lies, with
+A response is one row that holds its own header and bars, so each is examined where it lies, with
 array expressions and without a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.bars import is_missing, to_volume
+from marketframe.functions.bars import any_of, is_missing, to_volume
 from marketframe.functions.dates import leading_date
 from marketframe.functions.text import names_where
 from marketframe.operators.ingestion import as_deliveries
@@ -23,43 +23,28 @@ def inspect_responses(responses: DataFrame) -> DataFrame:
     `error`, `empty` and `missing_columns` give no bars but are no failure. A bar that lacks a price
     is dropped alone. A complete bar with a bad date or volume makes the response `failed`.
     """
-    places = {
-        name: (F.array_position(F.col("header.field"), heading) - 1).cast("int")
-        for name, heading in VENDOR_NAMES.items()
-    }
-    absent = {VENDOR_NAMES[name]: F.coalesce(at < 0, F.lit(True)) for name, at in places.items()}
-    lacking = F.col("lacking")
-    unread = (
-        F.when(F.col("error_text").isNotNull(), "error")
-        .when(F.coalesce(F.array_size("frame"), F.lit(0)) == 0, "empty")
-        .when(F.size(lacking) > 0, "missing_columns")
-    )
-    complete = F.filter(F.transform("frame", _typed_bar), _has_all_prices)
-    fault = F.when(
-        F.exists("complete", lambda bar: bar["trade_date"].isNull()), "no valid trade date"
-    ).when(F.exists("complete", lambda bar: bar["volume"].isNull()), "volume missing or out of range")
-    judged = (
-        responses.withColumns({f"{name}_at": place for name, place in places.items()})
-        .withColumn("lacking", names_where(**absent))
-        .withColumn("unread", unread)
-        .withColumn("complete", F.when(F.col("unread").isNull(), complete))
-        .withColumn("fault", fault)
-    )
+    complete = F.filter("quoted", _has_all_prices)
+    bad_date = F.exists("complete.trade_date", F.isnull)
+    bad_volume = F.exists("complete.volume", F.isnull)
+    fault = F.when(bad_date, "no valid trade date").when(bad_volume, "no valid volume")
+    dropped = F.coalesce(F.array_size("frame") - F.array_size("complete"), F.lit(0))
+    examined = _with_quoted(responses).withColumn("complete", complete).withColumn("fault", fault)
     failed = F.col("fault").isNotNull()
-    lacked = F.when(F.col("unread") == "missing_columns", F.array_join(lacking, ", "))
-    return judged.select(
+    lacked = F.when(F.col("unread") == "missing_columns", F.array_join("lacking", ", "))
+    return examined.select(
         "response_id",
         "symbol",
         F.coalesce("unread", F.when(failed, "failed").otherwise("ok")).alias("status"),
         F.coalesce("error_text", lacked, "fault").alias("reason"),
-        F.coalesce(F.array_size("frame") - F.array_size("complete"), F.lit(0)).alias("dropped_bars"),
+        dropped.alias("dropped_bars"),
         F.when(~failed, F.col("complete")).alias("bars"),
     )
 
 
 def response_report(inspected: DataFrame) -> DataFrame:
     """`inspect_responses` with the number of `kept_bars` instead of the bars."""
-    return inspected.withColumn("kept_bars", F.coalesce(F.array_size("bars"), F.lit(0))).drop("bars")
+    kept = F.coalesce(F.array_size("bars"), F.lit(0))
+    return inspected.withColumn("kept_bars", kept).drop("bars")
 
 
 def clean_bars(inspected: DataFrame) -> DataFrame:
@@ -68,11 +53,28 @@ def clean_bars(inspected: DataFrame) -> DataFrame:
     return flat.select("response_id", "bar_no", *BAR_COLUMNS)
 
 
-def response_deliveries(inspected: DataFrame) -> DataFrame:
-    """The bars as deliveries for a load. A failed response is a defect of its symbol."""
-    failures = inspected.where(F.col("status") == "failed")
-    return as_deliveries(clean_bars(inspected), "bar_no").unionByName(
-        failures.select("symbol", F.col("reason").alias("defect")), allowMissingColumns=True
+def response_deliveries(responses: DataFrame) -> DataFrame:
+    """All readable bars as deliveries, for a load to drop the partial and fail on the defective."""
+    return as_deliveries(_with_quoted(responses).select("symbol", F.inline("quoted")), "bar_no")
+
+
+def _with_quoted(responses: DataFrame) -> DataFrame:
+    """Add the `quoted` bars, their cells found by the header, or else why they are `unread`."""
+    places = {
+        name: (F.array_position(F.col("header.field"), heading) - 1).cast("int")
+        for name, heading in VENDOR_NAMES.items()
+    }
+    absent = {VENDOR_NAMES[name]: F.coalesce(at < 0, F.lit(True)) for name, at in places.items()}
+    unread = (
+        F.when(F.col("error_text").isNotNull(), "error")
+        .when(F.coalesce(F.array_size("frame"), F.lit(0)) == 0, "empty")
+        .when(F.size("lacking") > 0, "missing_columns")
+    )
+    return (
+        responses.withColumns({f"{name}_at": place for name, place in places.items()})
+        .withColumn("lacking", names_where(**absent))
+        .withColumn("unread", unread)
+        .withColumn("quoted", F.when(F.col("unread").isNull(), F.transform("frame", _typed_bar)))
     )
 
 
@@ -87,4 +89,4 @@ def _typed_bar(bar: Column, index: Column) -> Column:
 
 
 def _has_all_prices(bar: Column) -> Column:
-    return ~F.greatest(*(is_missing(bar[name]) for name in PRICE_COLUMNS))
+    return ~any_of(is_missing(bar[name]) for name in PRICE_COLUMNS)

@@ -55,7 +55,7 @@ class Database:
     def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
         """A database table in the given schema, read in ranges of its slice or id column."""
         whole = self._reader(spark).option("dbtable", name).load()
-        split_by = next((column for column in (SLICE_COLUMN, "id") if column in whole.columns), None)
+        split_by = next((each for each in (SLICE_COLUMN, "id") if each in whole.columns), None)
         if split_by:
             low, high = (0, _SLICES)
             if split_by != SLICE_COLUMN:

@@ -57,6 +57,10 @@ class Written:
     def read(self) -> DataFrame:
         return self.table.scan(self.folders)
 
+    def part(self, label: str) -> list[str]:
+        """The folder, if any, that a split write made for one value."""
+        return [folder for folder in self.folders if folder.endswith(f"/part={label}")]
+
 
 class Table:
     """A table at `path`. Without a declared schema it takes that of its first write."""
@@ -88,10 +92,14 @@ class Table:
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def create(self, existing: str | None = None) -> None:
-        """Create the table if it is absent: empty, or over `existing` Parquet data, not copied."""
+    def create(self) -> None:
+        """Create the table, empty, if it is absent."""
         if not self.exists():
-            self._publish(Version(), [Folder(self.spark, existing).path] if existing else [])
+            self._publish(Version(), [])
+
+    def adopt(self, *paths: str) -> None:
+        """Make existing Parquet data the whole table, without copying or ever changing it."""
+        self._publish(self.version(), [Folder(self.spark, path).path for path in paths])
 
     def read(self, keep_folder: Callable[[str], bool] | None = None) -> DataFrame:
         """The current rows, unaffected by later writes. `keep_folder` prunes the folders."""
@@ -121,11 +129,15 @@ class Table:
         return written
 
     def replace(
-        self, rows: DataFrame, audit: Audit | None = None, split_by: Column | None = None
+        self,
+        rows: DataFrame,
+        audit: Audit | None = None,
+        split_by: Column | None = None,
+        **measures: Column,
     ) -> Written:
         """Make `rows` the whole table, with one folder per value of `split_by` if given."""
         base = self.version()
-        written = self._write(rows, split_by, audit)
+        written = self._write(rows, split_by, audit, **measures)
         self._publish(base, written.folders, written=written)
         return written
 
@@ -139,12 +151,11 @@ class Table:
         base = self.version()
         kind = F.when(F.lit(is_new), "new").otherwise("corrected")
         written = self._write(rows, kind, **measures)
-        added = [folder for folder in written.folders if folder.endswith("=new")]
-        corrections = [*base.corrections, *(f for f in written.folders if f not in added)]
+        corrections = [*base.corrections, *written.part("corrected")]
         if len(corrections) > MAX_CORRECTION_FOLDERS:
             corrections = self._write(self._latest(corrections, self.key)).folders
         if written.count or not base.number:
-            self._publish(base, [*base.folders, *added], corrections, written)
+            self._publish(base, [*base.folders, *written.part("new")], corrections, written)
         return written
 
     def _latest(self, folders: Sequence[str], key: Sequence[str]) -> DataFrame:
@@ -162,9 +173,8 @@ class Table:
     ) -> Written:
         """Write rows to a new folder, which no reader sees yet."""
         self._declared_schema = self.schema or rows.schema
-        given = dict(rows.dtypes)
-        unfit = [c.simpleString() for c in self.schema if given.get(c.name) != c.dataType.simpleString()]
-        if unfit:
+        given = {column.simpleString() for column in rows.schema}
+        if unfit := [c.simpleString() for c in self.schema if c.simpleString() not in given]:
             raise TypeError(f"Rows for {self.path} must have the columns {', '.join(unfit)}")
 
         folder = f"{self.path}/data/{uuid4().hex}"

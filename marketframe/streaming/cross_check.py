@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from marketframe.functions.bars import fits_price, to_price
 from marketframe.functions.dates import MICROS_PER_DAY
 from marketframe.operators.keys import span_of
+from marketframe.operators.skew import salted_join
 from marketframe.operators.time_joins import greatest_nearby
 from marketframe.schemas import BAR_KEY, BIGINT, DATE, PRICE, TEXT, struct
 from marketframe.scratch import materialize
 from marketframe.session import side_by_side
 from marketframe.sources.price_sources import with_trade_date
 from marketframe.store import Store, Table
-from marketframe.streaming.runner import StreamJob, append_unseen
+from marketframe.streaming.runner import StreamJob
 
 SOURCE_VERDICTS = struct(
     row_id=BIGINT,
@@ -26,6 +27,9 @@ SOURCE_VERDICTS = struct(
     verdict=TEXT,
 )
 
+# The tables that keep what each stream has delivered.
+_SIDES = ("batch_closes", "feed_closes")
+
 
 def source_verdicts(store: Store) -> Table:
     return store.table("source_verdicts", SOURCE_VERDICTS, ["row_id"])
@@ -43,16 +47,21 @@ def cross_check_sources(
     verdicts = source_verdicts(store)
 
     def apply(batch: DataFrame) -> None:
-        in_span, touched = span_of(batch, "trade_date"), batch.select(BAR_KEY).distinct()
+        arrived = {side: batch.where(F.col("side") == side).drop("side") for side in _SIDES}
+        # A repeated close changes no verdict, so a repeated micro-batch may simply append again.
+        in_span, *_ = side_by_side(
+            store.spark,
+            partial(span_of, batch, "trade_date"),
+            *(partial(store.table(side).append, rows) for side, rows in arrived.items()),
+        )
 
-        def with_earlier(side: str) -> DataFrame:
-            append_unseen(store, side, batch.where(F.col("side") == side).drop("side"), "number")
+        def stored_closes(side: str, keys: DataFrame) -> DataFrame:
             closes = store.table(side).read().where(in_span)
-            return materialize(closes.join(touched, BAR_KEY, "left_semi"))
+            wanted = salted_join(closes, keys[BAR_KEY].distinct(), BAR_KEY, "number", "left_semi")
+            return materialize(wanted.distinct())
 
-        rows, bars = side_by_side(
-            store.spark, partial(with_earlier, "batch_closes"), partial(with_earlier, "feed_closes")
-        )
+        rows = stored_closes("batch_closes", keys=batch)
+        bars = stored_closes("feed_closes", keys=rows)
         given = verdicts.read().where(in_span).select("row_id", F.struct("bar_id").alias("given"))
         decided = _verdicts(rows, bars, days, percent).join(given, "row_id", "left")
         changed = decided.where(~F.col("given").eqNullSafe(F.struct("bar_id")))
