@@ -1,9 +1,12 @@
 """Running plain SQL on DuckDB, and comparing its rows with Spark's."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -24,6 +27,19 @@ def select(statement: str, data_dir: str) -> pa.Table:
     return run_sql(with_shared_terms(statement), data_dir)
 
 
+def return_matrix(data_dir: str, rows: str = "facts") -> pd.DataFrame:
+    """Daily returns with a row per date and a column per symbol; NaN where there is none."""
+    statement = f"SELECT symbol, trade_date, daily_return_pct::DOUBLE AS value FROM {rows}"
+    returns = select(statement, data_dir).to_pandas()
+    return returns.pivot(index="trade_date", columns="symbol", values="value")
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """Rows as tuples, in an order that doesn't depend on the last digits of floats."""
     if isinstance(table, DataFrame):
@@ -43,7 +59,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     return actual.num_rows
 
 
-def assert_matches_sql(actual: DataFrame, name: str, data_dir: str) -> int:
+def assert_matches_sql(actual: DataFrame | pa.Table, name: str, data_dir: str) -> int:
     return assert_same_rows(actual, run_sql(plain_sql()[name], data_dir))
 
 
