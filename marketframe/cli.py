@@ -90,8 +90,9 @@ def repair(spark: SparkSession, given: Namespace) -> None:
 
 
 def compact(spark: SparkSession, given: Namespace) -> None:
-    """Rewrite the landing table into monthly folders."""
-    Store(spark, given.store).landing.compact()
+    """Rewrite the landing table into monthly folders, or another table into one."""
+    store = Store(spark, given.store)
+    (store.landing if given.table == "raw_prices" else store.table(given.table)).compact()
 
 
 def export_database(spark: SparkSession, given: Namespace) -> None:
@@ -196,7 +197,7 @@ def _parser() -> ArgumentParser:
     _add_run_options(command(run, stored, timed))
     command(check, stored, timed)
     command(rebuild, stored)
-    command(compact, stored)
+    command(compact, stored).add_argument("--table", default="raw_prices")
     for function in (land, import_files, repair):
         command(function, stored, timed).add_argument("path")
     for function in (export_database, import_database):

@@ -1,5 +1,7 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -40,13 +42,26 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
-    def new_temporary_child(self, prefix: str) -> str:
-        """Make a new, uniquely named folder in this one, which goes when the application ends."""
-        child = self._child(f"{prefix}-{uuid4().hex}")
-        self._fs.mkdirs(child)
+    def child_until_exit(self, prefix: str) -> str:
+        """Make a uniquely named folder in this one, which goes when the application ends."""
+        child = self._new_child(prefix)
         self._fs.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def child_for_block(self, prefix: str) -> Iterator[str]:
+        """Make a uniquely named folder in this one, which goes at the end of the block."""
+        child = self._new_child(prefix)
+        try:
+            yield child.toString()
+        finally:
+            self._fs.delete(child, True)
+
+    def _new_child(self, prefix: str):
+        child = self._child(f"{prefix}-{uuid4().hex}")
+        self._fs.mkdirs(child)
+        return child
+
     def _child(self, name: str):
         return self._path_of(f"{self.path}/{name}")
 

@@ -28,6 +28,7 @@ def salted_join(
     Beyond it, a hot key's rows are dealt out by a hash of `salt_by`, and only that key's lookup
     rows are repeated. `how` is an inner or a left join type, `where` a further join condition, and
     `salts` an earlier result of `salts_per_key`. Apart from `key`, the sides share no column name.
+    Copies of one row share a salt, and are left to adaptive execution, which splits them by size.
     """
     key = [key] if isinstance(key, str) else list(key)
     if not is_small(lookup):

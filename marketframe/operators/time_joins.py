@@ -15,12 +15,12 @@ _SLICES_PER_BLOCK = 4096
 def greatest_nearby(
     probes: DataFrame, events: DataFrame, key: Sequence[str], at: str, value: str, reach: int
 ) -> DataFrame:
-    """Give each distinct probe the greatest `value` of its key's events at most `reach` away.
+    """For each distinct key and time of `probes`, the greatest `value` at most `reach` away.
 
     Both sides have the key and an integer time `at`. A range join would make a row for every probe
     and event of a busy key. Instead time is cut into blocks as long as a probe's range, which then
     is the end of one block and the start of the next (van Herk 1992). Each is a running maximum,
-    one scanned backwards and one forwards, so the cost is two sorts.
+    one scanned backwards and one forwards, so the cost is that of a sort.
     """
     length = 2 * reach
 
@@ -35,8 +35,10 @@ def greatest_nearby(
         return F.inline(F.array(scan(1, forwards_to), scan(-1, backwards_to)))
 
     time = F.col(at)
-    stops = probes.select("*", F.lit(True).alias("_is_probe"), scans(time + reach, time - reach))
-    passed = events.select(*key, value, F.lit(False).alias("_is_probe"), scans(time, time))
+    asked = probes.select(*key, at, F.lit(True).alias("_is_probe")).distinct()
+    known = events.groupBy(*key, at).agg(F.max(value).alias(value), F.lit(False).alias("_is_probe"))
+    stops = asked.select("*", scans(time + reach, time - reach))
+    passed = known.select("*", scans(time, time))
     scanned = with_preceding(
         stops.unionByName(passed, allowMissingColumns=True),
         "_greatest",
@@ -46,4 +48,4 @@ def greatest_nearby(
         order=["_position", "_is_probe"],
         slice_by=period_no(F.col("_position"), max(length // _SLICES_PER_BLOCK, 1)),
     )
-    return scanned.where("_is_probe").groupBy(*probes.columns).agg(F.max("_greatest").alias(value))
+    return scanned.where("_is_probe").groupBy(*key, at).agg(F.max("_greatest").alias(value))

@@ -4,6 +4,9 @@ Everything goes below the shared folder that the cluster names in `spark.checkpo
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,7 @@ from marketframe.files import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _folder_of_application: dict[str, str] = {}
+_folder_of_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -34,12 +38,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that stays valid until the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _folder_of_application:
-        shared = Folder(spark, shared_folder(spark))
-        _folder_of_application[application] = shared.new_temporary_child("marketframe")
-    return f"{_folder_of_application[application]}/{purpose}-{uuid4().hex}"
+    """An unused path, valid until the application or the enclosing `scratch_scope` ends."""
+    return f"{_folder_of_scope.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the block's intermediate results at its end, as an endless application must."""
+    with Folder(spark, _application_folder(spark)).child_for_block("scope") as folder:
+        outer = _folder_of_scope.set(folder)
+        try:
+            yield
+        finally:
+            _folder_of_scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,3 +63,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _folder_of_application:
+        shared = Folder(spark, shared_folder(spark))
+        _folder_of_application[application] = shared.child_until_exit("marketframe")
+    return _folder_of_application[application]

@@ -53,7 +53,7 @@ class Database:
         raise RuntimeError(f"The database has {found:,} rows in {name} instead of {expected:,}")
 
     def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
-        """A database table in the given schema, read in ranges of its slice or id column."""
+        """A table in the given schema, read in ranges of its slice or id column if it has one."""
         whole = self._reader(spark).option("dbtable", name).load()
         split_by = next((each for each in (SLICE_COLUMN, "id") if each in whole.columns), None)
         if split_by:
@@ -101,17 +101,16 @@ def export_store(store: Store, database: Database) -> dict[str, int]:
 
 
 def import_store(database: Database, store: Store) -> dict[str, int]:
-    """Replace the store's landing table and dimension, unless the rows break their constraints."""
+    """Replace the store's landing table and dimension, unless either breaks its constraints."""
+    counts = {}
 
-    def audit_landing(rows: DataFrame) -> None:
+    def audit_then_import_dimension(prices: DataFrame) -> None:
         for constraints in landing_constraints():
-            constraints.enforce(rows)
+            constraints.enforce(prices)
+        rows = database.read(store.spark, "dim_stock", store.dimension.schema)
+        counts["dim_stock"] = store.dimension.replace(rows, dimension_constraints().enforce).count
 
-    dimension = database.read(store.spark, "dim_stock", store.dimension.schema)
-    prices = database.read(store.spark, "raw_prices", store.landing.schema)
-    counts = {
-        "dim_stock": store.dimension.replace(dimension, dimension_constraints().enforce).count,
-        "raw_prices": store.landing.replace(prices, audit_landing).count,
-    }
+    rows = database.read(store.spark, "raw_prices", store.landing.schema)
+    counts["raw_prices"] = store.landing.replace(rows, audit_then_import_dimension).count
     log.info("Imported %(raw_prices)d landed rows and %(dim_stock)d instruments.", counts)
     return counts

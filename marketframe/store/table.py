@@ -158,6 +158,10 @@ class Table:
             self._publish(base, [*base.folders, *written.part("new")], corrections, written)
         return written
 
+    def compact(self) -> Written:
+        """Rewrite the many small folders that appends and merges leave as one of even files."""
+        return self.replace(self.read().hint("rebalance"))
+
     def _latest(self, folders: Sequence[str], key: Sequence[str]) -> DataFrame:
         if len(folders) == 1:
             return self.scan(folders)

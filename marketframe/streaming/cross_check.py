@@ -57,8 +57,8 @@ def cross_check_sources(
 
         def stored_closes(side: str, keys: DataFrame) -> DataFrame:
             closes = store.table(side).read().where(in_span)
-            wanted = salted_join(closes, keys[BAR_KEY].distinct(), BAR_KEY, "number", "left_semi")
-            return materialize(wanted.distinct())
+            wanted = keys.select(BAR_KEY).distinct()
+            return materialize(salted_join(closes, wanted, BAR_KEY, "number", "left_semi"))
 
         rows = stored_closes("batch_closes", keys=batch)
         bars = stored_closes("feed_closes", keys=rows)
@@ -86,6 +86,7 @@ def _closes(rows: DataFrame, side: str, number: str, arrival: str) -> DataFrame:
 
 def _verdicts(rows: DataFrame, bars: DataFrame, days: int, percent: int) -> DataFrame:
     offers = bars.select(*BAR_KEY, "at", F.struct("number", "close").alias("partner"))
+    partners = greatest_nearby(rows, offers, BAR_KEY, "at", "partner", days * MICROS_PER_DAY)
     batch_close, feed_close = F.col("batch_close"), F.col("feed_close")
     verdict = (
         F.when(feed_close.isNull(), "unmatched")
@@ -93,7 +94,7 @@ def _verdicts(rows: DataFrame, bars: DataFrame, days: int, percent: int) -> Data
         .otherwise("match")
     )
     return (
-        greatest_nearby(rows, offers, BAR_KEY, "at", "partner", days * MICROS_PER_DAY)
+        salted_join(rows.distinct(), partners, [*BAR_KEY, "at"], "number")
         .select(
             F.col("number").alias("row_id"),
             *BAR_KEY,

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from marketframe.operators.keys import span_of
+from marketframe.scratch import scratch_scope
 from marketframe.store import Store
 
 
@@ -59,7 +60,11 @@ class StreamJob:
         return (
             self.rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.store.root}/_streams/{self.name}")
-            .foreachBatch(lambda batch, batch_no: self.apply(batch))
+            .foreachBatch(self._process)
             .trigger(**trigger)
             .start()
         )
+
+    def _process(self, batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(self.store.spark):
+            self.apply(batch)

@@ -23,6 +23,7 @@ ALL_SYMBOLS = [*TRACKED, "UNTRACKED", "NEW"]
 ODD_PRICES = [None, math.nan, 0.0, -0.0, -3.5, 100.00005, 99.99995, 9_999_999_999.99995, math.inf]
 ODD_VOLUMES = [None, math.nan, math.inf, 2.0**63, -7.9, 0.0, 2.0**40 + 0.5]
 HEADINGS = ["Open", "High", "Low", "Close", "Volume"]
+MARK = "\N{BYTE ORDER MARK}"
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> str:
@@ -200,7 +201,7 @@ def _price_file(draw):
     text = ending.join([",".join(names), *(line() for _ in range(12))]) + draw.choice(["", ending])
     return {
         "file_path": draw.choice(["in/A.csv", "B.csv.csv", "in.csv/C", "in/ d .CSV"]),
-        "body": draw.mostly(text, [None, "", "﻿" + text, "﻿" * 2 + text, "\n" + text], 0.3),
+        "body": draw.mostly(text, [None, "", MARK + text, MARK * 2 + text, "\n" + text], 0.3),
     }
 
 

@@ -75,7 +75,7 @@ def test_the_greatest_nearby_event_equals_a_range_join(spark):
     pairs = probes.join(events.toDF("value", "its_key", "its_time"), near, "left")
     assert_same_rows(
         greatest_nearby(probes, events, ["key"], "at", "value", 10),
-        pairs.groupBy(probes.columns).agg(F.max("value").alias("value")),
+        pairs.groupBy("key", "at").agg(F.max("value").alias("value")),
     )
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from marketframe.dataset import Dataset
 from marketframe.quality.constraints import ConstraintViolation
 from marketframe.schemas import FACT_DAILY_PRICES, RAW_PRICES
-from marketframe.scratch import materialize, shared_folder
+from marketframe.scratch import materialize, scratch_scope, shared_folder
+from marketframe.session import side_by_side
 from marketframe.store import Store, database, landing
 from marketframe.store.modes import TableExistsError, write_table
 from marketframe.store.table import MAX_CORRECTION_FOLDERS
@@ -72,6 +73,8 @@ def test_the_latest_merge_wins_and_corrections_stay_few(spark, store):
     expected = [(number, min(number, last) if number <= last + 1 else -1) for number in range(20)]
     assert rows_of(store.table("numbers").read()) == expected
     assert len(table.version().corrections) <= MAX_CORRECTION_FOLDERS
+    table.compact()
+    assert rows_of(table.scan(table.version().folders)) == expected
 
 
 def test_write_modes(spark, store):
@@ -164,9 +167,17 @@ def test_import_reads_foreign_tables_but_refuses_broken_ones(spark, store):
     assert_same_rows(source.read(spark, "raw_prices", RAW_PRICES), prices)
     with pytest.raises(ConstraintViolation, match=r"primary_key \(2 rows\)"):
         database.import_store(source, store)
-    assert not store.landing.exists()
+    assert store.table_names() == []
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in path for path in materialize(spark.range(5)).inputFiles())
+
+
+def test_a_scope_removes_its_own_intermediate_results_only(spark):
+    kept = materialize(spark.range(5))
+    with scratch_scope(spark):
+        (inner,) = side_by_side(spark, lambda: materialize(kept).inputFiles()[0])
+    assert not Path(inner.removeprefix("file:")).exists()
+    assert kept.count() == 5
