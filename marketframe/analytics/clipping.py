@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.decimals import TICKS_PER_UNIT, ticks
 from marketframe.operators.facts import with_details
+from marketframe.operators.quantiles import bin_no
 from marketframe.operators.skew import salted_join
 from marketframe.scratch import materialize
 
@@ -56,11 +57,10 @@ def _binned(counts: DataFrame, intervals: DataFrame, bins: int) -> DataFrame:
     """Exact moments of each sector's kept values, in at most `bins` bins of equal width."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     exact = value.cast("decimal(19,0)")
-    bin_no = F.floor((value - low) / (high - low + 1) * bins)
     return (
         salted_join(counts, intervals, "sector", "value")
         .where(value.between(low, high))
-        .groupBy("sector", "return_count", "rounds", bin_no.alias("bin_no"))
+        .groupBy("sector", "return_count", "rounds", bin_no("value", bins).alias("bin_no"))
         .agg(
             F.min(value).alias("least"),
             F.max(value).alias("greatest"),

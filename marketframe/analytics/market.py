@@ -11,7 +11,7 @@ from marketframe.functions.decimals import (
     ticks,
 )
 from marketframe.operators.facts import with_details
-from marketframe.operators.ranking import value_ranks
+from marketframe.operators.ranking import with_ranks
 from marketframe.operators.skew import salted_join
 from marketframe.scratch import materialize
 
@@ -140,13 +140,9 @@ def ranked_months(facts: DataFrame) -> DataFrame:
         .where(F.col("month_before") == F.add_months("month_start", -1))
         .select("symbol", "month_start", change.alias("return_pct"))
     )
-    ranks = value_ranks(returns, ["month_start"], "return_pct", slice_width=1)
-    above = F.col("group_size") - F.col("below") - F.col("ties")
-    return salted_join(returns, ranks, ["month_start", "return_pct"], "symbol").select(
-        *returns.columns,
-        (above + 1).alias("rank_no"),
-        (F.call_function("div", above * 10, F.col("group_size")) + 1).cast("int").alias("decile"),
-    )
+    ranked = with_ranks(returns, ["month_start"], "return_pct", slice_width=1, salt_by="symbol")
+    tenths_above = F.call_function("div", (F.col("rank_no") - 1) * 10, F.col("group_size"))
+    return ranked.withColumn("decile", tenths_above.cast("int") + 1).drop("group_size")
 
 
 def market_betas(returns: DataFrame, dimension: DataFrame, min_days: int = 60) -> DataFrame:

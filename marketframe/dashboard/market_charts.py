@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.box_plot import QUARTILES, fences
 from marketframe.functions.decimals import TICKS_PER_UNIT, ticks
 from marketframe.operators.facts import with_details
-from marketframe.operators.ranking import exact_quantiles
+from marketframe.operators.quantiles import exact_quantiles
 from marketframe.operators.skew import by_group_size, salted_join, with_preceding
 from marketframe.schemas import BAR_KEY
 from marketframe.scratch import materialize
@@ -14,9 +14,6 @@ from marketframe.scratch import materialize
 # A line of up to this many symbols is numbered in one piece, a longer one date by date.
 _FEW_LISTINGS = 16
 
-# Returns are ranked in slices of ten percentage points.
-_RETURN_SLICE = 10 * TICKS_PER_UNIT
-
 
 def close_lines(prices: DataFrame, dimension: DataFrame) -> DataFrame:
     """The tracked closes as one line per company name, numbered by date, then symbol."""
@@ -33,7 +30,7 @@ def close_lines(prices: DataFrame, dimension: DataFrame) -> DataFrame:
         day = F.col("trade_date")
         return with_preceding(points(listings), "earlier", F.sum, F.lit(1), line, order, day)
 
-    counted = by_group_size(dimension, line, "symbol", _FEW_LISTINGS, in_one_piece, date_by_date)
+    counted = by_group_size(dimension, line, "symbol", in_one_piece, date_by_date, _FEW_LISTINGS)
     point_no = F.coalesce("earlier", F.lit(0)) + 1
     return counted.select(*line, point_no.alias("point_no"), *BAR_KEY, "close")
 
@@ -44,7 +41,7 @@ def outlying_returns(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     pooled = materialize(named.select(*BAR_KEY, "company_name", "daily_return_pct")).dropna()
     pooled = pooled.withColumn("ticks", ticks("daily_return_pct"))
     low, high = fences(F.col("q1"), F.col("q3"))
-    limits = exact_quantiles(pooled, ["company_name"], "ticks", QUARTILES, _RETURN_SLICE).select(
+    limits = exact_quantiles(pooled, ["company_name"], "ticks", QUARTILES).select(
         "company_name", low.alias("low"), high.alias("high")
     )
     is_low = F.col("ticks") < F.col("low")

@@ -1,13 +1,13 @@
-"""Exact positions, ranks and quantiles over groups too large to sort in one task."""
+"""Exact positions and ranks in groups too large to sort in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.dates import period_no
-from marketframe.operators.skew import by_group_size, with_preceding
+from marketframe.operators.skew import salted_join, with_preceding
 from marketframe.scratch import materialize
 
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
@@ -28,50 +28,17 @@ def with_position(rows: DataFrame, name: str, order: Sequence[Column | str]) ->
     return placed.withColumn(name, first + F.col("_place") % 2**_ROW_BITS).drop("_place")
 
 
-def value_ranks(rows: DataFrame, group: Sequence[str], value: str, slice_width: int) -> DataFrame:
-    """One row per group and distinct `value`, with its place in the group.
-
-    `ties` rows have the value, `below` rows a smaller one, and the group has `group_size` rows.
-    A task sorts only the distinct values of one group that lie within `slice_width` of each other.
-    """
-    counts = rows.groupBy(*group, value).agg(F.count("*").alias("ties"))
-    slice_by = period_no(F.col(value), slice_width)
-    ranks = with_preceding(counts, "below", F.sum, "ties", group, [value], slice_by, "group_size")
-    return ranks.fillna({"below": 0})
-
-
-def exact_quantiles(
-    rows: DataFrame,
-    group: Sequence[str],
-    value: str,
-    fractions: Mapping[str, float],
-    slice_width: int,
-    max_in_memory: int = 50_000,
+def with_ranks(
+    rows: DataFrame, group: Sequence[str], value: str, slice_width: int, salt_by: str
 ) -> DataFrame:
-    """Linearly interpolated quantiles of a non-null integer column, one column per fraction.
+    """Add `rank_no` within the group, from 1 for the greatest `value`, and the `group_size`.
 
-    `percentile` holds a group in the memory of one task, so it gets only the groups counted to have
-    at most `max_in_memory` rows. Larger ones are ranked in slices, with the same results. `rows` is
-    read more than once, so it should be materialized.
+    Ties are counted first, and share their rank. A task then sorts only the distinct values of one
+    group that lie within `slice_width` of each other.
     """
-
-    def in_memory(small: DataFrame) -> DataFrame:
-        found = F.percentile(value, list(fractions.values()))
-        quantiles = (found[place].alias(name) for place, name in enumerate(fractions))
-        return small.groupBy(*group).agg(*quantiles)
-
-    def by_rank(large: DataFrame) -> DataFrame:
-        quantiles = (_quantile_of_ranks(value, p).alias(name) for name, p in fractions.items())
-        return value_ranks(large, group, value, slice_width).groupBy(*group).agg(*quantiles)
-
-    return by_group_size(rows, group, value, max_in_memory, in_memory, by_rank)
-
-
-def _quantile_of_ranks(value: str, fraction: float) -> Column:
-    def value_at(place: Column) -> Column:
-        holds_place = (place - F.col("below")).between(0, F.col("ties") - 1)
-        return F.max(F.when(holds_place, F.col(value)))
-
-    place = (F.col("group_size") - 1) * fraction
-    lower, upper = value_at(F.floor(place)), value_at(F.ceil(place))
-    return lower + (upper - lower) * F.max(place % 1)
+    counts = rows.groupBy(*group, value).agg(F.count("*").alias("_ties"))
+    order, slice_by = [F.desc(value)], -period_no(F.col(value), slice_width)
+    placed = with_preceding(counts, "_above", F.sum, "_ties", group, order, slice_by, "group_size")
+    rank_no = (F.coalesce("_above", F.lit(0)) + 1).alias("rank_no")
+    ranks = placed.select(*group, value, rank_no, "group_size")
+    return salted_join(rows, ranks, [*group, value], salt_by)

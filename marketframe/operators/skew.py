@@ -1,6 +1,7 @@
 """Joins and running aggregates that stay parallel when one key holds much of a table."""
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -9,8 +10,15 @@ from pyspark.sql import functions as F
 from marketframe.scratch import materialize
 from marketframe.session import shuffle_partitions
 
-# A key is hot above this share of the rows, so there are always fewer than 256 hot keys.
-HOT_SHARE = 1 / 256
+# A key is hot if it has more than one in this many rows, which also bounds their number.
+MAX_HOT_KEYS = 256
+
+# Tasks merge their sketches into this many, each tracking enough keys to err well below that share.
+_SKETCHES = 64
+_SKETCHED_KEYS = 16 * MAX_HOT_KEYS
+
+# A group of up to this many rows may be given to one task.
+TASK_ROWS = 2**15
 
 
 def salted_join(
@@ -44,21 +52,28 @@ def salted_join(
 
 
 def salts_per_key(rows: DataFrame, *key: str) -> Column:
-    """Count the keys in one narrow pass, and return how many salts each needs.
+    """How many salts each key needs, from one narrow pass that shuffles only sketches.
 
-    A salt gets about a quarter of a fair partition, since several may hash to the same one.
+    A salt gets about a quarter of a fair partition, since several may hash to the same one. The
+    estimates affect how evenly a join is spread, never its result.
     """
     if is_small(rows):
         return F.lit(1)
+    key_hash = F.xxhash64(*key)
+    frequent = F.call_function("approx_top_k", key_hash, F.lit(MAX_HOT_KEYS), F.lit(_SKETCHED_KEYS))
+    dealt = rows.withColumn("_sketch", F.spark_partition_id() % _SKETCHES).groupBy("_sketch")
+    total, counts = 0, Counter()
+    for _, size, top in dealt.agg(F.count("*"), frequent).collect():
+        total += size
+        counts.update(dict(top))
+
     pieces = 4 * shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(F.xxhash64(*key).alias("key_hash")).count()
-    share = F.try_divide("count", counts.agg(F.sum("count")).scalar())
-    hot = counts.where(share > max(HOT_SHARE, 1 / pieces)).select("key_hash", share).collect()
+    is_hot_above = total / min(MAX_HOT_KEYS, pieces)
+    hot = {k: math.ceil(pieces * n / total) for k, n in counts.most_common() if n > is_hot_above}
     if not hot:
         return F.lit(1)
-    hashes = F.lit([key_hash for key_hash, _ in hot]).cast("array<long>")
-    salts = F.map_from_arrays(hashes, F.lit([math.ceil(pieces * part) for _, part in hot]))
-    return F.coalesce(F.try_element_at(salts, F.xxhash64(*key)), F.lit(1))
+    salts = F.map_from_arrays(F.lit([*hot]).cast("array<long>"), F.lit([*hot.values()]))
+    return F.coalesce(F.try_element_at(salts, key_hash), F.lit(1))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -71,19 +86,20 @@ def by_group_size(
     rows: DataFrame,
     group: Sequence[str],
     salt_by: str,
-    limit: int,
     on_small: Callable[[DataFrame], DataFrame],
     on_large: Callable[[DataFrame], DataFrame],
+    limit: int = TASK_ROWS,
 ) -> DataFrame:
     """Treat the groups of at most `limit` rows one way and the larger ones another.
 
-    Most groups fit one task, and needn't pay for the extra shuffles that spread a hot one.
+    Most groups fit one task, and needn't pay for the extra passes that spread a hot one.
     """
     large = materialize(rows.groupBy(*group).count().where(F.col("count") > limit).select(*group))
     if large.isEmpty():
         return on_small(rows)
-    of_small = on_small(salted_join(rows, large, group, salt_by, "left_anti"))
-    return of_small.unionByName(on_large(salted_join(rows, large, group, salt_by, "left_semi")))
+    of_large = materialize(salted_join(rows, large, group, salt_by, "left_semi"))
+    of_small = salted_join(rows, large, group, salt_by, "left_anti")
+    return on_small(of_small).unionByName(on_large(of_large))
 
 
 def with_preceding(

@@ -7,15 +7,12 @@ from marketframe.functions.bars import is_complete, prices_without_nan
 from marketframe.functions.dates import MICROS_PER_SECOND
 from marketframe.operators.ingestion import accepted_bars, rejected_batches
 from marketframe.operators.keys import span_of
-from marketframe.operators.ranking import exact_quantiles
-from marketframe.operators.skew import salted_join
+from marketframe.operators.quantiles import exact_quantiles
+from marketframe.operators.skew import TASK_ROWS, by_group_size, salted_join
 from marketframe.schemas import BAR_COLUMNS, BAR_KEY
 from marketframe.scratch import materialize
 from marketframe.sources.price_sources import with_trade_date
 
-# Delays are ranked in slices of ten seconds.
-_DELAY_SLICE = 10 * MICROS_PER_SECOND
-
 
 def repeated_keys(batches: DataFrame) -> DataFrame:
     """The symbols and dates that came more than once.
@@ -64,11 +61,11 @@ def batch_outcomes(batches: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def delivery_statistics(feed: DataFrame) -> DataFrame:
+def delivery_statistics(feed: DataFrame, task_limit: int = TASK_ROWS) -> DataFrame:
     """How repetitive, incomplete, unsteady and late each symbol's deliveries are.
 
-    A bar is backdated if a later date was delivered before it. That needs only the first delivery
-    of each date, so a much-polled symbol's bars are never sorted in one place.
+    A bar is backdated if a later date of its symbol was delivered before it. No task sorts the
+    bars of a symbol that has more than `task_limit`.
     """
     bars = materialize(
         with_trade_date(feed)
@@ -80,24 +77,36 @@ def delivery_statistics(feed: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("copies"))
     )
+    counts = by_group_size(bars, ["symbol"], "bar_id", _counts_of_few, _counts_of_many, task_limit)
+    medians = exact_quantiles(bars, ["symbol"], "delay", {"micros": 0.5}, task_limit).select(
+        "symbol", (F.col("micros") / MICROS_PER_SECOND).alias("median_delay_seconds")
+    )
+    return counts.join(medians, "symbol")
+
+
+def _counts_of_few(bars: DataFrame) -> DataFrame:
+    newest_so_far = F.max("trade_date").over(Window.partitionBy("symbol").orderBy("bar_id"))
+    return _counts(bars.withColumn("backdated", F.col("trade_date") < newest_so_far))
+
+
+def _counts_of_many(bars: DataFrame) -> DataFrame:
+    """Sorts only each date's first delivery: those alone decide which bars are backdated."""
     later_dates = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
     earliest = F.min(F.min("bar_id")).over(later_dates.rowsBetween(Window.unboundedPreceding, -1))
     overtaking = bars.groupBy(*BAR_KEY).agg(earliest.alias("overtaken_by"))
+    joined = salted_join(bars, overtaking, BAR_KEY, "bar_id")
+    return _counts(joined.withColumn("backdated", F.col("bar_id") > F.col("overtaken_by")))
+
+
+def _counts(bars: DataFrame) -> DataFrame:
     close = F.col("complete_close")
-    days = (
-        salted_join(bars, overtaking, BAR_KEY, "bar_id")
-        .groupBy(*BAR_KEY)
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.sum(F.col("copies") - 1).alias("repeated_rows"),
-            F.count_if(close.isNull()).alias("incomplete_bars"),
-            (F.count(close) > 0).cast("int").alias("dates_covered"),
-            F.when(F.min(close) < F.max(close), 1).otherwise(0).alias("dates_revised"),
-            F.count_if(F.col("bar_id") > F.col("overtaken_by")).alias("backdated_bars"),
-        )
-    )
-    counts = [F.sum(name).alias(name) for name in days.columns if name not in BAR_KEY]
-    medians = exact_quantiles(bars, ["symbol"], "delay", {"micros": 0.5}, _DELAY_SLICE).select(
-        "symbol", (F.col("micros") / MICROS_PER_SECOND).alias("median_delay_seconds")
+    days = bars.groupBy(*BAR_KEY).agg(
+        F.count("*").alias("deliveries"),
+        F.sum(F.col("copies") - 1).alias("repeated_rows"),
+        F.count_if(close.isNull()).alias("incomplete_bars"),
+        (F.count(close) > 0).cast("int").alias("dates_covered"),
+        F.when(F.min(close) < F.max(close), 1).otherwise(0).alias("dates_revised"),
+        F.count_if("backdated").alias("backdated_bars"),
     )
-    return days.groupBy("symbol").agg(*counts).join(medians, "symbol")
+    sums = (F.sum(name).alias(name) for name in days.columns if name not in BAR_KEY)
+    return days.groupBy("symbol").agg(*sums)

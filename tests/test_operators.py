@@ -7,7 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketframe.operators.components import component_roots
-from marketframe.operators.ranking import exact_quantiles, with_position
+from marketframe.operators.quantiles import exact_quantiles
+from marketframe.operators.ranking import with_position
 from marketframe.operators.skew import salted_join, with_preceding
 from marketframe.operators.time_joins import greatest_nearby
 from marketframe.session import report_frame
@@ -55,12 +56,12 @@ def test_positions_run_through_all_partitions(skewed, configure):
     assert_same_rows(with_position(skewed, "no", ["key", "id"]), skewed.withColumn("no", plain))
 
 
-@pytest.mark.parametrize("max_in_memory", [0, 100])
-def test_quantiles_of_large_groups_equal_percentile(skewed, max_in_memory):
+@pytest.mark.parametrize("task_limit", [5, 100])
+def test_quantiles_of_large_groups_equal_percentile(skewed, task_limit):
     fractions = {"least": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "greatest": 1.0}
     rows = skewed.dropna()
     assert_same_rows(
-        exact_quantiles(rows, ["key"], "value", fractions, 37, max_in_memory),
+        exact_quantiles(rows, ["key"], "value", fractions, task_limit),
         rows.groupBy("key").agg(*(F.percentile("value", p).alias(n) for n, p in fractions.items())),
     )
 

@@ -9,8 +9,9 @@ from marketframe.plans.cleaning import quarantine_bars
 from marketframe.quality import checks, queries
 from marketframe.quality.checks import AggregateCheck, Finding, TableCheck
 from marketframe.quality.constraints import ConstraintViolation, fact_constraints
+from marketframe.quality.deliveries import delivery_statistics
 from tests.building import frame, history, instrument, run_on, stored
-from tests.comparing import assert_same_rows, rows_of, select
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, select
 
 OBSERVED = """
 SELECT count(*), (SELECT count(*) FROM dim_stock) - count(DISTINCT symbol),
@@ -71,6 +72,11 @@ def test_the_report_observes_what_sql_does(spark, request, tables):
     assert {line.all_passed for line in report} == {all(line.status == "PASS" for line in report)}
 
 
+def test_a_much_polled_symbol_gets_the_same_statistics(spark, awkward_dir):
+    spread = delivery_statistics(Dataset(spark, awkward_dir).table("feed_bars"), task_limit=25)
+    assert_matches_sql(spread, "feed_delivery_report", awkward_dir)
+
+
 def test_a_write_that_breaks_a_rule_is_refused(spark, store):
     rules = fact_constraints(frame(spark, "dim_stock", [instrument("A")]))
     sound = [stored("A", 1, 5)]

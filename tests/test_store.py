@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -42,6 +43,18 @@ def test_a_write_that_fails_midway_is_never_seen(spark, store):
     assert table.read().count() == 3
 
 
+def test_tasks_that_are_lost_midway_land_their_rows_once(spark, store):
+    def lost_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+
+    bars = frame(spark, "raw_prices", history("A", range(50)))
+    assert store.landing.land(bars.mapInArrow(lost_at_first, bars.schema), at(60)).count == 50
+    landed = store.landing.read()
+    assert landed.count() == landed.select("id").distinct().count() == 50
+
+
 def test_a_reader_keeps_its_version(spark, store):
     table = store.table("numbers")
     table.replace(spark.range(3))
