@@ -12,7 +12,7 @@ from marketframe.analytics import (
     sketches,
 )
 from marketframe.dataset import DEFAULT_RUN, Dataset
-from marketframe.operators.facts import daily_returns, date_bounds
+from marketframe.operators.facts import UNSTORED_RETURN, daily_returns, date_bounds
 from marketframe.settings import RunSettings
 
 
@@ -98,7 +98,7 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exchange's rising and falling symbols per day, and their running balance."""
     data = Dataset(spark, data_dir)
-    return market.daily_breadth(data.facts(), data.dimension())
+    return market.daily_breadth(data.facts(UNSTORED_RETURN), data.dimension())
 
 
 def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.dashboard import filters, market_charts, panels
 from marketframe.dataset import Dataset
+from marketframe.operators.facts import UNSTORED_RETURN
 from marketframe.scratch import materialize
 
 
@@ -27,7 +28,7 @@ def dashboard_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's headline figures: symbols shown, latest date and mean daily return."""
     data = Dataset(spark, data_dir)
-    return panels.headline_figures(_selection(data), data.facts())
+    return panels.headline_figures(_selection(data), data.facts(UNSTORED_RETURN))
 
 
 def dashboard_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def dashboard_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_return_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's box plots of daily returns, one per company."""
     data = Dataset(spark, data_dir)
-    return panels.return_boxes(_selection(data), data.facts(), data.dimension())
+    return panels.return_boxes(_selection(data), data.facts(UNSTORED_RETURN), data.dimension())
 
 
 def dashboard_close_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DecimalType
 
 from marketframe import schemas
 from marketframe.operators.facts import daily_facts, daily_returns, tracked_prices
@@ -52,9 +53,9 @@ class Dataset:
         """The landed rows of the dimension's symbols: the fact table without its metrics."""
         return tracked_prices(self.prices(), self.dimension())
 
-    def facts(self) -> DataFrame:
+    def facts(self, return_type: DecimalType = schemas.RETURN) -> DataFrame:
         """The fact table, derived on the fly."""
-        return daily_facts(self.prices(), self.dimension())
+        return daily_facts(self.prices(), self.dimension(), return_type)
 
     def returns(self) -> DataFrame:
         """The non-null daily returns of the dimension's symbols."""

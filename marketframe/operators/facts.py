@@ -14,7 +14,7 @@ AVERAGE_ROWS = 7
 _TAIL_DAYS = 21
 
 # Statistics on returns never store them, so they accept jumps that the fact table would refuse.
-_UNSTORED_RETURN = DecimalType(18, 4)
+UNSTORED_RETURN = DecimalType(18, 4)
 
 
 def by_date() -> WindowSpec:
@@ -41,7 +41,7 @@ def date_bounds(prices: DataFrame, dimension: DataFrame) -> Column:
     return tracked_prices(spans, dimension).agg(bounds).scalar()
 
 
-def with_metrics(prices: DataFrame) -> DataFrame:
+def with_metrics(prices: DataFrame, return_type: DecimalType = RETURN) -> DataFrame:
     """Add `daily_return_pct` and `ma_7`, in one pass over each symbol's rows.
 
     Both count rows, not days, so holidays leave no holes. The average skips null closes, and is
@@ -54,20 +54,22 @@ def with_metrics(prices: DataFrame) -> DataFrame:
         F.lag("close").over(by_date()).alias("_previous"),
         F.when(F.row_number().over(by_date()) >= AVERAGE_ROWS, mean_ticks).alias("_mean"),
     )
-    change = rounded_percent_change(F.col("close"), F.col("_previous"), RETURN)
+    change = rounded_percent_change(F.col("close"), F.col("_previous"), return_type)
     average = from_ticks(F.col("_mean"), PRICE)
     return framed.select(*prices.columns, change.alias("daily_return_pct"), average.alias("ma_7"))
 
 
-def daily_facts(prices: DataFrame, dimension: DataFrame) -> DataFrame:
+def daily_facts(
+    prices: DataFrame, dimension: DataFrame, return_type: DecimalType = RETURN
+) -> DataFrame:
     """The whole fact table. The join and the window share one shuffle on `symbol`."""
-    return with_metrics(tracked_prices(prices.select(*BAR_COLUMNS), dimension))
+    return with_metrics(tracked_prices(prices.select(*BAR_COLUMNS), dimension), return_type)
 
 
 def daily_returns(prices: DataFrame) -> DataFrame:
     """`symbol`, `trade_date` and `daily_return_pct` of the rows that have a return."""
     close, previous = F.col("close"), F.col("_previous")
-    change = rounded_percent_change(close, previous, _UNSTORED_RETURN)
+    change = rounded_percent_change(close, previous, UNSTORED_RETURN)
     return (
         prices.withColumn("_previous", F.lag(close).over(by_date()))
         .where(close.isNotNull() & (previous != 0))

@@ -57,12 +57,11 @@ def as_deliveries(quoted: DataFrame, delivery_no: str) -> DataFrame:
 
 
 def within_plan(deliveries: DataFrame, plan: DataFrame) -> DataFrame:
-    """The deliveries that the plan asks for, and the defective ones that have no date."""
+    """The deliveries that the plan asks for. One without a date stays, to fail its symbol."""
     day = F.col("trade_date")
-    wanted = day.between(F.col("start_date"), F.col("end_date"))
-    undated = day.isNull() & F.col("defect").isNotNull()
+    wanted = F.coalesce(day.between(F.col("start_date"), F.col("end_date")), F.lit(True))
     ranges = plan.select("symbol", "start_date", "end_date")
-    return salted_join(deliveries, ranges, "symbol", "delivery_no", "left_semi", wanted | undated)
+    return salted_join(deliveries, ranges, "symbol", "delivery_no", "left_semi", wanted)
 
 
 def first_bars(quoted: DataFrame, delivery_no: str) -> DataFrame:

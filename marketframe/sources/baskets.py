@@ -8,7 +8,6 @@
 """
 
 import pandas as pd
-import yaml
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -18,13 +17,10 @@ from marketframe.scratch import materialize
 from marketframe.session import shuffle_partitions
 from marketframe.sources.text_files import read_text_files
 
-
-class _SafeLoader(yaml.composer.Composer, yaml.CSafeLoader):
-    """The fast C parser under Python's composer, which raises on nesting that would crash C's."""
-
-    def __init__(self, text: str) -> None:
-        yaml.CSafeLoader.__init__(self, text)
-        yaml.composer.Composer.__init__(self)
+try:
+    import yaml
+except ImportError:
+    yaml = None
 
 
 def basket_entries(files: DataFrame) -> DataFrame:
@@ -33,6 +29,8 @@ def basket_entries(files: DataFrame) -> DataFrame:
     A file without entries gives one row numbered 0, `unreadable` or `no_stocks`, so that a broken
     edit shows up instead of silently shortening the list.
     """
+    if yaml is None:
+        raise ImportError("Reading YAML instrument lists needs the package PyYAML.")
     parse = F.pandas_udf(_parse_bodies, ArrayType(ArrayType(TEXT)))
     # Parsing costs far more than moving the text, and a scan would leave most cores without any.
     spread = files.repartition(shuffle_partitions(files.sparkSession), "file_id")
@@ -69,13 +67,25 @@ def read_instrument_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _parse_bodies(bodies: pd.Series) -> pd.Series:
-    return bodies.map(_entries_of)
+    loader = _fast_safe_loader() if yaml.__with_libyaml__ else yaml.SafeLoader
+    return bodies.map(lambda body: _entries_of(body, loader))
+
+
+def _fast_safe_loader() -> type:
+    """The C parser under Python's composer, which raises on nesting that would crash the C one."""
+
+    class Loader(yaml.composer.Composer, yaml.CSafeLoader):
+        def __init__(self, text: str) -> None:
+            yaml.CSafeLoader.__init__(self, text)
+            yaml.composer.Composer.__init__(self)
+
+    return Loader
 
 
-def _entries_of(body: str | None) -> list[list[str | None]] | None:
+def _entries_of(body: str | None, loader: type) -> list[list[str | None]] | None:
     """The four fields of each entry of one file; None if it isn't one YAML document."""
     try:
-        document = yaml.load(body or "", _SafeLoader)
+        document = yaml.load(body or "", loader)
     except Exception:
         # Besides its own errors, the loader lets through those of odd values and deep nesting.
         return None
@@ -87,4 +97,5 @@ def _entries_of(body: str | None) -> list[list[str | None]] | None:
 
 
 def _text(value: object) -> str | None:
-    return value if isinstance(value, str) else None
+    """A text value, made safe to encode: an escape can spell half of a character."""
+    return value.encode(errors="replace").decode() if isinstance(value, str) else None

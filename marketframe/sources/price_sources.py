@@ -5,13 +5,14 @@ described in `marketframe.operators.ingestion`. It may deliver more than was ask
 """
 
 from collections.abc import Callable
+from datetime import UTC, datetime, time, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.bars import is_complete
-from marketframe.functions.dates import MICROS_PER_DAY, local_date
+from marketframe.functions.dates import local_date
 from marketframe.operators.ingestion import as_deliveries, with_request_bounds, within_plan
 from marketframe.operators.keys import first_per_key
 from marketframe.schemas import BAR_KEY
@@ -32,9 +33,11 @@ def feed_source(feed: DataFrame) -> PriceSource:
     """The main vendor's deliveries, as they were recorded in a table."""
 
     def fetch(plan: DataFrame) -> DataFrame:
+        earliest = plan.orderBy("start_date").first()
+        if earliest is None:
+            return as_deliveries(with_trade_date(feed.limit(0)), "bar_id")
         # The local date is computed, so only a bound on the stored columns can prune the scan.
-        first_day = plan.agg(F.unix_date(F.min("start_date")).cast("long").alias("day"))
-        eve = first_day.select(F.timestamp_micros((F.col("day") - 1) * MICROS_PER_DAY)).scalar()
+        eve = datetime.combine(earliest.start_date - timedelta(days=1), time.min, UTC)
         recent = feed.where((F.col("bar_time") >= eve) | (F.col("utc_offset_min") > 24 * 60))
         return as_deliveries(with_trade_date(recent), "bar_id")
 
