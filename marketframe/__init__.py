@@ -1,11 +1,14 @@
 """Daily market data on Spark: ingest it, model it, check it and query it."""
 
+import logging
 import sys
 
 from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
+logging.getLogger(__name__).addHandler(logging.NullHandler())
+
 # The few functions that run in Python workers travel with their job, so the package need not be
 # installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -28,16 +28,13 @@ def average_crossings(facts: DataFrame) -> DataFrame:
     )
 
 
-def trailing_volatility(facts: DataFrame, returns: int = 20) -> DataFrame:
+def trailing_volatility(returns: DataFrame, rows: int = 20) -> DataFrame:
     """The annualised sample deviation of each symbol's last non-null returns."""
-    spread = F.stddev_samp("value").over(by_date().rowsBetween(1 - returns, 0))
-    enough = F.row_number().over(by_date()) >= returns
+    value = F.col("daily_return_pct").cast("double")
+    spread = F.stddev_samp(value).over(by_date().rowsBetween(1 - rows, 0))
+    enough = F.row_number().over(by_date()) >= rows
     volatility = F.when(enough, spread * math.sqrt(TRADING_DAYS_PER_YEAR))
-    return (
-        facts.where(F.col("daily_return_pct").isNotNull())
-        .withColumn("value", F.col("daily_return_pct").cast("double"))
-        .select(*BAR_KEY, "daily_return_pct", volatility.alias("volatility_pct"))
-    )
+    return returns.withColumn("volatility_pct", volatility)
 
 
 def trailing_extremes(facts: DataFrame, days: int = 364) -> DataFrame:
@@ -110,14 +107,16 @@ def worst_drawdowns(facts: DataFrame) -> DataFrame:
 def unusual_volumes(facts: DataFrame, rows: int = 20, factor: int = 3) -> DataFrame:
     """The days with at least `factor` times the median of the preceding positive volumes."""
     exact = "decimal(20,0)"
-    volume = F.col("volume").cast(exact)
-    earlier = F.sort_array(F.collect_list("volume").over(by_date().rowsBetween(-rows, -1)))
-    twice_usual = F.get("earlier", (rows - 1) // 2).cast(exact) + F.get("earlier", rows // 2)
+    volume, in_order = F.col("volume").cast(exact), F.sort_array("earlier")
+    twice_usual = F.get(in_order, (rows - 1) // 2).cast(exact) + F.get(in_order, rows // 2)
     usual = twice_usual.cast("double") / 2
+    # Most days fail this cheaper test, and are never sorted.
+    may_be = (F.size("earlier") == rows) & (volume >= F.array_min("earlier").cast(exact) * factor)
     return (
         facts.where(F.col("volume") > 0)
-        .select(*BAR_KEY, "volume", earlier.alias("earlier"))
-        .where((F.size("earlier") == rows) & (volume * 2 >= twice_usual * factor))
+        .select(*BAR_KEY, "volume")
+        .withColumn("earlier", F.collect_list("volume").over(by_date().rowsBetween(-rows, -1)))
+        .where(may_be & (volume * 2 >= twice_usual * factor))
         .withColumns({"usual_volume": usual, "volume_ratio": volume / usual})
         .drop("earlier")
     )

@@ -13,6 +13,7 @@ from marketframe.analytics import (
 )
 from marketframe.dataset import DEFAULT_RUN, Dataset
 from marketframe.operators.facts import UNSTORED_RETURN, daily_returns, date_bounds
+from marketframe.schemas import RETURN
 from marketframe.settings import RunSettings
 
 
@@ -43,7 +44,7 @@ def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annualised volatility over each symbol's last 20 daily returns."""
-    return indicators.trailing_volatility(Dataset(spark, data_dir).facts())
+    return indicators.trailing_volatility(Dataset(spark, data_dir).returns(RETURN))
 
 
 def year_high_low(spark: SparkSession, data_dir: str) -> DataFrame:

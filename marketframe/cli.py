@@ -57,12 +57,16 @@ def run(spark: SparkSession, given: Namespace) -> int:
         entries = _parquet(spark, given.instruments, schemas.INSTRUMENT_LIST)
     else:
         entries = read_instrument_list(spark, given.instruments)
-    return run_daily(store, entries, _price_source(store, given), _settings(given)).exit_code
+    settings = RunSettings(
+        given.run_time, given.backfill_days, given.freshness_days, given.incremental
+    )
+    return run_daily(store, entries, _price_source(store, given), settings).exit_code
 
 
 def check(spark: SparkSession, given: Namespace) -> int:
     """Run the quality checks alone; exits with 1 unless all pass."""
-    return int(not check_store(Store(spark, given.store), _settings(given)).passed)
+    settings = RunSettings(given.run_time, freshness_days=given.freshness_days)
+    return int(not check_store(Store(spark, given.store), settings).passed)
 
 
 def rebuild(spark: SparkSession, given: Namespace) -> None:
@@ -101,8 +105,10 @@ def export_database(spark: SparkSession, given: Namespace) -> None:
 
 
 def import_database(spark: SparkSession, given: Namespace) -> None:
-    """Replace the landing table and the dimension with those of a relational database."""
-    database.import_store(database.configured_database(spark, given.url), Store(spark, given.store))
+    """Take the landing table and the dimension from a relational database, and rebuild."""
+    store = Store(spark, given.store)
+    database.import_store(database.configured_database(spark, given.url), store)
+    rebuild_facts(store)
 
 
 def stream(spark: SparkSession, given: Namespace) -> None:
@@ -155,10 +161,6 @@ def _price_source(store: Store, given: Namespace) -> price_sources.PriceSource:
     return price_sources.fallback_source(main=source, fallback=price_sources.batch_source(batches))
 
 
-def _settings(given: Namespace) -> RunSettings:
-    return RunSettings(given.run_time, given.backfill_days, given.freshness_days)
-
-
 def _parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
@@ -176,11 +178,10 @@ def _instant(text: str) -> datetime:
 
 
 def _parser() -> ArgumentParser:
-    stored, timed, shown, written = (ArgumentParser(add_help=False) for _ in range(4))
+    stored, timed, checked, shown, written = (ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("--store", required=True, help="root folder of the store")
     timed.add_argument("--run-time", type=_instant, default=datetime.now(UTC), help="default: now")
-    timed.add_argument("--backfill-days", type=int, default=BACKFILL_DAYS)
-    timed.add_argument("--freshness-days", type=int, default=FRESHNESS_DAYS)
+    checked.add_argument("--freshness-days", type=int, default=FRESHNESS_DAYS)
     shown.add_argument("--rows", type=int, default=50, help="how many rows to print")
     written.add_argument("--output", help="write the whole result to this new Parquet folder")
 
@@ -194,8 +195,8 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=function)
         return added
 
-    _add_run_options(command(run, stored, timed))
-    command(check, stored, timed)
+    _add_run_options(command(run, stored, timed, checked))
+    command(check, stored, timed, checked)
     command(rebuild, stored)
     command(compact, stored).add_argument("--table", default="raw_prices")
     for function in (land, import_files, repair):
@@ -235,6 +236,8 @@ def _add_run_options(parser: ArgumentParser) -> None:
     option, defaults = parser.add_argument, CallPolicy()
     option("--instruments", required=True, help="YAML file or folder, or a .parquet table")
     option("--fallback", help="Parquet price batches for the symbols that get nothing otherwise")
+    option("--backfill-days", type=int, default=BACKFILL_DAYS)
+    option("--incremental", action="store_true", help="merge into the fact table, don't rebuild")
     option("--max-attempts", type=int, default=defaults.max_attempts)
     option("--backoff", type=float, default=defaults.backoff_seconds, help="seconds, per attempt")
     option("--pause", type=float, default=defaults.pause_seconds, help="seconds between symbols")

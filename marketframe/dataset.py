@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType
 
 from marketframe import schemas
-from marketframe.operators.facts import daily_facts, daily_returns, tracked_prices
+from marketframe.operators.facts import UNSTORED_RETURN, daily_facts, daily_returns, tracked_prices
 from marketframe.operators.ingestion import missing_ranges
 from marketframe.operators.instruments import listed_symbols
 from marketframe.scratch import scratch_path
@@ -57,9 +57,9 @@ class Dataset:
         """The fact table, derived on the fly."""
         return daily_facts(self.prices(), self.dimension(), return_type)
 
-    def returns(self) -> DataFrame:
+    def returns(self, return_type: DecimalType = UNSTORED_RETURN) -> DataFrame:
         """The non-null daily returns of the dimension's symbols."""
-        return daily_returns(self.tracked_prices())
+        return daily_returns(self.tracked_prices(), return_type)
 
     def listed_symbols(self) -> DataFrame:
         return listed_symbols(self.table("instrument_list"))

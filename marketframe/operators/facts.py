@@ -66,10 +66,10 @@ def daily_facts(
     return with_metrics(tracked_prices(prices.select(*BAR_COLUMNS), dimension), return_type)
 
 
-def daily_returns(prices: DataFrame) -> DataFrame:
+def daily_returns(prices: DataFrame, return_type: DecimalType = UNSTORED_RETURN) -> DataFrame:
     """`symbol`, `trade_date` and `daily_return_pct` of the rows that have a return."""
     close, previous = F.col("close"), F.col("_previous")
-    change = rounded_percent_change(close, previous, UNSTORED_RETURN)
+    change = rounded_percent_change(close, previous, return_type)
     return (
         prices.withColumn("_previous", F.lag(close).over(by_date()))
         .where(close.isNotNull() & (previous != 0))

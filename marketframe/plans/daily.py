@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketframe.operators.instruments import listed_symbols
 from marketframe.plans.dimension import require_entries, sync_dimension
-from marketframe.plans.facts import rebuild_facts
+from marketframe.plans.facts import rebuild_facts, update_facts
 from marketframe.plans.loading import LoadReport, load_new_prices
 from marketframe.quality.checks import Check, QualityReport, run_checks, standard_checks
 from marketframe.session import side_by_side
@@ -54,7 +54,10 @@ def run_daily(
         lambda: sync_dimension(store, entries, run.run_time),
         lambda: load_new_prices(store, listed_symbols(entries), source, run),
     )
-    rebuild_facts(store)
+    if run.incremental:
+        update_facts(store)
+    else:
+        rebuild_facts(store)
     report = RunReport(load, check_store(store, run, extra_checks))
     _log_summary(report)
     return report

@@ -20,6 +20,9 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hash where every partition of one side is measured to be small, as the dimension's
+    # are. That spares the prices a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A job of many steps generates far more than the 100 classes that are kept by default.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Bars compress so well that a megabyte of them, the default, is seconds of work for one core.

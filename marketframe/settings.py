@@ -16,6 +16,8 @@ class RunSettings:
     run_time: datetime
     backfill_days: int = BACKFILL_DAYS
     freshness_days: int = FRESHNESS_DAYS
+    # Merge new bars into the fact table instead of rebuilding it. The rows are the same.
+    incremental: bool = False
 
     def __post_init__(self) -> None:
         if self.run_time.tzinfo is None:

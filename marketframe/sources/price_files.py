@@ -87,13 +87,13 @@ def as_price_batches(lines: DataFrame, source_name: str, delivered_at: datetime)
 
 def _with_header(files: DataFrame) -> DataFrame:
     """Add each file's `width`, the `places` of the required columns, and those it lacks."""
-    first_line = F.split(F.coalesce("body", F.lit("")), r"\r?\n", 2)[0]
-    headed = files.withColumn("names", F.split(F.regexp_replace(first_line, r"\A\ufeff", ""), ","))
+    first_line = F.substring_index(F.coalesce("body", F.lit("")), "\n", 1)
+    names = F.split(F.regexp_replace(first_line, r"\A\ufeff|\r\z", ""), ",")
     places = {
         name: (F.array_position("names", heading) - 1).cast("int")
         for name, heading in HEADINGS.items()
     }
-    return headed.withColumns(
+    return files.withColumn("names", names).withColumns(
         {
             "width": F.size("names"),
             "places": F.struct(*(place.alias(name) for name, place in places.items())),

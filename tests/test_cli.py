@@ -20,7 +20,8 @@ def test_a_day_in_the_life_of_a_store(command, tmp_path, capsys):
     (tmp_path / "M&M.X.csv").write_text(PRICES)
     vendor = ["--vendor-url", tmp_path.as_uri() + "/{symbol}.csv"]
     instruments = ["--instruments", tmp_path / "stocks.yaml"]
-    assert command("run", *instruments, *vendor, "--run-time", "2024-01-02T14:00") == 0
+    for run_time in ("2024-01-01T14:00", "2024-01-02T14:00"):
+        assert command("run", *instruments, *vendor, "--incremental", "--run-time", run_time) == 0
     assert command("check", "--run-time", "2024-01-10") == 1
 
     command("dashboard", "--sector", "Tools", "--start", "2024-01-02", "--end", "2024-01-02")

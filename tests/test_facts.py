@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from marketframe.dataset import Dataset
 from marketframe.operators.facts import daily_facts, with_metrics
-from marketframe.plans.facts import rebuild_facts, refresh_facts
-from tests.building import exact, frame, history, instrument, stored
+from marketframe.plans.facts import rebuild_facts, refresh_facts, update_facts
+from tests.building import at, exact, frame, history, instrument, stored
 from tests.comparing import assert_same_rows
 
 SIX_NULLS = [None] * 6
@@ -66,6 +66,23 @@ def test_refreshes_in_any_order_equal_a_rebuild(spark, awkward_dir):
     assert store.facts.version() == version
 
 
+def test_updates_pick_up_new_rows_and_newly_tracked_symbols(spark, store):
+    def land(rows):
+        store.landing.land(frame(spark, "raw_prices", rows), at(20))
+
+    store.dimension.replace(frame(spark, "dim_stock", [instrument("A")]))
+    land(history("A", range(1, 9), first=2) + history("B", [5, 6]))
+    update_facts(store)
+    first_folders = set(store.facts.version().folders)
+
+    store.dimension.append(frame(spark, "dim_stock", [instrument("B")]))
+    land([stored("A", 1, 4), stored("B", 3, 7)])
+    land([stored("A", 10, 9)])
+    update_facts(store)
+    assert first_folders < set(store.facts.version().folders)
+    assert_same_rows(store.facts.read(), daily_facts(store.landing.read(), store.dimension.read()))
+
+
 def test_a_refresh_reaches_back_over_a_long_gap(spark, store):
     dimension = frame(spark, "dim_stock", [instrument(symbol) for symbol in "ABC"])
     old = history("A", range(1, 9)) + history("B", range(1, 9), 190) + history("C", [5], 190)
