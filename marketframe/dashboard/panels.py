@@ -14,7 +14,7 @@ from marketframe.functions.dates import age_in_days, utc_date
 from marketframe.functions.decimals import TICKS_PER_UNIT, from_ticks, ticks
 from marketframe.functions.text import mean_percent_text
 from marketframe.operators.facts import by_date, with_details
-from marketframe.operators.skew import salted_join, salts_per_key
+from marketframe.operators.skew import hot_keys, salted_join
 from marketframe.schemas import BAR_KEY, BAR_VALUES, METRIC_COLUMNS, RETURN
 from marketframe.settings import FRESHNESS_DAYS
 
@@ -37,11 +37,11 @@ def price_history(selection: DataFrame, facts: DataFrame, dimension: DataFrame)
     A date range is a run of a symbol's rows. So `seq_no` is a row's number within its symbol plus
     one offset per request and symbol, and the result needs no sorting.
     """
-    salts = salts_per_key(selection, "symbol")
+    hot = hot_keys(selection, "symbol")
     rows = facts.withColumn("row_no", F.row_number().over(by_date()))
     rows_so_far = F.sum(F.count("*")).over(Window.partitionBy("request_id").orderBy("symbol"))
     runs = (
-        _selected(selection, rows.select(*BAR_KEY, "row_no"), _in_range(), salts)
+        _selected(selection, rows.select(*BAR_KEY, "row_no"), _in_range(), hot)
         .groupBy("request_id", "symbol")
         .agg(
             F.min("row_no").alias("first_row"),
@@ -51,7 +51,7 @@ def price_history(selection: DataFrame, facts: DataFrame, dimension: DataFrame)
     )
     in_run = F.col("row_no").between(F.col("first_row"), F.col("last_row"))
     enriched = with_details(rows, dimension, "company_name", "sector")
-    return _selected(runs, enriched, in_run, salts).select(
+    return _selected(runs, enriched, in_run, hot).select(
         "request_id",
         (F.col("offset") + F.col("row_no")).alias("seq_no"),
         "symbol",
@@ -158,6 +158,6 @@ def _in_range() -> Column:
 
 
 def _selected(
-    selection: DataFrame, rows: DataFrame, where: Column, salts: Column | None = None
+    selection: DataFrame, rows: DataFrame, where: Column, hot: dict[int, int] | None = None
 ) -> DataFrame:
-    return salted_join(selection, rows, "symbol", "request_id", where=where, salts=salts)
+    return salted_join(selection, rows, "symbol", "request_id", where=where, hot=hot)

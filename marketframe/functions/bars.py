@@ -1,11 +1,12 @@
 """Tests and conversions for quoted bars, whose numbers are floats that may be missing or absurd.
 
-Nothing here raises: a bad number must cost one bar or one symbol, never the whole job.
+Nothing here raises: a bad number must cost one bar or one symbol, never the whole job. The largest
+expressions take hundreds of calls to the JVM to build, so they are built once.
 """
 
 import operator
 from collections.abc import Callable, Iterable
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,11 +45,13 @@ def is_oversized_price(number: Column) -> Column:
     return ~is_missing(number) & ~fits_price(number)
 
 
+@cache
 def is_complete() -> Column:
     """Whether a bar has all four prices. Vendors send partial bars during a session."""
     return ~any_price(is_missing)
 
 
+@cache
 def has_storable_prices() -> Column:
     return ~any_price(lambda price: ~fits_price(price))
 
@@ -58,6 +61,7 @@ def is_usable() -> Column:
     return has_storable_prices() & to_volume(F.col("volume")).isNotNull()
 
 
+@cache
 def defect() -> Column:
     """Why a complete bar can't be stored; null if it can, or if it is merely incomplete."""
     return F.when(

@@ -1,6 +1,7 @@
 """Per-symbol histories as arrays, for the few steps that need numpy."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +27,10 @@ def smoothed(values: Column, weight: float) -> Column:
     """
 
     def smooth(series: pa.Array) -> pa.Array:
-        levels, filled = padded(series)
-        for step in range(1, levels.shape[1]):
-            levels[:, step] = levels[:, step - 1] + weight * (levels[:, step] - levels[:, step - 1])
-        offsets = np.concatenate([[0], np.cumsum(filled.sum(axis=1))])
-        return pa.ListArray.from_arrays(offsets, levels[filled])
+        levels, lengths = flat(series).copy(), lengths_of(series)
+        for now in islice(time_steps(lengths), 1, None):
+            levels[now] = levels[now - 1] + weight * (levels[now] - levels[now - 1])
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), levels)
 
     return F.arrow_udf(smooth, ArrayType(DoubleType()))(values.cast("array<double>"))
 
@@ -42,13 +42,16 @@ def in_pieces(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
             yield batch.slice(start, rows)
 
 
-def padded(series: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
-    """Lists as the rows of a matrix with zeros after their ends, and the mask of real cells."""
-    lengths = pc.list_value_length(series).to_numpy()
-    filled = np.arange(lengths.max(initial=0)) < lengths[:, None]
-    matrix = np.zeros(filled.shape)
-    matrix[filled] = flat(series)
-    return matrix, filled
+def time_steps(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Where the first, second, ... values of some lists are in their flat array.
+
+    The longest list comes first, so those that still have values are always a prefix. Nothing is
+    padded, and one long history costs no memory for the short ones beside it.
+    """
+    longest_first = np.argsort(-lengths, kind="stable")
+    starts = (np.cumsum(lengths) - lengths)[longest_first]
+    for step in range(lengths.max(initial=0)):
+        yield starts[: np.count_nonzero(lengths > step)] + step
 
 
 def on_calendar(series: ArrowRows, calendar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +59,7 @@ def on_calendar(series: ArrowRows, calendar: np.ndarray) -> tuple[np.ndarray, np
 
     Cells without a value are 0. The second matrix is 1 where there is a value.
     """
-    lengths = pc.list_value_length(series["days"]).to_numpy()
+    lengths = lengths_of(series["days"])
     rows = np.repeat(np.arange(len(lengths)), lengths)
     columns = np.searchsorted(calendar, flat(series["days"]))
     values, present = np.zeros((2, len(lengths), len(calendar)))
@@ -70,5 +73,9 @@ def calendar_of(*series: ArrowRows) -> np.ndarray:
     return np.unique(np.concatenate([flat(table["days"]) for table in series]))
 
 
+def lengths_of(lists: ArrowColumn) -> np.ndarray:
+    return pc.list_value_length(lists).to_numpy().astype(np.int64)
+
+
 def flat(lists: ArrowColumn) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()

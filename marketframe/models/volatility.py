@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.decimals import TICKS_PER_UNIT
-from marketframe.functions.series import in_pieces, padded
+from marketframe.functions.series import flat, in_pieces, lengths_of, time_steps
 from marketframe.operators.tiles import return_series
 from marketframe.schemas import BIGINT, DOUBLE, TEXT, struct
 
@@ -47,20 +47,21 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit(series: pa.RecordBatch) -> pa.RecordBatch:
-    values, filled = padded(series["values"])
-    counts = filled.sum(axis=1)
-    shocks = filled * (values - (values.sum(axis=1) / counts)[:, None]) ** 2 / TICKS_PER_UNIT**2
-    base = shocks.sum(axis=1) / counts
-    shocks /= base[:, None]
+    series = series.take(np.argsort(-lengths_of(series["values"]), kind="stable"))
+    values, counts = flat(series["values"]) / TICKS_PER_UNIT, lengths_of(series["values"])
+    owner = np.repeat(np.arange(len(counts)), counts)
+    squares = (values - (np.bincount(owner, values) / counts)[owner]) ** 2
+    base = np.bincount(owner, squares) / counts
+    shocks = [(squares[now] / base[: len(now)])[:, None] for now in time_steps(counts)]
 
     multiples = np.arange(0, 1, _GRID_STEP)
     grid = np.array([pair for pair in product(multiples, repeat=2) if sum(pair) <= MAX_PERSISTENCE])
-    best, cost, following = _best_of(np.tile(grid, (len(base), 1, 1)), shocks, filled)
+    best, cost, following = _best_of(np.tile(grid, (len(base), 1, 1)), shocks)
     neighbours = np.array(list(product((0, -1, 1), repeat=2)))
     for level in range(1, _REFINEMENTS + 1):
         nearby = np.maximum(best[:, None] + neighbours * _GRID_STEP / 2**level, 0)
         allowed = nearby.sum(axis=2, keepdims=True) <= MAX_PERSISTENCE
-        best, cost, following = _best_of(np.where(allowed, nearby, best[:, None]), shocks, filled)
+        best, cost, following = _best_of(np.where(allowed, nearby, best[:, None]), shocks)
 
     likelihood = -0.5 * (cost + counts * np.log(2 * np.pi * base))
     columns = [series["symbol"], counts, base, *best.T, likelihood, np.sqrt(following * base)]
@@ -68,17 +69,19 @@ def _fit(series: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _best_of(
-    candidates: np.ndarray, shocks: np.ndarray, filled: np.ndarray
+    candidates: np.ndarray, shocks: list[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each symbol's cheapest (alpha, beta), its cost, and the variance after its last day.
 
-    Squared shocks and variances are in units of the symbol's base variance.
+    `shocks` has each day's squared shocks, of the leading symbols whose history is that long. They
+    and the variances are in units of the symbol's base variance.
     """
     alpha, beta = np.ascontiguousarray(np.moveaxis(candidates, 2, 0))
     floor = 1 - alpha - beta
     variance, cost = np.ones_like(alpha), np.zeros_like(alpha)
-    for shock, is_real in zip(shocks.T[:, :, None], filled.T[:, :, None], strict=True):
-        cost += is_real * (np.log(variance) + shock / variance)
-        variance = np.where(is_real, floor + alpha * shock + beta * variance, variance)
+    for shock in shocks:
+        live = slice(len(shock))
+        cost[live] += np.log(variance[live]) + shock / variance[live]
+        variance[live] = floor[live] + alpha[live] * shock + beta[live] * variance[live]
     chosen = np.arange(len(cost)), cost.argmin(axis=1)
     return candidates[chosen], cost[chosen], variance[chosen]

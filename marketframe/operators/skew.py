@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -28,20 +28,23 @@ def salted_join(
     salt_by: str,
     how: str = "inner",
     where: Column | None = None,
-    salts: Column | None = None,
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `lookup` with few rows per key.
 
     A lookup within the session's broadcast limit is left to Spark, which then moves no rows at all.
-    Beyond it, a hot key's rows are dealt out by a hash of `salt_by`, and only that key's lookup
-    rows are repeated. `how` is an inner or a left join type, `where` a further join condition, and
-    `salts` an earlier result of `salts_per_key`. Apart from `key`, the sides share no column name.
-    Copies of one row share a salt, and are left to adaptive execution, which splits them by size.
+    Beyond it, a hot key's rows are dealt out over salts, and only that key's lookup rows are
+    repeated. `how` is an inner or a left join type, `where` a further join condition, and `hot` an
+    earlier result of `hot_keys`. Apart from `key`, the two sides share no column name.
     """
     key = [key] if isinstance(key, str) else list(key)
-    if not is_small(lookup):
-        salts = salts_per_key(rows, *key) if salts is None else salts
-        rows = rows.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
+    if hot is None:
+        hot = {} if is_small(lookup) else hot_keys(rows, *key)
+    if hot:
+        table = F.map_from_arrays(F.lit([*hot]).cast("array<long>"), F.lit([*hot.values()]))
+        salts = F.coalesce(F.try_element_at(table, F.xxhash64(*key)), F.lit(1))
+        # The partition parts even exact copies. Unlike a random salt, it is the same on a retry.
+        rows = rows.withColumn("_salt", F.pmod(F.hash(salt_by, F.spark_partition_id()), salts))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         key.append("_salt")
     theirs = {name: f"_their_{name}" for name in key}
@@ -51,14 +54,14 @@ def salted_join(
     return rows.join(lookup.withColumnsRenamed(theirs), on, how).drop("_salt", *theirs.values())
 
 
-def salts_per_key(rows: DataFrame, *key: str) -> Column:
-    """How many salts each key needs, from one narrow pass that shuffles only sketches.
+def hot_keys(rows: DataFrame, *key: str) -> dict[int, int]:
+    """The hashes of the hot keys and their numbers of salts, from a pass that shuffles sketches.
 
     A salt gets about a quarter of a fair partition, since several may hash to the same one. The
     estimates affect how evenly a join is spread, never its result.
     """
     if is_small(rows):
-        return F.lit(1)
+        return {}
     key_hash = F.xxhash64(*key)
     frequent = F.call_function("approx_top_k", key_hash, F.lit(MAX_HOT_KEYS), F.lit(_SKETCHED_KEYS))
     dealt = rows.withColumn("_sketch", F.spark_partition_id() % _SKETCHES).groupBy("_sketch")
@@ -69,11 +72,7 @@ def salts_per_key(rows: DataFrame, *key: str) -> Column:
 
     pieces = 4 * shuffle_partitions(rows.sparkSession)
     is_hot_above = total / min(MAX_HOT_KEYS, pieces)
-    hot = {k: math.ceil(pieces * n / total) for k, n in counts.most_common() if n > is_hot_above}
-    if not hot:
-        return F.lit(1)
-    salts = F.map_from_arrays(F.lit([*hot]).cast("array<long>"), F.lit([*hot.values()]))
-    return F.coalesce(F.try_element_at(salts, key_hash), F.lit(1))
+    return {k: math.ceil(pieces * n / total) for k, n in counts.most_common() if n > is_hot_above}
 
 
 def is_small(rows: DataFrame) -> bool:

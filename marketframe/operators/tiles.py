@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from marketframe.functions.decimals import ticks
 from marketframe.functions.series import history
 from marketframe.operators.skew import salted_join
+from marketframe.session import shuffle_partitions
 
 # Two blocks and their matrices of a million cells fit any task, and keep a processor busy.
 BLOCK_SIZE = 1024
@@ -65,7 +66,7 @@ def compare_in_tiles(
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
         .withColumns({"_low": F.least("_block", "_other"), "_high": F.greatest("_block", "_other")})
         .drop("_blocks", "_other")
-        .repartition(*tile_key)
+        .repartition(shuffle_partitions(series.sparkSession), *tile_key)
         .groupBy(*tile_key)
         .applyInArrow(on_tile, result)
     )

@@ -21,7 +21,7 @@ pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 def skewed(spark):
     """6,000 rows: half have key 0, a sixth a null key. Values repeat and can be negative."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 3 > 0, F.col("id") % 501)
-    return spark.range(6000).withColumns({"key": key, "value": F.hash("id") % 400})
+    return spark.range(0, 6000, 1, 40).withColumns({"key": key, "value": F.hash("id") % 400})
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -33,9 +33,10 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert_same_rows(salted_join(skewed, lookup, "key", "id", how, below), plain)
 
 
-def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed, configure):
+@pytest.mark.parametrize("salt_by", ["id", "key"], ids=["distinct rows", "exact copies"])
+def test_a_salted_join_spreads_a_hot_key(spark, skewed, configure, salt_by):
     configure({"spark.sql.adaptive.enabled": "false"})
-    joined = salted_join(skewed, spark.range(300).toDF("key"), "key", "id", "left_semi")
+    joined = salted_join(skewed, spark.range(300).toDF("key"), "key", salt_by, "left_semi")
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 3
 
