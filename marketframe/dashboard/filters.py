@@ -1,6 +1,6 @@
 """The dashboard's filters: what they offer, and which instruments a request's choices select."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.text import instrument_label, name_order
@@ -58,19 +58,19 @@ def select_instruments(requests: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def _default_picks(requests: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The first five of several sectors are among each one's first five, so only those join."""
-    leaders = _first_by_name(dimension.select("sector", "company_name", "symbol"), "sector")
-    chosen = requests.withColumn("sector", F.explode(F.array_distinct("sectors")))
-    candidates = salted_join(chosen, leaders, "sector", "request_id")
-    of_some_sectors = _first_by_name(candidates, "request_id")
-
-    overall = dimension.orderBy(*name_order()).limit(DEFAULT_PICKS).agg(F.collect_list("symbol"))
-    of_all_sectors = (
-        requests.where(F.col("sectors").isNull())
-        .withColumn("symbol", overall.scalar())
-        .withColumn("symbol", F.explode("symbol"))
-    )
-    return of_all_sectors.unionByName(of_some_sectors.select(of_all_sectors.columns))
+    """The first five of several sectors are among each one's first five, so only those join.
+
+    The whole market is one more scope beside the sectors, under a name that none of theirs has.
+    """
+
+    def scopes(sectors: Column) -> Column:
+        return F.transform(F.array_distinct(sectors), lambda name: F.concat(F.lit("sector "), name))
+
+    market = F.array(F.lit("market"))
+    offered_in = F.explode(F.concat(scopes(F.array("sector")), market)).alias("scope")
+    leaders = _first_by_name(dimension.select("company_name", "symbol", offered_in), "scope")
+    chosen = requests.withColumn("scope", F.explode(F.coalesce(scopes(F.col("sectors")), market)))
+    return _first_by_name(salted_join(chosen, leaders, "scope", "request_id"), "request_id")
 
 
 def _first_by_name(rows: DataFrame, group: str) -> DataFrame:

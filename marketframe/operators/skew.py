@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from marketframe.scratch import materialize
 from marketframe.session import shuffle_partitions
 
-# A key is hot if it has more than one in this many rows, which also bounds their number.
+# A key is hot if it has more than one in this many rows, which also bounds their number. Lesser
+# skew is left to adaptive execution.
 MAX_HOT_KEYS = 256
 
 # Tasks merge their sketches into this many, each tracking enough keys to err well below that share.
 _SKETCHES = 64
 _SKETCHED_KEYS = 16 * MAX_HOT_KEYS
 
+# Rows below this share of the broadcast limit are too few to be worth counting and spreading.
+_NEGLIGIBLE = 1 / 32
+
 # A group of up to this many rows may be given to one task.
 TASK_ROWS = 2**15
 
@@ -41,12 +45,16 @@ def salted_join(
     if hot is None:
         hot = {} if is_small(lookup) else hot_keys(rows, *key)
     if hot:
+        may_be_broadcast = is_small(rows)
         table = F.map_from_arrays(F.lit([*hot]).cast("array<long>"), F.lit([*hot.values()]))
         salts = F.coalesce(F.try_element_at(table, F.xxhash64(*key)), F.lit(1))
         # The partition parts even exact copies. Unlike a random salt, it is the same on a retry.
         rows = rows.withColumn("_salt", F.pmod(F.hash(salt_by, F.spark_partition_id()), salts))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         key.append("_salt")
+        if may_be_broadcast:
+            # Or else the one task that holds a hot key's lookup rows would make all its matches.
+            lookup = lookup.repartition(*key)
     theirs = {name: f"_their_{name}" for name in key}
     on = [F.col(name) == F.col(their) for name, their in theirs.items()]
     if where is not None:
@@ -60,7 +68,7 @@ def hot_keys(rows: DataFrame, *key: str) -> dict[int, int]:
     A salt gets about a quarter of a fair partition, since several may hash to the same one. The
     estimates affect how evenly a join is spread, never its result.
     """
-    if is_small(rows):
+    if is_small(rows, _NEGLIGIBLE):
         return {}
     key_hash = F.xxhash64(*key)
     frequent = F.call_function("approx_top_k", key_hash, F.lit(MAX_HOT_KEYS), F.lit(_SKETCHED_KEYS))
@@ -75,10 +83,10 @@ def hot_keys(rows: DataFrame, *key: str) -> dict[int, int]:
     return {k: math.ceil(pieces * n / total) for k, n in counts.most_common() if n > is_hot_above}
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate, from the sizes of the files read, is within the broadcast limit."""
+def is_small(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether Spark's estimate, from the files read, is within a share of the broadcast limit."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= share * limit
 
 
 def by_group_size(
