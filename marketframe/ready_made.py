@@ -29,16 +29,26 @@ def plain_sql() -> dict[str, str]:
     They say as directly as possible what is right, with no regard for scale, and the tests hold the
     Spark jobs to them.
     """
-    folders = (files("marketframe") / area / "sql" for area in AREAS)
-    return {
-        file.name.removesuffix(".sql"): with_shared_terms(file.read_text("utf-8"))
-        for folder in folders
-        if folder.is_dir()
-        for file in folder.iterdir()
-    }
+    return {name: with_shared_terms(statement) for name, statement in _statements("sql").items()}
+
+
+def sql_for_parts() -> dict[str, str]:
+    """Statements for the exact parts of results that also hold estimates, free text or new ids."""
+    return _statements("sql/parts")
 
 
 def with_shared_terms(statement: str) -> str:
     """A statement preceded by the named subqueries of `shared_terms.sql`, which it may use."""
     shared = (files("marketframe") / "shared_terms.sql").read_text("utf-8")
     return f"{shared}SELECT * FROM (\n{statement}\n)"
+
+
+def _statements(subfolder: str) -> dict[str, str]:
+    folders = (files("marketframe") / area / subfolder for area in AREAS)
+    return {
+        file.name.removesuffix(".sql"): file.read_text("utf-8")
+        for folder in folders
+        if folder.is_dir()
+        for file in folder.iterdir()
+        if file.name.endswith(".sql")
+    }

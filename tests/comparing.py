@@ -11,7 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from marketframe.dataset import TABLE_SCHEMAS
-from marketframe.ready_made import plain_sql, with_shared_terms
+from marketframe.ready_made import plain_sql, sql_for_parts, with_shared_terms
+
+SQL = sql_for_parts()
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

@@ -15,18 +15,7 @@ from marketframe.plans.recovery import stop_midway
 from marketframe.schemas import BAR_COLUMNS
 from marketframe.sources.price_sources import batch_source, fallback_source, feed_source
 from tests.building import at, batched, day, exact, fed, frame, instrument, run_on, stored
-from tests.comparing import assert_same_rows, rows_of, select
-
-LANDED_BATCH_ROWS = """
-SELECT DISTINCT ON (symbol, trade_date) symbol, trade_date, open, high, low, close, volume
-FROM batches ANTI JOIN raw_prices USING (symbol, trade_date)
-WHERE batch_id NOT IN (
-    SELECT batch_id FROM batches
-    WHERE symbol IS NULL OR trade_date IS NULL OR list_count([open, high, low, close])
-        < list_count([quoted.open, quoted.high, quoted.low, quoted.close])
-)
-ORDER BY row_id
-"""
+from tests.comparing import SQL, assert_same_rows, rows_of, select
 
 
 def listing(spark, *symbols):
@@ -128,7 +117,8 @@ def test_batches_land_whole_and_the_first_write_wins(spark, request, tables):
     before = Dataset(spark, data_dir).prices()
     landed = new_rows(queries.land_price_batches(spark, data_dir), before)
     on_time = landed.where(F.col("ingested_at") == datetime(2025, 6, 28, tzinfo=UTC))
-    assert assert_same_rows(on_time.select(BAR_COLUMNS), select(LANDED_BATCH_ROWS, data_dir)) > 0
+    expected = select(SQL["landed_batch_rows"], data_dir)
+    assert assert_same_rows(on_time.select(BAR_COLUMNS), expected) > 0
 
 
 def test_a_replay_of_batches_inserts_nothing(spark, store):

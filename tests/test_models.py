@@ -17,31 +17,7 @@ from marketframe.operators.facts import daily_facts
 from marketframe.schemas import PRICE, PRICE_COLUMNS
 from marketframe.session import report_frame
 from tests.building import day, frame, history, instrument
-from tests.comparing import assert_same_rows, return_matrix, rows_of, select
-
-LOG_VOLUMES = """
-SELECT symbol, trade_date, ln(volume) AS actual_log_volume,
-       avg(ln(volume)) OVER w AS baseline_log_volume
-FROM facts WHERE volume > 0
-WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
-QUALIFY count(*) OVER w = 20 AND trade_date >= DATE '2025-04-01'
-"""
-DIRECTIONS = """
-SELECT symbol, trade_date,
-       lag(daily_return_pct) OVER (PARTITION BY symbol ORDER BY trade_date) AS previous_return_pct,
-       daily_return_pct > 0 AS went_up
-FROM facts
-QUALIFY previous_return_pct + daily_return_pct IS NOT NULL AND trade_date >= DATE '2025-04-01'
-"""
-TRADING_TRAITS = """
-SELECT symbol, avg(ln(high / low)) AS log_range, avg(ln(volume)) AS log_volume,
-       avg(ln(close)) AS log_price
-FROM facts WHERE low > 0 AND close > 0 AND volume > 0 AND high >= low
-GROUP BY symbol HAVING count(*) >= 60
-"""
-LONG_HISTORIES = """
-SELECT symbol, sector FROM facts WHERE close > 0 GROUP BY ALL HAVING count(*) > 60
-"""
+from tests.comparing import SQL, assert_same_rows, return_matrix, rows_of, select
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -52,10 +28,10 @@ def data_dir(request):
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
-        (queries.forecast_volume, LOG_VOLUMES),
-        (queries.predict_return_direction, DIRECTIONS),
-        (queries.cluster_symbols, TRADING_TRAITS),
-        (queries.suggest_sector, LONG_HISTORIES),
+        (queries.forecast_volume, SQL["held_out_log_volumes"]),
+        (queries.predict_return_direction, SQL["held_out_directions"]),
+        (queries.cluster_symbols, SQL["trading_traits"]),
+        (queries.suggest_sector, SQL["symbols_with_long_histories"]),
         (queries.score_bar_anomalies, "SELECT id, symbol, trade_date FROM raw_prices"),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),

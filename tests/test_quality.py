@@ -11,14 +11,7 @@ from marketframe.quality.checks import AggregateCheck, Finding, TableCheck
 from marketframe.quality.constraints import ConstraintViolation, fact_constraints
 from marketframe.quality.deliveries import delivery_statistics
 from tests.building import frame, history, instrument, run_on, stored
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, select
-
-OBSERVED = """
-SELECT count(*), (SELECT count(*) FROM dim_stock) - count(DISTINCT symbol),
-       DATE '2025-06-26' - max(trade_date), count(*) - count(open + high + low + close),
-       count(*) FILTER (high < low), count(*) - count(DISTINCT (symbol, trade_date))
-FROM facts
-"""
+from tests.comparing import SQL, assert_matches_sql, assert_same_rows, rows_of, select
 
 
 def check(spark, rows, symbols="A", today=8, added=()):
@@ -68,7 +61,8 @@ def test_a_broken_check_is_an_error_and_stops_no_other(spark):
 def test_the_report_observes_what_sql_does(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     report = queries.quality_report(spark, data_dir).collect()
-    assert [tuple(line.observed for line in report)] == rows_of(select(OBSERVED, data_dir))
+    (observed,) = rows_of(select(SQL["observed_check_values"], data_dir))
+    assert tuple(line.observed for line in report) == observed
     assert {line.all_passed for line in report} == {all(line.status == "PASS" for line in report)}
 
 

@@ -11,7 +11,7 @@ from marketframe.analytics.clipping import clipped_statistics
 from marketframe.dataset import Dataset
 from marketframe.operators.facts import daily_returns
 from tests.building import instrument, stored, write_tables
-from tests.comparing import return_matrix, rows_of, select
+from tests.comparing import SQL, return_matrix, rows_of, select
 
 
 @pytest.fixture(scope="module")
@@ -122,26 +122,17 @@ def test_estimated_quantiles_are_close_in_rank(spark, sample_dir):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_estimated_coverage_is_close(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    counts = """
-        SELECT day, count(*), count(DISTINCT symbol), count(DISTINCT (symbol, trade_date)),
-               (SELECT count(DISTINCT (symbol, trade_date)) FROM feed
-                WHERE received_at::DATE <= day)
-        FROM (SELECT *, received_at::DATE AS day FROM feed) GROUP BY day"""
     assert rows_of(queries.approx_feed_coverage(spark, data_dir)) == [
         (day, rows, *(pytest.approx(count, rel=0.05, abs=2) for count in distinct))
-        for day, rows, *distinct in rows_of(select(counts, data_dir))
+        for day, rows, *distinct in rows_of(select(SQL["exact_feed_coverage"], data_dir))
     ]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_heavy_symbols_are_found_and_light_ones_are_not(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    counts = """
-        SELECT date_trunc('week', received_at)::DATE AS week, symbol, count(*),
-               (sum(count(*)) OVER (PARTITION BY week))::BIGINT
-        FROM feed GROUP BY week, symbol"""
     found = {row[:2]: row[2:] for row in rows_of(queries.approx_heavy_symbols(spark, data_dir))}
-    for week, symbol, rows, week_rows in rows_of(select(counts, data_dir)):
+    for week, symbol, rows, week_rows in rows_of(select(SQL["weekly_symbol_rows"], data_dir)):
         if (week, symbol) in found:
             assert rows >= 0.005 * week_rows
             assert found[week, symbol] == (pytest.approx(rows, abs=0.005 * week_rows), week_rows)
