@@ -89,6 +89,16 @@ def is_small(rows: DataFrame, share: float = 1.0) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= share * limit
 
 
+def spread_for_work(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition rows that cost far more to process than to move, so that every core gets some.
+
+    The number is explicit because adaptive execution would merge partitions by their size alone.
+    """
+    spark = rows.sparkSession
+    count = spark.sparkContext.defaultParallelism if is_small(rows) else shuffle_partitions(spark)
+    return rows.repartition(count, *key)
+
+
 def by_group_size(
     rows: DataFrame,
     group: Sequence[str],

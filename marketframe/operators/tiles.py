@@ -11,8 +11,7 @@ from pyspark.sql.types import StructType
 
 from marketframe.functions.decimals import ticks
 from marketframe.functions.series import history
-from marketframe.operators.skew import salted_join
-from marketframe.session import shuffle_partitions
+from marketframe.operators.skew import salted_join, spread_for_work
 
 # Two blocks and their matrices of a million cells fit any task, and keep a processor busy.
 BLOCK_SIZE = 1024
@@ -60,13 +59,11 @@ def compare_in_tiles(
 
     sizes = series.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
     tile_key = [*group, "_low", "_high"]
-    return (
+    tiles = (
         salted_join(series, sizes, group, "symbol")
         .withColumn("_block", F.pmod(F.hash("symbol"), "_blocks"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
         .withColumns({"_low": F.least("_block", "_other"), "_high": F.greatest("_block", "_other")})
         .drop("_blocks", "_other")
-        .repartition(shuffle_partitions(series.sparkSession), *tile_key)
-        .groupBy(*tile_key)
-        .applyInArrow(on_tile, result)
     )
+    return spread_for_work(tiles, *tile_key).groupBy(*tile_key).applyInArrow(on_tile, result)

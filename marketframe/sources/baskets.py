@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from marketframe.operators.skew import spread_for_work
 from marketframe.schemas import INSTRUMENT_COLUMNS, TEXT
 from marketframe.scratch import materialize
-from marketframe.session import shuffle_partitions
 from marketframe.sources.text_files import read_text_files
 
 try:
@@ -32,9 +32,7 @@ def basket_entries(files: DataFrame) -> DataFrame:
     if yaml is None:
         raise ImportError("Reading YAML instrument lists needs the package PyYAML.")
     parse = F.pandas_udf(_parse_bodies, ArrayType(ArrayType(TEXT)))
-    # Parsing costs far more than moving the text, and a scan would leave most cores without any.
-    spread = files.repartition(shuffle_partitions(files.sparkSession), "file_id")
-    parsed = spread.select("file_id", parse("body").alias("entries"))
+    parsed = spread_for_work(files, "file_id").select("file_id", parse("body").alias("entries"))
     entries = parsed.select(
         "file_id",
         F.col("entries").isNull().alias("unreadable"),
