@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.operators.skew import salted_join
+from marketframe.operators.skew import hot_keys, is_small, salted_join
 from marketframe.scratch import materialize
 
 
@@ -15,7 +15,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.distinct())
     while not _are_stars(links):
-        links = materialize(_gather_parents(materialize(_skip_a_generation(links))))
+        hot = {} if is_small(links) else hot_keys(links, "node")
+        links = materialize(_gather_parents(_skip_a_generation(links), hot))
     return links
 
 
@@ -30,9 +31,9 @@ def _skip_a_generation(links: DataFrame) -> DataFrame:
     return moved.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
 
 
-def _gather_parents(links: DataFrame) -> DataFrame:
+def _gather_parents(links: DataFrame, hot: dict[int, int]) -> DataFrame:
     """Leave each node its least parent only, and hang its other parents on that one."""
-    joined = salted_join(links, _least_parents(links), "node", "parent")
+    joined = salted_join(links, _least_parents(links), "node", "parent", hot=hot)
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
     return joined.select(child.alias("node"), F.col("least").alias("parent")).distinct()
 
