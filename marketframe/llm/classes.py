@@ -38,11 +38,8 @@ def link_classes(
 
     def links(members: DataFrame, others: DataFrame, wanted: Column) -> DataFrame:
         met = members.join(_in_every_block(others), ["bucket", "block"])
-        ends = F.col("member.node"), F.col("other.node")
-        pairs = met.where(wanted & may_link(F.col("member"), F.col("other"))).select(
-            F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")
-        )
-        return verify(pairs.distinct())
+        pairs = met.where(wanted & may_link(F.col("member"), F.col("other")))
+        return verify(_ordered(pairs, "member.node", "other.node").distinct())
 
     with workspace(nodes.sparkSession) as keep:
         members = write_step(_members_of_shared_buckets(postings))
@@ -51,14 +48,16 @@ def link_classes(
         pivots = members.groupBy("bucket", "count").agg(pivot.alias("other"))
         roots = component_roots(links(members, pivots, F.expr("member.node != other.node")))
 
-        unsettled = members.where("count > 2").withColumn("node", F.col("member.node"))
-        unsettled = write_step(_with_root(unsettled, roots).drop("node"))
+        unsettled = members.where("count > 2").withColumn("root", F.col("member.node"))
+        unsettled = write_step(_to_roots(unsettled, "root", roots))
         apart = F.expr("root != other_root and (root = largest or member.node < other.node)")
         bridges = write_step(links(unsettled, _outsiders(unsettled), apart))
-        if not bridges.isEmpty():
-            roots = component_roots(roots.unionByName(bridges))
 
-        rooted = write_step(_with_root(nodes, roots))
+        rooted = _to_roots(nodes.withColumn("root", F.col("node")), "root", roots)
+        if not bridges.isEmpty():
+            bridges = _to_roots(_to_roots(bridges, "node", roots), "parent", roots)
+            rooted = _to_roots(rooted, "root", component_roots(_ordered(bridges, "node", "parent")))
+        rooted = write_step(rooted)
         names = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"))
         return keep(salted_join(rooted.drop("first_id"), names, "root", "node"))
 
@@ -77,9 +76,14 @@ def _in_every_block(rows: DataFrame) -> DataFrame:
     return rows.withColumn("block", F.explode(F.sequence(F.lit(0), _blocks() - 1))).drop("count")
 
 
-def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots, "node", "left")
-    return joined.withColumn("root", F.coalesce("parent", "node")).drop("parent")
+def _ordered(pairs: DataFrame, *ends: str) -> DataFrame:
+    return pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
+
+
+def _to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by the roots of their components."""
+    joined = rows.join(roots.select("node", "parent").toDF(column, "its_root"), column, "left")
+    return joined.withColumn(column, F.coalesce("its_root", column)).drop("its_root")
 
 
 def _outsiders(members: DataFrame) -> DataFrame:

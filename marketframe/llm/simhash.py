@@ -14,6 +14,7 @@ from marketframe.llm.batches import as_bytes, map_texts
 from marketframe.llm.classes import distinct_nodes, link_classes
 from marketframe.llm.documents import boxed, doc_id, unboxed, whole_text
 from marketframe.llm.steps import join_counted, write_step
+from marketframe.operators.skew import spread_for_work
 
 SEED = 42
 
@@ -75,7 +76,8 @@ def _classified(docs: DataFrame, shingle_words: int, max_distance: int) -> DataF
     fingerprint = simhash(whole_text(), shingle_words).alias("node")
     prints = write_step(docs.select(doc_id(), _identity(), fingerprint))
     nodes = write_step(distinct_nodes(prints))
-    postings = nodes.select("node").mapInArrow(_postings, "bucket long, member struct<node: long>")
+    spread = spread_for_work(nodes.select("node"))
+    postings = spread.mapInArrow(_postings, "bucket long, member struct<node: long>")
     return join_counted(prints, link_classes(nodes, postings, is_near), "node", "doc_id")
 
 

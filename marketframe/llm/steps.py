@@ -45,7 +45,16 @@ def join_counted(rows: DataFrame, counted: DataFrame, key: str, salt_by: str) ->
         largest = counted.where(F.col("count") > per_salt).orderBy(F.desc("count"), key)
         sizes = largest.limit(MAX_HOT_KEYS).select(F.xxhash64(key), "count").collect()
         hot = {key_hash: math.ceil(size / per_salt) for key_hash, size in sizes}
-    return salted_join(rows, counted, key, salt_by, hot=hot)
+    return salted_join(rows, hashed(counted), key, salt_by, hot=hot)
+
+
+def hashed(lookup: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join that grows with the corpus but has no hot key.
+
+    It is then hashed partition by partition at every size. That spares the wide side a sort, and
+    never broadcasts a table that only looks small because its files compress well.
+    """
+    return lookup.hint("shuffle_hash")
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
