@@ -19,7 +19,7 @@ from marketframe.llm.documents import (
     variant,
 )
 from marketframe.llm.patience import common_blocks
-from marketframe.llm.steps import join_counted, workspace, write_step
+from marketframe.llm.steps import hashed, join_counted, workspace, write_step
 from marketframe.operators.skew import salted_join
 
 _SOURCE_KEY = ["source_id", "source_variant"]
@@ -51,15 +51,16 @@ def drop_repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> Data
     and come back unchanged. Rows with the same id delete nothing from each other.
     """
     with workspace(docs.sparkSession) as keep:
-        hashed = write_step(_hashed_lines(docs))
-        pairs = write_step(_overlapping_pairs(hashed, rules))
-        sources = hashed.select(*DOCUMENT_KEY, "hashes").toDF(*_SOURCE_KEY, "source_hashes")
-        paired = salted_join(pairs, sources, _SOURCE_KEY, "doc_id").join(hashed, DOCUMENT_KEY)
+        outlines = write_step(_outlines(docs))
+        pairs = write_step(_overlapping_pairs(outlines, rules))
+        sources = outlines.select(*DOCUMENT_KEY, "hashes").toDF(*_SOURCE_KEY, "source_hashes")
+        paired = salted_join(pairs, hashed(sources), _SOURCE_KEY, "doc_id")
+        paired = paired.join(hashed(outlines), DOCUMENT_KEY)
         aligned = paired.select(*DOCUMENT_KEY, F.explode(_aligned_lines(rules)).alias("line"))
         removed = F.sort_array(F.collect_set("line")).alias("removed")
         deletions = keep(aligned.groupBy(*DOCUMENT_KEY).agg(removed))
 
-    joined = boxed(docs, doc_id(), variant()).join(deletions, DOCUMENT_KEY, "left")
+    joined = boxed(docs, doc_id(), variant()).join(hashed(deletions), DOCUMENT_KEY, "left")
     is_cut = F.col("removed").isNotNull()
     joined = joined.withColumn("lines", F.when(is_cut, F.split("row.text", "\n")))
     staying = F.array_except(F.transform("lines", lambda _, number: number), "removed")
@@ -71,7 +72,7 @@ def drop_repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> Data
     )
 
 
-def _hashed_lines(docs: DataFrame) -> DataFrame:
+def _outlines(docs: DataFrame) -> DataFrame:
     """One row per distinct document, with the `hashes` and the `widths` of its lines."""
     lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
     split = identified_texts(docs).select(*DOCUMENT_KEY, lines.alias("lines"))
@@ -82,12 +83,12 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
     ).dropDuplicates(DOCUMENT_KEY)
 
 
-def _overlapping_pairs(hashed: DataFrame, rules: LineRules) -> DataFrame:
+def _overlapping_pairs(outlines: DataFrame, rules: LineRules) -> DataFrame:
     """Each document with the first holders of its lines: at most one pair per line."""
     chars = F.aggregate("widths", F.lit(0), lambda total, width: total + width).alias("chars")
     lines = F.array_distinct(F.arrays_zip("hashes", "widths")).alias("lines")
     held = (
-        hashed.select(*DOCUMENT_KEY, chars, lines)
+        outlines.select(*DOCUMENT_KEY, chars, lines)
         .select(*DOCUMENT_KEY, "chars", F.inline("lines").alias("line", "width"))
         .where("width > 0")
     )

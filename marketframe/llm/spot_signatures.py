@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.classes import distinct_nodes, link_classes
 from marketframe.llm.documents import boxed, doc_id, unboxed, whole_text
-from marketframe.llm.steps import join_counted, workspace, write_step
+from marketframe.llm.steps import hashed, join_counted, workspace, write_step
 from marketframe.operators.skew import salted_join
 
 # Articles and auxiliary verbs of English, German, French and Spanish.
@@ -136,7 +136,7 @@ def _classes(signed: DataFrame, threshold: float) -> DataFrame:
         pairs = write_step(pairs)
         for end, other_end in (("parent", "node"), ("node", "parent")):
             of_end = sets.select(F.col("node").alias(end), F.col("signatures").alias(f"of_{end}"))
-            pairs = salted_join(pairs, of_end, end, other_end)
+            pairs = salted_join(pairs, hashed(of_end), end, other_end)
         alike = jaccard(F.col("of_node"), F.col("of_parent")) >= threshold
         return pairs.where(alike).select("node", "parent")
 

@@ -37,7 +37,7 @@ from marketframe.llm.passages import (
     run_hashes,
     without_words,
 )
-from marketframe.llm.steps import join_counted, workspace, write_step
+from marketframe.llm.steps import hashed, join_counted, workspace, write_step
 from marketframe.operators.skew import salted_join
 
 _SOURCE_KEY = ["source_id", "source_variant"]
@@ -96,7 +96,8 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
         lead = F.struct("source_id", "starts", "ends", "excerpt", "verbatim")
         leads = keep(leads.groupBy(*DOCUMENT_KEY).agg(F.collect_list(lead).alias("leads")))
 
-    joined = boxed(docs, doc_id(), variant()).join(leads, DOCUMENT_KEY, "left")
+    # The leads can be as large as the texts, so both sides must be able to spill.
+    joined = boxed(docs, doc_id(), variant()).join(leads.hint("merge"), DOCUMENT_KEY, "left")
     suspect = F.when(F.col("leads").isNotNull(), F.col("row.text")).otherwise("")
     return unboxed(
         joined.withColumn("cut", _verified_cut(suspect, F.col("leads"), rules)),
@@ -210,7 +211,7 @@ def _extracts(
         "doc_id long, variant int, blocks array<int>, contents array<binary>, "
         "starts array<int>, runs array<long>"
     )
-    return texts.join(write_step(wishes), DOCUMENT_KEY).mapInArrow(extract, schema)
+    return texts.join(hashed(write_step(wishes)), DOCUMENT_KEY).mapInArrow(extract, schema)
 
 
 def _with_excerpts(candidates: DataFrame, extracts: DataFrame) -> DataFrame:
