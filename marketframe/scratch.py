@@ -15,6 +15,8 @@ from marketframe.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SMALL_FILE_BYTES = 16 << 20
+
 _folder_of_application: dict[str, str] = {}
 _folder_of_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -61,10 +63,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    in_few_files(rows).write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Keep a result of small inputs from being written as a tiny file per shuffle partition.
+
+    Adaptive execution sees to that by itself, unless the session has turned it off.
+    """
+    spark = rows.sparkSession
+    if spark._jconf.adaptiveExecutionEnabled() and spark._jconf.coalesceShufflePartitionsEnabled():
+        return rows
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    read = sum(inputs.apply(at).stats().sizeInBytes() for at in range(inputs.size()))
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if read <= cores * _SMALL_FILE_BYTES else rows
+
+
 def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _folder_of_application:
