@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators.skew import MAX_HOT_KEYS, salted_join
-from marketframe.scratch import scratch_path, scratch_scope
+from marketframe.scratch import in_few_files, scratch_path, scratch_scope
 from marketframe.session import shuffle_partitions
 
 _STEP_SETTINGS = {
@@ -63,7 +63,7 @@ def _write(rows: DataFrame, path: str) -> DataFrame:
     try:
         for name, value in _STEP_SETTINGS.items():
             spark.conf.set(name, value)
-        rows.write.parquet(path)
+        in_few_files(rows).write.parquet(path)
     finally:
         for name, value in earlier.items():
             spark.conf.set(name, value)
