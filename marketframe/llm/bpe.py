@@ -7,7 +7,7 @@ tokens near the seam. The ids equal those of merging the whole piece by rank.
 
 import base64
 import heapq
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm.batches import Words, map_texts, numpy_lists
+from marketframe.llm.batches import Words, map_texts, numpy_lists, text_slices
 from marketframe.llm.word_memo import WordMemo
 
 # The pattern that cuts a text into pieces for the 50k byte-level vocabularies.
@@ -53,13 +53,27 @@ class BytePairCodec:
         definition = self._definition
 
         def decode(lists: pa.Array) -> pa.Array:
-            encoder = _shared_encoder(*definition.value)
-            return pa.array((encoder.decode(x.tolist()) for x in numpy_lists(lists)), pa.binary())
+            return _shared_encoder(*definition.value).decode_lists(lists)
 
         # Looking for an id gives null, not false, if the array holds a null.
         whole = F.when(F.array_contains(ids, -1).isNull(), F.array_compact(ids)).otherwise(ids)
         return F.arrow_udf(decode, "binary")(whole)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's `ids` and what they are `decoded` to, from one visit to Python."""
+        definition = self._definition
+
+        def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder = _shared_encoder(*definition.value)
+            for texts in batches:
+                for part in text_slices(texts):
+                    ids = encoder.encode_texts(texts[part])
+                    columns = [ids, encoder.decode_lists(ids)]
+                    yield pa.StructArray.from_arrays(columns, ["ids", "decoded"])
+
+        valid = F.make_valid_utf8(F.coalesce(text, F.lit("")))
+        return F.arrow_udf(both_ways, "ids array<int>, decoded binary")(valid)
+
 
 class TreeEncoder:
     """The encoder that each task uses."""
@@ -78,6 +92,9 @@ class TreeEncoder:
         )
         return self._pieces.encode(Words.of(pieces.values, pieces.offsets.to_numpy()))
 
+    def decode_lists(self, lists: pa.ListArray) -> pa.Array:
+        return pa.array([self.decode(ids.tolist()) for ids in numpy_lists(lists)], pa.binary())
+
     def encode_piece(self, piece: bytes) -> Tokens:
         """A piece that is a token stays one, even if no order of merges leads to it."""
         return (self._ranks[piece],) if piece in self._ranks else self.reduce(piece)

@@ -84,11 +84,12 @@ def token_round_trip(
     """Each document's number of byte-level tokens, with digests of the ids and of their decoding."""
     codec = BytePairCodec(spark, vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
     docs = read_table(spark, folder, "documents")
-    return docs.select(doc_id(), codec.encode(whole_text()).alias("ids")).select(
+    coded = docs.select(doc_id(), codec.round_trip(whole_text()).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -16,6 +16,8 @@ _STEP_SETTINGS = {
     # Once a step is written, nothing reads its shuffle files, which can be as large as the corpus.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Both an executor and its Python worker hold a few copies of the current batch of texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 # Fewer rows than this are not worth a salt of their own.
