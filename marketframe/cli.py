@@ -99,15 +99,28 @@ def compact(spark: SparkSession, given: Namespace) -> None:
     (store.landing if given.table == "raw_prices" else store.table(given.table)).compact()
 
 
+def unused(spark: SparkSession, given: Namespace) -> None:
+    """Print the store's folders that can be deleted while no job is writing."""
+    store = Store(spark, given.store)
+    for name in store.table_names():
+        for folder in store.table(name).unused_folders():
+            print(folder)
+
+
 def export_database(spark: SparkSession, given: Namespace) -> None:
     """Copy the landing table and the dimension to a relational database."""
-    database.export_store(Store(spark, given.store), database.configured_database(spark, given.url))
+    database.export_store(Store(spark, given.store), _database(spark, given))
+
+
+def publish(spark: SparkSession, given: Namespace) -> None:
+    """Copy the fact table and the dimension to the database that dashboards read."""
+    database.publish_facts(Store(spark, given.store), _database(spark, given))
 
 
 def import_database(spark: SparkSession, given: Namespace) -> None:
     """Take the landing table and the dimension from a relational database, and rebuild."""
     store = Store(spark, given.store)
-    database.import_store(database.configured_database(spark, given.url), store)
+    database.import_store(_database(spark, given), store)
     rebuild_facts(store)
 
 
@@ -137,8 +150,8 @@ def sql(spark: SparkSession, given: Namespace) -> None:
 def dashboard(spark: SparkSession, given: Namespace) -> None:
     """Print the dashboard's panels for one choice of filters."""
     page = build_page(Store(spark, given.store), given.sector, given.pick, given.start, given.end)
-    for panel in page:
-        panel.show(given.rows, truncate=False)
+    for name, panel in page._asdict().items():
+        _deliver(panel, given, f"/{name}")
 
 
 def query(spark: SparkSession, given: Namespace) -> None:
@@ -161,13 +174,17 @@ def _price_source(store: Store, given: Namespace) -> price_sources.PriceSource:
     return price_sources.fallback_source(main=source, fallback=price_sources.batch_source(batches))
 
 
+def _database(spark: SparkSession, given: Namespace) -> database.Database:
+    return database.configured_database(spark, given.url, given.connections)
+
+
 def _parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _deliver(result: DataFrame, given: Namespace) -> None:
+def _deliver(result: DataFrame, given: Namespace, subfolder: str = "") -> None:
     if given.output:
-        result.write.parquet(given.output)
+        result.write.parquet(given.output + subfolder)
     else:
         result.show(given.rows, truncate=False)
 
@@ -201,10 +218,10 @@ def _parser() -> ArgumentParser:
     command(compact, stored).add_argument("--table", default="raw_prices")
     for function in (land, import_files, repair):
         command(function, stored, timed).add_argument("path")
-    for function in (export_database, import_database):
-        command(function, stored).add_argument(
-            "--url", default=os.environ.get("DATABASE_URL"), help="JDBC URL; default: DATABASE_URL"
-        )
+    for function in (export_database, import_database, publish):
+        option = command(function, stored).add_argument
+        option("--url", default=os.environ.get("DATABASE_URL"), help="default: DATABASE_URL")
+        option("--connections", type=int, help="how many JDBC connections work side by side")
 
     option = command(stream, stored).add_argument
     option("name", choices=STREAMS)
@@ -216,7 +233,7 @@ def _parser() -> ArgumentParser:
     for flag, count in (("--text", 2), ("--date", 2), ("--list", "+")):
         option(flag, nargs=count, action="append", default=[], metavar=("NAME", "VALUE"))
 
-    option = command(dashboard, stored, shown).add_argument
+    option = command(dashboard, stored, shown, written).add_argument
     option("--sector", action="append", help="may be repeated; default: all")
     option("--pick", action="append", help="'Company (SYMBOL)'; default: the first five")
     option("--start", type=date.fromisoformat)

@@ -1,11 +1,13 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_claimed: dict[str, set[str]] = {}
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
@@ -22,14 +24,34 @@ class Folder:
 
     def read_last(self, pattern: str) -> str | None:
         """The text of the last file, in name order, that matches a glob."""
+        return next(self.read_backwards(pattern), None)
+
+    def read_backwards(self, pattern: str) -> Iterator[str]:
+        """The texts of the files that match a glob, from the last name to the first."""
         entries = self._glob(pattern)
-        if not entries:
-            return None
-        stream = self._fs.open(entries[len(entries) - 1].getPath())
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        for place in reversed(range(len(entries))):
+            stream = self._fs.open(entries[place].getPath())
+            try:
+                text = bytes(stream.readAllBytes()).decode()
+            finally:
+                stream.close()
+            yield text
+
+    def claim_child(self) -> str:
+        """An unused path in this folder, which this application may later `remove_claimed`."""
+        child = f"{self.path}/{uuid4().hex}"
+        _claimed.setdefault(self.path, set()).add(child)
+        return child
+
+    def claimed(self) -> set[str]:
+        return set(_claimed.get(self.path, ()))
+
+    def remove_claimed(self, but: Container[str]) -> None:
+        """Remove children that this application made itself. No other path can be removed."""
+        for child in self.claimed():
+            if child not in but:
+                self._fs.delete(self._path_of(child), True)
+                _claimed[self.path].discard(child)
 
     def write_new(self, name: str, text: str) -> None:
         """Create a small file that readers see whole or not at all. The name must be free."""

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_BITMAP_WORDS = 2048
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
     """Each key's row with the least `order`.
@@ -28,6 +30,20 @@ def span_of(arrivals: DataFrame, column: str) -> Column:
     return F.lit(False) if low is None else F.col(column).between(low, high)
 
 
+def among(arrivals: DataFrame, column: str) -> Column:
+    """A filter for stored rows whose value in `column` may be one of the arrivals'.
+
+    It is a fixed-size bitmap of their hashes, so a scan drops nearly all other rows before any
+    shuffle. Arrivals with very many values let more others through, but never lose their own.
+    """
+    place = F.pmod(F.hash(column), F.lit(64 * _BITMAP_WORDS))
+    word, bit = F.shiftright(place, 6), place % 64
+    marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    words = dict(arrivals.groupBy(word).agg(marks).collect())
+    spelled = ",".join(str(words.get(at, 0)) for at in range(_BITMAP_WORDS))
+    return F.bit_get(F.get(F.split(F.lit(spelled), ",").cast("array<long>"), word), bit) == 1
+
+
 def ahead_of_stored(
     arrivals: DataFrame, stored: DataFrame, key: Sequence[str], order: str
 ) -> DataFrame:

@@ -15,12 +15,16 @@ _ROW_BITS = 33
 
 
 def with_position(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
-    """Number all rows from 1 in the given order, without gaps.
+    """Number all rows from 1 in the given order, which is established across the cluster."""
+    return with_row_number(rows.orderBy(*order), name)
 
-    The rows are sorted across the cluster, each partition numbers its own, and only the sizes of
-    the partitions are brought together.
+
+def with_row_number(rows: DataFrame, name: str) -> DataFrame:
+    """Number all rows from 1 as they lie, without gaps.
+
+    Each partition numbers its own, and only the sizes of the partitions are brought together.
     """
-    placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=1)

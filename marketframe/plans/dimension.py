@@ -28,10 +28,13 @@ def sync_dimension(store: Store, entries: DataFrame, run_time: datetime) -> int:
     """
     require_entries(entries)
     dimension = upserted_dimension(store.dimension.read(), entries, run_time)
+    table = store.dimension.widened().unguarded()
+    if added := [name for name in table.schema.names if name not in dimension.columns]:
+        dimension = dimension.join(table.read().select("symbol", *added), "symbol", "left")
     listed, _, set_aside = side_by_side(
         store.spark,
         entries.count,
-        lambda: store.dimension.replace(dimension),
+        lambda: table.replace(dimension),
         lambda: store.table("set_aside_entries").replace(incomplete_entries(entries)),
     )
     applied = listed - set_aside.count

@@ -41,7 +41,7 @@ def load_new_prices(
     wanted = plan.where(~F.col("skipped"))
     deliveries = ingestion.within_plan(source(wanted), wanted)
     fetched = materialize(ingestion.symbol_outcomes(plan, deliveries))
-    landed = store.landing.land(ingestion.bars_to_land(fetched), run.run_time)
+    landed = store.landing.unguarded().land(ingestion.bars_to_land(fetched), run.run_time)
     outcomes = store.table("load_outcomes").append(
         fetched.drop("bars").withColumn("run_time", F.lit(run.run_time)),
         failed=F.count_if(F.col("status") == "failed"),
@@ -60,7 +60,7 @@ def land_batches(store: Store, batches: DataFrame, ingested_at: datetime) -> int
         ingestion.rejected_batches(batches)
     )
     accepted = materialize(ingestion.accepted_bars(batches, rejected.read()))
-    landed = store.landing.insert_new(accepted, ingested_at)
+    landed = store.landing.unguarded().insert_new(accepted, ingested_at)
     log.info("Inserted %d rows and rejected %d batches.", landed.count, rejected.count)
     return landed.count
 
@@ -69,6 +69,6 @@ def fill_holes(store: Store, feed: DataFrame, ingested_at: datetime) -> DataFram
     """Land the feed's bars for dates missing within each symbol's history, and return them."""
     stored = store.landing.read()
     missed = materialize(ingestion.missed_bars(with_trade_date(feed), stored, "bar_id"))
-    landed = store.landing.land(missed, ingested_at)
+    landed = store.landing.unguarded().land(missed, ingested_at)
     log.info("Filled %d holes.", landed.count)
     return missed

@@ -10,8 +10,12 @@ from pyspark.sql.types import StructType
 from marketframe.files import Folder
 from marketframe.schemas import BAR_KEY, DIM_STOCK, FACT_DAILY_PRICES, RAW_PRICES
 from marketframe.store.landing import LandingTable
+from marketframe.store.rules import WriteRules
 from marketframe.store.table import Table
 
+_LANDING_RULES = WriteRules(BAR_KEY, ["id", "ingested_at"])
+_DIMENSION_RULES = WriteRules(["symbol"], DIM_STOCK.names)
+
 
 class Store:
     """The landing table, the dimension and the fact table, plus the jobs' reports."""
@@ -19,9 +23,16 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.landing = LandingTable(spark, f"{self.root}/raw_prices", RAW_PRICES, BAR_KEY)
-        self.dimension = self.table("dim_stock", DIM_STOCK, ["symbol"])
-        self.facts = self.table("fact_daily_prices", FACT_DAILY_PRICES, BAR_KEY)
+        self.landing = LandingTable(
+            spark, f"{self.root}/raw_prices", RAW_PRICES, BAR_KEY, _LANDING_RULES
+        )
+        self.dimension = Table(
+            spark, f"{self.root}/dim_stock", DIM_STOCK, ["symbol"], _DIMENSION_RULES
+        )
+        fact_rules = WriteRules(BAR_KEY, parent=self.dimension.read)
+        self.facts = Table(
+            spark, f"{self.root}/fact_daily_prices", FACT_DAILY_PRICES, BAR_KEY, fact_rules
+        )
 
     def table(self, name: str, schema: StructType | None = None, key: Sequence[str] = ()) -> Table:
         """The table of that name, which need not exist yet."""
@@ -44,9 +55,12 @@ class Store:
 
         `:name` stands for a value from `parameters`, never for statement text; a missing one is an
         error. A list becomes an array: write `array_contains(:symbols, symbol)`. The tables are
-        bound for this statement alone, and anything but a query is a syntax error.
+        bound for this statement alone, and anything but a query is a syntax error. A condition on
+        `trade_date` opens only the monthly folders that it can match.
         """
-        tables = {name: self.table(name).read() for name in self.table_names()}
+        words = set(re.findall(r"\w+", statement.lower()))
+        named = (name for name in self.table_names() if name.lower() in words)
+        tables = {name: self.table(name).read_for_any_filter() for name in named}
         frames = {f"table_{name}": rows for name, rows in tables.items()}
         bindings = ", ".join(f"`{name}` AS (SELECT * FROM {{table_{name}}})" for name in tables)
         query = f"(\n{statement.strip().rstrip(';')}\n)"

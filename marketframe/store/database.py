@@ -2,10 +2,10 @@
 
 import logging
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketframe.quality.constraints import dimension_constraints, landing_constraints
@@ -15,10 +15,11 @@ from marketframe.store.catalog import Store
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.marketframe.database.url"
+CONNECTIONS_SETTING = "spark.marketframe.database.connections"
+DEFAULT_CONNECTIONS = 8
 
-# Exports add this column, which spreads the rows evenly, so that any table can be read in parallel.
-SLICE_COLUMN = "export_slice"
-_SLICES = 1024
+# A table is read in parallel ranges of the first of these columns that it has.
+_RANGE_COLUMNS = ("id", "trade_date")
 
 _EXPORT_ATTEMPTS = 3
 
@@ -28,7 +29,7 @@ class Database:
     """A database named by JDBC URL. `options` go to Spark's JDBC source, for example `user`."""
 
     url: str | None = field(repr=False)
-    connections: int = 4
+    connections: int = DEFAULT_CONNECTIONS
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
@@ -36,36 +37,56 @@ class Database:
             raise ValueError(f"No database is named. Give a JDBC URL, or set {URL_SETTING} to one.")
 
     def write(self, name: str, rows: DataFrame) -> int:
-        """Replace a database table with `rows` and return their number.
+        """Replace a database table with `rows`, all at once, and return their number.
 
-        A task that is lost just after its commit runs again and repeats its rows. So the database's
-        own count is compared with the input's, and the export starts over if they differ.
+        The rows are loaded into a staging table, so a failed export leaves the old table. A task
+        that is lost just after its commit runs again and repeats its rows. So the database's own
+        count is compared with the input's, and the load starts over if they differ.
         """
-        expected = rows.count()
-        sliced = rows.withColumn(SLICE_COLUMN, F.pmod(F.hash(*rows.columns), F.lit(_SLICES)))
-        writer = sliced.repartition(self.connections, SLICE_COLUMN).write.format("jdbc")
-        writer.options(**{"batchsize": "10000", **self.options}, url=self.url, dbtable=name)
+        spark, staging, expected = rows.sparkSession, f"{name}_staging", rows.count()
+        writer = rows.repartition(self.connections).write.format("jdbc")
+        writer.options(**{"batchsize": "10000", **self.options}, url=self.url, dbtable=staging)
         for _ in range(_EXPORT_ATTEMPTS):
             writer.mode("overwrite").save()
-            (found,) = self._ask(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {name}")
+            (found,) = self._ask(spark, f"SELECT COUNT(*) AS n FROM {staging}")
             if found == expected:
+                self._put_in_place(spark, staging, name)
                 return expected
-        raise RuntimeError(f"The database has {found:,} rows in {name} instead of {expected:,}")
+        raise RuntimeError(f"The database has {found:,} rows in {staging} instead of {expected:,}")
 
     def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
-        """A table in the given schema, read in ranges of its slice or id column if it has one."""
+        """A table in the given schema, read in ranges of its id or date if it has one."""
         whole = self._reader(spark).option("dbtable", name).load()
-        split_by = next((each for each in (SLICE_COLUMN, "id") if each in whole.columns), None)
-        if split_by:
-            low, high = (0, _SLICES)
-            if split_by != SLICE_COLUMN:
-                low, high = self._ask(spark, f'SELECT MIN("id") AS a, MAX("id") AS b FROM {name}')
-            ranges = {"lowerBound": low or 0, "upperBound": high or 0}
-            whole = self._reader(spark).load(
-                dbtable=name, partitionColumn=split_by, numPartitions=self.connections, **ranges
-            )
+        if split_by := next((each for each in _RANGE_COLUMNS if each in whole.columns), None):
+            bounds = f'SELECT MIN("{split_by}") AS a, MAX("{split_by}") AS b FROM {name}'
+            low, high = self._ask(spark, bounds)
+            if low is not None:
+                ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
+                reader = self._reader(spark).options(numPartitions=self.connections, **ranges)
+                whole = reader.load(dbtable=name)
         return whole.to(schema)
 
+    def _put_in_place(self, spark: SparkSession, staging: str, name: str) -> None:
+        """Swap the tables in one transaction, where the database has transactional DDL."""
+        properties = spark._jvm.java.util.Properties()
+        for option in self.options.items():
+            properties.setProperty(*option)
+        rename = f"ALTER TABLE {staging} RENAME TO {name}"
+        if self.url.startswith(("jdbc:derby:", "jdbc:db2:")):
+            rename = f"RENAME TABLE {staging} TO {name}"
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        with closing(connection):
+            catalog, schema = connection.getMetaData(), connection.getSchema()
+            spellings = {name, name.upper()}
+            exists = any(catalog.getTables(None, schema, each, None).next() for each in spellings)
+            connection.setAutoCommit(False)
+            try:
+                for statement in [f"DROP TABLE {name}", rename] if exists else [rename]:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def _ask(self, spark: SparkSession, statement: str) -> tuple:
         """The one row of a statement that the database itself evaluates."""
         return self._reader(spark).load(query=statement).first()
@@ -75,9 +96,12 @@ class Database:
         return spark.read.format("jdbc").options(**options, url=self.url)
 
 
-def configured_database(spark: SparkSession, url: str | None = None) -> Database:
-    """The database at `url`, or else the one that the session's settings name."""
-    return Database(url or spark.conf.get(URL_SETTING, None))
+def configured_database(
+    spark: SparkSession, url: str | None = None, connections: int | None = None
+) -> Database:
+    """A database by the given URL and number of connections, or else by the session's settings."""
+    connections = connections or int(spark.conf.get(CONNECTIONS_SETTING, str(DEFAULT_CONNECTIONS)))
+    return Database(url or spark.conf.get(URL_SETTING, None), connections)
 
 
 def embedded_database_url(spark: SparkSession) -> str | None:
@@ -100,6 +124,16 @@ def export_store(store: Store, database: Database) -> dict[str, int]:
     return counts
 
 
+def publish_facts(store: Store, database: Database) -> dict[str, int]:
+    """Replace the database's dimension and fact table, and return their row counts."""
+    counts = {
+        "dim_stock": database.write("dim_stock", store.dimension.read()),
+        "fact_daily_prices": database.write("fact_daily_prices", store.facts.read()),
+    }
+    log.info("Published %(fact_daily_prices)d fact rows and %(dim_stock)d instruments.", counts)
+    return counts
+
+
 def import_store(database: Database, store: Store) -> dict[str, int]:
     """Replace the store's landing table and dimension, unless either breaks its constraints."""
     counts = {}
@@ -108,9 +142,11 @@ def import_store(database: Database, store: Store) -> dict[str, int]:
         for constraints in landing_constraints():
             constraints.enforce(prices)
         rows = database.read(store.spark, "dim_stock", store.dimension.schema)
-        counts["dim_stock"] = store.dimension.replace(rows, dimension_constraints().enforce).count
+        written = store.dimension.unguarded().replace(rows, dimension_constraints().enforce)
+        counts["dim_stock"] = written.count
 
     rows = database.read(store.spark, "raw_prices", store.landing.schema)
-    counts["raw_prices"] = store.landing.replace(rows, audit_then_import_dimension).count
+    landing = store.landing.unguarded()
+    counts["raw_prices"] = landing.replace(rows, audit_then_import_dimension).count
     log.info("Imported %(raw_prices)d landed rows and %(dim_stock)d instruments.", counts)
     return counts

@@ -1,17 +1,14 @@
 """The landing table: one row per symbol and day, each with an id and its time of arrival."""
 
-import re
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.operators.keys import span_of
+from marketframe.operators.ranking import with_row_number
 from marketframe.schemas import BAR_KEY
 from marketframe.session import side_by_side
-from marketframe.store.table import Table, Written
-
-_MONTH_FOLDER = re.compile(r"=(\d{4}-\d{2})$")
+from marketframe.store.table import Table, Written, trade_month
 
 
 class LandingTable(Table):
@@ -25,28 +22,18 @@ class LandingTable(Table):
     def land(self, bars: DataFrame, ingested_at: datetime, is_new: Column | None = None) -> Written:
         """Store bars whose keys are known to be new, all of them or none.
 
-        Ids are unique and above all stored ones. They have gaps, because each task numbers its own
-        rows. With `is_new`, the bars for which it is false displace the stored row of their key.
+        Their ids follow the greatest stored one without gaps. With `is_new`, the bars for which it
+        is false displace the stored row of their key.
         """
-        ids = F.monotonically_increasing_id() + self.last_id() + 1
-        rows = bars.withColumns({"id": ids, "ingested_at": F.lit(ingested_at)})
+        stamps = {"id": F.col("id") + self.last_id(), "ingested_at": F.lit(ingested_at)}
+        rows = with_row_number(bars, "id").withColumns(stamps)
         if is_new is None:
             return self.append(rows, last_id=F.max("id"))
         return self.merge(rows, is_new, last_id=F.max("id"))
 
     def insert_new(self, bars: DataFrame, ingested_at: datetime) -> Written:
         """Land those of `bars`, one per key, that the table lacks. A replay adds nothing."""
-        stored = self.read().where(span_of(bars, "trade_date"))
-        return self.land(bars.join(stored, BAR_KEY, "left_anti"), ingested_at)
-
-    def read_between(self, start: date, end: date) -> DataFrame:
-        """The rows of an inclusive date range. Compacted months outside it aren't even listed."""
-
-        def may_overlap(folder: str) -> bool:
-            month = _MONTH_FOLDER.search(folder)
-            return not month or start.isoformat()[:7] <= month[1] <= end.isoformat()[:7]
-
-        return self.read(may_overlap).where(F.col("trade_date").between(start, end))
+        return self.land(bars.join(self.read_near(bars), BAR_KEY, "left_anti"), ingested_at)
 
     def compact(self) -> Written:
         """Rewrite the daily appends as one folder per month, sorted by symbol and date.
@@ -54,7 +41,8 @@ class LandingTable(Table):
         Range partitioning spreads a large month over many tasks and lets small ones share a task,
         so files are few and even. Readers switch only once the copy is proved equal to the input.
         """
-        rows = self.read()
+        whole = self.widened().unguarded()
+        rows = whole.read()
 
         def require_same_rows(rewritten: DataFrame) -> None:
             before, after = side_by_side(self.spark, _digest(rows).first, _digest(rewritten).first)
@@ -62,11 +50,13 @@ class LandingTable(Table):
                 raise RuntimeError(f"Compaction changed {self.path}: {before} became {after}")
 
         laid_out = (
-            rows.withColumn("month", F.substring(F.col("trade_date").cast("string"), 1, 7))
+            rows.withColumn("month", trade_month())
             .repartitionByRange("month", "symbol")
             .sortWithinPartitions("month", *BAR_KEY)
         )
-        return self.replace(laid_out, require_same_rows, split_by=F.col("month"))
+        written = whole.replace(laid_out, require_same_rows, split_by=F.col("month"))
+        self.free_unused()
+        return written
 
 
 def monthly_manifest(prices: DataFrame) -> DataFrame:

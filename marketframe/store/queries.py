@@ -1,6 +1,6 @@
 """Ready-made queries that read, write, move and compact a store's tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import Any
 
@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.dataset import Dataset
-from marketframe.schemas import PRICE_BATCHES
+from marketframe.functions.bars import stored_values
+from marketframe.operators.facts import daily_facts, with_details, with_metrics
+from marketframe.operators.ingestion import first_bars
+from marketframe.operators.instruments import listed_instruments
+from marketframe.plans.facts import rebuild_facts
+from marketframe.schemas import BAR_KEY, DIM_STOCK, FACT_DAILY_PRICES, PRICE_BATCHES
 from marketframe.session import report_frame
 from marketframe.store import database
 from marketframe.store.landing import monthly_manifest
 from marketframe.store.modes import TableExistsError, write_table
+from marketframe.store.rules import Breaches, RefusedWrite
 
 SECTOR_ACTIVITY = """
 SELECT symbol, company_name, sector,
@@ -29,6 +35,10 @@ FIRST_QUARTER = {
     "sectors": ["Banking", "Food & Drink", "x' OR '1'='1"],
 }
 
+WEEK_OF_REBUILDS = tuple(datetime(2025, 6, day, tzinfo=UTC) for day in (17, 18, 19, 20))
+
+_DETAILS = ("company_name", "sector")
+
 
 def parameterized_select(
     spark: SparkSession,
@@ -45,9 +55,8 @@ def database_round_trip(spark: SparkSession, data_dir: str, url: str | None = No
 
     A local session that names no database uses an embedded one.
     """
-    url = url or spark.conf.get(database.URL_SETTING, None) or database.embedded_database_url(spark)
     data = Dataset(spark, data_dir)
-    target, copy = database.Database(url), data.empty_store()
+    target, copy = _database(spark, url), data.empty_store()
     database.export_store(data.store(), target)
     database.import_store(target, copy)
     prices, names = copy.landing.read(), copy.dimension.read().select("symbol", "company_name")
@@ -89,3 +98,76 @@ def compact_landing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Dataset(spark, data_dir).store().landing
     landing.compact()
     return monthly_manifest(landing.read())
+
+
+def publish_facts_to_database(
+    spark: SparkSession, data_dir: str, url: str | None = None
+) -> DataFrame:
+    """The fact rows with name and sector, as readers get them once published to a database."""
+    store, target = Dataset(spark, data_dir).store(), _database(spark, url)
+    rebuild_facts(store)
+    database.publish_facts(store, target)
+    facts = target.read(spark, "fact_daily_prices", FACT_DAILY_PRICES)
+    enriched = with_details(facts, target.read(spark, "dim_stock", DIM_STOCK), *_DETAILS)
+    return enriched.select("symbol", *_DETAILS, *facts.columns[1:])
+
+
+def fact_store_upkeep(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[datetime] = WEEK_OF_REBUILDS,
+    asked_for: tuple[date, date] = (date(2025, 5, 26), date(2025, 6, 26)),
+) -> DataFrame:
+    """What storage holds and a date range returns after a rebuild at each cut-off, and a full one."""
+    store = Dataset(spark, data_dir).store()
+    lines = []
+    for number, landed in enumerate([*(F.col("ingested_at") < at for at in cutoffs), True], 1):
+        published = rebuild_facts(store, landed).count
+        files = spark.read.schema(FACT_DAILY_PRICES).option("recursiveFileLookup", True)
+        in_storage = files.parquet(*store.facts.stored_folders()).count()
+        answer = store.facts.read_between(*asked_for).agg(F.count("*"), F.sum("close")).first()
+        lines.append((number, published, in_storage, *answer))
+    return report_frame(
+        spark,
+        lines,
+        "rebuild_no int, rows_published bigint, rows_in_storage bigint, range_rows bigint, "
+        "range_close_sum decimal(38,4)",
+    )
+
+
+def guarded_store_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the store's rules make of a careless and a careful write to each of its three tables."""
+    data, now = Dataset(spark, data_dir), datetime.now(UTC)
+    store, entries, batches = data.store(), data.table("instrument_list"), data.table("price_batches")
+    entries = entries.withColumn("updated_at", F.lit(now))
+    unlisted = listed_instruments(entries).join(data.dimension(), "symbol", "left_anti")
+    first_deliveries = first_bars(batches.dropna(subset=BAR_KEY), "row_id")
+    dimension, facts, landing = store.dimension, store.facts, store.landing
+    writes = [
+        (dimension, lambda: dimension.append(entries)),
+        (dimension, lambda: dimension.append(unlisted)),
+        (facts, lambda: facts.replace(daily_facts(data.prices(), dimension.read()))),
+        (facts, lambda: facts.replace(with_metrics(data.prices()))),
+        (landing, lambda: landing.land(batches.withColumns(stored_values()), now)),
+        (landing, lambda: landing.insert_new(first_deliveries, now)),
+    ]
+    lines = []
+    for number, (table, write) in enumerate(writes, start=1):
+        try:
+            write()
+            breaches, outcome = Breaches(), "written"
+        except RefusedWrite as refusal:
+            breaches, outcome = refusal.breaches, "refused"
+        name = table.path.rpartition("/")[2]
+        lines.append((number, name, *breaches, outcome, table.read().count()))
+    return report_frame(
+        spark,
+        lines,
+        "write_no int, table_name string, null_rows bigint, repeated_key_rows bigint, "
+        "orphan_rows bigint, outcome string, rows_after bigint",
+    )
+
+
+def _database(spark: SparkSession, url: str | None) -> database.Database:
+    url = url or spark.conf.get(database.URL_SETTING, None) or database.embedded_database_url(spark)
+    return database.configured_database(spark, url)

@@ -7,29 +7,46 @@ visible. So Spark writes every change to a new folder, and then one small file p
     <table>/versions/0000000007.json        the folders that make up the table now
 
 A folder that no version names is not data, whatever happened to the job that wrote it. Published
-folders are never changed or removed. A table has one writer at a time.
+folders are never changed. A table has one writer at a time.
 """
 
 import json
+import re
 from collections.abc import Callable, Sequence
+from copy import copy
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from functools import reduce
-from typing import Any
-from uuid import uuid4
+from itertools import islice
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketframe.files import Folder
-from marketframe.operators.keys import last_per_key
+from marketframe.operators.keys import among, last_per_key
+from marketframe.schemas import TEXT, extended
+from marketframe.store.rules import RefusedWrite, WriteRules
 
 # Every read resolves the corrections, so they are folded into one folder when there are more.
 MAX_CORRECTION_FOLDERS = 8
 
+# The current version, and the one before it, which a reader may still be using.
+KEPT_VERSIONS = 2
+KEPT_VERSIONS_SETTING = "spark.marketframe.store.keptVersions"
+
+_MONTH_FOLDER = re.compile(r"(.*)/part=(\d{4}-\d{2})")
+_DATA_FOLDER = re.compile(r".*/data/[0-9a-f]{32}")
+
 Audit = Callable[[DataFrame], None]
 
 
+def trade_month() -> Column:
+    """What to split a write by, so that reads of a date range can skip its other folders."""
+    return F.substring(F.col("trade_date").cast("string"), 1, 7)
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table. Rows in `corrections` stand in for the rows with their `key`."""
@@ -71,12 +88,27 @@ class Table:
         path: str,
         schema: StructType | None = None,
         key: Sequence[str] = (),
+        rules: WriteRules | None = None,
     ) -> None:
         self.spark = spark
         self.key = list(key)
+        self._rules = rules
         self._declared_schema = schema
         self._versions = Folder(spark, f"{path}/versions")
         self.path = self._versions.path.removesuffix("/versions")
+        self._data = Folder(spark, f"{self.path}/data")
+
+    def unguarded(self) -> Self:
+        """The same table without its rules, for a job whose rows keep them by construction."""
+        table = copy(self)
+        table._rules = None
+        return table
+
+    def widened(self) -> Self:
+        """The same table with the columns too that another writer, such as a stream, has added."""
+        table = copy(self)
+        table._declared_schema = self._with_stored_columns(self.version())
+        return table
 
     @property
     def schema(self) -> StructType | None:
@@ -101,10 +133,80 @@ class Table:
         """Make existing Parquet data the whole table, without copying or ever changing it."""
         self._publish(self.version(), [Folder(self.spark, path).path for path in paths])
 
-    def read(self, keep_folder: Callable[[str], bool] | None = None) -> DataFrame:
-        """The current rows, unaffected by later writes. `keep_folder` prunes the folders."""
+    def read(self) -> DataFrame:
+        """The current rows, unaffected by later writes for as long as their version is kept."""
         version = self.version()
-        rows = self.scan(list(filter(keep_folder, version.folders)))
+        return self._corrected(self.scan(version.folders), version)
+
+    def read_between(self, start: date, end: date) -> DataFrame:
+        """The rows of an inclusive range of trade dates. Other months' folders aren't listed."""
+
+        def may_overlap(folder: str) -> bool:
+            month = _MONTH_FOLDER.fullmatch(folder)
+            return not month or start.isoformat()[:7] <= month[2] <= end.isoformat()[:7]
+
+        version = self.version()
+        rows = self._corrected(self.scan(list(filter(may_overlap, version.folders))), version)
+        return rows.where(F.col("trade_date").between(start, end))
+
+    def read_near(self, arrivals: DataFrame) -> DataFrame:
+        """At least the rows with the symbols and dates of the arrivals, and few others."""
+        if "trade_date" not in self.schema.names:
+            return self.read().where(among(arrivals, "symbol"))
+        start, end = arrivals.agg(F.min("trade_date"), F.max("trade_date")).first()
+        if start is None:
+            return self.scan([])
+        return self.read_between(start, end).where(among(arrivals, "symbol"))
+
+    def read_for_any_filter(self) -> DataFrame:
+        """The current rows, such that whatever later bounds `trade_date` opens only its months.
+
+        The monthly folders are joined to their calendar, of at most 31 rows each. A filter on the
+        date reaches the calendar, and Spark's dynamic partition pruning then drops the other months.
+        """
+        version = self.version()
+        monthly = [found for found in map(_MONTH_FOLDER.fullmatch, version.folders) if found]
+        monthly = [found for found in monthly if found[1] == monthly[0][1]]
+        folders = [found[0] for found in monthly]
+        rows = self.scan([folder for folder in version.folders if folder not in folders])
+        if monthly:
+            first = F.explode(F.lit([f"{found[2]}-01" for found in monthly]).cast("array<date>"))
+            day = F.explode(F.sequence("first", F.last_day("first"))).alias("trade_date")
+            days = self.spark.range(1).select(first.alias("first")).select(day)
+            calendar = F.broadcast(days.withColumn("part", trade_month()))
+            reader = self.spark.read.schema(extended(self.schema, part=TEXT))
+            dated = reader.option("basePath", monthly[0][1]).parquet(*folders)
+            dated = dated.join(calendar, ["trade_date", "part"], "left_semi")
+            rows = rows.unionByName(dated.drop("part"))
+        return self._corrected(rows, version)
+
+    def stored_folders(self) -> list[str]:
+        """Every folder of data that is on disk, whether or not a version names it."""
+        return self._data.matching("*")
+
+    def unused_folders(self) -> list[str]:
+        """The stored folders that no kept version of any table of the store names."""
+        return sorted(set(self.stored_folders()) - self._used_in_store())
+
+    def free_unused(self) -> None:
+        """Remove those `unused_folders` that this application wrote: old copies and leftovers.
+
+        What earlier applications wrote is left for the store's owner to delete.
+        """
+        if self._data.claimed() - self._used_by(self._versions):
+            self._data.remove_claimed(but=self._used_in_store())
+
+    def _used_in_store(self) -> set[str]:
+        tables = Folder(self.spark, self.path.rpartition("/")[0]).matching("*/versions")
+        return set().union(*(self._used_by(Folder(self.spark, versions)) for versions in tables))
+
+    def _used_by(self, versions: Folder) -> set[str]:
+        kept = max(int(self.spark.conf.get(KEPT_VERSIONS_SETTING, str(KEPT_VERSIONS))), 1)
+        recent = map(json.loads, islice(versions.read_backwards("*.json"), kept))
+        named = (path for version in recent for path in version["folders"] + version["corrections"])
+        return {found[0] for found in map(_DATA_FOLDER.match, named) if found}
+
+    def _corrected(self, rows: DataFrame, version: Version) -> DataFrame:
         if not version.corrections:
             return rows
         corrected = self._latest(version.corrections, version.key)
@@ -124,6 +226,7 @@ class Table:
         """Add rows. `audit` sees them as written, and stops their publication by raising."""
         base = self.version()
         written = self._write(rows, audit=audit, **measures)
+        self._enforce_rules(written, new=written.folders)
         if written.count or not base.number:
             self._publish(base, [*base.folders, *written.folders], base.corrections, written)
         return written
@@ -138,6 +241,7 @@ class Table:
         """Make `rows` the whole table, with one folder per value of `split_by` if given."""
         base = self.version()
         written = self._write(rows, split_by, audit, **measures)
+        self._enforce_rules(written)
         self._publish(base, written.folders, written=written)
         return written
 
@@ -151,6 +255,7 @@ class Table:
         base = self.version()
         kind = F.when(F.lit(is_new), "new").otherwise("corrected")
         written = self._write(rows, kind, **measures)
+        self._enforce_rules(written, new=written.part("new"))
         corrections = [*base.corrections, *written.part("corrected")]
         if len(corrections) > MAX_CORRECTION_FOLDERS:
             corrections = self._write(self._latest(corrections, self.key)).folders
@@ -160,7 +265,27 @@ class Table:
 
     def compact(self) -> Written:
         """Rewrite the many small folders that appends and merges leave as one of even files."""
-        return self.replace(self.read().hint("rebalance"))
+        whole = self.widened().unguarded()
+        written = whole.replace(whole.read().hint("rebalance"))
+        self.free_unused()
+        return written
+
+    def _enforce_rules(self, written: Written, new: Sequence[str] = ()) -> None:
+        """Refuse rows that break the rules. Those in the `new` folders may meet no stored key."""
+        if not (self._rules and written.count):
+            return
+        taken = None
+        if new and self.exists():
+            added = self.scan(new)
+            taken = self.read_near(added).join(added, list(self._rules.key), "left_semi")
+        if any(breaches := self._rules.breaches(written.read(), taken)):
+            raise RefusedWrite(self.path, breaches)
+
+    def _with_stored_columns(self, version: Version) -> StructType | None:
+        if not version.schema:
+            return self.schema
+        added = (c for c in StructType.fromJson(version.schema) if c.name not in self.schema.names)
+        return StructType([*self.schema, *added])
 
     def _latest(self, folders: Sequence[str], key: Sequence[str]) -> DataFrame:
         if len(folders) == 1:
@@ -181,7 +306,7 @@ class Table:
         if unfit := [c.simpleString() for c in self.schema if c.simpleString() not in given]:
             raise TypeError(f"Rows for {self.path} must have the columns {', '.join(unfit)}")
 
-        folder = f"{self.path}/data/{uuid4().hex}"
+        folder = self._data.claim_child()
         observation = Observation()
         named = (measure.alias(name) for name, measure in measures.items())
         observed = rows.observe(observation, F.count(F.lit(1)).alias("rows"), *named)
@@ -206,9 +331,10 @@ class Table:
         written: Written | None = None,
     ) -> None:
         """Make the successor of `base` current. Fails if another writer got there first."""
+        keeps_rows = {*base.folders, *base.corrections} & {*folders, *corrections}
         version = Version(
             number=base.number + 1,
-            schema=self.schema.jsonValue(),
+            schema=(self._with_stored_columns(base) if keeps_rows else self.schema).jsonValue(),
             key=self.key or base.key,
             folders=folders,
             corrections=corrections,
