@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from marketframe.functions.decimals import from_ticks, rounded_percent_change, ticks
+from marketframe.operators.keys import among
 from marketframe.schemas import BAR_COLUMNS, BAR_KEY, METRIC_COLUMNS, PRICE, RETURN
 from marketframe.scratch import materialize
 
@@ -85,6 +86,7 @@ def fact_changes(facts: DataFrame, bars: DataFrame) -> DataFrame:
     """
     values = F.struct(*(name for name in bars.columns if name not in BAR_KEY), *METRIC_COLUMNS)
     touched = materialize(bars.groupBy("symbol").agg(F.min("trade_date").alias("_earliest")))
+    facts = facts.where(among(touched, "symbol"))
     stored = _rows_around(facts, touched).select(*bars.columns, values.alias("_stored"))
 
     # An arrival sorts just before the stored row that it replaces, and drops it after a look.
@@ -123,4 +125,5 @@ def _rows_around(facts: DataFrame, touched: DataFrame) -> DataFrame:
     is_served = F.coalesce(F.col("_sixth") < F.col("_earliest"), F.lit(False))
     reaching_back = materialize(touched.join(tails, "symbol", "left").where(~is_served))
     recent = facts.where(is_recent).join(touched, "symbol", "left_semi")
-    return recent.unionByName(facts.where(~is_recent).join(reaching_back, "symbol", "left_semi"))
+    older = facts.where(~is_recent & among(reaching_back, "symbol"))
+    return recent.unionByName(older.join(reaching_back, "symbol", "left_semi"))

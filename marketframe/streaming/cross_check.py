@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.bars import fits_price, to_price
 from marketframe.functions.dates import MICROS_PER_DAY
-from marketframe.operators.keys import span_of
+from marketframe.operators.keys import among, span_of
 from marketframe.operators.skew import salted_join
 from marketframe.operators.time_joins import greatest_nearby
 from marketframe.schemas import BAR_KEY, BIGINT, DATE, PRICE, TEXT, struct
@@ -49,20 +49,22 @@ def cross_check_sources(
     def apply(batch: DataFrame) -> None:
         arrived = {side: batch.where(F.col("side") == side).drop("side") for side in _SIDES}
         # A repeated close changes no verdict, so a repeated micro-batch may simply append again.
-        in_span, *_ = side_by_side(
+        in_span, is_touched, *_ = side_by_side(
             store.spark,
             partial(span_of, batch, "trade_date"),
+            partial(among, batch, "symbol"),
             *(partial(store.table(side).append, rows) for side, rows in arrived.items()),
         )
 
         def stored_closes(side: str, keys: DataFrame) -> DataFrame:
-            closes = store.table(side).read().where(in_span)
+            closes = store.table(side).read().where(in_span & is_touched)
             wanted = keys.select(BAR_KEY).distinct()
             return materialize(salted_join(closes, wanted, BAR_KEY, "number", "left_semi"))
 
         rows = stored_closes("batch_closes", keys=batch)
         bars = stored_closes("feed_closes", keys=rows)
-        given = verdicts.read().where(in_span).select("row_id", F.struct("bar_id").alias("given"))
+        given = verdicts.read().where(in_span & is_touched)
+        given = given.select("row_id", F.struct("bar_id").alias("given"))
         decided = _verdicts(rows, bars, days, percent).join(given, "row_id", "left")
         changed = decided.where(~F.col("given").eqNullSafe(F.struct("bar_id")))
         verdicts.merge(changed, is_new=F.col("given").isNull())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.bars import is_complete, nan_to_null
 from marketframe.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, period_no
-from marketframe.operators.keys import span_of
+from marketframe.operators.keys import among, span_of
 from marketframe.schemas import BIGINT, INSTANT, TEXT, struct
 from marketframe.session import side_by_side
 from marketframe.settings import FRESHNESS_DAYS
@@ -37,7 +37,7 @@ def count_feed_hours(store: Store, feed: DataFrame) -> StreamJob:
     """Count bars, symbols and defects per exchange and hour of arrival.
 
     Distinct counts can't be added up, so a narrow record of each bar is kept in `counted_bars`, and
-    the hours that a micro-batch spans are counted again from there.
+    the hours that a micro-batch touches are counted again from there.
     """
     hours = feed_hours(store)
     marks = feed.select(
@@ -50,7 +50,7 @@ def count_feed_hours(store: Store, feed: DataFrame) -> StreamJob:
 
     def apply(batch: DataFrame) -> None:
         append_unseen(store, "counted_bars", batch, "bar_id")
-        is_touched = span_of(batch, "hour_no")
+        is_touched = span_of(batch, "hour_no") & among(batch, "hour_no")
         counted = store.table("counted_bars").read().where(is_touched)
         untouched = hours.read().withColumn("hour_no", _hour_no("window_start")).where(~is_touched)
         recounted = _hourly_counts(counted, store.dimension.read())

@@ -66,5 +66,10 @@ class StreamJob:
         )
 
     def _process(self, batch: DataFrame, batch_no: int) -> None:
-        with scratch_scope(self.store.spark):
-            self.apply(batch)
+        # A job looks at its batch several times, and each look would read the arrivals again.
+        batch.persist()
+        try:
+            with scratch_scope(self.store.spark):
+                self.apply(batch)
+        finally:
+            batch.unpersist()

@@ -11,7 +11,7 @@ from marketframe.functions import bars
 from marketframe.operators.facts import tracked_prices
 from marketframe.operators.ingestion import first_bars
 from marketframe.operators.instruments import complete_entries, incomplete_entries
-from marketframe.operators.keys import ahead_of_stored, span_of
+from marketframe.operators.keys import ahead_of_stored
 from marketframe.plans.facts import merge_bars
 from marketframe.schemas import BAR_COLUMNS, BAR_KEY, BIGINT, INSTRUMENT_DETAILS, extended
 from marketframe.scratch import materialize
@@ -52,7 +52,7 @@ def land_feed(store: Store, feed: DataFrame) -> StreamJob:
 
     def land(batch: DataFrame) -> int:
         usable = batch.where(bars.is_usable()).select(*BAR_COLUMNS, "bar_id")
-        stored = landing.read().where(span_of(batch, "trade_date"))
+        stored = landing.read_near(batch)
         winners = ahead_of_stored(first_bars(usable, "bar_id"), stored, BAR_KEY, "bar_id")
         return landing.land(winners, datetime.now(UTC), F.col("is_new")).count
 
@@ -76,7 +76,7 @@ def maintain_facts(store: Store, batches: DataFrame) -> StreamJob:
 
     def apply(batch: DataFrame) -> None:
         arrivals = tracked_prices(first_bars(batch, "row_id"), store.dimension.read())
-        stored = facts.read().where(span_of(batch, "trade_date"))
+        stored = facts.read_near(batch)
         winners = ahead_of_stored(arrivals, stored, BAR_KEY, "row_id")
         merge_bars(facts, materialize(winners.drop("is_new")))
 
