@@ -20,9 +20,6 @@ from marketframe.store import Store
 
 log = logging.getLogger(__name__)
 
-# The log names this many failed symbols at most. The table `load_outcomes` has them all.
-LOGGED_FAILURES = 1000
-
 
 @dataclass(frozen=True)
 class RunReport:
@@ -66,11 +63,17 @@ def run_daily(
 def check_store(
     store: Store, run: RunSettings, extra_checks: Sequence[Check] = ()
 ) -> QualityReport:
-    """Check the published fact table, and add the results to the table `check_results`."""
+    """Check the published fact table, and add the results to the table `check_results`.
+
+    The symbols that a check names also go to `flagged_symbols`, one to a row.
+    """
     checks = [*standard_checks(run), *extra_checks]
     report = run_checks(store.facts.read(), store.dimension.read(), checks)
     results = report.to_frame(store.spark).withColumn("run_time", F.lit(run.run_time))
     store.table("check_results").append(results.coalesce(1))
+    for name, symbols in report.symbols.items():
+        origin = {"check_name": F.lit(name), "run_time": F.lit(run.run_time)}
+        store.table("flagged_symbols").append(symbols.select("symbol").withColumns(origin))
     return report
 
 
@@ -84,7 +87,7 @@ def weekday_runs(first: datetime, last: datetime) -> Iterator[datetime]:
 
 def _log_summary(report: RunReport) -> None:
     if report.load.symbols_failed:
-        for symbol, error in report.load.failures().orderBy("symbol").take(LOGGED_FAILURES):
+        for symbol, error in report.load.failures().toLocalIterator():
             log.error("Symbol %s failed: %s", symbol, error)
     log.info(
         "Run finished: %d rows inserted, %d symbols failed, %d checks failed.",

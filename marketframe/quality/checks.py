@@ -4,10 +4,11 @@ The failure that it guards against is a dashboard that goes stale or wrong witho
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,19 +17,22 @@ from pyspark.sql import functions as F
 from marketframe.functions.bars import any_price, prices_without_nan
 from marketframe.functions.dates import age_in_days
 from marketframe.schemas import BAR_KEY
+from marketframe.scratch import materialize
 from marketframe.session import report_frame, side_by_side
 from marketframe.settings import RunSettings
 
 log = logging.getLogger(__name__)
 
-# A message names this many missing symbols at most. `unmatched_symbols` lists them all.
-NAMED_SYMBOLS = 1000
+_NAMES_PER_LOG_LINE = 100
 
 
 class Finding(NamedTuple):
+    """`symbols` are those that the message is about. They stay a table, as they may be very many."""
+
     passed: bool
     observed: int | None
     message: str
+    symbols: DataFrame | None = None
 
 
 class TableCheck(NamedTuple):
@@ -61,6 +65,7 @@ class QualityReport:
     """Every check's status: `PASS`, `FAIL`, or `ERROR` if the check itself broke."""
 
     results: Sequence[CheckResult]
+    symbols: Mapping[str, DataFrame]
 
     @property
     def failures(self) -> int:
@@ -71,11 +76,16 @@ class QualityReport:
         return self.failures == 0
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per check. A message ends with all symbols of its finding, joined by commas."""
+        message = F.col("message")
+        for name, symbols in self.symbols.items():
+            listed = symbols.agg(F.array_join(F.sort_array(F.collect_list("symbol")), ", ")).scalar()
+            message = F.concat_ws(" ", message, F.when(F.col("check_name") == name, listed))
         return report_frame(
             spark,
             [(*result, self.passed) for result in self.results],
             "check_name string, status string, observed bigint, message string, all_passed boolean",
-        )
+        ).withColumn("message", message)
 
 
 def null_price_rows() -> Column:
@@ -107,10 +117,15 @@ def run_checks(facts: DataFrame, dimension: DataFrame, checks: Sequence[Check])
     if len({check.name for check in checks}) < len(checks):
         raise ValueError("Checks need distinct names")
 
+    symbols = {}
+
     def alone(check: Check) -> list[CheckResult]:
         try:
             if isinstance(check, TableCheck):
-                return [_result(check, check.inspect(facts, dimension))]
+                finding = check.inspect(facts, dimension)
+                if finding.symbols is not None:
+                    symbols[check.name] = finding.symbols
+                return [_result(check, finding)]
             return [_result(check, check.assess(facts.agg(check.measure).first()[0]))]
         except Exception as error:
             return [CheckResult(check.name, "ERROR", None, f"{type(error).__name__}: {error}")]
@@ -130,7 +145,11 @@ def run_checks(facts: DataFrame, dimension: DataFrame, checks: Sequence[Check])
     for result in results:
         level = logging.INFO if result.status == "PASS" else logging.ERROR
         log.log(level, "[%s] %s: %s", result.status, result.check_name, result.message)
-    return QualityReport(results)
+        if result.check_name in symbols:
+            rows = symbols[result.check_name].toLocalIterator()
+            while names := [row.symbol for row in islice(rows, _NAMES_PER_LOG_LINE)]:
+                log.log(level, "    %s", ", ".join(names))
+    return QualityReport(results, symbols)
 
 
 def checks_per_source(batches: DataFrame, dimension: DataFrame, run: RunSettings) -> DataFrame:
@@ -208,12 +227,10 @@ def _assess_age(run: RunSettings, age: int | None) -> Finding:
 
 def _inspect_coverage(facts: DataFrame, dimension: DataFrame) -> Finding:
     missing = dimension.join(facts.select("symbol").distinct(), "symbol", "left_anti")
-    names = [row.symbol for row in missing.select("symbol").orderBy("symbol").take(NAMED_SYMBOLS)]
-    if not names:
+    missing = materialize(missing.select("symbol"))
+    if not (count := missing.count()):
         return Finding(True, 0, "Every tracked symbol has prices.")
-    count = len(names) if len(names) < NAMED_SYMBOLS else missing.count()
-    rest = f" and {count - len(names):,} more" if count > len(names) else ""
-    return Finding(False, count, f"Tracked symbols without prices: {', '.join(names)}{rest}")
+    return Finding(False, count, f"Tracked symbols without prices ({count:,}):", missing)
 
 
 def _inspect_keys(facts: DataFrame, dimension: DataFrame) -> Finding:

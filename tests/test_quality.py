@@ -39,11 +39,10 @@ def test_each_check_fails_on_its_own_defect_only(spark, rows, symbols, today, fa
     assert report.passed == (not failed)
 
 
-def test_messages_count_rows_and_name_symbols(spark, monkeypatch):
-    monkeypatch.setattr(checks, "NAMED_SYMBOLS", 2)
-    size, coverage, *_ = check(spark, history("A", [1] * 1200), "ADCB").results
-    assert "1,200 rows" in size.message
-    assert coverage.observed == 3 and coverage.message.endswith("B, C and 1 more")
+def test_messages_count_rows_and_name_symbols(spark):
+    size, coverage, *_ = check(spark, history("A", [1] * 1200), "ADCB").to_frame(spark).collect()
+    assert size.message.endswith("1,200 rows.")
+    assert coverage.observed == 3 and coverage.message.endswith(": B, C, D")
 
 
 def test_a_broken_check_is_an_error_and_stops_no_other(spark):
