@@ -6,16 +6,21 @@ symbols, so the join on `symbol` is salted, and its output, the largest data her
 row by row.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.box_plot import QUARTILES, fences, quantile_of_sorted
 from marketframe.functions.dates import age_in_days, utc_date
 from marketframe.functions.decimals import TICKS_PER_UNIT, from_ticks, ticks
+from marketframe.functions.series import history
 from marketframe.functions.text import mean_percent_text
 from marketframe.operators.facts import by_date, with_details
+from marketframe.operators.keys import among
 from marketframe.operators.skew import hot_keys, salted_join
 from marketframe.schemas import BAR_KEY, BAR_VALUES, METRIC_COLUMNS, RETURN
+from marketframe.scratch import materialize
 from marketframe.settings import FRESHNESS_DAYS
 
 # The snapshot table's columns, and the headings under which it shows them.
@@ -34,32 +39,33 @@ SNAPSHOT_HEADINGS = {
 def price_history(selection: DataFrame, facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each request's fact rows with name and sector, numbered by symbol, then date.
 
-    A date range is a run of a symbol's rows. So `seq_no` is a row's number within its symbol plus
-    one offset per request and symbol, and the result needs no sorting.
+    Each selected symbol's history is packed once into an array, of which a date range is a slice.
+    So `seq_no` is a place in that slice plus one offset per request and symbol, and the result needs
+    no sorting.
     """
-    hot = hot_keys(selection, "symbol")
-    rows = facts.withColumn("row_no", F.row_number().over(by_date()))
-    rows_so_far = F.sum(F.count("*")).over(Window.partitionBy("request_id").orderBy("symbol"))
+    hot, bars = hot_keys(selection, "symbol"), history(*BAR_VALUES, *METRIC_COLUMNS)
+    packed = facts.where(among(selection, "symbol")).groupBy("symbol").agg(bars.alias("bars"))
+    packed = materialize(with_details(packed, dimension, "company_name", "sector"))
+
+    def rows_with(test: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter("dates", test))
+
+    start, end, length = F.col("start_date"), F.col("end_date"), F.col("length")
+    through = F.when(end.isNull(), F.size("dates")).otherwise(rows_with(lambda day: day <= end))
+    offset = F.sum(length).over(Window.partitionBy("request_id").orderBy("symbol")) - length
+    calendars = packed.select("symbol", F.col("bars.trade_date").alias("dates"))
     runs = (
-        _selected(selection, rows.select(*BAR_KEY, "row_no"), _in_range(), hot)
-        .groupBy("request_id", "symbol")
-        .agg(
-            F.min("row_no").alias("first_row"),
-            F.max("row_no").alias("last_row"),
-            (rows_so_far - F.max("row_no")).alias("offset"),
-        )
+        _selected(selection, calendars, hot=hot)
+        .withColumn("skipped", rows_with(lambda day: day < start))
+        .withColumn("length", F.greatest(through - F.col("skipped"), F.lit(0)))
+        .select("request_id", "symbol", "skipped", length, offset.alias("offset"))
     )
-    in_run = F.col("row_no").between(F.col("first_row"), F.col("last_row"))
-    enriched = with_details(rows, dimension, "company_name", "sector")
-    return _selected(runs, enriched, in_run, hot).select(
-        "request_id",
-        (F.col("offset") + F.col("row_no")).alias("seq_no"),
-        "symbol",
-        "company_name",
-        "sector",
-        "trade_date",
-        *BAR_VALUES,
-        *METRIC_COLUMNS,
+    chosen = F.posexplode(F.slice("bars", F.col("skipped") + 1, length)).alias("place", "bar")
+    shown = ["symbol", "company_name", "sector"]
+    return _with_stored_return(
+        _selected(runs, packed, hot=hot)
+        .select("request_id", "offset", *shown, chosen)
+        .select("request_id", F.expr("offset + place + 1").alias("seq_no"), *shown, "bar.*")
     )
 
 
@@ -94,7 +100,7 @@ def latest_snapshot(selection: DataFrame, facts: DataFrame, dimension: DataFrame
     is_last = F.col("next_date").isNull() | (F.col("next_date") > F.col("end_date"))
     enriched = with_details(rows, dimension, "company_name", "sector")
     latest = _selected(selection, enriched, _in_range() & is_last)
-    return latest.select("request_id", *SNAPSHOT_HEADINGS)
+    return _with_stored_return(latest.select("request_id", *SNAPSHOT_HEADINGS))
 
 
 def with_display_headings(snapshot: DataFrame) -> DataFrame:
@@ -152,12 +158,20 @@ def prices_as_requested(picks: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def _with_stored_return(rows: DataFrame) -> DataFrame:
+    """Narrow the returns last, so that a bad tick which no request selects stops none of them."""
+    return rows.withColumn("daily_return_pct", F.col("daily_return_pct").cast(RETURN))
+
+
 def _in_range() -> Column:
     start, end = F.col("start_date"), F.col("end_date")
     return start.isNull() | F.col("trade_date").between(start, end)
 
 
 def _selected(
-    selection: DataFrame, rows: DataFrame, where: Column, hot: dict[int, int] | None = None
+    selection: DataFrame,
+    rows: DataFrame,
+    where: Column | None = None,
+    hot: dict[int, int] | None = None,
 ) -> DataFrame:
     return salted_join(selection, rows, "symbol", "request_id", where=where, hot=hot)

@@ -22,7 +22,7 @@ def dashboard_instrument_picker(spark: SparkSession, data_dir: str) -> DataFrame
 def dashboard_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's filtered, enriched and numbered price history."""
     data = Dataset(spark, data_dir)
-    return panels.price_history(_selection(data), data.facts(), data.dimension())
+    return panels.price_history(_selection(data), data.facts(UNSTORED_RETURN), data.dimension())
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's table of the latest bar per symbol within the chosen dates."""
     data = Dataset(spark, data_dir)
-    return panels.latest_snapshot(_selection(data), data.facts(), data.dimension())
+    return panels.latest_snapshot(_selection(data), data.facts(UNSTORED_RETURN), data.dimension())
 
 
 def dashboard_return_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.operators.facts import by_date
-from marketframe.schemas import BAR_KEY
+from marketframe.schemas import BAR_KEY, RETURN
 from marketframe.scratch import materialize
 
 BASELINE_ROWS = 20
@@ -80,7 +80,7 @@ def direction_forecasts(facts: DataFrame, score_from: date) -> DataFrame:
     scored = _learn_then_score(examples, [*features], learner, score_from)
     log_odds = F.greatest(F.lit(-_MAX_LOG_ODDS), F.least("score", F.lit(_MAX_LOG_ODDS)))
     probability = (1 / (1 + F.exp(-log_odds))).alias("up_probability")
-    return scored.select(*BAR_KEY, "previous_return_pct", "went_up", probability)
+    return scored.select(*BAR_KEY, F.col("previous_return_pct").cast(RETURN), "went_up", probability)
 
 
 def _learn_then_score(

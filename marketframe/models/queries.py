@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.dataset import Dataset
 from marketframe.models import anomalies, clusters, factors, forecasts, sectors, volatility
+from marketframe.operators.facts import UNSTORED_RETURN
 
 # Forecasts learn from the days before this one and are scored on the rest.
 HELD_OUT_FROM = date(2025, 4, 1)
@@ -22,7 +23,8 @@ def predict_return_direction(
     spark: SparkSession, data_dir: str, score_from: date = HELD_OUT_FROM
 ) -> DataFrame:
     """The probability that the next daily return is positive, on dates that the model never saw."""
-    return forecasts.direction_forecasts(Dataset(spark, data_dir).facts(), score_from)
+    facts = Dataset(spark, data_dir).facts(UNSTORED_RETURN)
+    return forecasts.direction_forecasts(facts, score_from)
 
 
 def fit_volatility_models(spark: SparkSession, data_dir: str) -> DataFrame:
