@@ -81,19 +81,29 @@ def _fast_safe_loader() -> type:
 
 
 def _entries_of(body: str | None, loader: type) -> list[list[str | None]] | None:
-    """The four fields of each entry of one file; None if it isn't one YAML document."""
+    """The four fields of each entry of one file; None if it isn't one YAML document.
+
+    Only the document's structure is composed. No other key's value is ever built, so an impossible
+    date or an unknown tag there does no harm.
+    """
     try:
-        document = yaml.load(body or "", loader)
-    except Exception:
-        # Besides its own errors, the loader lets through those of odd values and deep nesting.
+        stocks = _fields(yaml.compose(body or "", loader)).get("stocks")
+        entries = map(_fields, stocks.value if isinstance(stocks, yaml.SequenceNode) else [])
+        return [[_text(entry.get(name)) for name in INSTRUMENT_COLUMNS] for entry in entries]
+    except (yaml.YAMLError, RecursionError, ValueError, OverflowError):
         return None
-    stocks = document.get("stocks") if isinstance(document, dict) else None
-    if not isinstance(stocks, list):
-        return []
-    mappings = (entry if isinstance(entry, dict) else {} for entry in stocks)
-    return [[_text(entry.get(name)) for name in INSTRUMENT_COLUMNS] for entry in mappings]
 
 
-def _text(value: object) -> str | None:
+def _fields(node: object) -> dict[str | None, object]:
+    """A mapping's values by their text keys, with merge keys resolved; nothing for other nodes."""
+    if not isinstance(node, yaml.MappingNode):
+        return {}
+    yaml.constructor.SafeConstructor().flatten_mapping(node)
+    return {_text(key): value for key, value in node.value}
+
+
+def _text(node: object) -> str | None:
     """A text value, made safe to encode: an escape can spell half of a character."""
-    return value.encode(errors="replace").decode() if isinstance(value, str) else None
+    if isinstance(node, yaml.ScalarNode) and node.tag == yaml.resolver.Resolver.DEFAULT_SCALAR_TAG:
+        return node.value.encode(errors="replace").decode()
+    return None
