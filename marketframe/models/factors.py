@@ -1,11 +1,12 @@
 """The market's strongest common factor: the first principal direction of all symbols' returns.
 
 The matrix has a column per symbol, without limit, but only a row per date. So the search runs on
-the date side, by subspace iteration: Spark multiplies a block of date vectors by the matrix and its
-transpose, and only that block is ever in one place, whatever the number of symbols.
+the date side: Spark sums the date-by-date Gram matrix in blocks, in one pass that is exact for any
+calendar. Only that matrix is ever in one place, whatever the number of symbols.
 """
 
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,14 @@ from marketframe.operators.tiles import BLOCK_SIZE, return_series
 from marketframe.scratch import materialize
 from marketframe.session import report_frame
 
+_CELLS_AT_ONCE = 1 << 22
 
-def leading_factor(returns: DataFrame, min_days: int = 60, vectors: int = 512) -> DataFrame:
+
+def leading_factor(returns: DataFrame, min_days: int = 60, block_days: int = 256) -> DataFrame:
     """Each symbol's `loading` on the factor, and the share of all variation that it explains.
 
     Returns are standardised per symbol and are 0 where missing. The loadings have length 1 and a
-    positive sum. Up to `vectors` dates, the block spans the calendar and one pass is exact. A
-    longer calendar takes several passes with a narrow block.
+    positive sum.
     """
     varies = F.array_min("values") < F.array_max("values")
     series = materialize(return_series(returns, min_days).where(varies))
@@ -31,7 +33,8 @@ def leading_factor(returns: DataFrame, min_days: int = 60, vectors: int = 512) -
     if not len(calendar):
         columns = "symbol string, loading double, explained_share double"
         return report_frame(series.sparkSession, [], columns)
-    direction, strength = _leading_direction(series, calendar, vectors)
+    strengths, directions = np.linalg.eigh(_gram_matrix(series, calendar, block_days), "L")
+    direction, strength = directions[:, -1].copy(), float(strengths[-1])
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in in_pieces(batches, BLOCK_SIZE):
@@ -48,36 +51,30 @@ def leading_factor(returns: DataFrame, min_days: int = 60, vectors: int = 512) -
     )
 
 
-def _leading_direction(
-    series: DataFrame, calendar: np.ndarray, vectors: int
-) -> tuple[np.ndarray, float]:
-    """The factor as a unit vector over the dates, and its squared singular value."""
-    if len(calendar) <= vectors:
-        basis = np.eye(len(calendar))
-    else:
-        basis = np.linalg.qr(np.random.default_rng(0).normal(size=(len(calendar), vectors // 8)))[0]
-    while True:
-        image = _multiplied(series, calendar, basis)
-        strengths, mixes = np.linalg.eigh(basis.T @ image)
-        direction, strength = basis @ mixes[:, -1], float(strengths[-1])
-        if np.linalg.norm(image @ mixes[:, -1] / strength - direction) < 1e-11:
-            return direction, strength
-        basis = np.linalg.qr(image)[0]
-
-
-def _multiplied(series: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """The matrix times its transpose times `basis`, as the sum of each task's share."""
-
-    def own_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = np.zeros_like(basis)
-        for piece in in_pieces(batches, BLOCK_SIZE):
-            scores = _standardised(piece, calendar)
-            share += scores.T @ (scores @ basis)
-        yield pa.record_batch({"cell": np.arange(share.size), "value": share.ravel()})
+def _gram_matrix(series: DataFrame, calendar: np.ndarray, block_days: int) -> np.ndarray:
+    """The lower triangle of the returns times their transpose, in whole blocks."""
+    blocks = [slice(start, start + block_days) for start in range(0, len(calendar), block_days)]
+    tiles = list(combinations_with_replacement(blocks, 2))
 
-    shares = series.mapInArrow(own_share, "cell bigint, value double")
-    cells = shares.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    return cells.sort_by("cell")["value"].to_numpy().reshape(basis.shape)
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in in_pieces(batches, max(_CELLS_AT_ONCE // len(calendar), 1)):
+            scores = _standardised(piece, calendar)
+            for tile, (columns, rows) in enumerate(tiles):
+                cells = scores[:, rows].T @ scores[:, columns]
+                yield pa.record_batch({"tile": [tile], "cells": [cells.ravel()]})
+
+    def total(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        cells = sum(share.values.to_numpy() for batch in batches for share in batch["cells"])
+        yield pa.record_batch({"tile": [key[0].as_py()], "cells": [cells]})
+
+    schema = "tile bigint, cells array<double>"
+    summed = series.mapInArrow(shares, schema).groupBy("tile").applyInArrow(total, schema)
+    gram = np.zeros((len(calendar), len(calendar)))
+    for (columns, rows), cells in zip(tiles, summed.toArrow().sort_by("tile")[1], strict=True):
+        gram[rows, columns].flat = cells.values.to_numpy()
+    return gram
 
 
 def _standardised(series: pa.RecordBatch, calendar: np.ndarray) -> np.ndarray:
