@@ -117,7 +117,7 @@ def listing_gaps(prices: DataFrame, dimension: DataFrame) -> DataFrame:
     )
     gap = F.abs(percent_change(F.col("close"), F.col("primary_close")))
     gaps = (
-        closes.join(primary_closes, ["primary_symbol", "trade_date"])
+        salted_join(closes, primary_closes, ["primary_symbol", "trade_date"], "symbol")
         .groupBy("symbol")
         .agg(F.count("*").alias("shared_days"), F.avg(gap).alias("mean_gap_pct"))
     )

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from marketframe.functions.series import calendar_of, flat, in_pieces, on_calendar
+from marketframe.functions.series import calendar_of, in_pieces, on_calendar
 from marketframe.operators.components import component_roots
 from marketframe.operators.facts import with_details
 from marketframe.operators.skew import salted_join
 from marketframe.operators.tiles import BLOCK_SIZE, compare_in_tiles, return_series
-from marketframe.schemas import BIGINT, DOUBLE, TEXT, extended, struct
+from marketframe.schemas import BIGINT, DOUBLE, TEXT, struct
 from marketframe.scratch import materialize
 
 MIN_DAYS = 60
@@ -30,7 +30,12 @@ _RANKED_PLACES = 9
 
 _PEERS = struct(symbol=TEXT, peer_symbol=TEXT, shared_days=BIGINT, correlation=DOUBLE, score=DOUBLE)
 _LINKS = struct(node=TEXT, parent=TEXT)
-_PAIRS = struct(one=TEXT, other=TEXT, similarity=DOUBLE)
+_PAIRS = struct(symbol_a=TEXT, symbol_b=TEXT, similarity=DOUBLE)
+_SIGNED = struct(symbol=TEXT, bits=ArrayType(BIGINT), buckets=ArrayType(BIGINT))
+
+# The signatures of an alike pair differ by more than this many standard deviations above their
+# expected distance about once in a million times.
+_HAMMING_DEVIATIONS = 5
 
 
 def closest_peers(
@@ -66,32 +71,32 @@ def linked_groups(
 
 
 def lookalikes(
-    returns: DataFrame,
-    threshold: float = 0.9,
-    miss_rate: float = 0.005,
-    block_size: int = BLOCK_SIZE,
+    returns: DataFrame, threshold: float = 0.9, planes: int = 12, bands: int = 32
 ) -> DataFrame:
     """Pairs of symbols, anywhere in the market, whose return vectors have a high cosine.
 
-    Only symbols on the same side of several random hyperplanes are compared (Charikar, STOC 2002).
-    A larger market takes more planes, to keep buckets small, and more independent bands of them, to
-    keep the chance of missing a pair below `miss_rate`. Every reported cosine is exact.
+    Symbols meet if they lie on the same side of all `planes` random hyperplanes of one of the
+    `bands` (Charikar, STOC 2002). Only their bit signatures travel there, and the series are fetched
+    once for each pair whose signatures are close. Every reported cosine is exact. A pair at an angle
+    a is missed with a chance of (1 - (1 - a / pi) ** planes) ** bands, whatever the other symbols:
+    with the defaults, at most 0.5%. For millions of symbols, take 20 planes and 115 bands.
     """
     moving = F.exists("values", lambda value: value != 0)
     series = materialize(return_series(returns, MIN_DAYS).where(moving))
-    planes = max(4, math.ceil(math.log2(1 + 4 * series.count() / block_size)))
-    same_bucket = (1 - math.acos(threshold) / math.pi) ** planes
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-same_bucket)) if same_bucket < 1 else 1
-
-    hashed = extended(series.schema, buckets=ArrayType(BIGINT))
-    signed = materialize(series.mapInArrow(partial(_with_buckets, bands, planes), hashed))
-    banded = signed.select("*", F.posexplode("buckets").alias("band", "bucket"))
-    compare = partial(_alike_in_tile, threshold)
-    return compare_in_tiles(banded, ["band", "bucket"], compare, _PAIRS, block_size).select(
-        F.least("one", "other").alias("symbol_a"),
-        F.greatest("one", "other").alias("symbol_b"),
-        "similarity",
-    )
+    signed = materialize(series.mapInArrow(partial(_signatures, bands, planes), _SIGNED))
+    banded = signed.select("symbol", "bits", F.posexplode("buckets"))
+    one, other = (banded.toDF(f"symbol_{x}", f"bits_{x}", "band", "bucket") for x in "ab")
+
+    bits, chance = bands * planes, math.acos(threshold) / math.pi
+    tolerated = bits * chance + _HAMMING_DEVIATIONS * math.sqrt(bits * chance * (1 - chance))
+    words = range(math.ceil(bits / 64))
+    distance = F.expr(" + ".join(f"bit_count(bits_a[{at}] ^ bits_b[{at}])" for at in words))
+    is_close = (F.col("symbol_a") < F.col("symbol_b")) & (distance <= tolerated)
+    pairs = salted_join(one, other, ["band", "bucket"], "symbol_a", where=is_close)
+    pairs = pairs.select("symbol_a", "symbol_b").distinct()
+    for x in "ab":
+        pairs = pairs.join(series.toDF(f"symbol_{x}", f"days_{x}", f"values_{x}"), f"symbol_{x}")
+    return pairs.mapInArrow(_cosines, _PAIRS).where(F.col("similarity") >= threshold)
 
 
 def _correlations(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -145,33 +150,29 @@ def _links_of_tile(threshold: float, left: pa.Table, right: pa.Table) -> Sequenc
     return names[linked], names[least[linked]]
 
 
-def _with_buckets(
+def _signatures(
     bands: int, planes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add each series' bucket in every band. A day seeds its part of the planes in every task."""
+    """Each series' sides of all planes. A day seeds its part of the planes alike in every task."""
     for batch in in_pieces(batches, 8 * BLOCK_SIZE):
         calendar = calendar_of(batch)
         seeds = calendar.astype(np.uint32)
         normals = np.array([np.random.default_rng(s).normal(size=bands * planes) for s in seeds])
         sides = on_calendar(batch, calendar)[0] @ normals > 0
         buckets = sides.reshape(-1, bands, planes) @ (1 << np.arange(planes))
-        yield batch.append_column("buckets", pa.array(list(buckets), pa.list_(pa.int64())))
-
-
-def _alike_in_tile(threshold: float, left: pa.Table, right: pa.Table) -> Sequence:
-    """The alike pairs of a tile, apart from those that already met in an earlier band."""
-    calendar = calendar_of(left, right)
-    x, y = on_calendar(left, calendar)[0], on_calendar(right, calendar)[0]
-    cosine = np.minimum(x @ y.T / np.sqrt(np.outer((x**2).sum(axis=1), (y**2).sum(axis=1))), 1)
-    alike = cosine >= threshold
-    rows, columns = np.nonzero(np.triu(alike, 1) if left is right else alike)
-
-    left_buckets = flat(left["buckets"]).reshape(left.num_rows, -1)
-    right_buckets = flat(right["buckets"]).reshape(right.num_rows, -1)
-    for earlier in range(left["band"][0].as_py()):
-        unmet = left_buckets[rows, earlier] != right_buckets[columns, earlier]
-        rows, columns = rows[unmet], columns[unmet]
-    return _symbols(left)[rows], _symbols(right)[columns], cosine[rows, columns]
+        bits = np.packbits(np.pad(sides, [(0, 0), (0, -bands * planes % 64)]), axis=1)
+        columns = [batch["symbol"], list(bits.view(np.int64)), list(buckets)]
+        yield pa.record_batch(columns, _SIGNED.names)
+
+
+def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pairs in in_pieces(batches, BLOCK_SIZE):
+        sides = [pa.table({name: pairs[f"{name}_{x}"] for name in ("days", "values")}) for x in "ab"]
+        calendar = calendar_of(*sides)
+        x, y = (on_calendar(side, calendar)[0] for side in sides)
+        cosine = (x * y).sum(axis=1) / np.sqrt((x**2).sum(axis=1) * (y**2).sum(axis=1))
+        columns = [pairs["symbol_a"], pairs["symbol_b"], np.minimum(cosine, 1)]
+        yield pa.record_batch(columns, _PAIRS.names)
 
 
 def _symbols(block: pa.Table) -> np.ndarray:

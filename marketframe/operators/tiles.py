@@ -1,6 +1,7 @@
 """Comparing the symbols of a group with each other, without ever making a row per pair."""
 
 from collections.abc import Callable, Sequence
+from itertools import combinations_with_replacement, product
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +17,9 @@ from marketframe.operators.skew import salted_join, spread_for_work
 # Two blocks and their matrices of a million cells fit any task, and keep a processor busy.
 BLOCK_SIZE = 1024
 
+# Blocks travel in crates of this many. A series is shuffled once for each crate of its group.
+BLOCKS_PER_CRATE = 8
+
 # Gets two blocks, each sorted by symbol, and returns result columns in order. A block meets itself
 # as the same object twice.
 TileFunction = Callable[[pa.Table, pa.Table], Sequence]
@@ -42,28 +46,31 @@ def compare_in_tiles(
 ) -> DataFrame:
     """Let every two symbols of a group meet in exactly one call of `compare`.
 
-    A group of any size is hashed into blocks, and each pair of blocks is a tile of its own, so a
-    huge group becomes many equal tasks. `compare` works on a tile by matrix products and returns
-    only what it found. `series` is read more than once, so it should be materialized.
+    A group of any size is hashed into crates, and each pair of crates is a tile of its own, so a
+    huge group becomes many equal tasks. There `compare` works on two blocks at a time, by matrix
+    products, and returns only what it found. `series` is read twice, so it should be materialized.
     """
     arrow_result = to_arrow_schema(result)
 
+    def blocks(crate: pa.Table) -> list[pa.Table]:
+        return [crate.slice(start, block_size) for start in range(0, len(crate), block_size)]
+
     def on_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("symbol")
         low, high = tile["_low"][0], tile["_high"][0]
-        left = tile.filter(pc.equal(tile["_block"], low))
-        right = left if low == high else tile.filter(pc.equal(tile["_block"], high))
-        if not (left.num_rows and right.num_rows):
-            return arrow_result.empty_table()
-        return pa.table(list(compare(left, right)), schema=arrow_result)
+        left, right = (blocks(tile.filter(pc.equal(tile["_crate"], x))) for x in (low, high))
+        meetings = combinations_with_replacement(left, 2) if low == high else product(left, right)
+        found = (pa.table(list(compare(*pair)), schema=arrow_result) for pair in meetings)
+        return pa.concat_tables([arrow_result.empty_table(), *found])
 
-    sizes = series.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
+    crates = F.ceil(F.count("*") / (block_size * BLOCKS_PER_CRATE))
+    sizes = series.groupBy(*group).agg(crates.alias("_crates"))
     tile_key = [*group, "_low", "_high"]
     tiles = (
         salted_join(series, sizes, group, "symbol")
-        .withColumn("_block", F.pmod(F.hash("symbol"), "_blocks"))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-        .withColumns({"_low": F.least("_block", "_other"), "_high": F.greatest("_block", "_other")})
-        .drop("_blocks", "_other")
+        .withColumn("_crate", F.pmod(F.hash("symbol"), "_crates"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_crates") - 1)))
+        .withColumns({"_low": F.least("_crate", "_other"), "_high": F.greatest("_crate", "_other")})
+        .drop("_crates", "_other")
     )
     return spread_for_work(tiles, *tile_key).groupBy(*tile_key).applyInArrow(on_tile, result)

@@ -59,7 +59,7 @@ def test_peers_are_the_best_correlated(spark, data_dir):
             shared = (present[symbol] & present[peer]).sum()
             expected.append((symbol, rank, peer, shared, pytest.approx(others[peer], abs=1e-9)))
     data = Dataset(spark, data_dir)
-    in_small_tiles = similarity.closest_peers(data.returns(), data.dimension(), block_size=3)
+    in_small_tiles = similarity.closest_peers(data.returns(), data.dimension(), block_size=2)
     for result in (queries.correlated_peers(spark, data_dir), in_small_tiles):
         assert rows_of(result) == sorted(expected)
 
@@ -72,7 +72,7 @@ def test_groups_follow_chains_of_links(spark, data_dir):
     expected = sorted((symbol, min(group), len(group)) for symbol, group in groups.items())
     assert max(size for _, _, size in expected) > 1
     data = Dataset(spark, data_dir)
-    in_small_tiles = similarity.linked_groups(data.returns(), data.dimension(), block_size=4)
+    in_small_tiles = similarity.linked_groups(data.returns(), data.dimension(), block_size=2)
     for result in (queries.comovement_groups(spark, data_dir), in_small_tiles):
         assert rows_of(result) == expected
 
@@ -83,7 +83,7 @@ def test_lookalikes_are_true_pairs_and_nearly_all_of_them(spark, data_dir):
     unit = matrix / np.sqrt((matrix**2).sum())
     alike = {(a, b): c for (a, b), c in (unit.T @ unit).stack().items() if a < b and c >= 0.9}
     returns = daily_returns(Dataset(spark, data_dir).prices())
-    in_small_tiles = similarity.lookalikes(returns, block_size=3)
+    in_small_tiles = similarity.lookalikes(returns, planes=5, bands=14)
     for result in (queries.approx_lookalike_pairs(spark, data_dir), in_small_tiles):
         found = rows_of(result)
         assert all(cosine == pytest.approx(alike[a, b]) for a, b, cosine in found)
