@@ -90,9 +90,8 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
         windows = _shared_windows(texts, rules)
         candidates = write_step(_interval_join(_collisions(windows), rules))
         extracts = write_step(_extracts(texts, candidates, windows, rules))
-        leads = _with_excerpts(candidates, extracts).unionByName(
-            _verbatim_runs(extracts), allowMissingColumns=True
-        )
+        runs = write_step(_verbatim_runs(extracts))
+        leads = _with_excerpts(candidates, extracts).unionByName(runs, allowMissingColumns=True)
         lead = F.struct("source_id", "starts", "ends", "excerpt", "verbatim")
         leads = keep(leads.groupBy(*DOCUMENT_KEY).agg(F.collect_list(lead).alias("leads")))
 
