@@ -1,7 +1,7 @@
 """Packing documents into training sequences by bounded-space best fit (Csirik and Johnson, 2001).
 
 Each partition packs its own documents as it reads them, so the corpus is never shuffled. Only the
-windows that are still open at the end of a partition are brought together and merged.
+windows that are still slack at the end of a partition are brought together and merged.
 """
 
 import zlib
@@ -31,7 +31,7 @@ _ARROW_PIECES = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), "ids": TOKEN_I
 
 # A sequence's id is its partition's number followed by this many bits of a counter.
 _COUNTER_BITS = 32
-_PARTITIONS_PER_MERGE = 64
+_PARTITIONS_PER_MERGE = 4
 _PIECES_PER_BATCH = 1024
 
 _room = attrgetter("room")
@@ -116,7 +116,7 @@ def pack_documents(
     The columns are `doc_id`, `start` (the document's tokens before the piece), `length`,
     `ids_crc32` (over little-endian 32-bit ids), `doc_tokens`, `sequence_id`, `offset` (within the
     sequence, without gaps) and the `ids`. Every token lies in exactly one piece. At most one
-    sequence for every 64 partitions has more padding than the rules allow. Sequence ids are unique
+    sequence for every four partitions has more padding than the rules allow. Sequence ids are unique
     but have gaps, and which documents share a sequence depends on how the input is partitioned.
 
     A null or empty text is its end token alone. Every row is packed, also one that is repeated or
@@ -135,7 +135,10 @@ def pack_documents(
         packer = Packer(rules)
         numbers = count(TaskContext.get().partitionId() << _COUNTER_BITS)
         yield from _as_batches(zip(numbers, packer.pack(tokenized(batches)), strict=False))
-        yield from _as_batches((None, window) for window in packer.open)
+        yield from _as_batches(
+            (next(numbers) if window.room <= rules.max_padding else None, window)
+            for window in packer.open
+        )
 
     def merge(team: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         described = (rows[name].to_pylist() for name in Piece._fields[:-1])
