@@ -1,5 +1,7 @@
 """Working through Arrow batches of texts inside a task, a few megabytes at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -7,12 +9,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Arrays with an element per word are several times as large as their text.
 SLICE_BYTES = 4 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @dataclass(frozen=True)
 class Words:
@@ -42,6 +46,23 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the session's size of Arrow batches for good, unless someone has chosen one.
+
+    An executor and its Python worker each hold a few copies of the current batch, outside the heap.
+    The setting must outlast an operator's call, as its last step runs only when its result is used.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * SLICE_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Arrow's and numpy's allocators would each keep their own peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
@@ -71,6 +92,7 @@ def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
     for batch in batches:
         for part in text_slices(batch["text"], size):
             yield batch[part]
+        release_memory()
 
 
 def map_texts(
@@ -79,6 +101,8 @@ def map_texts(
     """Apply a function from texts to as many results. It sees null as the empty text."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in text_slices(texts, size)])
+        results = pa.concat_arrays([function(texts[part]) for part in text_slices(texts, size)])
+        release_memory()
+        return results
 
     return F.arrow_udf(apply, returns)(F.coalesce(text, F.lit("")))

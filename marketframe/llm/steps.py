@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.llm.batches import prefer_small_batches
 from marketframe.operators.skew import MAX_HOT_KEYS, salted_join
 from marketframe.scratch import in_few_files, scratch_path, scratch_scope
 from marketframe.session import shuffle_partitions
@@ -16,8 +17,6 @@ _STEP_SETTINGS = {
     # Once a step is written, nothing reads its shuffle files, which can be as large as the corpus.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Both an executor and its Python worker hold a few copies of the current batch of texts.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 # Fewer rows than this are not worth a salt of their own.
@@ -61,6 +60,7 @@ def hashed(lookup: DataFrame) -> DataFrame:
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
+    prefer_small_batches(spark)
     earlier = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
         for name, value in _STEP_SETTINGS.items():

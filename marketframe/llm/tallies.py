@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.batches import sliced
+from marketframe.llm.batches import prefer_small_batches, sliced
 from marketframe.llm.documents import whole_text
 
 # A table travels as compressed stripes of this many counts, which are summed side by side.
@@ -20,6 +20,7 @@ _BYTES_PER_TABLE = 1 << 28
 
 def tally(docs: DataFrame, size: int, count: Callable[[np.ndarray, pa.Array], None]) -> np.ndarray:
     """The sum of what `count(table, texts)` adds to a table of `size` integers, over all texts."""
+    prefer_small_batches(docs.sparkSession)
     stripes = -(-size // _STRIPE)
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
