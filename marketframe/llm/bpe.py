@@ -137,7 +137,7 @@ class TreeEncoder:
         return b"".join(map(self._tokens.__getitem__, ids))
 
     def _merge(self, data: bytes) -> Tokens:
-        """Encode a leaf or a window: merge the pair of lowest rank, leftmost first, until none is."""
+        """Encode a leaf or a window: keep merging the pair of lowest rank, leftmost first."""
         rank_of, size = self._ranks.get, len(data)
         # For the token that starts at each byte: its end, or 0 once it is absorbed, and the start
         # of the one before it.

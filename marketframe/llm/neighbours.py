@@ -79,7 +79,7 @@ def nearest_neighbours(
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
-    usable = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0))
+    usable = rows.where(F.isnotnull("vec_id") & is_finite & F.exists(vector, lambda x: x != 0))
     by_id = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
     return by_id.agg(F.min(vector).alias("embedding"))
 

@@ -78,7 +78,7 @@ class Window:
 
 
 class Packer:
-    """Online best fit over a bounded number of windows. `open` lists them from fullest to emptiest."""
+    """Online best fit over a bounded number of windows. `open` lists them, fullest first."""
 
     def __init__(self, rules: PackingRules) -> None:
         self.rules = rules
@@ -116,8 +116,8 @@ def pack_documents(
     The columns are `doc_id`, `start` (the document's tokens before the piece), `length`,
     `ids_crc32` (over little-endian 32-bit ids), `doc_tokens`, `sequence_id`, `offset` (within the
     sequence, without gaps) and the `ids`. Every token lies in exactly one piece. At most one
-    sequence for every four partitions has more padding than the rules allow. Sequence ids are unique
-    but have gaps, and which documents share a sequence depends on how the input is partitioned.
+    sequence for every four partitions has more padding than the rules allow. Sequence ids are
+    unique but have gaps, and which documents share a sequence depends on the input's partitions.
 
     A null or empty text is its end token alone. Every row is packed, also one that is repeated or
     whose id is null. Other columns are ignored.
@@ -156,7 +156,7 @@ def pack_documents(
 
 
 def merge_leftovers(pieces: list[Piece], rules: PackingRules) -> Iterator[Window]:
-    """Repack pieces from the longest down, then pour the windows that stay slack into each other."""
+    """Repack pieces from the longest down, then pour the slack windows into each other."""
     by_size = Packer(replace(rules, open_windows=len(pieces) + 1))
     yield from by_size.pack(sorted(pieces, key=lambda p: (-len(p.ids), p.doc_id or 0, p.start)))
     yield from (window for window in by_size.open if window.room <= rules.max_padding)

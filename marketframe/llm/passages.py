@@ -122,7 +122,7 @@ class Excerpt:
             yield from self._similar(stretch, similarity)
 
     def _similar(self, stretch: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
-        """Try all from the first shared shingle to the last, and part failures at their widest gap."""
+        """Try the whole span of shared shingles, and part failures at the widest gap."""
         here, at = _found(self._sorted, stretch)
         there = self._order[at]
         gaps = np.maximum(np.diff(here), np.abs(np.diff(self._positions[there])))

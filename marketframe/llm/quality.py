@@ -1,4 +1,4 @@
-"""A quality classifier: pooled random-indexing word vectors, then a calibrated two-layer network."""
+"""A quality classifier: pooled random-indexing word vectors, then a calibrated network."""
 
 from dataclasses import dataclass
 
@@ -80,6 +80,7 @@ def standard_scale(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     if not len(inputs):
         return np.zeros(inputs.shape[1]), np.ones(inputs.shape[1])
-    spreads = np.sqrt(np.add.reduceat(inputs.var(axis=0, dtype=float), bounds_of(POOLED_PARTS)[:-1]))
+    variances = inputs.var(axis=0, dtype=float)
+    spreads = np.sqrt(np.add.reduceat(variances, bounds_of(POOLED_PARTS)[:-1]))
     scales = spreads / np.sqrt(np.sqrt(POOLED_PARTS))
     return inputs.mean(axis=0, dtype=float), np.repeat(np.maximum(scales, 1e-3), POOLED_PARTS)

@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder with the tables `documents`, `labels`, `pages` and `embeddings`."""
+"""Ready-made queries over the tables `documents`, `labels`, `pages` and `embeddings`."""
 
 import os
 from datetime import UTC, datetime
@@ -81,7 +81,7 @@ def texts_without_repeated_passages(spark: SparkSession, folder: str) -> DataFra
 def token_round_trip(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each document's number of byte-level tokens, with digests of the ids and of their decoding."""
+    """Each document's number of byte-level tokens, with digests of the ids and their decoding."""
     codec = BytePairCodec(spark, vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
     docs = read_table(spark, folder, "documents")
     coded = docs.select(doc_id(), codec.round_trip(whole_text()).alias("coded"))

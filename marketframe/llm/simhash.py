@@ -57,7 +57,8 @@ def drop_near_duplicates(
     classified = _classified(docs, shingle_words, max_distance)
     kept = write_step(classified.groupBy("root").agg(first.alias("identity")))
 
-    among_repeats = Window.partitionBy("identity").orderBy(F.to_json(F.col("row").dropFields("text")))
+    other_columns = F.to_json(F.col("row").dropFields("text"))
+    among_repeats = Window.partitionBy("identity").orderBy(other_columns)
     rows = boxed(docs, _identity()).withColumn("repeat", F.row_number().over(among_repeats))
     return unboxed(rows.where("repeat = 1").join(kept, "identity", "left_semi"))
 

@@ -86,7 +86,7 @@ def fingerprint_documents(
 
 
 def spot_signatures(text: Column, chains: Chains = Chains()) -> Column:
-    """The sorted set of a text's 64-bit signatures, never empty. Case and punctuation are ignored."""
+    """A text's sorted set of 64-bit signatures, never empty. Case and punctuation are ignored."""
     skipped = ["", *sorted(set(chains.stop_words) - set(chains.anchors))]
     words = F.transform(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: F.xxhash64(word))
     words = F.filter(words, lambda word: ~_is_among(word, skipped))

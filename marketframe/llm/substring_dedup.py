@@ -235,7 +235,7 @@ def _verbatim_runs(extracts: DataFrame) -> DataFrame:
 
 
 def _verified_cut(text: Column, leads: Column, rules: PassageRules) -> Column:
-    """The passages that a document's leads bear out, and its text without them, if there are any."""
+    """The passages that a document's leads bear out, and its text without them, if any."""
     fields = {"text": pa.binary(), "removed_words": pa.int32(), "passages": pa.list_(_PASSAGE)}
 
     def cut_one(text: bytes, hashes: np.ndarray, leads: pa.ListScalar) -> tuple:

@@ -61,7 +61,7 @@ class Archives:
     """What a folder of archives holds. Both tables begin with `file`, `offset` and `length`.
 
     `records` has the `record_type`, `url`, `payload` and all `headers` of each valid record, with
-    the `page_id` and the page that it `refers_to` where the writer noted them. A revisit's `payload`
+    the `page_id` and the page that it `refers_to` if those were noted. A revisit's `payload`
     is empty, but its `payload_bytes` and Base32 SHA-1 `payload_digest` are those of the full one.
     `gaps` is the quarantine log: the bytes that were passed over, with the `reason`.
     """
@@ -154,7 +154,9 @@ def read_archives(
     )
 
 
-def _page_record(date: str, page: dict, payload: bytes, original: dict | None) -> tuple[dict, bytes]:
+def _page_record(
+    date: str, page: dict, payload: bytes, original: dict | None
+) -> tuple[dict, bytes]:
     headers = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(page, digest := sha1_base32(payload), date),

@@ -23,7 +23,7 @@ _CHUNK_BYTES = 1 << 13
 
 
 class Record(NamedTuple):
-    """A record that passed all checks, and the bytes of the file that it or its gzip member takes."""
+    """A record that passed all checks, and the bytes that it or its gzip member takes."""
 
     offset: int
     length: int

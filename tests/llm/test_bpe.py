@@ -61,7 +61,8 @@ def test_odd_and_long_texts_make_the_round_trip(spark):
         assert row.decoded == (row.text or "").encode()
 
     with_nulls = spark.createDataFrame([(None,), ([64, None, 65],)], "ids array<int>")
-    assert [row[0] for row in with_nulls.select(codec.decode(F.col("ids"))).collect()] == [b"", b"ab"]
+    decoded = with_nulls.select(codec.decode(F.col("ids"))).collect()
+    assert [row[0] for row in decoded] == [b"", b"ab"]
     assert documents(spark, []).select(codec.encode(F.col("text"))).collect() == []
 
 

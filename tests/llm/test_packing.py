@@ -70,7 +70,8 @@ def test_remembered_words_give_the_ids_of_whole_texts(vocabulary):
 
 
 def test_documents_can_be_read_back_from_their_sequences(spark):
-    rows = [*((n, prose(1 + n * 7 % 90, n)) for n in range(300)), (300, prose(20_000, 0)), *ODD_ROWS]
+    rows = [(n, prose(1 + n * 7 % 90, n)) for n in range(300)]
+    rows += [(300, prose(20_000, 0)), *ODD_ROWS]
     path, rules = vocabulary_path(PACKING_VOCABULARY), PackingRules(256, 4, 3)
     packed = pack_documents(documents(spark, rows), path, rules)
     found = packed.collect()
@@ -81,7 +82,9 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
         expected.update((doc_id, len(ids), *token) for token in enumerate(ids))
     assert expected == Counter(
-        (row.doc_id, row.doc_tokens, *token) for row in found for token in enumerate(row.ids, row.start)
+        (row.doc_id, row.doc_tokens, *token)
+        for row in found
+        for token in enumerate(row.ids, row.start)
     )
 
     sequences = defaultdict(list)

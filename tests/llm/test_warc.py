@@ -78,7 +78,8 @@ def test_a_file_may_be_one_gzip_member():
 def test_pages_make_the_round_trip(spark, tmp_path, as_on_a_cluster):
     long, folder = "<p>ü</p>\r\n\r\n" * 300_000, str(tmp_path / "a 100% odd name")
     rows = [(n, f"https://example.org/{n}", "<p>hot</p>") for n in range(10, 400)]
-    rows += [(None, None, "<p>hot</p>"), (1, "a\r\nWARC-Type: b", None), (2, "", ""), (3, "u", long)]
+    rows += [(None, None, "<p>hot</p>"), (1, "a\r\nWARC-Type: b", None), (2, "", "")]
+    rows += [(3, "u", long)]
     rows += [(4, "u", "same row"), (4, "u", "same row"), (4, "v", "same row"), (None, "u", "alone")]
     pages = spark.createDataFrame(rows, PAGES).withColumns({"page": F.lit(1), "count": F.lit(1)})
 
