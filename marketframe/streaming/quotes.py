@@ -33,7 +33,7 @@ def update_board(store: Store, feed: DataFrame) -> StreamJob:
     complete = with_trade_date(feed).where(is_complete())
     quotes = complete.withColumn("volume", nan_to_null(F.col("volume"))).select(QUOTE_BOARD.names)
     newest = last_per_key(quotes, ["symbol"], F.struct("trade_date", "bar_id"))
-    return StreamJob("update_board", store, newest, quote_board(store).merge)
+    return StreamJob("update_board", store, newest, quote_board(store).merge, rereads=False)
 
 
 def raise_price_alerts(store: Store, feed: DataFrame, percent: int = 5) -> StreamJob:

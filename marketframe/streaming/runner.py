@@ -36,12 +36,16 @@ def append_unseen(store: Store, name: str, rows: DataFrame, number: str) -> int:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, and what to do with each micro-batch. Its progress is kept in the store."""
+    """A stream, and what to do with each micro-batch. Its progress is kept in the store.
+
+    A job that `rereads` its batch has it cached, or each look would read the arrivals again.
+    """
 
     name: str
     store: Store
     rows: DataFrame
     apply: Callable[[DataFrame], object]
+    rereads: bool = True
 
     def catch_up(self) -> StreamingQuery:
         """Process what has arrived since the last start, and stop. Suits a scheduler."""
@@ -66,8 +70,8 @@ class StreamJob:
         )
 
     def _process(self, batch: DataFrame, batch_no: int) -> None:
-        # A job looks at its batch several times, and each look would read the arrivals again.
-        batch.persist()
+        if self.rereads:
+            batch.persist()
         try:
             with scratch_scope(self.store.spark):
                 self.apply(batch)

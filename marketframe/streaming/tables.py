@@ -96,7 +96,7 @@ def apply_edits(store: Store, entries: DataFrame) -> StreamJob:
         )
         .select("*", "details.*", F.current_timestamp().alias("updated_at"))
     )
-    return StreamJob("apply_edits", store, latest, streamed_dimension(store).merge)
+    return StreamJob("apply_edits", store, latest, streamed_dimension(store).merge, rereads=False)
 
 
 def set_edits_aside(store: Store, entries: DataFrame) -> StreamJob:
