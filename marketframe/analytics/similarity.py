@@ -76,8 +76,8 @@ def lookalikes(
     """Pairs of symbols, anywhere in the market, whose return vectors have a high cosine.
 
     Symbols meet if they lie on the same side of all `planes` random hyperplanes of one of the
-    `bands` (Charikar, STOC 2002). Only their bit signatures travel there, and the series are fetched
-    once for each pair whose signatures are close. Every reported cosine is exact. A pair at an angle
+    `bands` (Charikar, STOC 2002). Only bit signatures travel there, and the series are fetched
+    once for each pair whose signatures are close. Reported cosines are exact. A pair at an angle
     a is missed with a chance of (1 - (1 - a / pi) ** planes) ** bands, whatever the other symbols:
     with the defaults, at most 0.5%. For millions of symbols, take 20 planes and 115 bands.
     """
@@ -167,7 +167,7 @@ def _signatures(
 
 def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pairs in in_pieces(batches, BLOCK_SIZE):
-        sides = [pa.table({name: pairs[f"{name}_{x}"] for name in ("days", "values")}) for x in "ab"]
+        sides = [pa.table({c: pairs[f"{c}_{x}"] for c in ("days", "values")}) for x in "ab"]
         calendar = calendar_of(*sides)
         x, y = (on_calendar(side, calendar)[0] for side in sides)
         cosine = (x * y).sum(axis=1) / np.sqrt((x**2).sum(axis=1) * (y**2).sum(axis=1))

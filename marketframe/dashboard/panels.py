@@ -40,8 +40,8 @@ def price_history(selection: DataFrame, facts: DataFrame, dimension: DataFrame)
     """Each request's fact rows with name and sector, numbered by symbol, then date.
 
     Each selected symbol's history is packed once into an array, of which a date range is a slice.
-    So `seq_no` is a place in that slice plus one offset per request and symbol, and the result needs
-    no sorting.
+    So `seq_no` is a place in that slice plus one offset per request and symbol, and the result
+    needs no sorting.
     """
     hot, bars = hot_keys(selection, "symbol"), history(*BAR_VALUES, *METRIC_COLUMNS)
     packed = facts.where(among(selection, "symbol")).groupBy("symbol").agg(bars.alias("bars"))

@@ -80,7 +80,8 @@ def direction_forecasts(facts: DataFrame, score_from: date) -> DataFrame:
     scored = _learn_then_score(examples, [*features], learner, score_from)
     log_odds = F.greatest(F.lit(-_MAX_LOG_ODDS), F.least("score", F.lit(_MAX_LOG_ODDS)))
     probability = (1 / (1 + F.exp(-log_odds))).alias("up_probability")
-    return scored.select(*BAR_KEY, F.col("previous_return_pct").cast(RETURN), "went_up", probability)
+    previous = F.col("previous_return_pct").cast(RETURN)
+    return scored.select(*BAR_KEY, previous, "went_up", probability)
 
 
 def _learn_then_score(

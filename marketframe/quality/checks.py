@@ -27,7 +27,7 @@ _NAMES_PER_LOG_LINE = 100
 
 
 class Finding(NamedTuple):
-    """`symbols` are those that the message is about. They stay a table, as they may be very many."""
+    """`symbols` are those that the message is about. They stay a table, as they may be many."""
 
     passed: bool
     observed: int | None
@@ -79,7 +79,8 @@ class QualityReport:
         """One row per check. A message ends with all symbols of its finding, joined by commas."""
         message = F.col("message")
         for name, symbols in self.symbols.items():
-            listed = symbols.agg(F.array_join(F.sort_array(F.collect_list("symbol")), ", ")).scalar()
+            in_order = F.sort_array(F.collect_list("symbol"))
+            listed = symbols.agg(F.array_join(in_order, ", ")).scalar()
             message = F.concat_ws(" ", message, F.when(F.col("check_name") == name, listed))
         return report_frame(
             spark,

@@ -118,7 +118,7 @@ def fact_store_upkeep(
     cutoffs: Sequence[datetime] = WEEK_OF_REBUILDS,
     asked_for: tuple[date, date] = (date(2025, 5, 26), date(2025, 6, 26)),
 ) -> DataFrame:
-    """What storage holds and a date range returns after a rebuild at each cut-off, and a full one."""
+    """What storage holds and a date range returns after rebuilds to each cut-off, and in full."""
     store = Dataset(spark, data_dir).store()
     lines = []
     for number, landed in enumerate([*(F.col("ingested_at") < at for at in cutoffs), True], 1):
@@ -138,8 +138,8 @@ def fact_store_upkeep(
 def guarded_store_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the store's rules make of a careless and a careful write to each of its three tables."""
     data, now = Dataset(spark, data_dir), datetime.now(UTC)
-    store, entries, batches = data.store(), data.table("instrument_list"), data.table("price_batches")
-    entries = entries.withColumn("updated_at", F.lit(now))
+    store, batches = data.store(), data.table("price_batches")
+    entries = data.table("instrument_list").withColumn("updated_at", F.lit(now))
     unlisted = listed_instruments(entries).join(data.dimension(), "symbol", "left_anti")
     first_deliveries = first_bars(batches.dropna(subset=BAR_KEY), "row_id")
     dimension, facts, landing = store.dimension, store.facts, store.landing

@@ -43,7 +43,8 @@ class WriteRules:
         """Check the offered rows alone, among themselves and against the keys that are `taken`."""
         key, size = list(self.key), F.col("size")
         has_null = any_of(map(F.isnull, [*key, *self.not_null]))
-        keys = rows.groupBy(key).agg(F.count("*").alias("size"), F.count_if(has_null).alias("nulls"))
+        nulls = F.count_if(has_null).alias("nulls")
+        keys = rows.groupBy(key).agg(F.count("*").alias("size"), nulls)
         is_repeated = size > 1
         if taken is not None:
             keys = keys.join(_marked(taken, key, "taken"), key, "left")

@@ -162,7 +162,7 @@ class Table:
         """The current rows, such that whatever later bounds `trade_date` opens only its months.
 
         The monthly folders are joined to their calendar, of at most 31 rows each. A filter on the
-        date reaches the calendar, and Spark's dynamic partition pruning then drops the other months.
+        date reaches the calendar, and Spark's dynamic partition pruning drops the other months.
         """
         version = self.version()
         monthly = [found for found in map(_MONTH_FOLDER.fullmatch, version.folders) if found]

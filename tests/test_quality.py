@@ -71,7 +71,8 @@ def test_a_much_polled_symbol_gets_the_same_statistics(spark, awkward_dir):
 
 
 def test_a_write_that_breaks_a_rule_is_refused(spark, store):
-    rules = fact_constraints(frame(spark, "dim_stock", [instrument("A")]))
+    store.dimension.replace(frame(spark, "dim_stock", [instrument("A")]))
+    rules = fact_constraints(store.dimension.read())
     sound = [stored("A", 1, 5)]
     store.facts.replace(with_metrics(frame(spark, "raw_prices", sound)), rules.enforce)
     broken = [stored("B", 1, 5), stored("B", 1, 6), stored("A", 1, 5, trade_date=None)]

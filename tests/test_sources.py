@@ -41,11 +41,12 @@ def test_basket_files_of_every_kind(spark):
         "usual: &u {sector: S, exchange: X}\nstocks: [{<<: *u, symbol: A, company_name: C}]": [
             (1, "ok", "A", "C", "S", "X")
         ],
+        "a: !!python/name:os.getpid": [(0, "no_stocks", *NO_FIELDS)],
         **dict.fromkeys(
             [None, "", "stocks: []", "stocks: A", "- stocks"], [(0, "no_stocks", *NO_FIELDS)]
         ),
         **dict.fromkeys(
-            ['stocks: ["cut', "a: 1\n---\nb: 2", "[" * 5000, "a: \0", "a: !!python/name:os.getpid"],
+            ['stocks: ["cut', "a: 1\n---\nb: 2", "[" * 5000, "a: \0"],
             [(0, "unreadable", *NO_FIELDS)],
         ),
     }

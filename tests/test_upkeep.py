@@ -1,4 +1,4 @@
-"""Keeping a store sound over time: its rules, its old copies, its monthly folders and its exports."""
+"""Keeping a store sound over time: its rules, old copies, monthly folders and exports."""
 
 from datetime import UTC, datetime
 from pathlib import Path
@@ -56,7 +56,8 @@ def test_ordinary_writes_that_break_a_rule_change_nothing(spark, filled):
 
 def test_landed_ids_have_no_gaps(spark, store):
     for symbol in "AB":
-        store.landing.land(frame(spark, "raw_prices", history(symbol, [1] * 9)).repartition(4), at(9))
+        bars = frame(spark, "raw_prices", history(symbol, [1] * 9))
+        store.landing.land(bars.repartition(4), at(9))
     assert rows_of(store.landing.read().select("id")) == [(n,) for n in range(1, 19)]
 
 
@@ -158,5 +159,6 @@ def test_a_failed_publication_leaves_the_old_table(spark, filled):
 
 
 def test_published_facts_equal_the_derived_ones(spark, awkward_dir):
-    data, published = Dataset(spark, awkward_dir), queries.publish_facts_to_database(spark, awkward_dir)
+    data = Dataset(spark, awkward_dir)
+    published = queries.publish_facts_to_database(spark, awkward_dir)
     assert_same_rows(published, data.facts().join(data.dimension(), "symbol")[published.columns])
