@@ -8,6 +8,7 @@ from marketframe.analytics import (
     corporate_actions,
     indicators,
     market,
+    portfolios,
     similarity,
     sketches,
 )
@@ -15,6 +16,7 @@ from marketframe.dataset import DEFAULT_RUN, Dataset
 from marketframe.operators.facts import UNSTORED_RETURN, daily_returns, date_bounds
 from marketframe.schemas import RETURN
 from marketframe.settings import RunSettings
+from marketframe.sources.baskets import basket_entries
 
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +127,18 @@ def beta_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.market_betas(data.returns(), data.dimension())
 
 
+def backtest_trend_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holding each symbol while its close is above its moving average, against buy and hold."""
+    return portfolios.trend_rule_results(Dataset(spark, data_dir).facts(UNSTORED_RETURN))
+
+
+def basket_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each YAML list as a portfolio: its volatility, value at risk and expected shortfall."""
+    data = Dataset(spark, data_dir)
+    entries = basket_entries(data.table("basket_files"))
+    return portfolios.basket_risks(entries, data.prices(), data.dimension())
+
+
 def clipped_return_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's ordinary return and spread, after outliers are removed until none is left."""
     data = Dataset(spark, data_dir)
