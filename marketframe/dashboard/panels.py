@@ -1,20 +1,18 @@
 """The dashboard's panels, for any number of requests at once.
 
 Each takes a selection from `select_instruments` and the fact table. The metrics there come from
-whole histories, so the first selected day has its return too. Everyone watches the same few
-symbols, so the join on `symbol` is salted, and its output, the largest data here, is never shuffled
-row by row.
+whole histories, so the first selected day has its return too. Each symbol's history is packed once
+into an array, of which a date range is a slice, so a request joins one row per symbol. Everyone
+watches the same few symbols, so that join is salted.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.box_plot import QUARTILES, fences, quantile_of_sorted
 from marketframe.functions.dates import age_in_days, utc_date
 from marketframe.functions.decimals import TICKS_PER_UNIT, from_ticks, ticks
-from marketframe.functions.series import history
+from marketframe.functions.series import history, leading_rows
 from marketframe.functions.text import mean_percent_text
 from marketframe.operators.facts import by_date, with_details
 from marketframe.operators.keys import among
@@ -39,32 +37,23 @@ SNAPSHOT_HEADINGS = {
 def price_history(selection: DataFrame, facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each request's fact rows with name and sector, numbered by symbol, then date.
 
-    Each selected symbol's history is packed once into an array, of which a date range is a slice.
-    So `seq_no` is a place in that slice plus one offset per request and symbol, and the result
-    needs no sorting.
+    `seq_no` is a place in a slice plus one offset per request and symbol, so the result, the
+    largest data here, is never sorted or shuffled.
     """
-    hot, bars = hot_keys(selection, "symbol"), history(*BAR_VALUES, *METRIC_COLUMNS)
-    packed = facts.where(among(selection, "symbol")).groupBy("symbol").agg(bars.alias("bars"))
+    hot, length = hot_keys(selection, "symbol"), F.col("length")
+    packed = _packed(facts.where(among(selection, "symbol")), *BAR_VALUES, *METRIC_COLUMNS)
     packed = materialize(with_details(packed, dimension, "company_name", "sector"))
 
-    def rows_with(test: Callable[[Column], Column]) -> Column:
-        return F.size(F.filter("dates", test))
-
-    start, end, length = F.col("start_date"), F.col("end_date"), F.col("length")
-    through = F.when(end.isNull(), F.size("dates")).otherwise(rows_with(lambda day: day <= end))
+    calendars = packed.select("symbol", F.col("bars.trade_date").alias("trade_date"))
+    calendars = calendars.select("symbol", F.arrays_zip("trade_date").alias("bars"))
     offset = F.sum(length).over(Window.partitionBy("request_id").orderBy("symbol")) - length
-    calendars = packed.select("symbol", F.col("bars.trade_date").alias("dates"))
-    runs = (
-        _selected(selection, calendars, hot=hot)
-        .withColumn("skipped", rows_with(lambda day: day < start))
-        .withColumn("length", F.greatest(through - F.col("skipped"), F.lit(0)))
-        .select("request_id", "symbol", "skipped", length, offset.alias("offset"))
+    runs = _slices(selection, calendars, hot).select(
+        "request_id", "symbol", "skipped", length, offset.alias("offset")
     )
-    chosen = F.posexplode(F.slice("bars", F.col("skipped") + 1, length)).alias("place", "bar")
     shown = ["symbol", "company_name", "sector"]
     return _with_stored_return(
-        _selected(runs, packed, hot=hot)
-        .select("request_id", "offset", *shown, chosen)
+        salted_join(runs, packed, "symbol", "request_id", hot=hot)
+        .select("request_id", "offset", *shown, F.posexplode(_chosen_bars()).alias("place", "bar"))
         .select("request_id", F.expr("offset + place + 1").alias("seq_no"), *shown, "bar.*")
     )
 
@@ -72,22 +61,27 @@ def price_history(selection: DataFrame, facts: DataFrame, dimension: DataFrame)
 def headline_figures(selection: DataFrame, facts: DataFrame) -> DataFrame:
     """Per request with rows: how many symbols have some, the last date, and the mean return.
 
-    The mean pools all returns; it isn't the mean of the symbols' means.
+    The mean pools all returns; it isn't the mean of the symbols' means. A slice's share of it is
+    the difference of the running sums at its two ends.
     """
-    returns = facts.select(*BAR_KEY, ticks("daily_return_pct").alias("ticks"))
-    total, count = F.sum("total"), F.sum("returns")
+    so_far = by_date().rowsBetween(Window.unboundedPreceding, 0)
+    running = facts.select(
+        *BAR_KEY,
+        F.sum("daily_return_pct").over(so_far).alias("total"),
+        F.count("daily_return_pct").over(so_far).alias("returns"),
+    )
+
+    def pooled(name: str) -> Column:
+        before = F.get("bars", F.col("skipped") - 1)[name]
+        return F.sum(_last_bar()[name] - F.coalesce(before, F.lit(0)))
+
+    total, count = ticks(pooled("total")), pooled("returns")
     return (
-        _selected(selection, returns, _in_range())
-        .groupBy("request_id", "symbol")
-        .agg(
-            F.max("trade_date").alias("latest_date"),
-            F.sum("ticks").alias("total"),
-            F.count("ticks").alias("returns"),
-        )
+        _slices(selection, _packed(running, "total", "returns"))
         .groupBy("request_id")
         .agg(
             F.count("*").alias("symbols_shown"),
-            F.max("latest_date").alias("latest_date"),
+            F.max(_last_bar()["trade_date"]).alias("latest_date"),
             F.try_divide(total, count * TICKS_PER_UNIT).alias("mean_return_pct"),
             mean_percent_text(total, count).alias("mean_return_text"),
         )
@@ -95,11 +89,10 @@ def headline_figures(selection: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def latest_snapshot(selection: DataFrame, facts: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Each selected symbol's last row within the range: the one whose successor is beyond it."""
-    rows = facts.withColumn("next_date", F.lead("trade_date").over(by_date()))
-    is_last = F.col("next_date").isNull() | (F.col("next_date") > F.col("end_date"))
-    enriched = with_details(rows, dimension, "company_name", "sector")
-    latest = _selected(selection, enriched, _in_range() & is_last)
+    """Each selected symbol's last row within the range."""
+    packed = _packed(facts, "close", "volume", *METRIC_COLUMNS)
+    packed = with_details(packed, dimension, "company_name", "sector")
+    latest = _slices(selection, packed).withColumn("bar", _last_bar()).select("*", "bar.*")
     return _with_stored_return(latest.select("request_id", *SNAPSHOT_HEADINGS))
 
 
@@ -114,14 +107,13 @@ def return_boxes(selection: DataFrame, facts: DataFrame, dimension: DataFrame) -
     A box is sorted as one array. It holds at most one value per day for each listing that a single
     request picked, so its size doesn't grow with the market.
     """
-    returns = with_details(facts, dimension, "company_name").select(
-        *BAR_KEY, "company_name", ticks("daily_return_pct").alias("ticks")
-    )
+    packed = _packed(facts, ticks("daily_return_pct").alias("ticks"))
+    returns = F.array_compact(F.flatten(F.collect_list(_chosen_bars()["ticks"])))
     low, high = fences(F.col("q1"), F.col("q3"))
     return (
-        _selected(selection, returns, _in_range())
+        _slices(selection, with_details(packed, dimension, "company_name"))
         .groupBy("request_id", "company_name")
-        .agg(F.sort_array(F.collect_list("ticks")).alias("values"))
+        .agg(F.sort_array(returns).alias("values"))
         .where(F.size("values") > 0)
         .withColumns({name: quantile_of_sorted("values", p) for name, p in QUARTILES.items()})
         .withColumns({"low": low, "high": high})
@@ -163,15 +155,27 @@ def _with_stored_return(rows: DataFrame) -> DataFrame:
     return rows.withColumn("daily_return_pct", F.col("daily_return_pct").cast(RETURN))
 
 
-def _in_range() -> Column:
-    start, end = F.col("start_date"), F.col("end_date")
-    return start.isNull() | F.col("trade_date").between(start, end)
+def _packed(facts: DataFrame, *values: Column | str) -> DataFrame:
+    return facts.groupBy("symbol").agg(history(*values).alias("bars"))
 
 
-def _selected(
-    selection: DataFrame,
-    rows: DataFrame,
-    where: Column | None = None,
-    hot: dict[int, int] | None = None,
+def _slices(
+    selection: DataFrame, packed: DataFrame, hot: dict[int, int] | None = None
 ) -> DataFrame:
-    return salted_join(selection, rows, "symbol", "request_id", where=where, hot=hot)
+    """The selections that have rows: `length` of their symbol's `bars`, after those `skipped`."""
+    bars, start, end = F.col("bars"), F.col("start_date"), F.col("end_date")
+    through = leading_rows(bars, lambda day: end.isNull() | (day <= end))
+    return (
+        salted_join(selection, packed, "symbol", "request_id", hot=hot)
+        .withColumn("skipped", leading_rows(bars, lambda day: day < start))
+        .withColumn("length", through - F.col("skipped"))
+        .where(F.col("length") > 0)
+    )
+
+
+def _chosen_bars() -> Column:
+    return F.slice("bars", F.col("skipped") + 1, F.col("length"))
+
+
+def _last_bar() -> Column:
+    return F.get("bars", F.col("skipped") + F.col("length") - 1)

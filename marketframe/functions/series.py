@@ -1,6 +1,6 @@
-"""Per-symbol histories as arrays, for the few steps that need numpy."""
+"""Per-symbol histories as arrays, for slicing by date and for the few steps that need numpy."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -19,6 +19,18 @@ def history(*columns: Column | str) -> Column:
     return F.sort_array(F.collect_list(F.struct("trade_date", *columns)))
 
 
+def leading_rows(rows: Column, is_early: Callable[[Column], Column]) -> Column:
+    """How many rows at the start of a `history` have a date that `is_early`, by binary search."""
+
+    def step(found: Column, power: Column) -> Column:
+        further = found + F.call_function("shiftleft", F.lit(1), power)
+        day = F.get(rows, further - 1)["trade_date"]
+        return F.when((further <= F.size(rows)) & is_early(day), further).otherwise(found)
+
+    powers = F.sequence(F.ceil(F.log2(F.size(rows) + 1)).cast("int"), F.lit(0))
+    return F.aggregate(powers, F.lit(0), step)
+
+
 def smoothed(values: Column, weight: float) -> Column:
     """Exponential smoothing of an array: each level moves `weight` of the way to the next value.
 
