@@ -36,18 +36,25 @@ class Finding(NamedTuple):
 
 
 class TableCheck(NamedTuple):
-    """A check with a query of its own: `inspect(facts, dimension)`."""
+    """A check with a query of its own: `inspect(facts, dimension)`.
+
+    With `on_summary` it gets the much smaller `symbol_summary` in place of the fact table.
+    """
 
     name: str
     inspect: Callable[[DataFrame, DataFrame], Finding]
+    on_summary: bool = False
 
 
 class AggregateCheck(NamedTuple):
-    """A check that `assess`es one aggregate of the fact table. All such checks share one scan."""
+    """A check that `assess`es one aggregate of the fact table, or with `on_summary` of its
+    `symbol_summary`. All such checks of a table share one scan.
+    """
 
     name: str
     measure: Column
     assess: Callable[[int | None], Finding]
+    on_summary: bool = False
 
 
 Check = TableCheck | AggregateCheck
@@ -101,16 +108,36 @@ def days_since_latest(today: date) -> Column:
     return age_in_days(F.max("trade_date"), today)
 
 
+def symbol_summary(bars: DataFrame, *within: str) -> DataFrame:
+    """Each symbol's `row_count`, `null_prices`, `inverted`, `repeated_keys` and last `trade_date`.
+
+    Counts are rolled up from keys, so no task sees all rows of a symbol.
+    """
+    counts = {
+        "row_count": F.count("*"),
+        "null_prices": null_price_rows(),
+        "inverted": inverted_rows(),
+    }
+    keys = bars.groupBy(*within, *BAR_KEY).agg(*(rows.alias(name) for name, rows in counts.items()))
+    return keys.groupBy(*within, "symbol").agg(
+        *map(_total, counts),
+        F.count_if(F.col("row_count") > 1).alias("repeated_keys"),
+        F.max("trade_date").alias("trade_date"),
+    )
+
+
 def standard_checks(run: RunSettings) -> list[Check]:
-    """The six checks that follow every run."""
-    return [
-        AggregateCheck("fact_table_not_empty", F.count("*"), _assess_size),
+    """The six checks that follow every run. Together they read the fact table once."""
+    repeated = _none_of("Pairs of symbol and date that occur more than once")
+    checks = [
+        AggregateCheck("fact_table_not_empty", _total("row_count"), _assess_size),
         TableCheck("every_ticker_has_data", _inspect_coverage),
         AggregateCheck("freshness", days_since_latest(run.run_date), partial(_assess_age, run)),
-        AggregateCheck("no_null_ohlc", null_price_rows(), _none_of("Rows with a null price")),
-        AggregateCheck("high_low_sanity", inverted_rows(), _none_of("Rows with high below low")),
-        TableCheck("no_duplicate_rows", _inspect_keys),
+        AggregateCheck("no_null_ohlc", _total("null_prices"), _none_of("Rows with a null price")),
+        AggregateCheck("high_low_sanity", _total("inverted"), _none_of("Rows with high below low")),
+        AggregateCheck("no_duplicate_rows", _total("repeated_keys"), repeated),
     ]
+    return [check._replace(on_summary=True) for check in checks]
 
 
 def run_checks(facts: DataFrame, dimension: DataFrame, checks: Sequence[Check]) -> QualityReport:
@@ -119,28 +146,36 @@ def run_checks(facts: DataFrame, dimension: DataFrame, checks: Sequence[Check])
         raise ValueError("Checks need distinct names")
 
     symbols = {}
+    summary = _written_summary(facts) if any(check.on_summary for check in checks) else None
+
+    def rows_for(check: Check) -> DataFrame:
+        if not check.on_summary:
+            return facts
+        return symbol_summary(facts) if summary is None else summary
 
     def alone(check: Check) -> list[CheckResult]:
         try:
             if isinstance(check, TableCheck):
-                finding = check.inspect(facts, dimension)
+                finding = check.inspect(rows_for(check), dimension)
                 if finding.symbols is not None:
                     symbols[check.name] = finding.symbols
                 return [_result(check, finding)]
-            return [_result(check, check.assess(facts.agg(check.measure).first()[0]))]
+            return [_result(check, check.assess(rows_for(check).agg(check.measure).first()[0]))]
         except Exception as error:
             return [CheckResult(check.name, "ERROR", None, f"{type(error).__name__}: {error}")]
 
     def in_one_scan(fused: Sequence[AggregateCheck]) -> list[CheckResult]:
         try:
-            values = facts.agg(*(check.measure for check in fused)).first()
+            values = rows_for(fused[0]).agg(*(check.measure for check in fused)).first()
             return [_result(c, c.assess(value)) for c, value in zip(fused, values, strict=True)]
         except Exception:
             # One broken check spoils the shared scan; apart, it is the only one to report ERROR.
             return [result for check in fused for result in alone(check)]
 
     jobs = [partial(alone, check) for check in checks if isinstance(check, TableCheck)]
-    jobs.append(partial(in_one_scan, [c for c in checks if isinstance(c, AggregateCheck)]))
+    aggregates = [check for check in checks if isinstance(check, AggregateCheck)]
+    for on_summary in {check.on_summary for check in aggregates}:
+        jobs.append(partial(in_one_scan, [c for c in aggregates if c.on_summary == on_summary]))
     found = {r.check_name: r for job in side_by_side(facts.sparkSession, *jobs) for r in job}
     results = [found[check.name] for check in checks]
     for result in results:
@@ -158,28 +193,12 @@ def checks_per_source(batches: DataFrame, dimension: DataFrame, run: RunSettings
 
     Counts are rolled up from keys to symbols to sources, so no task sees a whole source.
     """
-    counts = ["row_count", "null_prices", "inverted"]
-    sums = [F.sum(name).alias(name) for name in counts]
-    keys = (
-        batches.withColumns(prices_without_nan())
-        .groupBy("source_name", *BAR_KEY)
-        .agg(
-            F.count("*").alias("row_count"),
-            null_price_rows().alias("null_prices"),
-            inverted_rows().alias("inverted"),
-        )
-    )
-    symbols = keys.groupBy("source_name", "symbol").agg(
-        *sums,
-        F.count_if(F.col("row_count") > 1).alias("repeated_keys"),
-        F.max("trade_date").alias("trade_date"),
-    )
+    symbols = symbol_summary(batches.withColumns(prices_without_nan()), "source_name")
     sources = (
         symbols.join(dimension.select("symbol", F.lit(True).alias("tracked")), "symbol", "left")
         .groupBy("source_name")
         .agg(
-            *sums,
-            F.sum("repeated_keys").alias("repeated_keys"),
+            *map(_total, ["row_count", "null_prices", "inverted", "repeated_keys"]),
             days_since_latest(run.run_date).cast("long").alias("age"),
             F.count("tracked").alias("covered"),
         )
@@ -205,6 +224,19 @@ def checks_per_source(batches: DataFrame, dimension: DataFrame, run: RunSettings
     return sources.select("source_name", F.inline(lines))
 
 
+def _written_summary(facts: DataFrame) -> DataFrame | None:
+    """None if it fails. Each check then reads only its own columns, and reports its own error."""
+    try:
+        return materialize(symbol_summary(facts))
+    except Exception:
+        log.warning("The shared scan of the fact table failed; checking apart.", exc_info=True)
+        return None
+
+
+def _total(count: str) -> Column:
+    return F.coalesce(F.sum(count), F.lit(0)).alias(count)
+
+
 def _result(check: Check, finding: Finding) -> CheckResult:
     status = "PASS" if finding.passed else "FAIL"
     return CheckResult(check.name, status, finding.observed, finding.message)
@@ -226,14 +258,8 @@ def _assess_age(run: RunSettings, age: int | None) -> Finding:
     return Finding(age <= run.freshness_days, age, message)
 
 
-def _inspect_coverage(facts: DataFrame, dimension: DataFrame) -> Finding:
-    missing = dimension.join(facts.select("symbol").distinct(), "symbol", "left_anti")
-    missing = materialize(missing.select("symbol"))
+def _inspect_coverage(summary: DataFrame, dimension: DataFrame) -> Finding:
+    missing = materialize(dimension.select("symbol").join(summary, "symbol", "left_anti"))
     if not (count := missing.count()):
         return Finding(True, 0, "Every tracked symbol has prices.")
     return Finding(False, count, f"Tracked symbols without prices ({count:,}):", missing)
-
-
-def _inspect_keys(facts: DataFrame, dimension: DataFrame) -> Finding:
-    repeated = facts.groupBy(*BAR_KEY).count().where(F.col("count") > 1)
-    return _none_of("Pairs of symbol and date that occur more than once")(repeated.count())

@@ -56,6 +56,31 @@ def test_a_broken_check_is_an_error_and_stops_no_other(spark):
     assert not report.passed
 
 
+def test_the_six_checks_read_each_row_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    facts = frame(spark, "raw_prices", history("A", [1, 2, 3]))
+    dimension = frame(spark, "dim_stock", [instrument("A")])
+    watched = facts.mapInArrow(counting, facts.schema)
+    assert checks.run_checks(watched, dimension, checks.standard_checks(run_on(3))).passed
+    assert reads.value == 3
+
+
+def test_an_unreadable_column_breaks_only_the_check_that_needs_it(spark):
+    unreadable = F.when(F.col("id") > 0, F.raise_error("unreadable")).otherwise(F.col("open"))
+    facts = frame(spark, "raw_prices", history("A", [1])).repartition(1)
+    dimension = frame(spark, "dim_stock", [instrument("A")])
+    six = checks.standard_checks(run_on(3))
+    report = checks.run_checks(facts.withColumn("open", unreadable), dimension, six)
+    others = {r.check_name: r.status for r in report.results if r.status != "PASS"}
+    assert others == {"no_null_ohlc": "ERROR"}
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_the_report_observes_what_sql_does(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
