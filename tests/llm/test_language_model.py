@@ -1,4 +1,5 @@
 import math
+import pickle
 import random
 import zlib
 from collections import Counter
@@ -50,6 +51,15 @@ def test_the_mixer_adapts_within_a_text_but_not_across_texts(bits):
     assert beside_them == pytest.approx(bits(short)[0], abs=1e-3)
 
 
+def test_a_model_scores_alike_after_it_was_sent_to_a_worker():
+    script, counts = Script([sentence(500, 1).encode(), b""]), np.zeros(TABLE_SIZE, np.int32)
+    script.count(counts)
+    predictors = Predictors(counts)
+    mixer = Mixer.trained(predictors, script)
+    sent_predictors, sent_mixer = pickle.loads(pickle.dumps((predictors, mixer)))
+    assert np.array_equal(sent_mixer.bits(sent_predictors, script), mixer.bits(predictors, script))
+
+
 def test_the_baseline_equals_plain_counting(spark, as_on_a_cluster):
     training = [*((n, sentence(n, n)) for n in range(60)), (60, "X" * 100), *ODD_ROWS]
     rows = [*training, (70, "unknown WORDS " + "x" * 100), (71, sentence(30_000, 0))]
