@@ -13,10 +13,10 @@ from tests.comparing import return_matrix, rows_of, select
 
 
 def test_the_trend_rule_trades_at_the_next_open(spark, tmp_path):
-    opens_and_closes = [(10, 12), (None, 12), (16, 14), (15, 5), (8, 20), (10, 30), (29, 15)]
+    later_days = [(10, 12), (None, 12), (16, 14), (15, 5), (8, 20), (10, 30), (29, 15)]
     prices = [
         *history("A", [10] * 7),
-        *(stored("A", n, close, open=open_) for n, (open_, close) in enumerate(opens_and_closes, 8)),
+        *(stored("A", n, close, open=open_) for n, (open_, close) in enumerate(later_days, 8)),
         *history("LATE", [10] * 7 + [20]),
         *history("VOID", [0, None]),
         *history("UNTRACKED", [1, 2]),
