@@ -6,7 +6,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from marketframe.llm import context_mixing
 from marketframe.llm.context_mixing import TABLE_SIZE, Mixer, Predictors, Script
 from marketframe.llm.language_model import fit_language_model, score_documents
 from marketframe.llm.queries import language_model_scores
@@ -51,6 +54,29 @@ def test_the_mixer_adapts_within_a_text_but_not_across_texts(bits):
     assert beside_them == pytest.approx(bits(short)[0], abs=1e-3)
 
 
+@settings(deadline=None)
+@given(st.lists(st.binary(max_size=300) | st.text("aZ \t\r\n\0é", max_size=300).map(str.encode)))
+def test_a_script_holds_every_byte_of_every_word(texts):
+    script = Script(texts)
+    letters = script.windows[script.codes].astype(np.uint8)
+    for text, start, size in zip(texts, script.starts, script.sizes, strict=True):
+        assert letters[start:].tobytes()[:size] == b" ".join([*text.lower().split(), b"\n"])
+
+
+@pytest.mark.parametrize("length", [0, 118, 119, 126, 127, 70_000])
+def test_each_half_byte_is_counted_once_per_predictor_and_padding_never(length):
+    script, counts = Script([b"x" * length, b"\0" * length]), np.zeros(TABLE_SIZE, np.int32)
+    script.count(counts)
+    assert counts.sum() == 2 * len(context_mixing.PREDICTORS) * script.sizes.sum()
+
+
+def test_collisions_in_the_memo_of_windows_change_no_score(bits, monkeypatch):
+    texts = sentence(20_000, 1), prose(500, "strange"), ""
+    expected = bits(*texts)
+    monkeypatch.setattr(context_mixing, "_MEMO_BITS", 2)
+    assert np.array_equal(bits(*texts), expected)
+
+
 def test_a_model_scores_alike_after_it_was_sent_to_a_worker():
     script, counts = Script([sentence(500, 1).encode(), b""]), np.zeros(TABLE_SIZE, np.int32)
     script.count(counts)
