@@ -107,6 +107,15 @@ def test_the_baseline_equals_plain_counting(spark, as_on_a_cluster):
     assert blank == pytest.approx([blank[0]] * 3)
 
 
+def test_a_larger_table_remembers_a_large_vocabulary_better(spark):
+    docs = documents(spark, [(n, prose(2000, n)) for n in range(30)])
+    models = (fit_language_model(docs, table_doublings=doublings) for doublings in (0, 2))
+    small, large = (sum(row.score for row in score_documents(docs, m).collect()) for m in models)
+    assert small < large < 0
+    with pytest.raises(ValueError, match="broadcast"):
+        fit_language_model(docs, table_doublings=6)
+
+
 def test_a_model_of_an_empty_table_spends_eight_bits_a_byte(spark):
     model = fit_language_model(documents(spark, []))
     (row,) = score_documents(documents(spark, [(1, "two words")]), model).collect()
