@@ -27,16 +27,12 @@ _SOURCE_KEY = ["source_id", "source_variant"]
 
 @dataclass(frozen=True)
 class LineRules:
-    """When two documents overlap, and what is then deleted.
+    """What is deleted where two documents overlap.
 
-    A line is rare if at most `rare_documents` have it. One rare line pairs a document with the
-    line's first holder. Commoner lines, such as licence notes, do so only in bulk: when those of
-    one first holder add up to `bulk_chars` or to half of the document. So copies are found however
-    many there are. An aligned block is deleted if it has at least `min_block_chars`.
+    A document is aligned with the first holder of each of its lines, however many others have that
+    line too. An aligned block is deleted if it has at least `min_block_chars`.
     """
 
-    rare_documents: int = 100
-    bulk_chars: int = 200
     min_block_chars: int = 30
 
 
@@ -52,7 +48,7 @@ def drop_repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> Data
     """
     with workspace(docs.sparkSession) as keep:
         outlines = write_step(_outlines(docs))
-        pairs = write_step(_overlapping_pairs(outlines, rules))
+        pairs = write_step(_overlapping_pairs(outlines))
         sources = outlines.select(*DOCUMENT_KEY, "hashes").toDF(*_SOURCE_KEY, "source_hashes")
         paired = salted_join(pairs, hashed(sources), _SOURCE_KEY, "doc_id")
         paired = paired.join(hashed(outlines), DOCUMENT_KEY)
@@ -83,28 +79,20 @@ def _outlines(docs: DataFrame) -> DataFrame:
     ).dropDuplicates(DOCUMENT_KEY)
 
 
-def _overlapping_pairs(outlines: DataFrame, rules: LineRules) -> DataFrame:
+def _overlapping_pairs(outlines: DataFrame) -> DataFrame:
     """Each document with the first holders of its lines: at most one pair per line."""
-    chars = F.aggregate("widths", F.lit(0), lambda total, width: total + width).alias("chars")
     lines = F.array_distinct(F.arrays_zip("hashes", "widths")).alias("lines")
     held = (
-        outlines.select(*DOCUMENT_KEY, chars, lines)
-        .select(*DOCUMENT_KEY, "chars", F.inline("lines").alias("line", "width"))
+        outlines.select(*DOCUMENT_KEY, lines)
+        .select(*DOCUMENT_KEY, F.inline("lines").alias("line", "width"))
         .where("width > 0")
     )
     holders = held.groupBy("line").agg(
         F.count("*").alias("count"), F.min(F.struct(*DOCUMENT_KEY)).alias("source")
     )
     shared = join_counted(held, write_step(holders.where("count > 1")), "line", "doc_id")
-    overlaps = (
-        shared.where("source.doc_id < doc_id")
-        .groupBy(*DOCUMENT_KEY, "chars", "source")
-        .agg(F.min("count").alias("fewest_holders"), F.sum("width").alias("shared_chars"))
-    )
-    has_rare_line = F.col("fewest_holders") <= rules.rare_documents
-    is_bulk = F.col("shared_chars") >= F.least(F.lit(rules.bulk_chars), F.col("chars") / 2)
-    pairs = overlaps.where(has_rare_line | is_bulk).select(*DOCUMENT_KEY, "source.*")
-    return pairs.toDF(*DOCUMENT_KEY, *_SOURCE_KEY)
+    pairs = shared.where("source.doc_id < doc_id").select(*DOCUMENT_KEY, "source.*")
+    return pairs.toDF(*DOCUMENT_KEY, *_SOURCE_KEY).distinct()
 
 
 def _aligned_lines(rules: LineRules) -> Column:

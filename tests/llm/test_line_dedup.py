@@ -51,9 +51,10 @@ def test_aligned_blocks_leave_the_later_document(spark, as_on_a_cluster):
         *ODD_ROWS,
     ]
     changed = {2: lines("e", "f"), 3: "", 7: lines("i")}
+    changed |= {100 + n: lines((n, 1), (n, 2), (n, 3)) for n in range(1, 8)}
     changed |= {200 + n: lines(("own", n)) for n in range(1, 300)}
 
-    found = drop_repeated_lines(documents(spark, rows), LineRules(rare_documents=5)).collect()
+    found = drop_repeated_lines(documents(spark, rows)).collect()
 
     expected = Counter((doc_id, changed.get(doc_id, text)) for doc_id, text in rows)
     assert Counter((row.doc_id, row.text) for row in found) == expected
@@ -75,5 +76,21 @@ def test_deletions_equal_those_of_aligning_with_every_first_holder(spark):
     assert {line for row in found for line in row.text.splitlines()} == first_holder.keys()
 
 
+def test_a_short_footer_leaves_thousands_of_documents(spark, as_on_a_cluster):
+    footer = "A made-up footer below every single page."
+    rows = [(n, f"{prose(40, n)}\n{footer}") for n in range(3000)]
+    found = drop_repeated_lines(documents(spark, rows)).collect()
+    expected = dict(rows[:1]) | {n: prose(40, n) for n in range(1, 3000)}
+    assert {row.doc_id: row.text for row in found} == expected
+
+
+def test_a_common_block_is_deleted_though_its_lines_have_different_first_holders(spark):
+    upper, lower = "a made-up upper line", "a made-up lower line"
+    rows = [(0, upper), *((n, f"{prose(40, n)}\n{upper}\n{lower}") for n in range(1, 200))]
+    found = drop_repeated_lines(documents(spark, rows)).collect()
+    expected = dict(rows[:2]) | {n: prose(40, n) for n in range(2, 200)}
+    assert {row.doc_id: row.text for row in found} == expected
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
