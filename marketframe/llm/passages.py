@@ -105,6 +105,41 @@ def run_hashes(hashes: np.ndarray, run: int) -> np.ndarray:
     return sums[run:] - sums[: max(len(sums) - run, 0)]
 
 
+def may_cut_more(seen: np.ndarray, is_cut: np.ndarray, run: int, least: int) -> bool:
+    """Whether a run holds `least` of a window's `seen` positions, and these span an uncut one."""
+    if len(seen) < least or is_cut[seen[0] : seen[-1] + 1].all():
+        return False
+    return bool((seen[least - 1 :] - seen[: len(seen) - least + 1] < run).any())
+
+
+def distinct_overlaps(
+    ours: list[np.ndarray], theirs: list[np.ndarray], earlier: np.ndarray, least: int
+) -> Iterator[tuple[int, int]]:
+    """Pairs of our window `i` and one of their first `earlier[i]` that share `least` shingles.
+
+    Of their windows that have the same of its shingles at the same distances, the first stands for
+    all, as they are equally similar to every part of it.
+    """
+    known = np.unique(np.concatenate(ours))
+    sizes = np.fromiter(map(len, theirs), np.int64)
+    is_filled = np.arange(sizes.max()) < sizes[:, None]
+    hits, at = _found(known, np.concatenate(theirs))
+    codes = np.full(is_filled.shape, len(known))
+    codes.ravel()[np.flatnonzero(is_filled)[hits]] = at
+    rows = np.flatnonzero((codes < len(known)).sum(axis=1) >= least)
+    codes = codes[rows]
+    for number, (own, limit) in enumerate(zip(ours, rows.searchsorted(earlier), strict=True)):
+        places = np.zeros(len(known) + 1, np.min_scalar_type(len(own)))
+        places[known.searchsorted(own)] = np.arange(1, len(own) + 1)
+        overlaps = places.take(codes[:limit])
+        enough = np.flatnonzero(np.count_nonzero(overlaps, axis=1) >= least)
+        overlaps, width = overlaps[enough], overlaps.shape[1]
+        from_first = ((overlaps > 0).argmax(axis=1)[:, None] + np.arange(width)) % width
+        overlaps = np.ascontiguousarray(np.take_along_axis(overlaps, from_first, axis=1))
+        _, firsts = np.unique(overlaps.view(f"V{width * places.itemsize}"), return_index=True)
+        yield from ((number, row) for row in rows[enough[firsts]].tolist())
+
+
 class Excerpt:
     """Some shingles of an earlier document, against which a later one's stretches are verified."""
 

@@ -7,19 +7,22 @@ the windows of enough functions overlap in both documents of a pair, their shing
 
 A min-hash that three or more windows share can point at a first holder that has only a part of the
 passage. The runs of such crowded windows are therefore also matched by their whole content, and
-then no verbatim passage is missed.
+then no verbatim passage is missed. Crowded windows that are still not cut after that, although
+earlier documents have most of their shingles, meet all the earlier holders of their min-hash. So a
+looser variant of a passage doesn't hide a closer one.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.batches import as_bytes, numpy_lists, sliced, text_slices
+from marketframe.llm.batches import as_bytes, numpy_lists, sliced
 from marketframe.llm.documents import (
     DOCUMENT_KEY,
     boxed,
@@ -33,18 +36,23 @@ from marketframe.llm.passages import (
     Shingles,
     compact_windows,
     covered,
+    distinct_overlaps,
+    may_cut_more,
     positions_in,
     run_hashes,
     without_words,
 )
 from marketframe.llm.steps import hashed, join_counted, workspace, write_step
-from marketframe.operators.skew import salted_join
+from marketframe.operators.skew import salted_join, spread_for_work
 
 _SOURCE_KEY = ["source_id", "source_variant"]
 
 # A source's shingles are fetched in blocks of this many, so a long source is never sent whole.
 _BLOCK = 128
 
+# The windows of one min-hash meet in tiles with about this many on each side, one tile at a time.
+_TILE = 1024
+
 _PASSAGES = "array<struct<start: int, end: int, source_id: long>>"
 _PASSAGE = pa.struct({"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64()})
 _INTEGERS = pa.list_(pa.int32())
@@ -73,6 +81,11 @@ class PassageRules:
         """The number of shingles in the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def least_shared(self) -> int:
+        """Some run of every passage shares this many shingles, wherever the differences lie."""
+        return max(math.floor(self.run * self.similarity / (2 - self.similarity)), 1)
+
 
 def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Every row with its `text` cleaned, its number of `removed_words`, and its `passages`.
@@ -88,18 +101,19 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     texts = identified_texts(docs)
     with workspace(docs.sparkSession) as keep:
         windows = _shared_windows(texts, rules)
-        candidates = write_step(_interval_join(_collisions(windows), rules))
-        extracts = write_step(_extracts(texts, candidates, windows, rules))
-        runs = write_step(_verbatim_runs(extracts))
-        leads = _with_excerpts(candidates, extracts).unionByName(runs, allowMissingColumns=True)
-        lead = F.struct("source_id", "starts", "ends", "excerpt", "verbatim")
-        leads = keep(leads.groupBy(*DOCUMENT_KEY).agg(F.collect_list(lead).alias("leads")))
-
-    # The leads can be as large as the texts, so both sides must be able to spill.
-    joined = boxed(docs, doc_id(), variant()).join(leads.hint("merge"), DOCUMENT_KEY, "left")
-    suspect = F.when(F.col("leads").isNotNull(), F.col("row.text")).otherwise("")
+        collisions = _collisions(windows)
+        found = _verified_passages(texts, _interval_join(collisions, rules), windows, rules)
+        further = _further_collisions(texts, windows.where("count > 2"), found, rules)
+        if not further.isEmpty():
+            candidates = _further_candidates(further, collisions, rules)
+            found = found.union(_verified_passages(texts, candidates, windows.limit(0), rules))
+        passages = F.flatten(F.collect_set("passages")).alias("passages")
+        found = keep(found.groupBy(*DOCUMENT_KEY).agg(passages))
+
+    joined = boxed(docs, doc_id(), variant()).join(hashed(found), DOCUMENT_KEY, "left")
+    suspect = F.when(F.col("passages").isNotNull(), F.col("row.text")).otherwise("")
     return unboxed(
-        joined.withColumn("cut", _verified_cut(suspect, F.col("leads"), rules)),
+        joined.withColumn("cut", _cut(suspect, F.col("passages"))),
         text=F.coalesce(F.col("cut.text").cast("string"), "row.text"),
         removed_words=F.col("cut.removed_words"),
         passages=F.col("cut.passages"),
@@ -234,43 +248,238 @@ def _verbatim_runs(extracts: DataFrame) -> DataFrame:
     return later.agg(F.collect_set("start").alias("verbatim"))
 
 
-def _verified_cut(text: Column, leads: Column, rules: PassageRules) -> Column:
-    """The passages that a document's leads bear out, and its text without them, if any."""
+def _further_collisions(
+    texts: DataFrame, crowded: DataFrame, found: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """Each crowded window in which more could be cut, beside the earlier ones that resemble it."""
+    with workspace(crowded.sparkSession) as keep:
+        holders = write_step(_holders(texts, _contested_windows(crowded, found, rules), rules))
+        later = write_step(_with_contents(_hopeful_windows(holders, found, rules), rules))
+        return keep(_meet_in_tiles(later, _with_contents(holders, rules), rules))
+
+
+def _contested_windows(crowded: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """The windows of each crowded min-hash, up to the last that lies in no passage yet."""
+    last_word = F.col("end") + (rules.min_words - 1)
+    is_cut = F.exists("passages", lambda p: (p.start <= F.col("start")) & (p.end >= last_word))
+    later = crowded.where("doc_id > source_id").join(hashed(found), DOCUMENT_KEY, "left")
+    uncut = later.where(~F.coalesce(is_cut, F.lit(False))).groupBy("min_hash", "count")
+    contested = write_step(uncut.agg(F.max("doc_id").alias("last_id")))
+    joined = join_counted(crowded.drop("count"), contested, "min_hash", "doc_id")
+    return joined.where("doc_id <= last_id")
+
+
+def _holders(texts: DataFrame, windows: DataFrame, rules: PassageRules) -> DataFrame:
+    """Per document, the `shingles` that lie in its `windows`, and each one's `offset` in them."""
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            shingles = Shingles.of(batch["text"], rules.shingle_words)
+            places = _places(batch, rules)
+            contents = [shingles[row][own].tobytes() for row, own in enumerate(places)]
+            offsets = list(map(np.searchsorted, places, numpy_lists(batch["start"])))
+            batch = batch.drop_columns("text").append_column("offset", pa.array(offsets))
+            yield batch.append_column("shingles", pa.array(contents, pa.binary()))
+
+    fields = "min_hash", "start", "end"
+    wishes = windows.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct(*fields)).alias("windows"))
+    wishes = wishes.select(*DOCUMENT_KEY, *(f"windows.{name}" for name in fields))
+    schema = (
+        "doc_id long, variant int, min_hash array<long>, start array<int>, end array<int>, "
+        "offset array<long>, shingles binary"
+    )
+    held = texts.join(hashed(wishes), DOCUMENT_KEY).mapInArrow(extract, schema)
+    return held.select(*DOCUMENT_KEY, "shingles", F.arrays_zip(*fields, "offset").alias("windows"))
+
+
+def _places(batch: pa.RecordBatch, rules: PassageRules) -> list[np.ndarray]:
+    """For each row's windows from `start` to `end`, the positions that their runs cover."""
+    spans = zip(numpy_lists(batch["start"]), numpy_lists(batch["end"]), strict=True)
+    return [positions_in(starts, ends + rules.run - 1) for starts, ends in spans]
+
+
+def _hopeful_windows(holders: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """The holders with only those `windows` of which earlier ones have enough for a further cut.
+
+    This takes linear work, and spares the holders of a common phrase from meeting each other.
+    """
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = _places(batch, rules)
+            owners = np.repeat(np.arange(len(batch)), list(map(len, places)))
+            yield pa.record_batch(
+                {name: batch[name].take(owners) for name in DOCUMENT_KEY}
+                | {
+                    "place": np.concatenate(places).astype(np.int32),
+                    "shingle": np.concatenate(_hashes_of(batch["shingles"])).view(np.int64),
+                }
+            )
+
+    def choose(
+        starts: pa.Array, ends: pa.Array, seen: pa.Array, cut_starts: pa.Array, cut_ends: pa.Array
+    ) -> pa.Array:
+        chosen = []
+        rows = zip(*map(numpy_lists, (starts, ends, seen, cut_starts, cut_ends)), strict=True)
+        for lows, highs, places, *cuts in rows:
+            is_cut = np.zeros(places[-1] + 1, bool)
+            for start, end in zip(*covered(*cuts), strict=True):
+                is_cut[start : end - rules.shingle_words + 1] = True
+            lows, highs = places.searchsorted(lows), places.searchsorted(highs + rules.run - 1)
+            chosen.append([])
+            for at in np.flatnonzero(highs - lows >= rules.least_shared).tolist():
+                own = places[lows[at] : highs[at]]
+                if may_cut_more(own, is_cut, rules.run, rules.least_shared):
+                    chosen[-1].append(at)
+        return pa.array(chosen, _INTEGERS)
+
+    spans = "windows.start", "windows.end"
+    held = holders.select(*DOCUMENT_KEY, "shingles", *spans)
+    held = held.mapInArrow(spell_out, "doc_id long, variant int, place int, shingle long")
+    shared = join_counted(held, write_step(_held_by_several(held, "shingle")), "shingle", "doc_id")
+    seen = shared.where("doc_id > source_id").groupBy(*DOCUMENT_KEY)
+    seen = seen.agg(F.sort_array(F.collect_set("place")).alias("seen"))
+    joined = holders.join(hashed(seen.where(F.size("seen") >= rules.least_shared)), DOCUMENT_KEY)
+    joined = joined.join(hashed(found), DOCUMENT_KEY, "left")
+    chosen = F.arrow_udf(choose, "array<int>")(*spans, "seen", "passages.start", "passages.end")
+    hopeful = F.transform("chosen", lambda at: F.get("windows", at))
+    return joined.withColumn("chosen", chosen).withColumn("windows", hopeful)
+
+
+def _with_contents(holders: DataFrame, rules: PassageRules) -> DataFrame:
+    """A row for each of the holders' `windows`, with the shingles of its runs as `content`."""
+
+    def filled(window: Column) -> Column:
+        size = window.end - window.start + (rules.run - 1)
+        return window.withField("content", F.substring("shingles", 8 * window.offset + 1, 8 * size))
+
+    return holders.select(*DOCUMENT_KEY, F.inline(F.transform("windows", filled))).drop("offset")
+
+
+def _meet_in_tiles(later: DataFrame, windows: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each `later` window beside the earlier `windows` of its min-hash that share enough of it."""
+
+    def meet(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([(name, "ascending") for name in place])
+        ours, theirs = tile.filter(tile["is_later"]), tile.filter(~tile["is_later"].to_numpy())
+        pairs = []
+        if len(ours) and len(theirs):
+            earlier = theirs["doc_id"].to_numpy().searchsorted(ours["doc_id"].to_numpy())
+            contents = (_hashes_of(side["content"].combine_chunks()) for side in (ours, theirs))
+            pairs = list(distinct_overlaps(*contents, earlier, rules.least_shared))
+        here, there = np.array(pairs, np.int64).reshape(-1, 2).T
+        sides = ours.select(place).take(here).columns + theirs.select(place).take(there).columns
+        return pa.table(sides, [*place, *_SOURCE_KEY, "source_start", "source_end"])
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        side = join_counted(side, sizes, "min_hash", "doc_id")
+        side = side.withColumn(own, F.pmod(F.xxhash64(*place), F.col(own)))
+        return side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    place, count = [*DOCUMENT_KEY, "start", "end"], F.count("*")
+    strips = F.ceil(count / _TILE)
+    asked = write_step(later.groupBy("min_hash").agg(count.alias("count"), strips.alias("across")))
+    alike = salted_join(windows, asked, "min_hash", "doc_id").groupBy(*asked.columns, "content")
+    firsts = alike.agg(F.min(F.struct(*place)).alias("first"))
+    firsts = write_step(firsts.select(*asked.columns, "content", "first.*"))
+    sizes = firsts.groupBy("min_hash", "across")
+    sizes = write_step(sizes.agg((count + F.max("count")).alias("count"), strips.alias("down")))
+    ours = dealt(later, "across", "down").withColumn("is_later", F.lit(True))
+    theirs = dealt(firsts.select(later.columns), "down", "across")
+    tiles = ours.unionByName(theirs.withColumn("is_later", F.lit(False)))
+    tile = "min_hash", "across", "down"
+    schema = (
+        "doc_id long, variant int, start int, end int, "
+        "source_id long, source_variant int, source_start int, source_end int"
+    )
+    met = spread_for_work(tiles, *tile).groupBy(*tile).applyInArrow(meet, schema)
+    source = F.struct(*(F.col(f"source_{name}").alias(name) for name in place[1:]))
+    return met.select(*place, *_SOURCE_KEY, source.alias("source"))
+
+
+def _further_candidates(further: DataFrame, first: DataFrame, rules: PassageRules) -> DataFrame:
+    """What to compare for the pairs with `further` collisions, by these and their `first` ones."""
+    pair_key = [*DOCUMENT_KEY, *_SOURCE_KEY]
+    first = first.join(hashed(further.select(pair_key).distinct()), pair_key, "left_semi")
+    # These pairs are known to share most of a run, so no second function needs to vouch for them.
+    return _interval_join(further.union(first.select(further.columns)), replace(rules, agreeing=1))
+
+
+def _leads(
+    texts: DataFrame, candidates: DataFrame, windows: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """Per document, its candidates with their excerpts, and the verbatim runs of its `windows`."""
+    with workspace(texts.sparkSession) as keep:
+        candidates = write_step(candidates)
+        extracts = write_step(_extracts(texts, candidates, windows, rules))
+        runs = write_step(_verbatim_runs(extracts))
+        leads = _with_excerpts(candidates, extracts).unionByName(runs, allowMissingColumns=True)
+        lead = F.struct("source_id", "starts", "ends", "excerpt", "verbatim")
+        return keep(leads.groupBy(*DOCUMENT_KEY).agg(F.collect_list(lead).alias("leads")))
+
+
+def _verified_passages(
+    texts: DataFrame, candidates: DataFrame, windows: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """The documents whose leads bear out any `passages`, once each."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            shingles = Shingles.of(batch["text"], rules.shingle_words)
+            found = [_passages(shingles[row], own, rules) for row, own in enumerate(batch["leads"])]
+            passages = pa.array(found, pa.list_(_PASSAGE))
+            yield batch.select(DOCUMENT_KEY).append_column("passages", passages)
+
+    with workspace(texts.sparkSession) as keep:
+        # The leads can be as large as the texts, so both sides must be able to spill.
+        joined = texts.join(_leads(texts, candidates, windows, rules).hint("merge"), DOCUMENT_KEY)
+        found = joined.mapInArrow(verify, f"doc_id long, variant int, passages {_PASSAGES}")
+        return keep(found.where(F.size("passages") > 0).distinct())
+
+
+def _hashes_of(contents: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(content, np.uint64) for content in as_bytes(contents)]
+
+
+def _cut(text: Column, passages: Column) -> Column:
+    """A document's passages, joined up by source, and its text without them, if it has any."""
     fields = {"text": pa.binary(), "removed_words": pa.int32(), "passages": pa.list_(_PASSAGE)}
 
-    def cut_one(text: bytes, hashes: np.ndarray, leads: pa.ListScalar) -> tuple:
-        found = _passages(hashes, leads, rules) if leads.is_valid else []
-        if not found:
+    def cut_one(text: bytes, passages: list[dict] | None) -> tuple:
+        if not passages:
             return None, 0, []
+        found = _joined_up(tuple(passage.values()) for passage in passages)
         starts, ends = covered(*np.array(found).T[:2])
         return without_words(text, starts, ends), int((ends - starts).sum()), found
 
-    def cut(texts: pa.Array, leads: pa.Array) -> pa.Array:
-        results = []
-        for part in text_slices(texts):
-            shingles = Shingles.of(texts[part], rules.shingle_words)
-            rows = enumerate(zip(as_bytes(texts[part]), leads[part], strict=True))
-            cuts = [cut_one(text, shingles[row], its_leads) for row, (text, its_leads) in rows]
-            results.append(pa.array(cuts, pa.struct(fields)))
-        return pa.concat_arrays(results)
+    def cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
+        return pa.array(map(cut_one, as_bytes(texts), passages.to_pylist()), pa.struct(fields))
 
-    return F.arrow_udf(cut, f"text binary, removed_words int, passages {_PASSAGES}")(text, leads)
+    returns = f"text binary, removed_words int, passages {_PASSAGES}"
+    return F.arrow_udf(cut, returns)(text, passages)
 
 
 def _passages(
     hashes: np.ndarray, leads: pa.ListScalar, rules: PassageRules
 ) -> list[tuple[int, int, int]]:
     """One document's verified passages as first word, end and source, in order."""
-    intervals = defaultdict(list)
-    for lead in leads.values:
-        for interval in _verified(hashes, lead, rules):
-            intervals[lead["source_id"].as_py()].append(interval)
-    found = []
-    for source_id, of_source in intervals.items():
-        starts, ends = np.array(of_source).T
-        starts, ends = covered(starts, ends + rules.shingle_words - 1)
-        found += [(*words, source_id) for words in zip(starts.tolist(), ends.tolist(), strict=True)]
-    return sorted(found)
+    return _joined_up(
+        (int(start), int(end) + rules.shingle_words - 1, lead["source_id"].as_py())
+        for lead in leads.values
+        for start, end in _verified(hashes, lead, rules)
+    )
+
+
+def _joined_up(passages: Iterable[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The passages in order, with those of one source that touch or overlap made one."""
+    by_source = defaultdict(list)
+    for start, end, source_id in sorted(passages):
+        own = by_source[source_id]
+        if own and start <= own[-1][1]:
+            own[-1] = own[-1][0], max(own[-1][1], end), source_id
+        else:
+            own.append((start, end, source_id))
+    return sorted(passage for own in by_source.values() for passage in own)
 
 
 def _verified(

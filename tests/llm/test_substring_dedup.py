@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from xxhash import xxh3_64_intdigest
 
+from marketframe.llm import substring_dedup
 from marketframe.llm.passages import Shingles, compact_windows, covered, without_words
 from marketframe.llm.substring_dedup import PassageRules, drop_repeated_passages
 from tests.llm.corpus import ODD_ROWS, documents, edited, has_extra_columns, prose, words
@@ -105,5 +106,29 @@ def test_near_copies_without_any_verbatim_run_are_found(spark):
     assert sum(row.text == "" for row in found) >= 98
 
 
+def with_changes(own: list[str], *places: int, mark: object = "") -> str:
+    return " ".join(f"changed{mark}" if at in places else word for at, word in enumerate(own))
+
+
+def test_an_earlier_looser_variant_does_not_hide_the_source(spark):
+    originals = [words(89, n) for n in range(100)]
+    texts = [with_changes(own, *places) for places in [(20, 68), (), (44,)] for own in originals]
+    found = drop_repeated_passages(documents(spark, list(enumerate(texts)))).collect()
+    copies = [row for row in found if row.doc_id >= 200]
+    assert not any(row.removed_words for row in found if row.doc_id < 100)
+    assert sum(row.text == "" for row in copies) == 100
+    assert all((0, 89, row.doc_id - 100) in map(tuple, row.passages) for row in copies)
+
+
+def test_the_source_is_found_amid_many_variants(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_TILE", 8)
+    own = words(89, "family")
+    texts = [with_changes(own, 10 + n % 20, 58 + n % 19, mark=n) for n in range(60)]
+    texts[40], texts[59] = with_changes(own), with_changes(own, 44)
+    found = drop_repeated_passages(documents(spark, list(enumerate(texts)))).collect()
+    last = next(row for row in found if row.doc_id == 59)
+    assert last.text == "" and (0, 89, 40) in map(tuple, last.passages)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_passages(documents(spark, [])).collect() == []
