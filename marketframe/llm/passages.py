@@ -1,4 +1,4 @@
-"""The arithmetic on one document's shingles, or one pair's, that substring dedup runs in its tasks.
+"""The arithmetic on the shingles of documents and of pairs that substring dedup runs in its tasks.
 
 Positions count shingles, and a shingle's position is that of its first word. An interval is a pair
 of a start and an exclusive end, and a *run* is a stretch of the shortest length that counts.
@@ -14,6 +14,8 @@ from xxhash import xxh3_64_intdigest
 
 from marketframe.llm.batches import Words, as_bytes, bounds_of
 
+SEEN = 2
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 # Multiplying by this shuffles 32-bit positions, and multiplying by its inverse restores them.
@@ -94,9 +96,13 @@ def covered(starts: np.ndarray, ends: np.ndarray, depth: int = 1) -> tuple[np.nd
 
 def positions_in(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Each position that lies in any of the intervals, once and in order."""
-    starts, ends = covered(starts, ends)
-    bounds = bounds_of(ends - starts)
-    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], ends - starts)
+    return spelled_out(*covered(starts, ends))[0]
+
+
+def spelled_out(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of one interval after the other, and the number of the interval of each."""
+    owners = np.arange(len(starts)).repeat(ends - starts)
+    return np.arange(len(owners)) + (starts - bounds_of(ends - starts)[:-1])[owners], owners
 
 
 def run_hashes(hashes: np.ndarray, run: int) -> np.ndarray:
@@ -105,21 +111,42 @@ def run_hashes(hashes: np.ndarray, run: int) -> np.ndarray:
     return sums[run:] - sums[: max(len(sums) - run, 0)]
 
 
-def may_cut_more(seen: np.ndarray, is_cut: np.ndarray, run: int, least: int) -> bool:
-    """Whether a run holds `least` of a window's `seen` positions, and these span an uncut one."""
-    if len(seen) < least or is_cut[seen[0] : seen[-1] + 1].all():
-        return False
-    return bool((seen[least - 1 :] - seen[: len(seen) - least + 1] < run).any())
+def may_cut_more(
+    windows: np.ndarray, seen: np.ndarray, cuts: tuple[np.ndarray, np.ndarray], run: int, least: int
+) -> np.ndarray:
+    """Per window, whether a run holds `least` of its `seen` positions, and no cut holds all."""
+    low, high = seen.searchsorted(windows)
+    lasts = seen[least - 1 :]
+    dense = np.flatnonzero(lasts - seen[: len(lasts)] < run)
+    is_hopeful = dense.searchsorted(low) < dense.searchsorted(high - least + 1)
+    some = np.flatnonzero(is_hopeful)
+    cut_until = np.concatenate([[0], cuts[1]])[cuts[0].searchsorted(seen[low[some]], "right")]
+    is_hopeful[some] = seen[high[some] - 1] >= cut_until
+    return is_hopeful
+
+
+def sharing(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each shingle: `SEEN` if a smaller id has it too, 1 if only larger ones do, or 0."""
+    marks = np.zeros(len(hashes), np.uint8)
+    if len(hashes):
+        order = np.argsort(hashes)
+        hashes, ids = hashes[order], ids[order]
+        starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+        first, last = np.minimum.reduceat(ids, starts), np.maximum.reduceat(ids, starts)
+        sizes = np.diff(starts, append=len(ids))
+        marks[order] = np.where(ids > first.repeat(sizes), SEEN, (first < last).repeat(sizes))
+    return marks
 
 
 def distinct_overlaps(
     ours: list[np.ndarray], theirs: list[np.ndarray], earlier: np.ndarray, least: int
-) -> Iterator[tuple[int, int]]:
-    """Pairs of our window `i` and one of their first `earlier[i]` that share `least` shingles.
+) -> Iterator[np.ndarray]:
+    """For our window `i`, those of their first `earlier[i]` that share `least` shingles with it.
 
     Of their windows that have the same of its shingles at the same distances, the first stands for
-    all, as they are equally similar to every part of it.
+    all, as they are equally similar to every part of it. A zero stands for no shingle.
     """
+    ours = [own[own > 0] for own in ours]
     known = np.unique(np.concatenate(ours))
     sizes = np.fromiter(map(len, theirs), np.int64)
     is_filled = np.arange(sizes.max()) < sizes[:, None]
@@ -133,58 +160,105 @@ def distinct_overlaps(
         places[known.searchsorted(own)] = np.arange(1, len(own) + 1)
         overlaps = places.take(codes[:limit])
         enough = np.flatnonzero(np.count_nonzero(overlaps, axis=1) >= least)
-        overlaps, width = overlaps[enough], overlaps.shape[1]
-        from_first = ((overlaps > 0).argmax(axis=1)[:, None] + np.arange(width)) % width
-        overlaps = np.ascontiguousarray(np.take_along_axis(overlaps, from_first, axis=1))
-        _, firsts = np.unique(overlaps.view(f"V{width * places.itemsize}"), return_index=True)
-        yield from ((number, row) for row in rows[enough[firsts]].tolist())
-
-
-class Excerpt:
-    """Some shingles of an earlier document, against which a later one's stretches are verified."""
-
-    def __init__(self, positions: np.ndarray, hashes: np.ndarray, run: int) -> None:
-        self._positions, self._hashes, self._run = positions, hashes, run
-        self._order = np.argsort(hashes, kind="stable")
-        self._sorted = hashes[self._order]
-        self._runs = np.sort(run_hashes(hashes, run))
-
-    def matches(self, stretch: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
-        """Intervals of `stretch`, at least a run long, that are this similar to one here."""
-        verbatim = _found(self._runs, run_hashes(stretch, self._run))[0]
-        yield from zip(*covered(verbatim, verbatim + self._run), strict=True)
-        if len(verbatim) <= len(stretch) - self._run:
-            yield from self._similar(stretch, similarity)
-
-    def _similar(self, stretch: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
+        if len(enough) > 1:
+            overlaps, width = overlaps[enough], overlaps.shape[1]
+            shifts = np.arange(len(enough)) * 2 * width + (overlaps > 0).argmax(axis=1)
+            padded, size = np.hstack([overlaps, np.zeros_like(overlaps)]), places.itemsize
+            from_any = np.ndarray(padded.size - width, f"S{width * size}", padded, strides=(size,))
+            enough = enough[np.unique(from_any[shifts], return_index=True)[1]]
+        yield rows[enough]
+
+
+class Comparisons:
+    """Stretches of later documents, each against an excerpt of an earlier one, all in step.
+
+    `hashes` and their `positions` serve all documents. `ours` and `theirs` point into them, stretch
+    after stretch and pair after pair. `stretches` numbers the stretch of each of ours, and
+    `our_pairs` and `their_pairs` the pair that a shingle belongs to.
+    """
+
+    def __init__(
+        self,
+        hashes: np.ndarray,
+        positions: np.ndarray,
+        ours: np.ndarray,
+        stretches: np.ndarray,
+        our_pairs: np.ndarray,
+        theirs: np.ndarray,
+        their_pairs: np.ndarray,
+    ) -> None:
+        # With the number of its pair mixed in, a shingle equals none of another pair.
+        self._ours = hashes[ours] + our_pairs.view(np.uint64) * _ODD
+        self._theirs = hashes[theirs] + their_pairs.view(np.uint64) * _ODD
+        self._stretches, self._positions = stretches, positions[theirs]
+        both = pa.array(np.concatenate([self._theirs, self._ours]))
+        codes = both.dictionary_encode().indices.to_numpy()
+        is_new = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+        firsts = np.flatnonzero(is_new)[codes[len(theirs) :]]
+        self._here = np.flatnonzero(firsts < len(theirs))
+        self._there = firsts[self._here]
+        self._their_repeats = bounds_of(~is_new[: len(theirs)])
+        self._own_repeats = bounds_of(~is_new[len(theirs) :] & (firsts >= len(theirs)))
+        self._shared_repeats = bounds_of(np.bincount(self._there)[self._there] > 1)
+
+    def matches(self, run: int, similarity: float) -> np.ndarray:
+        """Starts and ends among ours of what is a run long and this similar to a part of theirs."""
+        return np.hstack([self._verbatim(run), *self._similar(run, similarity)])
+
+    def _verbatim(self, run: int) -> np.ndarray:
+        ours, theirs = (pa.array(run_hashes(side, run)) for side in (self._ours, self._theirs))
+        starts = np.flatnonzero(pc.is_in(ours, theirs).to_numpy(zero_copy_only=False))
+        starts = starts[self._stretches[starts] == self._stretches[starts + run - 1]]
+        low, high = self._chains(starts, run)
+        return np.stack([starts[low], starts[high - 1] + run])
+
+    def _chains(self, places: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ranges of `places` in one stretch that are each within reach of the one before."""
+        is_apart = (np.diff(places) > reach) | (np.diff(self._stretches[places]) > 0)
+        edges = np.flatnonzero(np.concatenate([[True], is_apart, [len(places) > 0]]))
+        return edges[:-1], edges[1:]
+
+    def _similar(self, run: int, similarity: float) -> Iterator[np.ndarray]:
         """Try the whole span of shared shingles, and part failures at the widest gap."""
-        here, at = _found(self._sorted, stretch)
-        there = self._order[at]
-        gaps = np.maximum(np.diff(here), np.abs(np.diff(self._positions[there])))
+        here = self._here
+        gaps = np.maximum(np.diff(here), np.abs(np.diff(self._positions[self._there])))
         # Text of a document's own is never bridged once it is as long as a passage itself.
-        cuts = (np.flatnonzero(np.diff(here) > self._run) + 1).tolist()
-        pending = list(zip([0, *cuts], [*cuts, len(here)], strict=True))
-        while pending:
-            low, high = pending.pop()
-            if high - low < max(similarity * self._run, 2):
-                continue
-            start, end = here[low], here[high - 1] + 1
-            if self._jaccard(stretch[start:end], there[low:high]) >= similarity:
-                yield start, end
-            else:
-                widest = np.flatnonzero(gaps[low : high - 1] == gaps[low : high - 1].max())
-                cut = low + 1 + widest[len(widest) // 2]
-                pending += [(low, cut), (cut, high)]
-
-    def _jaccard(self, passage: np.ndarray, shared: np.ndarray) -> float:
-        """The similarity to the interval here that spans the shared shingles, if both count."""
-        first, last = shared.min(), shared.max()
-        is_whole = self._positions[last] - self._positions[first] == last - first
-        if not is_whole or min(len(passage), last - first + 1) < self._run:
-            return 0.0
-        ours, theirs = set(passage.tolist()), set(self._hashes[first : last + 1].tolist())
-        common = len(ours & theirs)
-        return common / (len(ours) + len(theirs) - common)
+        pending = np.stack(self._chains(here, run))
+        while (pending := pending[:, pending[1] - pending[0] >= max(similarity * run, 2)]).size:
+            is_similar = self._are_similar(*pending, run, similarity)
+            low, high = pending[:, is_similar]
+            yield np.stack([here[low], here[high - 1] + 1])
+            low, high = pending[:, ~is_similar]
+            places, spans = spelled_out(low, high - 1)
+            widths = np.maximum.reduceat(gaps[places], bounds_of(high - 1 - low)[:-1])
+            widest = np.flatnonzero(gaps[places] == widths[spans])
+            ties = np.bincount(spans[widest])
+            cut = places[widest[bounds_of(ties)[:-1] + ties // 2]] + 1
+            pending = np.hstack([(low, cut), (cut, high)])
+
+    def _are_similar(
+        self, low: np.ndarray, high: np.ndarray, run: int, similarity: float
+    ) -> np.ndarray:
+        """Whether the intervals that span these shared shingles on both sides count and agree."""
+        shared = high - low
+        there, bounds = self._there[spelled_out(low, high)[0]], bounds_of(shared)[:-1]
+        first, last = np.minimum.reduceat(there, bounds), np.maximum.reduceat(there, bounds)
+        start, end = self._here[low], self._here[high - 1] + 1
+        counts = self._positions[last] - self._positions[first] == last - first
+        counts &= np.minimum(end - start, last - first + 1) >= run
+
+        # Lengths give the Jaccard similarity, except that repeated shingles leave it some play.
+        union = (end - start) + (last - first + 1) - shared
+        at_least = (shared - self._shared_repeats[high] + self._shared_repeats[low]) / union
+        union -= self._own_repeats[end] - self._own_repeats[start]
+        union -= self._their_repeats[last + 1] - self._their_repeats[first]
+        is_similar = counts & (shared / union >= similarity)
+        for at in np.flatnonzero(is_similar & (at_least < similarity)).tolist():
+            ours = set(self._ours[start[at] : end[at]].tolist())
+            theirs = set(self._theirs[first[at] : last[at] + 1].tolist())
+            common = len(ours & theirs)
+            is_similar[at] = common / (len(ours) + len(theirs) - common) >= similarity
+        return is_similar
 
 
 def without_words(text: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:

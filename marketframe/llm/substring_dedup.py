@@ -10,19 +10,30 @@ passage. The runs of such crowded windows are therefore also matched by their wh
 then no verbatim passage is missed. Crowded windows that are still not cut after that, although
 earlier documents have most of their shingles, meet all the earlier holders of their min-hash. So a
 looser variant of a passage doesn't hide a closer one.
+
+A family of near copies makes far more pairs than it has members. So no shingles travel with a pair:
+pairs are compared in tiles, to which each document is sent once, and in waves if they are many.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.llm.batches import as_bytes, numpy_lists, sliced
+from marketframe.llm.batches import (
+    SLICE_BYTES,
+    as_bytes,
+    bounds_of,
+    numpy_lists,
+    sliced,
+    text_slices,
+)
 from marketframe.llm.documents import (
     DOCUMENT_KEY,
     boxed,
@@ -32,7 +43,8 @@ from marketframe.llm.documents import (
     variant,
 )
 from marketframe.llm.passages import (
-    Excerpt,
+    SEEN,
+    Comparisons,
     Shingles,
     compact_windows,
     covered,
@@ -40,19 +52,38 @@ from marketframe.llm.passages import (
     may_cut_more,
     positions_in,
     run_hashes,
+    sharing,
+    spelled_out,
     without_words,
 )
 from marketframe.llm.steps import hashed, join_counted, workspace, write_step
 from marketframe.operators.skew import salted_join, spread_for_work
+from marketframe.session import shuffle_partitions
 
 _SOURCE_KEY = ["source_id", "source_variant"]
+_PLACE = [*DOCUMENT_KEY, "start", "end"]
+_WINDOW = ["start", "end", "min_hash", "count"]
 
-# A source's shingles are fetched in blocks of this many, so a long source is never sent whole.
+# Shingles are fetched in blocks of this many, so a long document is never sent whole.
 _BLOCK = 128
 
 # The windows of one min-hash meet in tiles with about this many on each side, one tile at a time.
 _TILE = 1024
 
+# Shingles are looked up in buckets of about this many, however large the corpus is.
+_BUCKET = 1 << 19
+
+# The pairs of a tile ask for about this many blocks, and those compared in step for this many.
+_TILE_BLOCKS = 1 << 14
+_BLOCKS_IN_STEP = 256
+
+# A wave has up to this many collisions for each shared window, so its files grow with the corpus.
+_WAVE_SHARE = 2
+_SMALLEST_WAVE = 1 << 20
+
+# The positions of many rows share one axis, on which the rows start this far apart.
+_APART = 1 << 32
+
 _PASSAGES = "array<struct<start: int, end: int, source_id: long>>"
 _PASSAGE = pa.struct({"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64()})
 _INTEGERS = pa.list_(pa.int32())
@@ -102,11 +133,13 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     with workspace(docs.sparkSession) as keep:
         windows = _shared_windows(texts, rules)
         collisions = _collisions(windows)
-        found = _verified_passages(texts, _interval_join(collisions, rules), windows, rules)
+        found = _verified_passages(texts, _interval_join(collisions, rules), rules, windows)
         further = _further_collisions(texts, windows.where("count > 2"), found, rules)
-        if not further.isEmpty():
-            candidates = _further_candidates(further, collisions, rules)
-            found = found.union(_verified_passages(texts, candidates, windows.limit(0), rules))
+        waves = math.ceil(further.count() / max(_WAVE_SHARE * windows.count(), _SMALLEST_WAVE))
+        for wave in range(waves):
+            is_due = F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave
+            candidates = _further_candidates(further.where(is_due), collisions.where(is_due), rules)
+            found = found.union(_verified_passages(texts, candidates, rules))
         passages = F.flatten(F.collect_set("passages")).alias("passages")
         found = keep(found.groupBy(*DOCUMENT_KEY).agg(passages))
 
@@ -159,36 +192,59 @@ def _collisions(windows: DataFrame) -> DataFrame:
     return joined.withColumn("source_variant", F.col("source.variant"))
 
 
-def _interval_join(collisions: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per pair, the stretches of the later document and the blocks of the source to compare."""
+def _interval_join(
+    collisions: DataFrame, rules: PassageRules, wanted: Column | None = None
+) -> DataFrame:
+    """Per pair, the stretches of the later document and the blocks of both sides to compare.
+
+    `wanted` is an aggregate that picks among the pairs. A document's `family` is its first source.
+    """
 
     def agreed(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The runs in enough windows, with a run's margin in which the passage may go on."""
         starts, ends = covered(starts, ends, rules.agreeing)
-        return covered(np.maximum(starts - rules.run, 0), ends + 2 * rules.run)
+        return covered(starts - np.minimum(starts % _APART, rules.run), ends + 2 * rules.run)
 
     def join(intervals: pa.Array) -> pa.Array:
-        starts, ends, blocks = [], [], []
-        for pair in numpy_lists(intervals):
-            own_starts, own_ends = agreed(pair[0::4], pair[1::4])
-            source_starts, source_ends = agreed(pair[2::4], pair[3::4])
-            starts.append(own_starts)
-            ends.append(own_ends)
-            wanted = positions_in(source_starts // _BLOCK, -(-source_ends // _BLOCK))
-            blocks.append(wanted.astype(np.int32) if len(own_starts) else None)
-        columns = [pa.array(column, _INTEGERS) for column in (starts, ends, blocks)]
-        return pa.StructArray.from_arrays(columns, ["starts", "ends", "blocks"])
-
+        places = _on_one_axis(intervals)
+        own, source = agreed(places[0::4], places[1::4]), agreed(places[2::4], places[3::4])
+        blocks = (positions_in(low // _BLOCK, -(-high // _BLOCK)) for low, high in (own, source))
+        columns = [_by_row(ends, len(intervals)) for ends in own]
+        columns += [_by_row(some, len(intervals), _APART // _BLOCK) for some in blocks]
+        return pa.StructArray.from_arrays(columns, names)
+
+    names = ["starts", "ends", "own_blocks", "blocks"]
     # A pair has at most as many distinct collisions as its later document has windows.
     both = F.flatten(F.collect_set(F.array("start", "end", "source.start", "source.end")))
-    pairs = collisions.groupBy(*DOCUMENT_KEY, *_SOURCE_KEY).agg(both.alias("intervals"))
-    joined = F.arrow_udf(join, "starts array<int>, ends array<int>, blocks array<int>")("intervals")
-    enough = pairs.where(F.size("intervals") >= 4 * rules.agreeing).withColumn("joined", joined)
-    return enough.select(*DOCUMENT_KEY, *_SOURCE_KEY, "joined.*")
+    both = both if wanted is None else F.when(wanted, both)
+    pairs = spread_for_work(collisions, *DOCUMENT_KEY).groupBy(*DOCUMENT_KEY, *_SOURCE_KEY)
+    enough = pairs.agg(both.alias("intervals")).where(F.size("intervals") >= 4 * rules.agreeing)
+    family = F.min("source_id").over(Window.partitionBy(*DOCUMENT_KEY))
+    joined = F.arrow_udf(join, ", ".join(f"{name} array<int>" for name in names))("intervals")
+    enough = enough.withColumn("family", family).withColumn("joined", joined)
+    return enough.select(*DOCUMENT_KEY, *_SOURCE_KEY, "family", "joined.*")
+
+
+def _on_one_axis(lists: pa.Array) -> np.ndarray:
+    """The positions in all rows' lists, each moved to its row's part of the axis."""
+    origins = np.arange(len(lists)) * _APART
+    return lists.flatten().to_numpy() + origins.repeat(lists.value_lengths().fill_null(0))
+
+
+def _by_row(places: np.ndarray, rows: int, apart: int = _APART) -> pa.Array:
+    """Sorted places on that axis as a list of positions for each row again."""
+    bounds = places.searchsorted(np.arange(rows + 1) * apart)
+    return pa.ListArray.from_arrays(bounds, (places % apart).astype(np.int32))
+
+
+def _asked_blocks(pairs: DataFrame, *beside: str) -> DataFrame:
+    """The document and the `block` of everything that the pairs compare, on either side."""
+    ours = pairs.select(*beside, *DOCUMENT_KEY, F.explode("own_blocks").alias("block"))
+    return ours.union(pairs.select(*beside, *_SOURCE_KEY, F.explode("blocks"))).distinct()
 
 
 def _extracts(
-    texts: DataFrame, candidates: DataFrame, windows: DataFrame, rules: PassageRules
+    texts: DataFrame, candidates: DataFrame, windows: DataFrame | None, rules: PassageRules
 ) -> DataFrame:
     """From one pass over the texts: the shingles of wanted blocks, and the crowded runs' hashes."""
 
@@ -211,12 +267,13 @@ def _extracts(
                 }
             )
 
-    wanted = candidates.select(*_SOURCE_KEY, F.explode("blocks")).toDF(*DOCUMENT_KEY, "block")
-    # Unless one of these functions' windows is crowded, they all agree on a verbatim run's source.
-    crowded = windows.where((F.col("count") > 2) & (F.col("function") < rules.agreeing))
-    crowded = crowded.select(*DOCUMENT_KEY, F.array("start", "end").alias("interval"))
-    wishes = wanted.unionByName(crowded, allowMissingColumns=True).groupBy(*DOCUMENT_KEY)
-    wishes = wishes.agg(
+    wishes = _asked_blocks(candidates).withColumn("interval", F.lit(None).cast("array<int>"))
+    if windows is not None:
+        # Unless one of these functions' windows is crowded, they agree on a verbatim run's source.
+        crowded = windows.where((F.col("count") > 2) & (F.col("function") < rules.agreeing))
+        crowded = crowded.select(*DOCUMENT_KEY, F.array("start", "end").alias("interval"))
+        wishes = wishes.unionByName(crowded, allowMissingColumns=True)
+    wishes = wishes.groupBy(*DOCUMENT_KEY).agg(
         F.collect_set("block").alias("blocks"),
         F.flatten(F.collect_set("interval")).alias("crowded"),
     )
@@ -227,25 +284,26 @@ def _extracts(
     return texts.join(hashed(write_step(wishes)), DOCUMENT_KEY).mapInArrow(extract, schema)
 
 
-def _with_excerpts(candidates: DataFrame, extracts: DataFrame) -> DataFrame:
-    """The candidate pairs, each with the `excerpt` of its source that it asked for."""
-    block_key = [*_SOURCE_KEY, "block"]
-    blocks = extracts.select(*DOCUMENT_KEY, F.inline(F.arrays_zip("blocks", "contents")))
-    blocks = write_step(blocks.toDF(*block_key, "content").dropDuplicates(block_key))
-    asked = candidates.select(*DOCUMENT_KEY, *_SOURCE_KEY, F.explode("blocks").alias("block"))
-    excerpt = F.sort_array(F.collect_list(F.struct("block", "content"))).alias("excerpt")
-    pair_key = [*DOCUMENT_KEY, *_SOURCE_KEY]
-    excerpts = salted_join(asked, blocks, block_key, "doc_id").groupBy(*pair_key).agg(excerpt)
-    return candidates.drop("blocks").join(excerpts, pair_key)
+def _verbatim_passages(extracts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Per document and source, the `passages` of crowded runs that the source had first."""
 
+    def join(starts: pa.Array, sources: pa.Array) -> pa.Array:
+        places = _on_one_axis(starts)
+        return _as_passages(*covered(places, places + rules.min_words), sources)
 
-def _verbatim_runs(extracts: DataFrame) -> DataFrame:
-    """Per document and source, where the crowded runs start that the source had first."""
     runs = extracts.select(*DOCUMENT_KEY, F.inline(F.arrays_zip("starts", "runs")))
     runs = runs.toDF(*DOCUMENT_KEY, "start", "run")
     repeated = join_counted(runs, write_step(_held_by_several(runs, "run")), "run", "doc_id")
     later = repeated.where("doc_id > source_id").groupBy(*DOCUMENT_KEY, "source_id")
-    return later.agg(F.collect_set("start").alias("verbatim"))
+    passages = F.arrow_udf(join, _PASSAGES)("starts", "source_id").alias("passages")
+    return later.agg(F.collect_set("start").alias("starts")).select(*DOCUMENT_KEY, passages)
+
+
+def _as_passages(starts: np.ndarray, ends: np.ndarray, sources: pa.Array) -> pa.Array:
+    """Sorted intervals of words on one axis as a list of passages for each row, from its source."""
+    fields = [(places % _APART).astype(np.int32) for places in (starts, ends)]
+    passages = pa.StructArray.from_arrays([*fields, sources.take(starts // _APART)], type=_PASSAGE)
+    return pa.ListArray.from_arrays(_by_row(starts, len(sources)).offsets, passages)
 
 
 def _further_collisions(
@@ -253,9 +311,7 @@ def _further_collisions(
 ) -> DataFrame:
     """Each crowded window in which more could be cut, beside the earlier ones that resemble it."""
     with workspace(crowded.sparkSession) as keep:
-        holders = write_step(_holders(texts, _contested_windows(crowded, found, rules), rules))
-        later = write_step(_with_contents(_hopeful_windows(holders, found, rules), rules))
-        return keep(_meet_in_tiles(later, _with_contents(holders, rules), rules))
+        return keep(_meet_in_tiles(_described_windows(texts, crowded, found, rules), rules))
 
 
 def _contested_windows(crowded: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
@@ -269,172 +325,311 @@ def _contested_windows(crowded: DataFrame, found: DataFrame, rules: PassageRules
     return joined.where("doc_id <= last_id")
 
 
-def _holders(texts: DataFrame, windows: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per document, the `shingles` that lie in its `windows`, and each one's `offset` in them."""
+def _holders(
+    texts: DataFrame, windows: DataFrame, found: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """Per numbered `holder`: its cuts, its windows' `shingles`, and their `marks` in its batch."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             shingles = Shingles.of(batch["text"], rules.shingle_words)
-            places = _places(batch, rules)
-            contents = [shingles[row][own].tobytes() for row, own in enumerate(places)]
-            offsets = list(map(np.searchsorted, places, numpy_lists(batch["start"])))
-            batch = batch.drop_columns("text").append_column("offset", pa.array(offsets))
-            yield batch.append_column("shingles", pa.array(contents, pa.binary()))
-
-    fields = "min_hash", "start", "end"
-    wishes = windows.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct(*fields)).alias("windows"))
-    wishes = wishes.select(*DOCUMENT_KEY, *(f"windows.{name}" for name in fields))
+            contents = [shingles[row][own] for row, own in enumerate(_places(batch, rules))]
+            sizes = list(map(len, contents))
+            marks = sharing(np.concatenate(contents), batch["doc_id"].to_numpy().repeat(sizes))
+            columns = {"shingles": contents, "marks": np.split(marks, bounds_of(sizes)[1:-1])}
+            batch = batch.drop_columns("text")
+            for name, column in columns.items():
+                batch = batch.append_column(name, pa.array([own.tobytes() for own in column]))
+            yield batch
+
+    in_order = F.sort_array(F.collect_set(F.struct(*_WINDOW))).alias("windows")
+    wishes = windows.repartition(*DOCUMENT_KEY).groupBy(*DOCUMENT_KEY).agg(in_order)
+    wishes = wishes.select(*DOCUMENT_KEY, *(f"windows.{name}" for name in _WINDOW))
     schema = (
-        "doc_id long, variant int, min_hash array<long>, start array<int>, end array<int>, "
-        "offset array<long>, shingles binary"
+        "doc_id long, variant int, start array<int>, end array<int>, min_hash array<long>, "
+        "count array<long>, cut_starts array<int>, cut_ends array<int>, "
+        "shingles binary, marks binary"
     )
-    held = texts.join(hashed(wishes), DOCUMENT_KEY).mapInArrow(extract, schema)
-    return held.select(*DOCUMENT_KEY, "shingles", F.arrays_zip(*fields, "offset").alias("windows"))
+    cuts = found.select(*DOCUMENT_KEY, "passages.start", "passages.end")
+    cuts = cuts.toDF(*DOCUMENT_KEY, "cut_starts", "cut_ends")
+    held = texts.join(hashed(wishes), DOCUMENT_KEY).join(hashed(cuts), DOCUMENT_KEY, "left")
+    return held.mapInArrow(extract, schema).withColumn("holder", F.monotonically_increasing_id())
 
 
 def _places(batch: pa.RecordBatch, rules: PassageRules) -> list[np.ndarray]:
     """For each row's windows from `start` to `end`, the positions that their runs cover."""
-    spans = zip(numpy_lists(batch["start"]), numpy_lists(batch["end"]), strict=True)
-    return [positions_in(starts, ends + rules.run - 1) for starts, ends in spans]
+    places = positions_in(_on_one_axis(batch["start"]), _on_one_axis(batch["end"]) + rules.run - 1)
+    return numpy_lists(_by_row(places, len(batch)))
 
 
-def _hopeful_windows(holders: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
-    """The holders with only those `windows` of which earlier ones have enough for a further cut.
+def _marks_across_batches(holders: DataFrame) -> DataFrame:
+    """Per `holder`, the `mark` of each shingle, by its `offset`, that another batch has too.
 
-    This takes linear work, and spares the holders of a common phrase from meeting each other.
+    Only the first holder in a batch sends a shingle, so a common phrase overfills no bucket.
     """
+    buckets = (holders.agg(F.sum(F.length("marks"))).first()[0] or 0) // _BUCKET + 1
 
-    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = _places(batch, rules)
-            owners = np.repeat(np.arange(len(batch)), list(map(len, places)))
-            yield pa.record_batch(
-                {name: batch[name].take(owners) for name in DOCUMENT_KEY}
-                | {
-                    "place": np.concatenate(places).astype(np.int32),
-                    "shingle": np.concatenate(_hashes_of(batch["shingles"])).view(np.int64),
-                }
-            )
+            marks = as_bytes(batch["marks"])
+            bounds = bounds_of(map(len, marks))
+            sent = np.flatnonzero(np.frombuffer(b"".join(marks), np.uint8) != SEEN)
+            hashes = np.frombuffer(b"".join(as_bytes(batch["shingles"])), np.int64)[sent]
+            owners = np.arange(len(batch)).repeat(np.diff(bounds))[sent]
+            columns = {name: batch[name].to_numpy()[owners] for name in ("doc_id", "holder")}
+            columns |= {"offset": (sent - bounds[owners]).astype(np.int32), "shingle": hashes}
+            yield _as_lists("bucket", hashes % buckets, columns)
+
+    def compare(bucket: pa.Table) -> pa.Table:
+        lists = bucket.select(["doc_id", "holder", "offset", "shingle"]).columns
+        ids, owners, offsets, hashes = (own.combine_chunks().flatten().to_numpy() for own in lists)
+        marks = sharing(hashes, ids).view(np.int8)
+        columns = {"offset": offsets[marks > 0], "mark": marks[marks > 0]}
+        return pa.table(_as_lists("holder", owners[marks > 0], columns))
 
-    def choose(
-        starts: pa.Array, ends: pa.Array, seen: pa.Array, cut_starts: pa.Array, cut_ends: pa.Array
-    ) -> pa.Array:
-        chosen = []
-        rows = zip(*map(numpy_lists, (starts, ends, seen, cut_starts, cut_ends)), strict=True)
-        for lows, highs, places, *cuts in rows:
-            is_cut = np.zeros(places[-1] + 1, bool)
-            for start, end in zip(*covered(*cuts), strict=True):
-                is_cut[start : end - rules.shingle_words + 1] = True
-            lows, highs = places.searchsorted(lows), places.searchsorted(highs + rules.run - 1)
-            chosen.append([])
-            for at in np.flatnonzero(highs - lows >= rules.least_shared).tolist():
-                own = places[lows[at] : highs[at]]
-                if may_cut_more(own, is_cut, rules.run, rules.least_shared):
-                    chosen[-1].append(at)
-        return pa.array(chosen, _INTEGERS)
-
-    spans = "windows.start", "windows.end"
-    held = holders.select(*DOCUMENT_KEY, "shingles", *spans)
-    held = held.mapInArrow(spell_out, "doc_id long, variant int, place int, shingle long")
-    shared = join_counted(held, write_step(_held_by_several(held, "shingle")), "shingle", "doc_id")
-    seen = shared.where("doc_id > source_id").groupBy(*DOCUMENT_KEY)
-    seen = seen.agg(F.sort_array(F.collect_set("place")).alias("seen"))
-    joined = holders.join(hashed(seen.where(F.size("seen") >= rules.least_shared)), DOCUMENT_KEY)
-    joined = joined.join(hashed(found), DOCUMENT_KEY, "left")
-    chosen = F.arrow_udf(choose, "array<int>")(*spans, "seen", "passages.start", "passages.end")
-    hopeful = F.transform("chosen", lambda at: F.get("windows", at))
-    return joined.withColumn("chosen", chosen).withColumn("windows", hopeful)
-
-
-def _with_contents(holders: DataFrame, rules: PassageRules) -> DataFrame:
-    """A row for each of the holders' `windows`, with the shingles of its runs as `content`."""
-
-    def filled(window: Column) -> Column:
-        size = window.end - window.start + (rules.run - 1)
-        return window.withField("content", F.substring("shingles", 8 * window.offset + 1, 8 * size))
-
-    return holders.select(*DOCUMENT_KEY, F.inline(F.transform("windows", filled))).drop("offset")
-
-
-def _meet_in_tiles(later: DataFrame, windows: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each `later` window beside the earlier `windows` of its min-hash that share enough of it."""
-
-    def meet(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([(name, "ascending") for name in place])
-        ours, theirs = tile.filter(tile["is_later"]), tile.filter(~tile["is_later"].to_numpy())
-        pairs = []
-        if len(ours) and len(theirs):
-            earlier = theirs["doc_id"].to_numpy().searchsorted(ours["doc_id"].to_numpy())
-            contents = (_hashes_of(side["content"].combine_chunks()) for side in (ours, theirs))
-            pairs = list(distinct_overlaps(*contents, earlier, rules.least_shared))
-        here, there = np.array(pairs, np.int64).reshape(-1, 2).T
-        sides = ours.select(place).take(here).columns + theirs.select(place).take(there).columns
-        return pa.table(sides, [*place, *_SOURCE_KEY, "source_start", "source_end"])
+    schema = (
+        "bucket long, doc_id array<long>, holder array<long>, offset array<int>, "
+        "shingle array<long>"
+    )
+    dealt = holders.select("doc_id", "holder", "shingles", "marks").mapInArrow(deal, schema)
+    schema = "holder long, offset array<int>, mark array<byte>"
+    marked = dealt.groupBy("bucket").applyInArrow(compare, schema).repartition("holder")
+    fields = "offset", "mark"
+    parts = marked.groupBy("holder").agg(F.collect_list(F.struct(*fields)).alias("parts"))
+    return parts.select("holder", *(F.flatten(f"parts.{name}").alias(name) for name in fields))
+
+
+def _as_lists(name: str, keys: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each distinct key, with its values of each column as a list."""
+    order = np.argsort(keys)
+    distinct, sizes = np.unique(keys[order], return_counts=True)
+    bounds = bounds_of(sizes)
+    lists = {each: pa.ListArray.from_arrays(bounds, own[order]) for each, own in columns.items()}
+    return pa.record_batch({name: distinct} | lists)
 
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        side = join_counted(side, sizes, "min_hash", "doc_id")
-        side = side.withColumn(own, F.pmod(F.xxhash64(*place), F.col(own)))
-        return side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
-    place, count = [*DOCUMENT_KEY, "start", "end"], F.count("*")
-    strips = F.ceil(count / _TILE)
-    asked = write_step(later.groupBy("min_hash").agg(count.alias("count"), strips.alias("across")))
-    alike = salted_join(windows, asked, "min_hash", "doc_id").groupBy(*asked.columns, "content")
-    firsts = alike.agg(F.min(F.struct(*place)).alias("first"))
-    firsts = write_step(firsts.select(*asked.columns, "content", "first.*"))
-    sizes = firsts.groupBy("min_hash", "across")
-    sizes = write_step(sizes.agg((count + F.max("count")).alias("count"), strips.alias("down")))
-    ours = dealt(later, "across", "down").withColumn("is_later", F.lit(True))
-    theirs = dealt(firsts.select(later.columns), "down", "across")
-    tiles = ours.unionByName(theirs.withColumn("is_later", F.lit(False)))
-    tile = "min_hash", "across", "down"
+def _described_windows(
+    texts: DataFrame, crowded: DataFrame, found: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """The contested windows of which other documents have enough shingles for a passage.
+
+    `content` is a window's hashes with zeros for those that no other document has. It `asks` for
+    sources if earlier documents have enough of it for a further cut. This takes linear work, and
+    spares the holders of a common phrase from meeting each other.
+    """
+    least = rules.least_shared
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            # Windows overlap, so their contents are many times as large as the shingles.
+            for part in text_slices(whole["shingles"], SLICE_BYTES // 8):
+                yield described(whole[part])
+
+    def described(batch: pa.RecordBatch) -> pa.RecordBatch:
+        spans = np.stack([_on_one_axis(batch["start"]), _on_one_axis(batch["end"]) + rules.run - 1])
+        places = positions_in(*spans)
+        hashes = np.frombuffer(b"".join(as_bytes(batch["shingles"])), np.uint64)
+        marks = np.frombuffer(bytearray().join(as_bytes(batch["marks"])), np.uint8)
+        rows, offsets = np.divmod(_on_one_axis(batch["offset"]), _APART)
+        marks[places.searchsorted(rows * _APART) + offsets] = batch["mark"].flatten()
+        shared, seen = np.flatnonzero(marks), np.flatnonzero(marks == SEEN)
+
+        low, high = places[shared].searchsorted(spans)
+        enough = np.flatnonzero(high - low >= least)
+        blanked = np.where(marks, hashes, 0).tobytes()
+        extents = 8 * np.stack([shared[low[enough]], shared[high[enough] - 1] + 1], axis=1)
+        starts, ends = covered(_on_one_axis(batch["cut_starts"]), _on_one_axis(batch["cut_ends"]))
+        cuts = starts, ends - rules.shingle_words + 1
+        return pa.record_batch(
+            {name: batch[name].take(spans[0, enough] // _APART) for name in DOCUMENT_KEY}
+            | {name: batch[name].flatten().take(enough) for name in _WINDOW}
+            | {
+                "content": pa.array([blanked[a:b] for a, b in extents.tolist()], pa.binary()),
+                "asks": may_cut_more(spans[:, enough], places[seen], cuts, rules.run, least),
+            }
+        )
+
+    schema = (
+        "doc_id long, variant int, start int, end int, min_hash long, count long, "
+        "content binary, asks boolean"
+    )
+    with workspace(texts.sparkSession) as keep:
+        contested = _contested_windows(crowded, found, rules)
+        holders = write_step(_holders(texts, contested, found, rules))
+        marked = holders.join(hashed(write_step(_marks_across_batches(holders))), "holder", "left")
+        return keep(marked.mapInArrow(describe, schema))
+
+
+def _meet_in_tiles(windows: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each window that `asks` beside the earlier ones of its min-hash that share enough of it."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_whole_tiles(batches):
+            tiles, ids, asks, offers = (batch[name].to_numpy(False) for name in roles)
+            contents, here, there, waiting = _hashes_of(batch["content"]), [], [], 0
+            for low, high in pairwise([0, *np.flatnonzero(np.diff(tiles)) + 1, len(tiles)]):
+                ours, theirs = (low + np.flatnonzero(role[low:high]) for role in (asks, offers))
+                if len(ours) and len(theirs):
+                    earlier = ids[theirs].searchsorted(ids[ours])
+                    sides = ([contents[row] for row in side.tolist()] for side in (ours, theirs))
+                    met = list(distinct_overlaps(*sides, earlier, rules.least_shared))
+                    here.append(ours.repeat(list(map(len, met))))
+                    there.append(theirs[np.concatenate(met)])
+                    waiting += len(here[-1])
+                if waiting > _TILE**2 // 16 or (waiting and high == len(tiles)):
+                    sides = (batch.select(_PLACE).take(np.hstack(rows)) for rows in (here, there))
+                    yield pa.record_batch([each for side in sides for each in side.columns], names)
+                    here, there, waiting = [], [], 0
+
+    roles = "tile", "doc_id", "asks", "offers"
+    names = [*_PLACE, *_SOURCE_KEY, "source_start", "source_end"]
+    few = windows.where(F.col("count") <= _TILE).withColumnRenamed("min_hash", "tile")
+    few = few.drop("count").withColumn("offers", F.lit(True))
+    tiles = few.unionByName(_dealt_into_tiles(windows.where(F.col("count") > _TILE)))
     schema = (
         "doc_id long, variant int, start int, end int, "
         "source_id long, source_variant int, source_start int, source_end int"
     )
-    met = spread_for_work(tiles, *tile).groupBy(*tile).applyInArrow(meet, schema)
-    source = F.struct(*(F.col(f"source_{name}").alias(name) for name in place[1:]))
-    return met.select(*place, *_SOURCE_KEY, source.alias("source"))
+    met = spread_for_work(tiles, "tile").sortWithinPartitions("tile", *_PLACE)
+    source = F.struct(*(F.col(f"source_{name}").alias(name) for name in _PLACE[1:]))
+    return met.mapInArrow(meet, schema).select(*_PLACE, *_SOURCE_KEY, source.alias("source"))
+
+
+def _in_whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches that are sorted by `tile`, cut anew so that none ends within a tile."""
+    rest = []
+    for batch in batches:
+        batch = pa.concat_batches([*rest, batch])
+        tiles = batch["tile"].to_numpy()
+        if last := int(tiles.searchsorted(tiles[-1])):
+            yield batch[:last]
+        rest = [batch[last:]]
+    yield from rest
+
+
+def _dealt_into_tiles(windows: DataFrame) -> DataFrame:
+    """Each window that `asks` in one `tile` with the first that `offers` each distinct content."""
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        side = salted_join(side, sizes, "min_hash", "doc_id")
+        side = side.withColumn(own, F.pmod(F.xxhash64(*_PLACE), F.col(own)))
+        return side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    later = windows.where("asks").drop("count")
+    firsts = windows.groupBy("min_hash", "content").agg(F.min(F.struct(*_PLACE)).alias("first"))
+    firsts = write_step(firsts.select("min_hash", "content", "first.*", F.lit(False).alias("asks")))
+    sides = {"across": F.col("asks"), "down": ~F.col("asks")}
+    strips = (F.ceil(F.count_if(side) / _TILE).alias(name) for name, side in sides.items())
+    sizes = later.unionByName(firsts).groupBy("min_hash").agg(*strips)
+    sizes = write_step(sizes.where("across > 0"))
+    tiles = dealt(later, "across", "down").unionByName(dealt(firsts, "down", "across"))
+    tile = F.xxhash64("min_hash", *sides).alias("tile")
+    return tiles.select(tile, *_PLACE, "content", "asks", sides["down"].alias("offers"))
 
 
 def _further_candidates(further: DataFrame, first: DataFrame, rules: PassageRules) -> DataFrame:
     """What to compare for the pairs with `further` collisions, by these and their `first` ones."""
-    pair_key = [*DOCUMENT_KEY, *_SOURCE_KEY]
-    first = first.join(hashed(further.select(pair_key).distinct()), pair_key, "left_semi")
+    both = further.withColumn("is_further", F.lit(True))
+    both = both.union(first.select(*further.columns, F.lit(False)))
     # These pairs are known to share most of a run, so no second function needs to vouch for them.
-    return _interval_join(further.union(first.select(further.columns)), replace(rules, agreeing=1))
+    return _interval_join(both, replace(rules, agreeing=1), F.max("is_further"))
 
 
-def _leads(
-    texts: DataFrame, candidates: DataFrame, windows: DataFrame, rules: PassageRules
+def _verified_passages(
+    texts: DataFrame, candidates: DataFrame, rules: PassageRules, windows: DataFrame | None = None
 ) -> DataFrame:
-    """Per document, its candidates with their excerpts, and the verbatim runs of its `windows`."""
+    """Per document, the `passages` that its candidates, or the runs of its `windows`, bear out."""
     with workspace(texts.sparkSession) as keep:
-        candidates = write_step(candidates)
+        candidates = write_step(candidates).where("size(starts) > 0 and size(blocks) > 0")
         extracts = write_step(_extracts(texts, candidates, windows, rules))
-        runs = write_step(_verbatim_runs(extracts))
-        leads = _with_excerpts(candidates, extracts).unionByName(runs, allowMissingColumns=True)
-        lead = F.struct("source_id", "starts", "ends", "excerpt", "verbatim")
-        return keep(leads.groupBy(*DOCUMENT_KEY).agg(F.collect_list(lead).alias("leads")))
+        found = _compare_in_tiles(candidates, extracts, rules)
+        if windows is not None:
+            found = found.union(write_step(_verbatim_passages(extracts, rules)))
+        passages = F.flatten(F.collect_list("passages")).alias("passages")
+        found = found.groupBy(*DOCUMENT_KEY).agg(passages)
+        return keep(found.withColumn("passages", _by_source(F.col("passages"))))
 
 
-def _verified_passages(
-    texts: DataFrame, candidates: DataFrame, windows: DataFrame, rules: PassageRules
-) -> DataFrame:
-    """The documents whose leads bear out any `passages`, once each."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            shingles = Shingles.of(batch["text"], rules.shingle_words)
-            found = [_passages(shingles[row], own, rules) for row, own in enumerate(batch["leads"])]
-            passages = pa.array(found, pa.list_(_PASSAGE))
-            yield batch.select(DOCUMENT_KEY).append_column("passages", passages)
+def _compare_in_tiles(pairs: DataFrame, extracts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The `passages` of each pair that has any.
 
-    with workspace(texts.sparkSession) as keep:
-        # The leads can be as large as the texts, so both sides must be able to spill.
-        joined = texts.join(_leads(texts, candidates, windows, rules).hint("merge"), DOCUMENT_KEY)
-        found = joined.mapInArrow(verify, f"doc_id long, variant int, passages {_PASSAGES}")
-        return keep(found.where(F.size("passages") > 0).distinct())
+    The pairs of a family form a grid of tiles, by later document and by source, and small tiles
+    share a `team`. A block is sent to a team once, however many of its pairs ask for it.
+    """
+    asked = F.size("own_blocks") + F.size("blocks")
+    families = pairs.groupBy("family").agg(F.count("*").alias("count"), F.sum(asked).alias("asked"))
+    families = write_step(families)
+    teams = (families.agg(F.sum("asked")).first()[0] or 0) // _TILE_BLOCKS
+    teams += 2 * pairs.sparkSession.sparkContext.defaultParallelism
+    side = F.ceil(F.sqrt(F.col("asked") / _TILE_BLOCKS))
+    tile = F.xxhash64("family", *(F.pmod(F.hash(end), side) for end in ("doc_id", "source_id")))
+    pairs = join_counted(pairs, families, "family", "doc_id")
+    pairs = write_step(pairs.withColumn("team", F.pmod(tile, F.lit(teams))).drop(*families.columns))
+
+    block_key = [*DOCUMENT_KEY, "block"]
+    blocks = extracts.select(*DOCUMENT_KEY, F.inline(F.arrays_zip("blocks", "contents")))
+    # A block is asked for once by each team at most, so none is a hot key.
+    wishes = hashed(_asked_blocks(pairs, "team").toDF("for_team", *block_key))
+    sent = blocks.toDF(*block_key, "content").join(wishes, block_key)
+    # Comparing costs far more than moving, so the partitions must not be merged by their size.
+    tasks = min(teams, shuffle_partitions(pairs.sparkSession))
+    sent = sent.repartition(tasks, "for_team").groupBy("for_team")
+    teamed = pairs.repartition(tasks, "team").groupBy("team").cogroup(sent)
+    schema = f"doc_id long, variant int, passages {_PASSAGES}"
+    return teamed.applyInArrow(lambda own, fetched: _compared(own, fetched, rules), schema)
+
+
+def _compared(pairs: pa.Table, blocks: pa.Table, rules: PassageRules) -> pa.Table:
+    """The `passages` of one team's pairs, from the blocks that they asked for."""
+    numbers = {}
+
+    def origins(rows: pa.Table, key: list[str]) -> np.ndarray:
+        keys = zip(*(rows[name].to_numpy().tolist() for name in key), strict=True)
+        return _APART * np.fromiter((numbers.setdefault(own, len(numbers)) for own in keys), int)
+
+    def listed(name: str) -> tuple[np.ndarray, np.ndarray]:
+        return np.divmod(_on_one_axis(pairs[name].combine_chunks()), _APART)
+
+    firsts = origins(blocks, DOCUMENT_KEY) + blocks["block"].to_numpy() * _BLOCK
+    firsts, rows = np.unique(firsts, return_index=True)
+    contents = as_bytes(blocks["content"].take(rows).combine_chunks())
+    hashes = np.frombuffer(b"".join(contents), np.uint64)
+    positions = spelled_out(firsts, firsts + np.fromiter(map(len, contents), int) // 8)[0]
+
+    (our_pairs, starts), (_, ends) = listed("starts"), listed("ends")
+    our_spans = positions.searchsorted(origins(pairs, DOCUMENT_KEY)[our_pairs] + [starts, ends])
+    their_pairs, wanted = listed("blocks")
+    starts = origins(pairs, _SOURCE_KEY)[their_pairs] + wanted * _BLOCK
+    their_spans = positions.searchsorted([starts, starts + _BLOCK])
+
+    found = [np.empty((2, 0), np.int64)]
+    for some in pairwise([*np.unique(their_pairs[::_BLOCKS_IN_STEP]), len(pairs)]):
+        here, there = (slice(*side.searchsorted(some)) for side in (our_pairs, their_pairs))
+        ours, stretches = spelled_out(*our_spans[:, here])
+        theirs, parts = spelled_out(*their_spans[:, there])
+        owners, lenders = our_pairs[here][stretches], their_pairs[there][parts]
+        comparisons = Comparisons(hashes, positions, ours, stretches, owners, theirs, lenders)
+        low, high = comparisons.matches(rules.run, rules.similarity)
+        starts = owners[low] * _APART + positions[ours[low]] % _APART
+        found.append([starts, starts + (high - low) + (rules.shingle_words - 1)])
+    passages = _as_passages(*covered(*np.hstack(found)), pairs["source_id"].combine_chunks())
+    has_any = passages.value_lengths().to_numpy() > 0
+    return pairs.select(DOCUMENT_KEY).append_column("passages", passages).filter(has_any)
+
+
+def _by_source(passages: Column) -> Column:
+    """A document's passages, with those of one source that touch or overlap made one."""
+
+    def join(lists: pa.Array) -> pa.Array:
+        return pa.array(map(_joined_up, _as_tuples(lists)), pa.list_(_PASSAGE))
+
+    return F.arrow_udf(join, _PASSAGES)(passages)
+
+
+def _as_tuples(passages: pa.Array) -> Iterator[list[tuple[int, int, int]]]:
+    fields = [field.to_numpy() for field in passages.flatten().flatten()]
+    for low, high in pairwise(bounds_of(passages.value_lengths().fill_null(0).to_numpy()).tolist()):
+        yield list(zip(*(field[low:high].tolist() for field in fields), strict=True))
 
 
 def _hashes_of(contents: pa.Array) -> list[np.ndarray]:
@@ -445,31 +640,20 @@ def _cut(text: Column, passages: Column) -> Column:
     """A document's passages, joined up by source, and its text without them, if it has any."""
     fields = {"text": pa.binary(), "removed_words": pa.int32(), "passages": pa.list_(_PASSAGE)}
 
-    def cut_one(text: bytes, passages: list[dict] | None) -> tuple:
+    def cut_one(text: bytes, passages: list[tuple[int, int, int]]) -> tuple:
         if not passages:
             return None, 0, []
-        found = _joined_up(tuple(passage.values()) for passage in passages)
+        found = _joined_up(passages)
         starts, ends = covered(*np.array(found).T[:2])
         return without_words(text, starts, ends), int((ends - starts).sum()), found
 
     def cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
-        return pa.array(map(cut_one, as_bytes(texts), passages.to_pylist()), pa.struct(fields))
+        return pa.array(map(cut_one, as_bytes(texts), _as_tuples(passages)), pa.struct(fields))
 
     returns = f"text binary, removed_words int, passages {_PASSAGES}"
     return F.arrow_udf(cut, returns)(text, passages)
 
 
-def _passages(
-    hashes: np.ndarray, leads: pa.ListScalar, rules: PassageRules
-) -> list[tuple[int, int, int]]:
-    """One document's verified passages as first word, end and source, in order."""
-    return _joined_up(
-        (int(start), int(end) + rules.shingle_words - 1, lead["source_id"].as_py())
-        for lead in leads.values
-        for start, end in _verified(hashes, lead, rules)
-    )
-
-
 def _joined_up(passages: Iterable[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """The passages in order, with those of one source that touch or overlap made one."""
     by_source = defaultdict(list)
@@ -480,20 +664,3 @@ def _joined_up(passages: Iterable[tuple[int, int, int]]) -> list[tuple[int, int,
         else:
             own.append((start, end, source_id))
     return sorted(passage for own in by_source.values() for passage in own)
-
-
-def _verified(
-    hashes: np.ndarray, lead: pa.StructScalar, rules: PassageRules
-) -> Iterator[tuple[int, int]]:
-    if lead["verbatim"].is_valid:
-        starts = lead["verbatim"].values.to_numpy()
-        yield from zip(*covered(starts, starts + rules.run), strict=True)
-        return
-    blocks, contents = lead["excerpt"].values.flatten()
-    theirs = np.frombuffer(b"".join(as_bytes(contents)), np.uint64)
-    # Only the last block of a document can be short.
-    positions = (blocks.to_numpy()[:, None] * _BLOCK + np.arange(_BLOCK)).ravel()[: len(theirs)]
-    excerpt = Excerpt(positions, theirs, rules.run)
-    for start, end in zip(lead["starts"].as_py(), lead["ends"].as_py(), strict=True):
-        for low, high in excerpt.matches(hashes[start:end], rules.similarity):
-            yield start + low, start + high

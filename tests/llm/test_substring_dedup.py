@@ -1,14 +1,16 @@
 import random
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from xxhash import xxh3_64_intdigest
 
-from marketframe.llm import substring_dedup
-from marketframe.llm.passages import Shingles, compact_windows, covered, without_words
+from marketframe.llm import steps, substring_dedup
+from marketframe.llm.passages import Comparisons, Shingles, compact_windows, covered, without_words
 from marketframe.llm.substring_dedup import PassageRules, drop_repeated_passages
 from tests.llm.corpus import ODD_ROWS, documents, edited, has_extra_columns, prose, words
 
@@ -130,5 +132,64 @@ def test_the_source_is_found_amid_many_variants(spark, as_on_a_cluster, monkeypa
     assert last.text == "" and (0, 89, 40) in map(tuple, last.passages)
 
 
+def family_of_variants(spark, members: int):
+    original = prose(400, "family")
+    return documents(spark, [(n, edited(original, 6, n)) for n in range(members)])
+
+
+def test_the_files_of_a_family_grow_with_its_members_and_not_its_pairs(spark, monkeypatch):
+    write, sizes = steps._write, []
+
+    def measured(rows, path):
+        written = write(rows, path)
+        if not {"min_hash", "source"} & set(written.columns):
+            sizes.append(pq.read_table(urlparse(path).path).nbytes)
+        return written
+
+    monkeypatch.setattr(steps, "_write", measured)
+    found = drop_repeated_passages(family_of_variants(spark, 150)).collect()
+    pairs = {(row.doc_id, passage.source_id) for row in found for passage in row.passages}
+    assert len(pairs) > 2000
+    # Apart from the tables of windows, none holds the members' shingles more than a few times.
+    assert max(sizes) < 4 * 150 * 400 * 8
+
+
+def test_waves_tiles_and_buckets_change_no_result(spark, monkeypatch):
+    docs, waves, candidates = family_of_variants(spark, 40), [], substring_dedup._further_candidates
+
+    def counted(further, *others):
+        waves.append(further.count())
+        return candidates(further, *others)
+
+    monkeypatch.setattr(substring_dedup, "_further_candidates", counted)
+    expected = sorted(drop_repeated_passages(docs).collect())
+    changes = {"_SMALLEST_WAVE": waves[0] - 1, "_WAVE_SHARE": 0, "_BUCKET": 500}
+    for name, value in (changes | {"_TILE_BLOCKS": 64, "_BLOCKS_IN_STEP": 5}).items():
+        monkeypatch.setattr(substring_dedup, name, value)
+    assert sorted(drop_repeated_passages(docs).collect()) == expected
+    at_once, first, second = waves
+    assert first + second == at_once and min(first, second) > 0
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(*[st.lists(st.integers(1, 9), max_size=30)] * 2), min_size=1, max_size=4))
+def test_pairs_compared_in_step_match_only_their_own_source(pairs):
+    def matches(some):
+        sides = [[pair[side] for pair in some] for side in (0, 1)]
+        digests = [xxh3_64_intdigest(bytes([n])) for side in sides for own in side for n in own]
+        ours, theirs = (np.arange(len(some)).repeat(list(map(len, side))) for side in sides)
+        places, hashes = np.arange(len(digests)), np.array(digests, np.uint64)
+        here, there = np.split(places, [len(ours)])
+        found = Comparisons(hashes, places, here, ours, ours, there, theirs).matches(4, 0.7)
+        return {(ours[a], a - ours.searchsorted(ours[a]), b - a) for a, b in found.T}
+
+    alone = {(n, *match[1:]) for n, pair in enumerate(pairs) for match in matches([pair])}
+    assert matches(pairs) == alone
+    for number, start, length in alone:
+        passage, source = set(pairs[number][0][start : start + length]), pairs[number][1]
+        parts = (set(source[a:b]) for b in range(len(source) + 1) for a in range(b - 3))
+        assert any(len(passage & part) / len(passage | part) >= 0.7 for part in parts)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_passages(documents(spark, [])).collect() == []
