@@ -10,7 +10,7 @@ history, many texts advance in step, and learning happens after each block of by
 signed towards the bit that really follows.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -128,26 +128,45 @@ class Mixer:
     gains: np.ndarray
 
     @classmethod
-    def trained(cls, predictors: Predictors, script: Script) -> "Mixer":
-        """The state after reading some texts one by one, starting from a plain average."""
+    def plain(cls) -> "Mixer":
+        """The state that averages the predictors and refines nothing."""
         weights = np.tile(_SAME_BIT / len(PREDICTORS), (1, 2, 1, 1))
-        gains = np.ones((1, _MAX_LOGIT + 1), np.float32)
-        predictions = predictors.predict(script.windows)
-        for text in range(len(script.sizes)):
-            _code(predictions, script, np.array([text]), weights, gains)
-        return cls(weights, gains)
+        return cls(weights, np.ones((1, _MAX_LOGIT + 1), np.float32))
+
+    @classmethod
+    def trained(cls, predictors: Predictors, script: Script) -> "Mixer":
+        """The state after reading some texts, starting from a plain average."""
+        return cls.plain().taught(predictors, script)
+
+    def taught(self, predictors: Predictors, script: Script) -> "Mixer":
+        """The mean of the states that each text leads to from this one, weighted by length."""
+        if not len(script.sizes):
+            return self
+        shares, weights, gains = script.sizes / script.sizes.sum(), 0, 0
+        for texts, _, adapted in self._read(predictors, script):
+            weights += np.tensordot(shares[None, texts], adapted.weights, 1)
+            gains += shares[None, texts] @ adapted.gains
+        return Mixer(weights, gains)
 
     def bits(self, predictors: Predictors, script: Script) -> np.ndarray:
         """The code length of each text, for which a copy of this state adapts to it alone."""
-        bits, longest_first = np.zeros(len(script.sizes)), np.argsort(-script.sizes)
+        bits = np.zeros(len(script.sizes))
+        for texts, own, _ in self._read(predictors, script):
+            bits[texts] = own
+        return bits
+
+    def _read(
+        self, predictors: Predictors, script: Script
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, "Mixer"]]:
+        """Some texts at a time: their numbers, their bits, and the state that each one leaves."""
+        longest_first = np.argsort(-script.sizes)
         # Unpickled arrays pass on a copy of their dtype, which slows `np.add.at` many times.
-        state = [each.view(np.float32) for each in (self.weights, self.gains)]
+        state = [each.astype(np.float32).view(np.float32) for each in (self.weights, self.gains)]
         predictions = predictors.predict(script.windows)
-        for at in range(0, len(bits), _TEXTS_IN_STEP):
+        for at in range(0, len(longest_first), _TEXTS_IN_STEP):
             texts = longest_first[at : at + _TEXTS_IN_STEP]
             weights, gains = (np.repeat(each, len(texts), axis=0) for each in state)
-            bits[texts] = _code(predictions, script, texts, weights, gains)
-        return bits
+            yield texts, _code(predictions, script, texts, weights, gains), Mixer(weights, gains)
 
 
 def _spelled(text: bytes) -> bytes:

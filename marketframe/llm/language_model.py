@@ -18,12 +18,8 @@ from marketframe.llm.tallies import tally
 from marketframe.operators.skew import salted_join
 
 _LONGEST_COMMON_WORD = 64
-_LONGEST_WARM_UP_TEXT = 8192
 _MAX_DOUBLINGS = 5
 
-# At most one text in this many warms up the mixer, so that a small corpus keeps most of its counts.
-_WARM_UP_SHARE = 8
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -42,13 +38,14 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, warm_up_texts: int = 128, common_words: int = 1 << 18, table_doublings: int = 0
+    docs: DataFrame, mixer_passes: int = 1, common_words: int = 1 << 18, table_doublings: int = 0
 ) -> LanguageModel:
     """Count the contexts and the words of all texts. Repeated rows count each time.
 
-    The mixer learns as it scores. Its starting weights come from reading at most `warm_up_texts`,
-    whose own counts are set aside meanwhile, or it would trust the longest contexts too much. The
-    counts of at most `common_words` are broadcast and the others joined, with the same result.
+    The mixer learns as it scores. It starts from the mean of the states that all texts lead to,
+    weighted by their lengths. Further `mixer_passes` go on from that mean, which helps a corpus of
+    very short texts. The counts of at most `common_words` are broadcast and the others joined, with
+    the same result.
 
     Contexts are hashed into a table of 45 MB. Each of up to five `table_doublings` makes fewer of
     them collide, which pays on a large corpus if every worker has the memory for it.
@@ -63,7 +60,7 @@ def fit_language_model(
     words, distinct = vocabulary.agg(F.sum("count"), F.count("*")).first()
     ends = texts.count()
     return LanguageModel(
-        coder=broadcast(_fit_coder(texts, TABLE_SIZE << table_doublings, warm_up_texts)),
+        coder=broadcast(_fit_coder(texts, TABLE_SIZE << table_doublings, mixer_passes)),
         vocabulary=vocabulary,
         common_words=broadcast(_commonest(short, common_words).toArrow().combine_chunks()),
         texts=ends,
@@ -106,17 +103,44 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _fit_coder(texts: DataFrame, table_size: int, warm_up_texts: int) -> tuple[Predictors, Mixer]:
-    counts = tally(texts, table_size, lambda table, some: Script(as_bytes(some)).count(table))
-    chance = F.xxhash64("text")
-    is_short = F.octet_length("text") <= _LONGEST_WARM_UP_TEXT
-    sample = texts.where(is_short & (chance % _WARM_UP_SHARE == 0)).distinct()
-    sample = sample.orderBy(chance).limit(warm_up_texts).toArrow()
-    script = Script(as_bytes(sample["text"].combine_chunks()))
-    script.count(counts, -1)
-    mixer = Mixer.trained(Predictors(counts), script)
-    script.count(counts)
-    return Predictors(counts), mixer
+def _fit_coder(texts: DataFrame, table_size: int, passes: int) -> tuple[Predictors, Mixer]:
+    """Count each half of the texts, and let the mixer read it by the counts of the other half.
+
+    Reading a text by its own counts, the mixer would trust the longest contexts too much.
+    """
+
+    def count(table: np.ndarray, some: pa.Array) -> None:
+        Script(as_bytes(some)).count(table)
+
+    is_even = F.xxhash64("text") % 2 == 0
+    halves = texts.where(is_even), texts.where(~is_even)
+    counts, mixer = [tally(half, table_size, count) for half in halves], Mixer.plain()
+    for _ in range(passes):
+        sums = sum(_summed_states(halves[own], counts[1 - own], mixer) for own in (0, 1))
+        if size := sums[0]:
+            weights, gains = np.split(sums[1:] / size, [mixer.weights.size])
+            mixer = Mixer(weights.reshape(mixer.weights.shape), gains.reshape(mixer.gains.shape))
+    counts[0] += counts.pop()
+    return Predictors(counts[0]), mixer
+
+
+def _summed_states(texts: DataFrame, counts: np.ndarray, mixer: Mixer) -> np.ndarray:
+    """The texts' total length, then the weights and gains that each leads to, times its length."""
+    predictors = texts.sparkSession.sparkContext.broadcast(Predictors(counts))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, 2 * SLICE_BYTES):
+            script = Script(as_bytes(batch["text"]))
+            state = mixer.taught(predictors.value, script)
+            sums = script.sizes.sum() * np.hstack([1, state.weights.ravel(), state.gains.ravel()])
+            yield pa.record_batch({"place": np.arange(len(sums)), "total": sums})
+
+    sums = np.zeros(1 + mixer.weights.size + mixer.gains.size)
+    parts = texts.mapInArrow(read, "place long, total double")
+    for place, total in parts.groupBy("place").sum("total").collect():
+        sums[place] = total
+    predictors.destroy()
+    return sums
 
 
 def _coded(text: Column, coder: Broadcast) -> Column:

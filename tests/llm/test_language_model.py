@@ -116,6 +116,24 @@ def test_a_larger_table_remembers_a_large_vocabulary_better(spark):
         fit_language_model(docs, table_doublings=6)
 
 
+@pytest.mark.parametrize("count, length", [(6, 3000), (1500, 30)])
+def test_every_text_trains_the_mixer_whatever_its_length(spark, count, length):
+    docs = documents(spark, [(n, sentence(length + n % 7, n)) for n in range(count)])
+    _, mixer = fit_language_model(docs).coder.value
+
+    rows = docs.selectExpr("text", "pmod(xxhash64(text), 2) as half").collect()
+    halves = [Script([row.text.encode() for row in rows if row.half == half]) for half in (0, 1)]
+    states = []
+    for own, other in (halves, halves[::-1]):
+        counts = np.zeros(TABLE_SIZE, np.int32)
+        other.count(counts)
+        states.append(Mixer.trained(Predictors(counts), own))
+    sizes = [half.sizes.sum() for half in halves]
+    assert np.allclose(mixer.weights, np.average([s.weights for s in states], 0, sizes), atol=1e-5)
+    assert np.allclose(mixer.gains, np.average([s.gains for s in states], 0, sizes), atol=1e-5)
+    assert not np.allclose(mixer.gains, 1)
+
+
 def test_a_model_of_an_empty_table_spends_eight_bits_a_byte(spark):
     model = fit_language_model(documents(spark, []))
     (row,) = score_documents(documents(spark, [(1, "two words")]), model).collect()
