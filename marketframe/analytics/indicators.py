@@ -11,6 +11,7 @@ from marketframe.functions.decimals import percent_change, ticks
 from marketframe.functions.series import history, smoothed
 from marketframe.operators.facts import by_date
 from marketframe.operators.keys import first_per_key
+from marketframe.operators.skew import spread_for_memory, tasks_for
 from marketframe.schemas import BAR_KEY
 
 TRADING_DAYS_PER_YEAR = 252
@@ -62,7 +63,7 @@ def trailing_extremes(facts: DataFrame, days: int = 364) -> DataFrame:
         "low_before": F.least(*parts_before(F.min, low)),
     }
     return (
-        facts.repartition("symbol")
+        spread_for_memory(facts, tasks_for(facts), "symbol")
         .withColumns({"block": period_no(day, days), "offset": F.pmod(day, F.lit(days))})
         .withColumns({f"pair_{pairing}": period_no(block + pairing, 2) for pairing in (0, 1)})
         .withColumns(before)

@@ -24,6 +24,9 @@ _NEGLIGIBLE = 1 / 32
 # A group of up to this many rows may be given to one task.
 TASK_ROWS = 2**15
 
+# Rows that a task sorts or groups take many times the room of the files that they came from.
+_FILE_BYTES_PER_TASK = 8 << 20
+
 
 def salted_join(
     rows: DataFrame,
@@ -99,6 +102,25 @@ def spread_for_work(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(count, *key)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks give each a bounded share of what `rows` read, as far as its size is known."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (inputs.apply(at).stats().sizeInBytes() for at in range(inputs.size()))
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    return math.ceil(sum(size for size in sizes if size < unknown) / _FILE_BYTES_PER_TASK)
+
+
+def spread_for_memory(rows: DataFrame, tasks: int, *key: str) -> DataFrame:
+    """Partition rows over at least `tasks`, so that a task's share doesn't grow with the table.
+
+    Adaptive execution only ever merges the session's partitions. It is left to size a small table.
+    """
+    spark = rows.sparkSession
+    if tasks <= min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
+        return rows.repartition(*key)
+    return rows.repartition(max(tasks, shuffle_partitions(spark)), *key)
+
+
 def by_group_size(
     rows: DataFrame,
     group: Sequence[str],

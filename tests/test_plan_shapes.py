@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from marketframe.dashboard.page import build_page
 from marketframe.dataset import Dataset
+from marketframe.operators import skew
 from marketframe.operators.facts import with_metrics
 from marketframe.ready_made import all_queries
-from tests.building import day, frame, history, instrument
+from marketframe.session import shuffle_partitions
+from tests.building import day, frame, history, instrument, write_tables
 from tests.comparing import plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -55,6 +57,17 @@ def test_an_indicator_shuffles_each_table_once(spark, sample_dir, name):
     assert plan_of(all_queries()[name](spark, sample_dir)).count("Exchange") == 2
 
 
+def test_yearly_extremes_take_more_tasks_for_more_prices(spark, tmp_path, monkeypatch):
+    symbols = [f"S{n}" for n in range(100)]
+    prices = [row for symbol in symbols for row in history(symbol, [4, 6, 5])]
+    folder = write_tables(tmp_path, raw_prices=prices, dim_stock=list(map(instrument, symbols)))
+    expected = rows_of(all_queries()["year_high_low"](spark, folder))
+    monkeypatch.setattr(skew, "_FILE_BYTES_PER_TASK", 200, raising=False)
+    found = all_queries()["year_high_low"](spark, folder)
+    assert found.rdd.getNumPartitions() > 2 * shuffle_partitions(spark)
+    assert rows_of(found) == expected
+
+
 @pytest.mark.parametrize("name", ["top_movers", "fetch_with_retry"])
 def test_top_rows_are_chosen_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(all_queries()[name](spark, sample_dir)))
