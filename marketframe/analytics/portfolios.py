@@ -1,5 +1,7 @@
 """What holding symbols would have earned and risked. Prices are taken as stored, without costs."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -7,12 +9,15 @@ from pyspark.sql.types import DecimalType
 from marketframe.functions.decimals import ticks
 from marketframe.operators.facts import by_date, daily_returns
 from marketframe.operators.keys import among
-from marketframe.operators.skew import salted_join
+from marketframe.operators.skew import salted_join, spread_for_memory, tasks_for
 from marketframe.scratch import materialize
 
 # Wide enough for the move between any two stored prices.
 _ANY_RETURN = DecimalType(21, 4)
 
+# A task sums at most about this many returns of members.
+_RETURNS_PER_TASK = 1 << 20
+
 
 def trend_rule_results(facts: DataFrame) -> DataFrame:
     """Per symbol, holding while the close is above `ma_7`, against buying and holding.
@@ -50,19 +55,27 @@ def basket_risks(
     returns are left out.
 
     Returns are summed by basket and day before a basket is gathered, so the calendar bounds what
-    one task sorts, however many members there are.
+    one task sorts, however many members there are. The number of tasks grows with the prices, and
+    with the members times the days.
     """
     listed = materialize(entries.select("file_id", "symbol").dropna().distinct())
     members = salted_join(listed, dimension.select("symbol"), "symbol", "file_id", "left_semi")
     members = materialize(members)
-    returns = daily_returns(prices.where(among(members, "symbol")), _ANY_RETURN)
+    (days,) = prices.agg(F.count_distinct("trade_date")).first()
+    tasks = max(math.ceil(members.count() * days / _RETURNS_PER_TASK), tasks_for(prices))
+    held = spread_for_memory(prices.where(among(members, "symbol")), tasks, "symbol")
+    returns = salted_join(members, daily_returns(held, _ANY_RETURN), "symbol", "file_id")
+    # A basket's members lie in different tasks, so summing before the shuffle would save little.
+    losses = (
+        spread_for_memory(returns, tasks, "file_id", "trade_date")
+        .groupBy("file_id", "trade_date")
+        .agg(((-F.sum("daily_return_pct")).cast("double") / F.count("*")).alias("loss"))
+    )
 
     tail_days = F.ceil(F.col("return_days") / days_per_bad_day).cast("int")
     tail_loss = F.aggregate(F.slice("losses", 1, tail_days), F.lit(0.0), lambda a, b: a + b)
     risks = (
-        salted_join(members, returns, "symbol", "file_id")
-        .groupBy("file_id", "trade_date")
-        .agg(((-F.sum("daily_return_pct")).cast("double") / F.count("*")).alias("loss"))
+        spread_for_memory(losses, tasks, "file_id")
         .groupBy("file_id")
         .agg(
             F.count("*").alias("return_days"),

@@ -1,15 +1,17 @@
 """Backtests and basket risks, worked by hand and by brute force."""
 
 import math
+import re
 import statistics
 
 import pytest
 import yaml
 
+from marketframe.analytics import portfolios
 from marketframe.analytics.portfolios import basket_risks
 from marketframe.analytics.queries import backtest_trend_rule, basket_risk_report
 from tests.building import frame, history, instrument, stored, write_tables
-from tests.comparing import return_matrix, rows_of, select
+from tests.comparing import plan_of, return_matrix, rows_of, select
 
 
 def test_the_trend_rule_trades_at_the_next_open(spark, tmp_path):
@@ -52,6 +54,20 @@ def test_a_basket_averages_the_returns_that_its_members_have(spark, as_on_a_clus
     assert wild == pytest.approx((2, 1, 3, statistics.stdev([9e15, -100, 9e15]), 100, 100))
 
 
+def test_more_members_and_days_are_summed_in_more_tasks(spark, as_on_a_cluster, monkeypatch):
+    tables = (
+        spark.createDataFrame([(n, "A") for n in range(37)], "file_id long, symbol string"),
+        frame(spark, "raw_prices", history("A", [100, 110, 55, 55, 44])),
+        frame(spark, "dim_stock", [instrument("A")]),
+    )
+    expected = rows_of(basket_risks(*tables, least_days=3))
+    monkeypatch.setattr(portfolios, "_RETURNS_PER_TASK", 5, raising=False)
+    risks = basket_risks(*tables, least_days=3)
+    for key in ("symbol#\\w+", "file_id#\\w+, trade_date#\\w+", "file_id#\\w+"):
+        assert re.search(rf"hashpartitioning\({key}, 37\)", plan_of(risks))
+    assert len(expected) == 37 and rows_of(risks) == [pytest.approx(row) for row in expected]
+
+
 def listed_symbols(body: str | None) -> set[str]:
     try:
         entries = [entry for entry in yaml.safe_load(body or "")["stocks"] if type(entry) is dict]
