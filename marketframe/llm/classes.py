@@ -33,25 +33,34 @@ def link_classes(
 
     Every member is first compared with one pivot of its bucket, the least by `pivot_by`. That joins
     a family of near copies in linear time. Afterwards only the members outside a bucket's largest
-    class are compared with the rest of it, so no link that could join two classes is missed.
+    class are compared with the rest of it, so no link that could join two classes is missed. In a
+    large bucket they meet one block first, which takes in those that have many links to the rest.
     """
 
     def links(members: DataFrame, others: DataFrame, wanted: Column) -> DataFrame:
-        met = members.join(_in_every_block(others), ["bucket", "block"])
+        met = members.join(others, ["bucket", "block"])
         pairs = met.where(wanted & may_link(F.col("member"), F.col("other")))
         return verify(_ordered(pairs, "member.node", "other.node").distinct())
 
+    def with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
+        members = members.withColumn("root", F.col("member.node"))
+        return write_step(_to_roots(members, "root", roots))
+
     with workspace(nodes.sparkSession) as keep:
         members = write_step(_members_of_shared_buckets(postings))
         chance = F.xxhash64("bucket", "member.node")
         pivot = F.min_by("member", chance if pivot_by is None else F.struct(pivot_by, chance))
-        pivots = members.groupBy("bucket", "count").agg(pivot.alias("other"))
+        pivots = _in_every_block(members.groupBy("bucket", "count").agg(pivot.alias("other")))
         roots = component_roots(links(members, pivots, F.expr("member.node != other.node")))
 
-        unsettled = members.where("count > 2").withColumn("root", F.col("member.node"))
-        unsettled = write_step(_to_roots(unsettled, "root", roots))
         apart = F.expr("root != other_root and (root = largest or member.node < other.node)")
-        bridges = write_step(links(unsettled, _outsiders(unsettled), apart))
+        if not (large := members.where(_blocks() > 1)).isEmpty():
+            large = with_roots(large, roots)
+            in_first_block = _outsiders(large).drop("count").withColumn("block", F.lit(0))
+            roots = component_roots(roots.unionByName(links(large, in_first_block, apart)))
+
+        unsettled = with_roots(members.where("count > 2"), roots)
+        bridges = write_step(links(unsettled, _in_every_block(_outsiders(unsettled)), apart))
 
         rooted = _to_roots(nodes.withColumn("root", F.col("node")), "root", roots)
         if not bridges.isEmpty():

@@ -36,6 +36,9 @@ STOP_WORDS = """
 # Keeps a bound on the safe side of floating-point rounding.
 _SLACK = 1e-9
 
+# Each signature that several sets have flips one bit in one of a set's 64-bit sketches.
+_SKETCHES = [f"sketch_{number}" for number in range(8)]
+
 
 @dataclass(frozen=True)
 class Chains:
@@ -128,9 +131,17 @@ def length_partition(size: Column, threshold: float) -> Column:
 
 def _classes(signed: DataFrame, threshold: float) -> DataFrame:
     def may_link(one: Column, other: Column) -> Column:
-        """Whether the sets could be alike if all signatures from this one on were shared."""
-        at_best = F.least(one["size"] - one["position"], other["size"] - other["position"])
-        return at_best / (one["size"] + other["size"] - at_best) >= threshold
+        """Whether the sets could be alike, by two bounds on the signatures that they share.
+
+        They share at most those from this one on. And they differ at least in those that no other
+        set has, and in one more for each bit in which their sketches differ.
+        """
+        sizes = one["size"] + other["size"]
+        flipped = sum(F.bit_count(one[name].bitwiseXOR(other[name])) for name in _SKETCHES)
+        differing = one["unshared"] + other["unshared"] + flipped
+        remaining = (side["size"] - side["position"] for side in (one, other))
+        at_best = F.least(*remaining, (sizes - differing) / 2)
+        return at_best / (sizes - at_best) >= threshold
 
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = write_step(pairs)
@@ -159,15 +170,24 @@ def _prefix_postings(sets: DataFrame, threshold: float) -> DataFrame:
     )
     frequencies = write_step(entries.groupBy("signature").count().where("count > 1"))
     from_the_end = Window.partitionBy("node").orderBy(F.desc("count"), "signature")
+    whole = from_the_end.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    described = {
+        "position": F.col("size") - F.row_number().over(from_the_end),
+        "unshared": F.col("size") - F.count("*").over(whole),
+    }
+    bit = F.expr("shiftleft(1L, int(signature & 63))")
+    sketch = F.shiftrightunsigned("signature", 6) % len(_SKETCHES)
+    for number, name in enumerate(_SKETCHES):
+        described[name] = F.bit_xor(F.when(sketch == number, bit).otherwise(0)).over(whole)
     prefixes = (
         join_counted(entries, frequencies, "signature", "node")
-        .withColumn("position", F.col("size") - F.row_number().over(from_the_end))
+        .withColumns(described)
         .where(F.col("position") <= F.col("size") * (1 - threshold + _SLACK))
     )
     home = length_partition(F.col("size"), threshold)
     return prefixes.withColumn("partition", F.explode(F.array(home, home + 1))).select(
         F.xxhash64("signature", "partition").alias("bucket"),
-        F.struct("node", "size", "position").alias("member"),
+        F.struct("node", "size", *described).alias("member"),
     )
 
 

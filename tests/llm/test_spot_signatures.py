@@ -1,8 +1,11 @@
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
 from marketframe.llm import classes
 from marketframe.llm.spot_signatures import Chains, fingerprint_documents, jaccard, spot_signatures
+from marketframe.llm.steps import write_step
 from tests.llm.corpus import (
     ODD_ROWS,
     documents,
@@ -55,6 +58,28 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, threshold):
     assert (named[9002], named[9003], named[None], named[9]) == (9001, 9003, None, 0)
 
 
+def test_a_loose_family_is_not_verified_pair_by_pair(spark, monkeypatch):
+    verified = []
+
+    def counted(rows):
+        written = write_step(rows)
+        if written.columns == ["node", "parent"]:
+            verified.append(written.count())
+        return written
+
+    monkeypatch.setattr("marketframe.llm.spot_signatures.write_step", counted)
+    # Every text has 2 of 31 signatures to itself. Only the two that lack the same ones are linked.
+    gaps = [*combinations(range(30), 2)] * 2
+    rows = [
+        (n, " ".join(f"the w{at} {f'own{n}' if at in gap else 'x'}" for at in range(30)))
+        for n, gap in enumerate(gaps)
+    ]
+    docs = documents(spark, [(n, f"same opening {text}") for n, text in rows])
+    found = fingerprint_documents(docs, threshold=0.85, chains=ONLY_ARTICLES).collect()
+    assert {row.doc_id: row.class_id for row in found} == {n: n % 435 for n in range(870)}
+    assert sum(verified) < 3 * len(rows)
+
+
 def test_other_texts_of_a_row_are_compared_without_python(spark):
     text = prose(300, 1)
     rows = [(1, text, text), (2, text, edited(text, 5, 1)), (3, text, prose(300, 2)), (4, None, "")]
