@@ -73,6 +73,10 @@ _TILE = 1024
 # Shingles are looked up in buckets of about this many, however large the corpus is.
 _BUCKET = 1 << 19
 
+# A holder's number has its row in the low bits, then its batch, and its partition in the rest.
+_ROW_BITS = 24
+_BATCH_BITS = 16
+
 # The pairs of a tile ask for about this many blocks, and those compared in step for this many.
 _TILE_BLOCKS = 1 << 14
 _BLOCKS_IN_STEP = 256
@@ -331,7 +335,7 @@ def _holders(
     """Per numbered `holder`: its cuts, its windows' `shingles`, and their `marks` in its batch."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for number, batch in enumerate(sliced(batches)):
             shingles = Shingles.of(batch["text"], rules.shingle_words)
             contents = [shingles[row][own] for row, own in enumerate(_places(batch, rules))]
             sizes = list(map(len, contents))
@@ -340,7 +344,8 @@ def _holders(
             batch = batch.drop_columns("text")
             for name, column in columns.items():
                 batch = batch.append_column(name, pa.array([own.tobytes() for own in column]))
-            yield batch
+            holders = (number << _ROW_BITS) + np.arange(len(batch))
+            yield batch.append_column("holder", pa.array(holders))
 
     in_order = F.sort_array(F.collect_set(F.struct(*_WINDOW))).alias("windows")
     wishes = windows.repartition(*DOCUMENT_KEY).groupBy(*DOCUMENT_KEY).agg(in_order)
@@ -348,12 +353,13 @@ def _holders(
     schema = (
         "doc_id long, variant int, start array<int>, end array<int>, min_hash array<long>, "
         "count array<long>, cut_starts array<int>, cut_ends array<int>, "
-        "shingles binary, marks binary"
+        "shingles binary, marks binary, holder long"
     )
     cuts = found.select(*DOCUMENT_KEY, "passages.start", "passages.end")
     cuts = cuts.toDF(*DOCUMENT_KEY, "cut_starts", "cut_ends")
     held = texts.join(hashed(wishes), DOCUMENT_KEY).join(hashed(cuts), DOCUMENT_KEY, "left")
-    return held.mapInArrow(extract, schema).withColumn("holder", F.monotonically_increasing_id())
+    partition = F.shiftleft(F.spark_partition_id().cast("long"), _BATCH_BITS + _ROW_BITS)
+    return held.mapInArrow(extract, schema).withColumn("holder", partition + F.col("holder"))
 
 
 def _places(batch: pa.RecordBatch, rules: PassageRules) -> list[np.ndarray]:
@@ -365,7 +371,8 @@ def _places(batch: pa.RecordBatch, rules: PassageRules) -> list[np.ndarray]:
 def _marks_across_batches(holders: DataFrame) -> DataFrame:
     """Per `holder`, the `mark` of each shingle, by its `offset`, that another batch has too.
 
-    Only the first holder in a batch sends a shingle, so a common phrase overfills no bucket.
+    Only the first holder in a batch sends a shingle, so a common phrase overfills no bucket. A
+    holder has shingles in nearly every bucket, so the buckets answer whole batches.
     """
     buckets = (holders.agg(F.sum(F.length("marks"))).first()[0] or 0) // _BUCKET + 1
 
@@ -381,22 +388,29 @@ def _marks_across_batches(holders: DataFrame) -> DataFrame:
             yield _as_lists("bucket", hashes % buckets, columns)
 
     def compare(bucket: pa.Table) -> pa.Table:
-        lists = bucket.select(["doc_id", "holder", "offset", "shingle"]).columns
-        ids, owners, offsets, hashes = (own.combine_chunks().flatten().to_numpy() for own in lists)
+        ids, owners, offsets, hashes = _flattened(bucket, "doc_id", "holder", "offset", "shingle")
         marks = sharing(hashes, ids).view(np.int8)
-        columns = {"offset": offsets[marks > 0], "mark": marks[marks > 0]}
-        return pa.table(_as_lists("holder", owners[marks > 0], columns))
+        shared = np.flatnonzero(marks)
+        columns = {"holder": owners[shared], "offset": offsets[shared], "mark": marks[shared]}
+        return pa.table(_as_lists("batch", owners[shared] >> _ROW_BITS, columns))
+
+    def hand_out(batch: pa.Table) -> pa.Table:
+        owners, offsets, marks = _flattened(batch, "holder", "offset", "mark")
+        return pa.table(_as_lists("holder", owners, {"offset": offsets, "mark": marks}))
 
     schema = (
         "bucket long, doc_id array<long>, holder array<long>, offset array<int>, "
         "shingle array<long>"
     )
     dealt = holders.select("doc_id", "holder", "shingles", "marks").mapInArrow(deal, schema)
+    schema = "batch long, holder array<long>, offset array<int>, mark array<byte>"
+    marked = dealt.groupBy("bucket").applyInArrow(compare, schema)
     schema = "holder long, offset array<int>, mark array<byte>"
-    marked = dealt.groupBy("bucket").applyInArrow(compare, schema).repartition("holder")
-    fields = "offset", "mark"
-    parts = marked.groupBy("holder").agg(F.collect_list(F.struct(*fields)).alias("parts"))
-    return parts.select("holder", *(F.flatten(f"parts.{name}").alias(name) for name in fields))
+    return marked.groupBy("batch").applyInArrow(hand_out, schema)
+
+
+def _flattened(rows: pa.Table, *names: str) -> list[np.ndarray]:
+    return [rows[name].combine_chunks().flatten().to_numpy() for name in names]
 
 
 def _as_lists(name: str, keys: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import GroupedData
 from xxhash import xxh3_64_intdigest
 
 from marketframe.llm import steps, substring_dedup
@@ -154,6 +155,28 @@ def test_the_files_of_a_family_grow_with_its_members_and_not_its_pairs(spark, mo
     assert max(sizes) < 4 * 150 * 400 * 8
 
 
+def test_buckets_answer_batches_and_not_each_of_their_holders(spark, monkeypatch):
+    apply, counts = GroupedData.applyInArrow, []
+
+    def counted(*arguments):
+        result = apply(*arguments)
+        counts.append(result.count())
+        return result
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counted)
+    monkeypatch.setattr(substring_dedup, "_BUCKET", 500)
+    shingles = Shingles.of(pa.array([prose(404, n) for n in range(20)]), 5)
+    rows = [(n, (n // 20 << 40) + n, shingles[n % 20].tobytes(), bytes(400)) for n in range(40)]
+    holders = spark.createDataFrame(rows, "doc_id long, holder long, shingles binary, marks binary")
+
+    found = sorted(substring_dedup._marks_across_batches(holders).collect())
+
+    marks = [sorted(zip(row.offset, row.mark, strict=True)) for row in found]
+    assert marks == [list(enumerate([1 + n // 20] * 400)) for n in range(40)]
+    # Each of 33 buckets answers two batches.
+    assert max(counts) == 33 * 2
+
+
 def test_waves_tiles_and_buckets_change_no_result(spark, monkeypatch):
     docs, waves, candidates = family_of_variants(spark, 40), [], substring_dedup._further_candidates
 
