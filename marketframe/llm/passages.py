@@ -111,6 +111,24 @@ def run_hashes(hashes: np.ndarray, run: int) -> np.ndarray:
     return sums[run:] - sums[: max(len(sums) - run, 0)]
 
 
+def scattered(numbers: np.ndarray) -> np.ndarray:
+    """A hash of each 64-bit number that is never negative, for dealing them out evenly."""
+    mixed = numbers.view(np.uint64) * _ODD
+    return ((mixed ^ mixed >> np.uint64(29)) * _ODD >> np.uint64(16)).view(np.int64)
+
+
+def first_places(hashes: np.ndarray) -> np.ndarray:
+    """Where each hash first occurs, without a sort: by its high bits, and again if those clash."""
+    bits, hashes = len(hashes).bit_length(), hashes.view(np.uint64) * _ODD
+    slots = (hashes >> np.uint64(64 - bits)).view(np.int64)
+    earliest = np.full(1 << bits, len(hashes))
+    np.minimum.at(earliest, slots, np.arange(len(hashes)))
+    firsts = earliest[slots]
+    if len(clashes := np.flatnonzero(hashes[firsts] != hashes)):
+        firsts[clashes] = clashes[first_places(hashes[clashes])]
+    return firsts
+
+
 def may_cut_more(
     windows: np.ndarray, seen: np.ndarray, cuts: tuple[np.ndarray, np.ndarray], run: int, least: int
 ) -> np.ndarray:
@@ -127,14 +145,13 @@ def may_cut_more(
 
 def sharing(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For each shingle: `SEEN` if a smaller id has it too, 1 if only larger ones do, or 0."""
-    marks = np.zeros(len(hashes), np.uint8)
-    if len(hashes):
-        order = np.argsort(hashes)
-        hashes, ids = hashes[order], ids[order]
-        starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-        first, last = np.minimum.reduceat(ids, starts), np.maximum.reduceat(ids, starts)
-        sizes = np.diff(starts, append=len(ids))
-        marks[order] = np.where(ids > first.repeat(sizes), SEEN, (first < last).repeat(sizes))
+    firsts, least = first_places(hashes), ids.copy()
+    others = np.flatnonzero(ids != ids[firsts])
+    np.minimum.at(least, firsts[others], ids[others])
+    is_shared = np.zeros(len(hashes), np.uint8)
+    is_shared[firsts[others]] = 1
+    marks = is_shared[firsts]
+    marks[ids > least[firsts]] = SEEN
     return marks
 
 
@@ -191,23 +208,48 @@ class Comparisons:
         self._ours = hashes[ours] + our_pairs.view(np.uint64) * _ODD
         self._theirs = hashes[theirs] + their_pairs.view(np.uint64) * _ODD
         self._stretches, self._positions = stretches, positions[theirs]
-        both = pa.array(np.concatenate([self._theirs, self._ours]))
-        codes = both.dictionary_encode().indices.to_numpy()
-        is_new = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-        firsts = np.flatnonzero(is_new)[codes[len(theirs) :]]
+        firsts = first_places(np.concatenate([self._theirs, self._ours]))
+        is_repeat, firsts = firsts < np.arange(len(firsts)), firsts[len(theirs) :]
         self._here = np.flatnonzero(firsts < len(theirs))
         self._there = firsts[self._here]
-        self._their_repeats = bounds_of(~is_new[: len(theirs)])
-        self._own_repeats = bounds_of(~is_new[len(theirs) :] & (firsts >= len(theirs)))
-        self._shared_repeats = bounds_of(np.bincount(self._there)[self._there] > 1)
+        self._their_repeats = np.flatnonzero(is_repeat[: len(theirs)])
+        self._own_repeats = np.flatnonzero(is_repeat[len(theirs) :] & (firsts >= len(theirs)))
+        self._shared_repeats = np.flatnonzero(np.bincount(self._there)[self._there] > 1)
 
     def matches(self, run: int, similarity: float) -> np.ndarray:
         """Starts and ends among ours of what is a run long and this similar to a part of theirs."""
-        return np.hstack([self._verbatim(run), *self._similar(run, similarity)])
-
-    def _verbatim(self, run: int) -> np.ndarray:
-        ours, theirs = (pa.array(run_hashes(side, run)) for side in (self._ours, self._theirs))
-        starts = np.flatnonzero(pc.is_in(ours, theirs).to_numpy(zero_copy_only=False))
+        pieces = self._pieces()
+        return np.hstack([self._verbatim(pieces, run), *self._similar(pieces, run, similarity)])
+
+    def _gaps(self, after: np.ndarray) -> np.ndarray:
+        """The larger of both sides' distances from each of these shared shingles to the next."""
+        ours = self._here[after + 1] - self._here[after]
+        theirs = self._positions[self._there[after + 1]] - self._positions[self._there[after]]
+        return np.maximum(ours, np.abs(theirs))
+
+    def _pieces(self) -> np.ndarray:
+        """Bounds that group the shared shingles which follow each other on both sides.
+
+        Such a piece either is a match or is too short for one, so it is never worth parting. Where
+        repeats put pieces side by side without a gap, each of their shingles is a piece.
+        """
+        is_apart = (np.diff(self._here) != 1) | (np.diff(self._there) != 1)
+        is_apart |= np.diff(self._positions[self._there]) != 1
+        is_apart |= np.diff(self._stretches[self._here]) != 0
+        bounds = np.flatnonzero(np.concatenate([[True], is_apart, [len(self._here) > 0]]))
+        close = np.flatnonzero(self._gaps(bounds[1:-1] - 1) == 1)
+        return np.union1d(bounds, spelled_out(bounds[close], bounds[close + 2])[0])
+
+    def _verbatim(self, pieces: np.ndarray, run: int) -> np.ndarray:
+        lasts = self._here[run - 1 :]
+        whole = np.flatnonzero(lasts - self._here[: len(lasts)] < run)
+        starts = self._here[whole]
+        is_verbatim = whole + run <= pieces[1:].repeat(np.diff(pieces))[whole]
+        if not is_verbatim.all():
+            ours = pa.array(run_hashes(self._ours, run)[starts[~is_verbatim]])
+            theirs = pa.array(run_hashes(self._theirs, run))
+            is_verbatim[~is_verbatim] = pc.is_in(ours, theirs.filter(pc.is_in(theirs, ours)))
+        starts = starts[is_verbatim]
         starts = starts[self._stretches[starts] == self._stretches[starts + run - 1]]
         low, high = self._chains(starts, run)
         return np.stack([starts[low], starts[high - 1] + run])
@@ -218,17 +260,19 @@ class Comparisons:
         edges = np.flatnonzero(np.concatenate([[True], is_apart, [len(places) > 0]]))
         return edges[:-1], edges[1:]
 
-    def _similar(self, run: int, similarity: float) -> Iterator[np.ndarray]:
-        """Try the whole span of shared shingles, and part failures at the widest gap."""
-        here = self._here
-        gaps = np.maximum(np.diff(here), np.abs(np.diff(self._positions[self._there])))
-        # Text of a document's own is never bridged once it is as long as a passage itself.
-        pending = np.stack(self._chains(here, run))
-        while (pending := pending[:, pending[1] - pending[0] >= max(similarity * run, 2)]).size:
-            is_similar = self._are_similar(*pending, run, similarity)
-            low, high = pending[:, is_similar]
+    def _similar(self, pieces: np.ndarray, run: int, similarity: float) -> Iterator[np.ndarray]:
+        """Try the whole span of shared pieces, and part failures at the widest gap."""
+        here, gaps = self._here, self._gaps(pieces[1:-1] - 1)
+        firsts, lasts = self._there[pieces[:-1]], self._there[pieces[1:] - 1]
+        pending, least = pieces.searchsorted(self._chains(here, run)), max(similarity * run, 2)
+        while (pending := pending[:, pieces[pending[1]] - pieces[pending[0]] >= least]).size:
+            inside, bounds = spelled_out(*pending)[0], bounds_of(pending[1] - pending[0])[:-1]
+            first = np.minimum.reduceat(firsts[inside], bounds)
+            last = np.maximum.reduceat(lasts[inside], bounds)
+            is_similar = self._are_similar(*pieces[pending], first, last, run, similarity)
+            low, high = pieces[pending[:, is_similar]]
             yield np.stack([here[low], here[high - 1] + 1])
-            low, high = pending[:, ~is_similar]
+            low, high = pending[:, ~is_similar & (pending[1] - pending[0] > 1)]
             places, spans = spelled_out(low, high - 1)
             widths = np.maximum.reduceat(gaps[places], bounds_of(high - 1 - low)[:-1])
             widest = np.flatnonzero(gaps[places] == widths[spans])
@@ -237,21 +281,25 @@ class Comparisons:
             pending = np.hstack([(low, cut), (cut, high)])
 
     def _are_similar(
-        self, low: np.ndarray, high: np.ndarray, run: int, similarity: float
+        self,
+        low: np.ndarray,
+        high: np.ndarray,
+        first: np.ndarray,
+        last: np.ndarray,
+        run: int,
+        similarity: float,
     ) -> np.ndarray:
-        """Whether the intervals that span these shared shingles on both sides count and agree."""
+        """Whether our spans of these shingles and theirs, `first` to `last`, count and agree."""
         shared = high - low
-        there, bounds = self._there[spelled_out(low, high)[0]], bounds_of(shared)[:-1]
-        first, last = np.minimum.reduceat(there, bounds), np.maximum.reduceat(there, bounds)
         start, end = self._here[low], self._here[high - 1] + 1
         counts = self._positions[last] - self._positions[first] == last - first
         counts &= np.minimum(end - start, last - first + 1) >= run
 
         # Lengths give the Jaccard similarity, except that repeated shingles leave it some play.
         union = (end - start) + (last - first + 1) - shared
-        at_least = (shared - self._shared_repeats[high] + self._shared_repeats[low]) / union
-        union -= self._own_repeats[end] - self._own_repeats[start]
-        union -= self._their_repeats[last + 1] - self._their_repeats[first]
+        at_least = (shared - _count_between(self._shared_repeats, low, high)) / union
+        union -= _count_between(self._own_repeats, start, end)
+        union -= _count_between(self._their_repeats, first, last + 1)
         is_similar = counts & (shared / union >= similarity)
         for at in np.flatnonzero(is_similar & (at_least < similarity)).tolist():
             ours = set(self._ours[start[at] : end[at]].tolist())
@@ -276,6 +324,10 @@ def without_words(text: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
     return b"".join([*pieces, text[resume:]])
 
 
+def _count_between(ordered: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return ordered.searchsorted(ends) - ordered.searchsorted(starts)
+
+
 def _found(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the wanted values occur in a sorted array, and where they first do."""
     at = np.searchsorted(ordered, wanted)

@@ -11,8 +11,10 @@ then no verbatim passage is missed. Crowded windows that are still not cut after
 earlier documents have most of their shingles, meet all the earlier holders of their min-hash. So a
 looser variant of a passage doesn't hide a closer one.
 
-A family of near copies makes far more pairs than it has members. So no shingles travel with a pair:
-pairs are compared in tiles, to which each document is sent once, and in waves if they are many.
+A family of near copies makes far more pairs than it has members, and any of them may cut further
+words. So a pair gets neither a row nor shingles of its own: pairs travel in lists and are
+compared in tiles, to which each document is sent once, and in waves if they are many. The lists
+and the arithmetic still grow with the number of pairs.
 """
 
 import math
@@ -52,6 +54,7 @@ from marketframe.llm.passages import (
     may_cut_more,
     positions_in,
     run_hashes,
+    scattered,
     sharing,
     spelled_out,
     without_words,
@@ -61,6 +64,7 @@ from marketframe.operators.skew import salted_join, spread_for_work
 from marketframe.session import shuffle_partitions
 
 _SOURCE_KEY = ["source_id", "source_variant"]
+_BLOCK_KEY = [*DOCUMENT_KEY, "block"]
 _PLACE = [*DOCUMENT_KEY, "start", "end"]
 _WINDOW = ["start", "end", "min_hash", "count"]
 
@@ -83,7 +87,12 @@ _BLOCKS_IN_STEP = 256
 
 # A wave has up to this many collisions for each shared window, so its files grow with the corpus.
 _WAVE_SHARE = 2
-_SMALLEST_WAVE = 1 << 20
+
+# It takes this many asking windows, each with up to a tile's sources, to make a further wave.
+_SMALLEST_WAVE = 1 << 14
+
+# About this many collisions are turned into pairs at a time.
+_COLLISIONS_IN_STEP = 1 << 17
 
 # The positions of many rows share one axis, on which the rows start this far apart.
 _APART = 1 << 32
@@ -91,6 +100,10 @@ _APART = 1 << 32
 _PASSAGES = "array<struct<start: int, end: int, source_id: long>>"
 _PASSAGE = pa.struct({"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64()})
 _INTEGERS = pa.list_(pa.int32())
+_PAIRS = (
+    "array<struct<doc_id: long, variant: int, source_id: long, source_variant: int, "
+    "starts: array<int>, ends: array<int>, own_blocks: array<int>, blocks: array<int>>>"
+)
 
 
 @dataclass(frozen=True)
@@ -136,10 +149,10 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     texts = identified_texts(docs)
     with workspace(docs.sparkSession) as keep:
         windows = _shared_windows(texts, rules)
-        collisions = _collisions(windows)
+        collisions = write_step(_collisions(windows))
         found = _verified_passages(texts, _interval_join(collisions, rules), rules, windows)
         further = _further_collisions(texts, windows.where("count > 2"), found, rules)
-        waves = math.ceil(further.count() / max(_WAVE_SHARE * windows.count(), _SMALLEST_WAVE))
+        waves = _number_of_waves(further, windows)
         for wave in range(waves):
             is_due = F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave
             candidates = _further_candidates(further.where(is_due), collisions.where(is_due), rules)
@@ -188,45 +201,81 @@ def _held_by_several(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _collisions(windows: DataFrame) -> DataFrame:
-    """Each later window beside the first one with its min-hash."""
-    first = F.min(F.struct("variant", "start", "end")).alias("source")
+    """Each later window, with the first one that has its min-hash as its only `source`."""
+    first = F.min(F.struct(*_PLACE)).alias("source")
     firsts = write_step(windows.where("doc_id = source_id").groupBy("min_hash", "count").agg(first))
     later = windows.where("doc_id > source_id").drop("count")
     joined = join_counted(later, firsts, "min_hash", "doc_id")
-    return joined.withColumn("source_variant", F.col("source.variant"))
+    return joined.select(*_PLACE, F.array("source").alias("source"))
 
 
 def _interval_join(
-    collisions: DataFrame, rules: PassageRules, wanted: Column | None = None
+    collisions: DataFrame, rules: PassageRules, supporting: DataFrame | None = None
 ) -> DataFrame:
-    """Per pair, the stretches of the later document and the blocks of both sides to compare.
+    """Lists of the `pairs` that collide, by `family`, which is the later document's first source.
 
-    `wanted` is an aggregate that picks among the pairs. A document's `family` is its first source.
+    `asked` counts their blocks. The `supporting` collisions widen pairs, but make none.
     """
 
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_whole_groups(batches, "doc_id"):
+            sources, windows = batch["source"].flatten(), batch.drop_columns("source")
+            rows = np.arange(len(batch), dtype=np.int32).repeat(batch["source"].value_lengths())
+            steps = len(rows) // _COLLISIONS_IN_STEP + 1
+            ours, theirs = batch["doc_id"].to_numpy()[rows], sources.field("doc_id").to_numpy()
+            ids, starts = np.unique(ours, return_index=True)
+            families, turns = np.minimum.reduceat(theirs, starts), scattered(theirs) % steps
+            for due in (np.flatnonzero(turns == turn) for turn in np.unique(turns)):
+                if len(pairs := _paired(windows.take(rows[due]), sources.take(due), rules)):
+                    yield by_family(pairs, families[ids.searchsorted(pairs.field("doc_id"))])
+
+    def by_family(pairs: pa.StructArray, families: np.ndarray) -> pa.RecordBatch:
+        asked = np.add(*(pairs.field(name).value_lengths() for name in ("own_blocks", "blocks")))
+        asked = np.bincount(np.unique(families, return_inverse=True)[1], asked).astype(np.int64)
+        lists = _as_lists("family", families, {"pairs": pairs})
+        return lists.append_column("asked", pa.array(asked))
+
+    both = collisions.withColumn("makes_pair", F.lit(True))
+    if supporting is not None:
+        both = both.unionByName(supporting.withColumn("makes_pair", F.lit(False)))
+    in_order = spread_for_work(both, *DOCUMENT_KEY).sortWithinPartitions("doc_id")
+    return in_order.mapInArrow(join, f"family long, pairs {_PAIRS}, asked long")
+
+
+def _paired(windows: pa.RecordBatch, sources: pa.StructArray, rules: PassageRules) -> pa.Array:
+    """Per pair in order, the stretches of the later document and the blocks of both to compare."""
+
     def agreed(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The runs in enough windows, with a run's margin in which the passage may go on."""
         starts, ends = covered(starts, ends, rules.agreeing)
         return covered(starts - np.minimum(starts % _APART, rules.run), ends + 2 * rules.run)
 
-    def join(intervals: pa.Array) -> pa.Array:
-        places = _on_one_axis(intervals)
-        own, source = agreed(places[0::4], places[1::4]), agreed(places[2::4], places[3::4])
-        blocks = (positions_in(low // _BLOCK, -(-high // _BLOCK)) for low, high in (own, source))
-        columns = [_by_row(ends, len(intervals)) for ends in own]
-        columns += [_by_row(some, len(intervals), _APART // _BLOCK) for some in blocks]
-        return pa.StructArray.from_arrays(columns, names)
-
-    names = ["starts", "ends", "own_blocks", "blocks"]
-    # A pair has at most as many distinct collisions as its later document has windows.
-    both = F.flatten(F.collect_set(F.array("start", "end", "source.start", "source.end")))
-    both = both if wanted is None else F.when(wanted, both)
-    pairs = spread_for_work(collisions, *DOCUMENT_KEY).groupBy(*DOCUMENT_KEY, *_SOURCE_KEY)
-    enough = pairs.agg(both.alias("intervals")).where(F.size("intervals") >= 4 * rules.agreeing)
-    family = F.min("source_id").over(Window.partitionBy(*DOCUMENT_KEY))
-    joined = F.arrow_udf(join, ", ".join(f"{name} array<int>" for name in names))("intervals")
-    enough = enough.withColumn("family", family).withColumn("joined", joined)
-    return enough.select(*DOCUMENT_KEY, *_SOURCE_KEY, "family", "joined.*")
+    ours, theirs = windows.select(_PLACE).columns, sources.flatten()
+    keys = [own.to_numpy() for own in ours[:2] + theirs[:2]]
+    spans = [own.to_numpy() for own in ours[2:] + theirs[2:]]
+    firsts, pairs = _numbered(*keys)
+    distinct = _numbered(pairs, *spans)[0] if rules.agreeing > 1 else slice(None)
+    places = [pairs[distinct] * _APART + own[distinct] for own in spans]
+    own, source = agreed(*places[:2]), agreed(*places[2:])
+    blocks = (positions_in(low // _BLOCK, -(-high // _BLOCK)) for low, high in (own, source))
+    lists = [_by_row(ends, len(firsts)) for ends in own]
+    lists += [_by_row(some, len(firsts), _APART // _BLOCK) for some in blocks]
+
+    is_kept = np.bincount(pairs, windows["makes_pair"].to_numpy(False)) > 0
+    is_kept &= np.all([some.value_lengths().to_numpy() for some in lists], axis=0)
+    names = [*DOCUMENT_KEY, *_SOURCE_KEY, "starts", "ends", "own_blocks", "blocks"]
+    return pa.StructArray.from_arrays([key[firsts] for key in keys] + lists, names).filter(is_kept)
+
+
+def _numbered(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each distinct combination of values, in their order, and every row's number."""
+    order = np.lexsort(columns[::-1])
+    is_new = np.arange(len(order)) == 0
+    for values in (column[order] for column in columns):
+        is_new[1:] |= values[1:] != values[:-1]
+    numbers = np.empty_like(order)
+    numbers[order] = np.cumsum(is_new) - 1
+    return order[is_new], numbers
 
 
 def _on_one_axis(lists: pa.Array) -> np.ndarray:
@@ -241,14 +290,46 @@ def _by_row(places: np.ndarray, rows: int, apart: int = _APART) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, (places % apart).astype(np.int32))
 
 
-def _asked_blocks(pairs: DataFrame, *beside: str) -> DataFrame:
-    """The document and the `block` of everything that the pairs compare, on either side."""
-    ours = pairs.select(*beside, *DOCUMENT_KEY, F.explode("own_blocks").alias("block"))
-    return ours.union(pairs.select(*beside, *_SOURCE_KEY, F.explode("blocks"))).distinct()
+def _teams(candidates: DataFrame) -> DataFrame:
+    """Per `team`, its `pairs` and the blocks that are `wanted` for them, on either side.
+
+    The pairs of a family form a grid of tiles, by later document and by source, and small tiles
+    share a team. It wants a block once, however many of its pairs ask for it.
+    """
+    families = candidates.groupBy("family")
+    families = write_step(families.agg(F.count("*").alias("count"), F.sum("asked").alias("asked")))
+    teams = (families.agg(F.sum("asked")).first()[0] or 0) // _TILE_BLOCKS
+    teams += 2 * candidates.sparkSession.sparkContext.defaultParallelism
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs, sizes = batch["pairs"].flatten(), batch["pairs"].value_lengths()
+            tiles, sides = (batch[name].to_numpy().repeat(sizes) for name in ("family", "side"))
+            for end in ("doc_id", "source_id"):
+                tiles = scattered(tiles) + scattered(pairs.field(end).to_numpy()) % sides
+            yield _as_lists("team", scattered(tiles) % teams, {"pairs": pairs})
+
+    def gather(parts: pa.Table) -> pa.Table:
+        pairs, sides = parts["pairs"].combine_chunks().flatten(), []
+        for key, name in ((DOCUMENT_KEY, "own_blocks"), (_SOURCE_KEY, "blocks")):
+            rows, blocks = np.divmod(_on_one_axis(pairs.field(name)), _APART)
+            sides.append([*(pairs.field(own).to_numpy()[rows] for own in key), blocks])
+        ids, variants, blocks = map(np.concatenate, zip(*sides, strict=True))
+        wanted = pa.StructArray.from_arrays([ids, variants, blocks.astype(np.int32)], _BLOCK_KEY)
+        lists = {"pairs": pairs, "wanted": wanted.take(_numbered(ids, variants, blocks)[0])}
+        lists = {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in lists.items()}
+        return pa.table({"team": parts["team"][:1]} | lists)
+
+    sized = join_counted(candidates.drop("asked"), families, "family", "pairs.doc_id")
+    sized = sized.withColumn("side", F.ceil(F.sqrt(F.col("asked") / _TILE_BLOCKS)))
+    schema = f"team long, pairs {_PAIRS}"
+    dealt = spread_for_work(sized.mapInArrow(deal, schema), "team")
+    schema += ", wanted array<struct<doc_id: long, variant: int, block: int>>"
+    return dealt.groupBy("team").applyInArrow(gather, schema)
 
 
 def _extracts(
-    texts: DataFrame, candidates: DataFrame, windows: DataFrame | None, rules: PassageRules
+    texts: DataFrame, teams: DataFrame, windows: DataFrame | None, rules: PassageRules
 ) -> DataFrame:
     """From one pass over the texts: the shingles of wanted blocks, and the crowded runs' hashes."""
 
@@ -271,7 +352,7 @@ def _extracts(
                 }
             )
 
-    wishes = _asked_blocks(candidates).withColumn("interval", F.lit(None).cast("array<int>"))
+    wishes = teams.select(F.inline("wanted")).withColumn("interval", F.lit(None).cast("array<int>"))
     if windows is not None:
         # Unless one of these functions' windows is crowded, they agree on a verbatim run's source.
         crowded = windows.where((F.col("count") > 2) & (F.col("function") < rules.agreeing))
@@ -413,13 +494,15 @@ def _flattened(rows: pa.Table, *names: str) -> list[np.ndarray]:
     return [rows[name].combine_chunks().flatten().to_numpy() for name in names]
 
 
-def _as_lists(name: str, keys: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+def _as_lists(
+    name: str, keys: np.ndarray, columns: dict[str, np.ndarray | pa.Array]
+) -> pa.RecordBatch:
     """One row for each distinct key, with its values of each column as a list."""
     order = np.argsort(keys)
     distinct, sizes = np.unique(keys[order], return_counts=True)
     bounds = bounds_of(sizes)
-    lists = {each: pa.ListArray.from_arrays(bounds, own[order]) for each, own in columns.items()}
-    return pa.record_batch({name: distinct} | lists)
+    lists = [pa.ListArray.from_arrays(bounds, own.take(order)) for own in columns.values()]
+    return pa.record_batch([distinct, *lists], [name, *columns])
 
 
 def _described_windows(
@@ -475,10 +558,10 @@ def _described_windows(
 
 
 def _meet_in_tiles(windows: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each window that `asks` beside the earlier ones of its min-hash that share enough of it."""
+    """Each window that `asks`, with each earlier `source` of its min-hash that has enough of it."""
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_whole_tiles(batches):
+        for batch in _in_whole_groups(batches, "tile"):
             tiles, ids, asks, offers = (batch[name].to_numpy(False) for name in roles)
             contents, here, there, waiting = _hashes_of(batch["content"]), [], [], 0
             for low, high in pairwise([0, *np.flatnonzero(np.diff(tiles)) + 1, len(tiles)]):
@@ -486,36 +569,38 @@ def _meet_in_tiles(windows: DataFrame, rules: PassageRules) -> DataFrame:
                 if len(ours) and len(theirs):
                     earlier = ids[theirs].searchsorted(ids[ours])
                     sides = ([contents[row] for row in side.tolist()] for side in (ours, theirs))
-                    met = list(distinct_overlaps(*sides, earlier, rules.least_shared))
-                    here.append(ours.repeat(list(map(len, met))))
-                    there.append(theirs[np.concatenate(met)])
-                    waiting += len(here[-1])
+                    met = distinct_overlaps(*sides, earlier, rules.least_shared)
+                    for row, sources in zip(ours, met, strict=True):
+                        if len(sources):
+                            here.append(row)
+                            there.append(theirs[sources])
+                            waiting += len(sources)
                 if waiting > _TILE**2 // 16 or (waiting and high == len(tiles)):
-                    sides = (batch.select(_PLACE).take(np.hstack(rows)) for rows in (here, there))
-                    yield pa.record_batch([each for side in sides for each in side.columns], names)
+                    places = batch.select(_PLACE)
+                    sources = places.take(np.concatenate(there)).to_struct_array()
+                    sources = pa.ListArray.from_arrays(bounds_of(map(len, there)), sources)
+                    yield places.take(here).append_column("source", sources)
                     here, there, waiting = [], [], 0
 
     roles = "tile", "doc_id", "asks", "offers"
-    names = [*_PLACE, *_SOURCE_KEY, "source_start", "source_end"]
     few = windows.where(F.col("count") <= _TILE).withColumnRenamed("min_hash", "tile")
     few = few.drop("count").withColumn("offers", F.lit(True))
     tiles = few.unionByName(_dealt_into_tiles(windows.where(F.col("count") > _TILE)))
     schema = (
         "doc_id long, variant int, start int, end int, "
-        "source_id long, source_variant int, source_start int, source_end int"
+        "source array<struct<doc_id: long, variant: int, start: int, end: int>>"
     )
-    met = spread_for_work(tiles, "tile").sortWithinPartitions("tile", *_PLACE)
-    source = F.struct(*(F.col(f"source_{name}").alias(name) for name in _PLACE[1:]))
-    return met.mapInArrow(meet, schema).select(*_PLACE, *_SOURCE_KEY, source.alias("source"))
+    in_order = spread_for_work(tiles, "tile").sortWithinPartitions("tile", *_PLACE)
+    return in_order.mapInArrow(meet, schema)
 
 
-def _in_whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches that are sorted by `tile`, cut anew so that none ends within a tile."""
+def _in_whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Batches that are sorted by `key`, cut anew so that none ends within the rows of one key."""
     rest = []
     for batch in batches:
         batch = pa.concat_batches([*rest, batch])
-        tiles = batch["tile"].to_numpy()
-        if last := int(tiles.searchsorted(tiles[-1])):
+        keys = batch[key].to_numpy()
+        if last := int(keys.searchsorted(keys[-1])):
             yield batch[:last]
         rest = [batch[last:]]
     yield from rest
@@ -541,12 +626,17 @@ def _dealt_into_tiles(windows: DataFrame) -> DataFrame:
     return tiles.select(tile, *_PLACE, "content", "asks", sides["down"].alias("offers"))
 
 
+def _number_of_waves(further: DataFrame, windows: DataFrame) -> int:
+    asking, collisions = further.agg(F.count("*"), F.sum(F.size("source.start"))).first()
+    by_size = (collisions or 0) / max(_WAVE_SHARE * windows.count(), 1)
+    return math.ceil(min(by_size, asking / _SMALLEST_WAVE))
+
+
 def _further_candidates(further: DataFrame, first: DataFrame, rules: PassageRules) -> DataFrame:
     """What to compare for the pairs with `further` collisions, by these and their `first` ones."""
-    both = further.withColumn("is_further", F.lit(True))
-    both = both.union(first.select(*further.columns, F.lit(False)))
+    first = first.join(hashed(further.select(*DOCUMENT_KEY).distinct()), DOCUMENT_KEY, "left_semi")
     # These pairs are known to share most of a run, so no second function needs to vouch for them.
-    return _interval_join(both, replace(rules, agreeing=1), F.max("is_further"))
+    return _interval_join(further, replace(rules, agreeing=1), first)
 
 
 def _verified_passages(
@@ -554,9 +644,9 @@ def _verified_passages(
 ) -> DataFrame:
     """Per document, the `passages` that its candidates, or the runs of its `windows`, bear out."""
     with workspace(texts.sparkSession) as keep:
-        candidates = write_step(candidates).where("size(starts) > 0 and size(blocks) > 0")
-        extracts = write_step(_extracts(texts, candidates, windows, rules))
-        found = _compare_in_tiles(candidates, extracts, rules)
+        teams = write_step(_teams(write_step(candidates)))
+        extracts = write_step(_extracts(texts, teams, windows, rules))
+        found = _compare_in_teams(teams, extracts, rules)
         if windows is not None:
             found = found.union(write_step(_verbatim_passages(extracts, rules)))
         passages = F.flatten(F.collect_list("passages")).alias("passages")
@@ -564,38 +654,23 @@ def _verified_passages(
         return keep(found.withColumn("passages", _by_source(F.col("passages"))))
 
 
-def _compare_in_tiles(pairs: DataFrame, extracts: DataFrame, rules: PassageRules) -> DataFrame:
-    """The `passages` of each pair that has any.
-
-    The pairs of a family form a grid of tiles, by later document and by source, and small tiles
-    share a `team`. A block is sent to a team once, however many of its pairs ask for it.
-    """
-    asked = F.size("own_blocks") + F.size("blocks")
-    families = pairs.groupBy("family").agg(F.count("*").alias("count"), F.sum(asked).alias("asked"))
-    families = write_step(families)
-    teams = (families.agg(F.sum("asked")).first()[0] or 0) // _TILE_BLOCKS
-    teams += 2 * pairs.sparkSession.sparkContext.defaultParallelism
-    side = F.ceil(F.sqrt(F.col("asked") / _TILE_BLOCKS))
-    tile = F.xxhash64("family", *(F.pmod(F.hash(end), side) for end in ("doc_id", "source_id")))
-    pairs = join_counted(pairs, families, "family", "doc_id")
-    pairs = write_step(pairs.withColumn("team", F.pmod(tile, F.lit(teams))).drop(*families.columns))
-
-    block_key = [*DOCUMENT_KEY, "block"]
+def _compare_in_teams(teams: DataFrame, extracts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The `passages` that each team finds in each document."""
     blocks = extracts.select(*DOCUMENT_KEY, F.inline(F.arrays_zip("blocks", "contents")))
     # A block is asked for once by each team at most, so none is a hot key.
-    wishes = hashed(_asked_blocks(pairs, "team").toDF("for_team", *block_key))
-    sent = blocks.toDF(*block_key, "content").join(wishes, block_key)
+    wishes = hashed(teams.select(F.col("team").alias("for_team"), F.inline("wanted")))
+    sent = blocks.toDF(*_BLOCK_KEY, "content").join(wishes, _BLOCK_KEY)
     # Comparing costs far more than moving, so the partitions must not be merged by their size.
-    tasks = min(teams, shuffle_partitions(pairs.sparkSession))
+    tasks = min(max(teams.count(), 1), shuffle_partitions(teams.sparkSession))
     sent = sent.repartition(tasks, "for_team").groupBy("for_team")
-    teamed = pairs.repartition(tasks, "team").groupBy("team").cogroup(sent)
+    teamed = teams.drop("wanted").repartition(tasks, "team").groupBy("team").cogroup(sent)
     schema = f"doc_id long, variant int, passages {_PASSAGES}"
     return teamed.applyInArrow(lambda own, fetched: _compared(own, fetched, rules), schema)
 
 
-def _compared(pairs: pa.Table, blocks: pa.Table, rules: PassageRules) -> pa.Table:
-    """The `passages` of one team's pairs, from the blocks that they asked for."""
-    numbers = {}
+def _compared(team: pa.Table, blocks: pa.Table, rules: PassageRules) -> pa.Table:
+    """Per document, the `passages` of one team's pairs, from the blocks that they asked for."""
+    pairs, numbers = pa.Table.from_struct_array(team["pairs"].combine_chunks().flatten()), {}
 
     def origins(rows: pa.Table, key: list[str]) -> np.ndarray:
         keys = zip(*(rows[name].to_numpy().tolist() for name in key), strict=True)
@@ -611,7 +686,8 @@ def _compared(pairs: pa.Table, blocks: pa.Table, rules: PassageRules) -> pa.Tabl
     positions = spelled_out(firsts, firsts + np.fromiter(map(len, contents), int) // 8)[0]
 
     (our_pairs, starts), (_, ends) = listed("starts"), listed("ends")
-    our_spans = positions.searchsorted(origins(pairs, DOCUMENT_KEY)[our_pairs] + [starts, ends])
+    documents = origins(pairs, DOCUMENT_KEY)
+    our_spans = positions.searchsorted(documents[our_pairs] + [starts, ends])
     their_pairs, wanted = listed("blocks")
     starts = origins(pairs, _SOURCE_KEY)[their_pairs] + wanted * _BLOCK
     their_spans = positions.searchsorted([starts, starts + _BLOCK])
@@ -627,8 +703,10 @@ def _compared(pairs: pa.Table, blocks: pa.Table, rules: PassageRules) -> pa.Tabl
         starts = owners[low] * _APART + positions[ours[low]] % _APART
         found.append([starts, starts + (high - low) + (rules.shingle_words - 1)])
     passages = _as_passages(*covered(*np.hstack(found)), pairs["source_id"].combine_chunks())
-    has_any = passages.value_lengths().to_numpy() > 0
-    return pairs.select(DOCUMENT_KEY).append_column("passages", passages).filter(has_any)
+    rows = np.arange(len(pairs)).repeat(passages.value_lengths())
+    passages = _as_lists("document", documents[rows], {"passages": passages.flatten()})["passages"]
+    rows = rows[np.unique(documents[rows], return_index=True)[1]]
+    return pairs.select(DOCUMENT_KEY).take(rows).append_column("passages", passages)
 
 
 def _by_source(passages: Column) -> Column:

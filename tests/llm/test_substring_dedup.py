@@ -11,7 +11,14 @@ from pyspark.sql import GroupedData
 from xxhash import xxh3_64_intdigest
 
 from marketframe.llm import steps, substring_dedup
-from marketframe.llm.passages import Comparisons, Shingles, compact_windows, covered, without_words
+from marketframe.llm.passages import (
+    Comparisons,
+    Shingles,
+    compact_windows,
+    covered,
+    sharing,
+    without_words,
+)
 from marketframe.llm.substring_dedup import PassageRules, drop_repeated_passages
 from tests.llm.corpus import ODD_ROWS, documents, edited, has_extra_columns, prose, words
 
@@ -177,6 +184,24 @@ def test_buckets_answer_batches_and_not_each_of_their_holders(spark, monkeypatch
     assert max(counts) == 33 * 2
 
 
+def test_no_step_has_a_row_for_each_pair_of_a_family(spark, monkeypatch):
+    write, counts = steps._write, []
+
+    def counted(rows, path):
+        written = write(rows, path)
+        counts.append(pq.read_table(urlparse(path).path).num_rows)
+        return written
+
+    monkeypatch.setattr(steps, "_write", counted)
+    monkeypatch.setattr(substring_dedup, "_COLLISIONS_IN_STEP", 100)
+    docs = family_of_variants(spark, 100)
+    found = sorted(drop_repeated_passages(docs).collect())
+    windows, *later_steps = counts
+    assert max(later_steps) <= windows
+    monkeypatch.undo()
+    assert found == sorted(drop_repeated_passages(docs).collect())
+
+
 def test_waves_tiles_and_buckets_change_no_result(spark, monkeypatch):
     docs, waves, candidates = family_of_variants(spark, 40), [], substring_dedup._further_candidates
 
@@ -214,5 +239,15 @@ def test_pairs_compared_in_step_match_only_their_own_source(pairs):
         assert any(len(passage & part) / len(passage | part) >= 0.7 for part in parts)
 
 
+@given(st.lists(st.tuples(st.integers(0, 40), st.integers(-3, 3))))
+def test_shingles_are_marked_by_the_other_ids_that_hold_them(held):
+    hashes, ids = np.array(held, np.int64).reshape(-1, 2).T
+    expected = []
+    for shingle, own in held:
+        others = [other for same, other in held if same == shingle and other != own]
+        expected.append(bool(others) + any(other < own for other in others))
+    assert sharing(hashes, ids).tolist() == expected
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_passages(documents(spark, [])).collect() == []
