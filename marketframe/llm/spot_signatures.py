op1 (spot signatures): shuffle only what the next step needs

Symptom: Fingerprinting 0.51 GB of documents wrote and read 2,570 MB of shuffle, 5.05 times the input.
Evidence: Joins carried data they never used: every document's signature set went into each pair comparison (797 MB), every signature carried its set's hash and size (401 MB), and the join to the classes carried a set that nobody selected (344 MB).
Fix: Compare pairs on the shared signatures of the sets that can link at all, tag signatures with a small set number, and compute likeness before the last join so that unselected sets are pruned. No broadcast is added.
Effect: at 0.6 GB of input CPU 761 -> 730 s, shuffle 2.98 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 1.76 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 4428 -> 4284 s, shuffle 30.06 -> 18.26 GB, spill 2.37 -> 2.37 GB, read 25.72 -> 18.20 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 0.6 GB of input CPU 592 -> 538 s, shuffle 0.96 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.62 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -9,13 +9,13 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm.classes import distinct_nodes, link_classes
 from marketframe.llm.documents import boxed, doc_id, unboxed, whole_text
-from marketframe.llm.steps import hashed, join_counted, workspace, write_step
-from marketframe.operators.skew import salted_join
+from marketframe.llm.steps import hashed, join_counted, lists_by_sorting, workspace, write_step
+from marketframe.operators.skew import salted_join, spread_for_memory, tasks_for
 
 # Articles and auxiliary verbs of English, German, French and Spanish.
 ANCHORS = """
@@ -80,12 +80,18 @@ def fingerprint_documents(
     signed = write_step(signed)
     classes = _classes(signed.withColumnRenamed("of_text", "signatures"), threshold)
 
+    # Sets are compared before the join and spelled out last, so that one whose fingerprint the
+    # caller doesn't select is never shuffled. Spark prunes it only from a `row` that can't be null.
+    signed = signed.withColumn("row", F.struct("row.*"))
     own = F.col("of_text")
-    results = {"fingerprint": as_fingerprint(own), "class_id": F.col("class_id")}
+    results = {"fingerprint": own, "class_id": F.col("class_id")}
     for name in compare_with:
-        results[f"{name}_fingerprint"] = as_fingerprint(F.col(f"of_{name}"))
-        results[f"near_{name}"] = jaccard(own, F.col(f"of_{name}"))
-    return unboxed(join_counted(signed, classes, "node", "doc_id"), **results)
+        signed = signed.withColumn(f"near_{name}", jaccard(own, F.col(f"of_{name}")))
+        results[f"{name}_fingerprint"] = F.col(f"of_{name}")
+        results[f"near_{name}"] = F.col(f"near_{name}")
+    classified = unboxed(join_counted(signed, classes, "node", "doc_id"), **results)
+    spelled = ["fingerprint", *(f"{name}_fingerprint" for name in compare_with)]
+    return classified.withColumns({name: as_fingerprint(F.col(name)) for name in spelled})
 
 
 def spot_signatures(text: Column, chains: Chains = Chains()) -> Column:
@@ -119,9 +125,10 @@ def as_fingerprint(signatures: Column) -> Column:
     return F.lower(F.array_join(F.transform(signatures, lambda s: F.lpad(F.hex(s), 16, "0")), ""))
 
 
-def jaccard(left: Column, right: Column) -> Column:
+def jaccard(left: Column, right: Column, unlisted: Column | int = 0) -> Column:
+    """The likeness of two sets, whose arrays leave out `unlisted` elements that only one has."""
     shared = F.size(F.array_intersect(left, right))
-    return shared / (F.size(left) + F.size(right) - shared)
+    return shared / (F.size(left) + F.size(right) + unlisted - shared)
 
 
 def length_partition(size: Column, threshold: float) -> Column:
@@ -146,51 +153,78 @@ def _classes(signed: DataFrame, threshold: float) -> DataFrame:
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = write_step(pairs)
         for end, other_end in (("parent", "node"), ("node", "parent")):
-            of_end = sets.select(F.col("node").alias(end), F.col("signatures").alias(f"of_{end}"))
+            of_end = linkable.select("node", F.struct("shared", "unshared")).toDF(end, f"of_{end}")
             pairs = salted_join(pairs, hashed(of_end), end, other_end)
-        alike = jaccard(F.col("of_node"), F.col("of_parent")) >= threshold
-        return pairs.where(alike).select("node", "parent")
+        one, other = F.col("of_node"), F.col("of_parent")
+        likeness = jaccard(one["shared"], other["shared"], one["unshared"] + other["unshared"])
+        return pairs.where(likeness >= threshold).select("node", "parent")
 
     with workspace(signed.sparkSession) as keep:
-        sets = write_step(signed.select("node", "signatures").dropDuplicates(["node"]))
-        postings = write_step(_prefix_postings(sets, threshold))
+        sets = write_step(_distinct_sets(signed))
+        with lists_by_sorting(signed.sparkSession):
+            linkable = write_step(_linkable_sets(sets, threshold))
+        postings = write_step(_prefix_postings(linkable, threshold))
         most_typical = F.col("member.position")
         return keep(link_classes(distinct_nodes(signed), postings, may_link, verify, most_typical))
 
 
-def _prefix_postings(sets: DataFrame, threshold: float) -> DataFrame:
-    """An inverted index, by length partition, of each set's rarest signatures.
+def _distinct_sets(signed: DataFrame) -> DataFrame:
+    """Each set once, with its `size` and a `set_no`, which compresses far better than a hash."""
+    sets = signed.select("node", "signatures").dropDuplicates(["node"])
+    return sets.withColumns(
+        {"size": F.size("signatures"), "set_no": F.monotonically_increasing_id()}
+    )
 
-    With all signatures ordered by frequency, two similar sets must share one of their first few.
-    Those that no other set has come first, so most documents post nothing.
+
+def _linkable_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """The sets that have enough signatures in common with all others to be like one of them.
+
+    `shared` lists those signatures, the rarest first. The `unshared` ones, which no other set has,
+    are in no intersection, so their number is all that a comparison needs.
     """
-    size = F.size("signatures").alias("size")
-    entries = sets.select("node", size, "signatures").select(
-        "node", "size", F.explode("signatures").alias("signature")
-    )
+    entries = sets.select(F.explode("signatures").alias("signature"), "set_no")
     frequencies = write_step(entries.groupBy("signature").count().where("count > 1"))
-    from_the_end = Window.partitionBy("node").orderBy(F.desc("count"), "signature")
-    whole = from_the_end.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    described = {
-        "position": F.col("size") - F.row_number().over(from_the_end),
-        "unshared": F.col("size") - F.count("*").over(whole),
-    }
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "signature")))["signature"]
     bit = F.expr("shiftleft(1L, int(signature & 63))")
     sketch = F.shiftrightunsigned("signature", 6) % len(_SKETCHES)
-    for number, name in enumerate(_SKETCHES):
-        described[name] = F.bit_xor(F.when(sketch == number, bit).otherwise(0)).over(whole)
+    sketches = (
+        F.bit_xor(F.when(sketch == number, bit).otherwise(0)).alias(name)
+        for number, name in enumerate(_SKETCHES)
+    )
+    shared = join_counted(entries, frequencies, "signature", "set_no")
+    # The join scatters a set over all tasks, so grouping before the shuffle would only widen rows.
+    return (
+        spread_for_memory(shared, tasks_for(sets), "set_no")
+        .groupBy("set_no")
+        .agg(rarest_first.alias("shared"), *sketches)
+        .join(hashed(sets.drop("signatures")), "set_no")
+        .withColumn("unshared", F.col("size") - F.size("shared"))
+        .where(_is_in_prefix("unshared", threshold))
+    )
+
+
+def _prefix_postings(linkable: DataFrame, threshold: float) -> DataFrame:
+    """An inverted index, by length partition, of each set's rarest signatures.
+
+    With all signatures ordered by frequency, two similar sets must share one of their first few.
+    Those that no other set has come first, and need no posting.
+    """
     prefixes = (
-        join_counted(entries, frequencies, "signature", "node")
-        .withColumns(described)
-        .where(F.col("position") <= F.col("size") * (1 - threshold + _SLACK))
+        linkable.select("*", F.posexplode("shared").alias("place", "signature"))
+        .withColumn("position", F.col("unshared") + F.col("place"))
+        .where(_is_in_prefix("position", threshold))
     )
     home = length_partition(F.col("size"), threshold)
     return prefixes.withColumn("partition", F.explode(F.array(home, home + 1))).select(
         F.xxhash64("signature", "partition").alias("bucket"),
-        F.struct("node", "size", *described).alias("member"),
+        F.struct("node", "size", "position", "unshared", *_SKETCHES).alias("member"),
     )
 
 
+def _is_in_prefix(position: str, threshold: float) -> Column:
+    return F.col(position) <= F.col("size") * (1 - threshold + _SLACK)
+
+
 def _is_among(word_hash: Column, words: Sequence[str]) -> Column:
     return word_hash.isin([F.expr(f"xxhash64(x'{word.encode().hex()}')") for word in words])
 

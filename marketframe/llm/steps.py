@@ -19,6 +19,8 @@ _STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_HASHED_LISTS_SETTING = "spark.sql.execution.useObjectHashAggregateExec"
+
 # Fewer rows than this are not worth a salt of their own.
 _LEAST_ROWS_PER_SALT = 64
 
@@ -36,6 +38,20 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         yield lambda rows: _write(rows, f"{outside}/{uuid4().hex}")
 
 
+@contextmanager
+def lists_by_sorting(spark: SparkSession) -> Iterator[None]:
+    """Have the block's steps collect the lists of many groups from one sort of their rows.
+
+    Spark would hash a task's first 128 groups and then fall back on several sorters at once.
+    """
+    earlier = spark.conf.get(_HASHED_LISTS_SETTING)
+    spark.conf.set(_HASHED_LISTS_SETTING, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_HASHED_LISTS_SETTING, earlier)
+
+
 def join_counted(rows: DataFrame, counted: DataFrame, key: str, salt_by: str) -> DataFrame:
     """Inner-join `rows` to a written aggregate of them, salting the keys whose `count` is high."""
     total, most = counted.agg(F.sum("count"), F.max("count")).first()

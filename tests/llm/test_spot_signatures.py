@@ -1,3 +1,4 @@
+import re
 from itertools import combinations
 
 import pytest
@@ -6,6 +7,8 @@ from pyspark.sql import functions as F
 from marketframe.llm import classes
 from marketframe.llm.spot_signatures import Chains, fingerprint_documents, jaccard, spot_signatures
 from marketframe.llm.steps import write_step
+from marketframe.operators.skew import salted_join
+from tests.comparing import plan_of
 from tests.llm.corpus import (
     ODD_ROWS,
     documents,
@@ -92,5 +95,44 @@ def test_other_texts_of_a_row_are_compared_without_python(spark):
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
 
 
+def test_only_the_sets_whose_fingerprints_are_selected_are_shuffled(spark):
+    rows = [(1, prose(50, 1), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, draft string")
+    result = fingerprint_documents(docs, compare_with=["draft"])
+
+    def shuffled_sets(rows):
+        exchanges = re.findall(r"\) Exchange\nInput .*", plan_of(rows, "formatted"))
+        return re.findall(r"of_(\w+)#", " ".join(exchanges))
+
+    assert shuffled_sets(result) == ["text", "draft"]
+    assert shuffled_sets(result.drop("draft_fingerprint")) == ["text"]
+
+
+def test_pairs_are_verified_without_moving_the_sets_of_unrelated_texts(spark, monkeypatch):
+    offered = []
+
+    def counted(pairs, sets, *keys):
+        offered.append(sets.count())
+        return salted_join(pairs, sets, *keys)
+
+    monkeypatch.setattr("marketframe.llm.spot_signatures.salted_join", counted)
+    base = prose(400, "base")
+    near_copies = [(None, base), (1, edited(base, 2, 1)), *[(2, edited(base, 3, 2))] * 2]
+    unrelated = [(n, f"{prose(20, 'header')} {prose(200, n)}") for n in range(3, 60)]
+    found = fingerprint_documents(documents(spark, [*near_copies, *unrelated, (60, None)]))
+    named = [(row.doc_id, row.class_id) for row in found.orderBy("doc_id").collect()]
+    assert named == [(None, 1), (1, 1), (2, 1), (2, 1), *((n, n) for n in range(3, 61))]
+    assert max(offered) <= 3
+
+
+@pytest.mark.parametrize(("own", "linked"), [((1, 1), True), ((0, 2), True), ((1, 2), False)])
+def test_signatures_that_no_other_text_has_count_against_a_link(spark, own, linked):
+    # With the opening, the texts have 8 signatures in common: 8 of 10 just reach the threshold.
+    common = "same opening " + " ".join(f"the w{at} x" for at in range(7))
+    rows = [(n, common + "".join(f" the own{n} y{at}" for at in range(own[n]))) for n in (0, 1)]
+    found = fingerprint_documents(documents(spark, rows), chains=ONLY_ARTICLES).collect()
+    assert {row.doc_id: row.class_id for row in found} == {0: 0, 1: 0 if linked else 1}
+
+
 def test_an_empty_table_has_no_fingerprints(spark):
     assert fingerprint_documents(documents(spark, [])).collect() == []
