@@ -2,13 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.bars import fits_price, to_price
 from marketframe.functions.dates import MICROS_PER_DAY
 from marketframe.operators.keys import among, span_of
-from marketframe.operators.skew import salted_join
+from marketframe.operators.skew import hot_keys, salted_join
 from marketframe.operators.time_joins import greatest_nearby
 from marketframe.schemas import BAR_KEY, BIGINT, DATE, PRICE, TEXT, struct
 from marketframe.scratch import materialize
@@ -42,28 +42,28 @@ def cross_check_sources(
 
     Its partner is the feed's last delivery for its symbol and date among those within `days` of its
     own. A stream-stream join can't revise a verdict, and drops late rows. So both sides' closes are
-    kept in tables, and each micro-batch decides anew on the symbols and dates that it touches.
+    kept in tables. A micro-batch decides on its own rows, and anew on those that its bars reach.
     """
     verdicts = source_verdicts(store)
 
     def apply(batch: DataFrame) -> None:
-        arrived = {side: batch.where(F.col("side") == side).drop("side") for side in _SIDES}
-        # A repeated close changes no verdict, so a repeated micro-batch may simply append again.
-        in_span, is_touched, *_ = side_by_side(
-            store.spark,
-            partial(span_of, batch, "trade_date"),
-            partial(among, batch, "symbol"),
-            *(partial(store.table(side).append, rows) for side, rows in arrived.items()),
-        )
+        new_rows, new_bars = (batch.where(F.col("side") == side).drop("side") for side in _SIDES)
+        row_table, bar_table = (store.table(side, new_rows.schema) for side in _SIDES)
+        # Taken before the appends, so that they hold only what earlier micro-batches stored.
+        had_rows, old_rows, old_bars = row_table.exists(), row_table.read(), bar_table.read()
 
-        def stored_closes(side: str, keys: DataFrame) -> DataFrame:
-            closes = store.table(side).read().where(in_span & is_touched)
-            wanted = keys.select(BAR_KEY).distinct()
-            return materialize(salted_join(closes, wanted, BAR_KEY, "number", "left_semi"))
-
-        rows = stored_closes("batch_closes", keys=batch)
-        bars = stored_closes("feed_closes", keys=rows)
-        given = verdicts.read().where(in_span & is_touched)
+        # A repeated close changes no verdict, so a repeated micro-batch may simply append again.
+        # The first append fills the batch's cache. A job beside it would read the input once more.
+        bar_table.append(new_bars)
+        # The rows are needed often, and their own files are far smaller than the cached batch.
+        rows = row_table.append(new_rows).read()
+        if had_rows:
+            reached = _within_reach(old_rows.where(_may_share_key(new_bars)), new_bars, days)
+            rows = rows.unionByName(reached)
+
+        is_touched = _may_share_key(rows)
+        bars = _within_reach(old_bars.unionByName(new_bars).where(is_touched), rows, days)
+        given = verdicts.read().where(is_touched)
         given = given.select("row_id", F.struct("bar_id").alias("given"))
         decided = _verdicts(rows, bars, days, percent).join(given, "row_id", "left")
         changed = decided.where(~F.col("given").eqNullSafe(F.struct("bar_id")))
@@ -86,6 +86,21 @@ def _closes(rows: DataFrame, side: str, number: str, arrival: str) -> DataFrame:
     )
 
 
+def _may_share_key(closes: DataFrame) -> Column:
+    """A filter that drops most symbols and dates other than those of `closes`, before a shuffle."""
+    looks = partial(span_of, closes, "trade_date"), partial(among, closes, "symbol")
+    in_span, has_symbol = side_by_side(closes.sparkSession, *looks)
+    return in_span & has_symbol
+
+
+def _within_reach(closes: DataFrame, others: DataFrame, days: int) -> DataFrame:
+    """The closes within `days` of the period in which `others` of their symbol and date came."""
+    reach = days * MICROS_PER_DAY
+    periods = others.groupBy(BAR_KEY).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    in_reach = F.col("at").between(F.col("first") - reach, F.col("last") + reach)
+    return materialize(salted_join(closes, periods, BAR_KEY, "number", "left_semi", in_reach))
+
+
 def _verdicts(rows: DataFrame, bars: DataFrame, days: int, percent: int) -> DataFrame:
     offers = bars.select(*BAR_KEY, "at", F.struct("number", "close").alias("partner"))
     partners = greatest_nearby(rows, offers, BAR_KEY, "at", "partner", days * MICROS_PER_DAY)
@@ -95,8 +110,10 @@ def _verdicts(rows: DataFrame, bars: DataFrame, days: int, percent: int) -> Data
         .when(F.abs(batch_close - feed_close) * 100 > F.abs(feed_close) * percent, "mismatch")
         .otherwise("match")
     )
+    # Looking for hot keys among the distinct rows would shuffle them once more.
+    key = [*BAR_KEY, "at"]
     return (
-        salted_join(rows.distinct(), partners, [*BAR_KEY, "at"], "number")
+        salted_join(rows.distinct(), partners, key, "number", hot=hot_keys(rows, *key))
         .select(
             F.col("number").alias("row_id"),
             *BAR_KEY,

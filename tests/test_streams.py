@@ -1,6 +1,8 @@
 """A stream's result must not depend on its order, its cuts, its restarts or a repeated batch."""
 
 from dataclasses import replace
+from datetime import timedelta
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,9 +11,10 @@ from pyspark.sql import functions as F
 
 from marketframe.dataset import TABLE_SCHEMAS, Dataset
 from marketframe.schemas import BAR_COLUMNS, FEED_BARS
+from marketframe.store import Table
 from marketframe.streaming import cross_check, monitors, quotes, tables
 from marketframe.streaming.runner import arriving_files
-from tests.building import arrow_table, fed
+from tests.building import arrow_table, at, batched, fed
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, select
 
 PIECES = 3
@@ -53,6 +56,18 @@ def run_in_pieces(spark, awkward_dir, tmp_path):
     return run
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Adds a file with the given rows to the named input, and returns that input's stream."""
+
+    def add(name, *rows):
+        (tmp_path / name).mkdir(exist_ok=True)
+        pq.write_table(arrow_table(name, rows), tmp_path / name / f"{uuid4().hex}.parquet")
+        return arriving_files(spark, str(tmp_path / name), TABLE_SCHEMAS[name])
+
+    return add
+
+
 def test_landing_the_feed(run_in_pieces, awkward_dir):
     store = run_in_pieces(tables.land_feed, "feed_bars")
     rows = tables.streamed_landing(store).read()
@@ -103,6 +118,59 @@ def test_cross_checking_sources(run_in_pieces, awkward_dir):
     assert_matches_sql(verdicts, "stream_source_mismatches", awkward_dir)
 
 
+@pytest.fixture
+def cross_checked(store, deliver):
+    """Streams in more batch rows and feed bars, and returns all verdicts so far."""
+
+    def run(rows, bars):
+        streams = deliver("price_batches", *rows), deliver("feed_bars", *bars)
+        cross_check.cross_check_sources(store, *streams).catch_up()
+        return rows_of(cross_check.source_verdicts(store).read()["row_id", "bar_id", "verdict"])
+
+    return run
+
+
+def test_the_cross_check_does_not_read_back_the_bars_it_has_just_stored(cross_checked, monkeypatch):
+    scanned, scan = [], Table.scan
+
+    def noted(table, folders):
+        scanned.extend(folders)
+        return scan(table, folders)
+
+    monkeypatch.setattr(Table, "scan", noted)
+    verdicts = cross_checked([batched(1, "A", 1, 5.0, row_id=1)], [fed("A", 1, 5.0, bar_id=7)])
+    assert verdicts == [(1, 7, "match")]
+    assert [folder for folder in scanned if "/feed_closes/" in folder] == []
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_either_side_of_the_cross_check_may_come_late_twice_or_without_a_key(cross_checked):
+    week, tick = timedelta(days=7), timedelta(microseconds=1)
+
+    def row(row_id, symbol, delivered_at=at(20)):
+        return batched(1, symbol, 1, 5.0, row_id=row_id, delivered_at=delivered_at)
+
+    def bar(bar_id, symbol, close, received_at):
+        return fed(symbol, 1, close, bar_id=bar_id, received_at=received_at)
+
+    assert cross_checked([], []) == []
+    rows = [row(1, "A"), row(1, "A"), row(2, "B"), row(3, "B", at(60)), row(4, None)]
+    assert cross_checked(rows, []) == [(n, None, "unmatched") for n in (1, 2, 3)]
+
+    bars = [
+        *[bar(1, "A", 5.0, at(20) + week)] * 2,
+        bar(2, "A", 9.0, at(20) + week + tick),
+        bar(3, "A", None, at(20)),
+        bar(4, "B", 9.0, at(20) - week),
+        bar(5, "B", 5.0, at(20) - week - tick),
+        bar(6, "B", 5.0, at(40)),
+        bar(7, None, 5.0, at(20)),
+    ]
+    revised = [(1, 1, "match"), (2, 4, "mismatch"), (3, None, "unmatched")]
+    assert cross_checked([], bars) == revised
+    assert cross_checked([row(1, "A"), row(5, "B", at(41))], []) == [*revised, (5, 6, "match")]
+
+
 def test_a_restart_reads_only_new_files(spark, store, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
